@@ -21,7 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def get_session(app_name: str = "barloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the active session, or start one in UTC with the web UI off and ``settings`` on top."""
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
