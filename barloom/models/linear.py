@@ -22,6 +22,10 @@ from barloom.sources.files import Folder
 
 FIT_SCHEMA = "group bigint, intercept double, fills array<double>, scales array<double>, coefficients array<double>"
 
+# An input that varies by less than this share of its mean is a constant with rounding noise, like
+# the beta of an asset that trades alone. Scaling that noise up would make predictions explode.
+_ROUNDING = 1e-14
+
 # Directions with less than this share of the inputs' largest variance count as exact collinearity.
 _COLLINEAR = 1e-13
 
@@ -45,9 +49,9 @@ def fit_linear(
         means[i[i == j]] = mean_x[i == j]
         scatter[i, j] = scatter[j, i] = sxy + n * (mean_x - means[i]) * (mean_y - means[j])
 
-        used = np.flatnonzero(np.diag(scatter)[:-1] > 0)
-        scales, coefficients = np.ones(size - 1), np.zeros(size - 1)
-        scales[used] = np.sqrt(scatter[used, used] / n.max())
+        deviations = np.sqrt(np.diag(scatter)[:-1] / n.max())
+        varies = deviations > _ROUNDING * np.abs(means[:-1])
+        used, scales, coefficients = np.flatnonzero(varies), np.where(varies, deviations, 1.0), np.zeros(size - 1)
         system = scatter[np.ix_(used, used)] / np.outer(scales[used], scales[used]) + penalty * np.eye(len(used))
         coefficients[used] = np.linalg.lstsq(system, scatter[used, -1] / scales[used], rcond=_COLLINEAR)[0]
         fit = {"intercept": means[-1:], "fills": [means[:-1]], "scales": [scales], "coefficients": [coefficients]}

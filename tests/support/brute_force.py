@@ -117,7 +117,7 @@ def with_score(rows: pd.DataFrame, weighted: bool = True) -> pd.DataFrame:
 
 def linear_predictions(train: pd.DataFrame, rows: pd.DataFrame, inputs, penalty: float) -> pd.DataFrame:
     """The rows with the prediction of a fit on the whole design matrix of filled, standardized inputs."""
-    used = [name for name in inputs if train[name].nunique() > 1]
+    used = [name for name in inputs if train[name].max() - train[name].min() > 8 * np.spacing(train[name].abs().max())]
     means = train[used].mean()
     scales = train[used].fillna(means).std(ddof=0)
     design = np.vstack([((train[used] - means) / scales).fillna(0), np.sqrt(penalty) * np.eye(len(used))])

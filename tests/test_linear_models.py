@@ -88,8 +88,8 @@ def test_least_squares_on_two_assets(market):
 
 
 def test_copied_inputs_share_their_coefficient_and_useless_ones_get_none(spark):
-    rows = [(x, x, 0.1, None, 3.0 + 2.0 * x) for x in (-1.0, 1.0, -1.0, 1.0)]
-    table = small_table(spark, rows, "a double, copy double, constant double, empty double, target double")
-    (fit,) = fit_linear(table, ["a", "copy", "constant", "empty"]).collect()
-    assert fit.coefficients == pytest.approx([1, 1, 0, 0])
-    assert (fit.intercept, fit.fills) == (3, [0, 0, 0.1, 0])
+    rows = [(x, x, 0.1, 1 + x * 2**-52, None, 3.0 + 2.0 * x) for x in (-1.0, 1.0, -1.0, 1.0)]
+    table = small_table(spark, rows, "a double, copy double, constant double, noise double, empty double, target double")
+    (fit,) = fit_linear(table, ["a", "copy", "constant", "noise", "empty"]).collect()
+    assert fit.coefficients == pytest.approx([1, 1, 0, 0, 0])
+    assert (fit.intercept, fit.fills) == (3, [0, 0, 0.1, 1, 0])
