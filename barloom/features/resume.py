@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_present
+from barloom.operators.blocks import as_single_block, block_rows
 from barloom.schema import ASSET, KEY, TS
 
 _SETTLED = "_settled"
@@ -29,17 +30,22 @@ def tail_of(features: DataFrame, lookback: int) -> DataFrame:
     return features.select(*carried, age.alias("age")).where(F.col("age") <= lookback).drop("age")
 
 
-def resume(compute: Callable[[DataFrame], DataFrame], tail: DataFrame, bars: DataFrame, since: int) -> DataFrame:
+def resume(
+    compute: Callable[[DataFrame], DataFrame], tail: DataFrame, bars: DataFrame, since: int, most_per_asset: int
+) -> DataFrame:
     """The features of ``bars`` as if ``compute`` had run over the whole history.
 
-    The tail must lie before the time ``since`` and the bars at or after it.
+    The tail must lie before the time ``since`` and the bars at or after it. ``most_per_asset`` bounds
+    the number of bars of any one asset; if they fit one block, most of the work is saved.
     """
     rows = bars.unionByName(tail.withColumn(_SETTLED, F.lit(True)), allowMissingColumns=True)
+    if most_per_asset <= block_rows(bars.sparkSession):
+        rows = as_single_block(rows)
     return compute(rows).where(F.col(TS) >= since).drop(_SETTLED)
 
 
-def settled_or(rows: DataFrame, name: str, computed: Column) -> Column:
-    """The stored value of a column on settled rows, and ``computed`` on all others."""
-    if _SETTLED not in rows.columns:
-        return computed
-    return F.when(F.col(_SETTLED), F.col(name)).otherwise(computed)
+def with_column_unless_settled(rows: DataFrame, name: str, computed: Column) -> DataFrame:
+    """Add a column, except that settled rows keep the value that was stored with them."""
+    if _SETTLED in rows.columns:
+        computed = F.when(F.col(_SETTLED), F.col(name)).otherwise(computed)
+    return rows.withColumn(name, computed)

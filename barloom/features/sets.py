@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.features import columns
-from barloom.features.resume import settled_or, tail_of
+from barloom.features.resume import tail_of, with_column_unless_settled
 from barloom.functions import rolling
 from barloom.functions.candles import candle_shadows, price_ratios
 from barloom.functions.cross_section import market_return
@@ -49,8 +49,14 @@ def ratio_features(bars: DataFrame) -> DataFrame:
 
 def window_features(bars: DataFrame) -> DataFrame:
     """Moving deviation, relative strength and ratios to moving averages, with ranks across assets."""
-    blocks = _blocks(_narrow(bars, "close", "volume")).transform(_moving_statistics).drop(*columns.AVERAGES)
-    ranked = blocks.transform(_relative_strength).transform(merge_blocks).transform(with_ranks, columns.WINDOW_RANKS)
+    ranked = (
+        _narrow(bars, "close", "volume")
+        .transform(_blocks_with_relative_strength)
+        .transform(_moving_statistics)
+        .transform(merge_blocks)
+        .drop(*columns.AVERAGES)
+        .transform(with_ranks, columns.WINDOW_RANKS)
+    )
     return _narrow(ranked, *columns.WINDOW)
 
 
@@ -61,15 +67,18 @@ def trend_features(bars: DataFrame) -> DataFrame:
     return _narrow(trends, *columns.TREND)
 
 
-def market_features(weighted_bars: DataFrame) -> DataFrame:
-    """Log returns, the weighted market return, the asset's rolling beta to it and its return's rank."""
+def market_features(bars: DataFrame, assets: DataFrame | None = None) -> DataFrame:
+    """Log returns, the weighted market return, the asset's rolling beta to it and its return's rank.
+
+    Weights come from ``assets`` or, without it, from the bars' own ``weight``.
+    """
     return (
-        split_into_blocks(weighted_bars, before=LOOKBACK)
-        .transform(_returns)
+        split_into_blocks(bars.drop(*set(VALUES) - {"close"}), before=LOOKBACK)
+        .transform(_returns, HORIZONS)
         .transform(owned_rows)
-        .transform(_market_terms)
+        .transform(_market_return, assets)
         .transform(with_ranks, columns.MARKET_RANKS)
-        .transform(_beta)
+        .transform(_market_terms)
         .select(*KEY, *columns.MARKET)
     )
 
@@ -77,7 +86,8 @@ def market_features(weighted_bars: DataFrame) -> DataFrame:
 def volatility_features(bars: DataFrame) -> DataFrame:
     """Realized volatility over each horizon, with its rank across assets."""
     return (
-        split_into_blocks(bars, before=LOOKBACK)
+        split_into_blocks(_narrow(bars, "close"), before=LOOKBACK)
+        .transform(_returns, [1])
         .transform(_volatility)
         .transform(merge_blocks)
         .transform(with_ranks, columns.VOLATILITY_RANKS)
@@ -85,31 +95,35 @@ def volatility_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def model_matrix(weighted_bars: DataFrame, keep: Sequence[str] = (TARGET,)) -> DataFrame:
+def model_matrix(bars: DataFrame, assets: DataFrame, keep: Sequence[str] = (TARGET,)) -> DataFrame:
     """All inputs of the per-asset models, and the columns in ``keep``, without joining any sets.
 
-    The work is ordered so that the bars are regrouped only three times: along each asset, across
-    each minute, and along each asset again for beta.
+    The work of all sets is ordered by how it groups the bars, so that they share their shuffles:
+    smoothing and then frames along each asset, ranks across each minute, and last beta.
     """
     matrix = (
-        _blocks(weighted_bars)
-        .transform(_returns)
+        _blocks_with_relative_strength(bars)
+        .transform(_returns, [1, *HORIZONS])
         .transform(_volatility)
         .transform(_moving_statistics)
-        .transform(_relative_strength)
-        .transform(_market_terms)
+        .transform(owned_rows)
+        .transform(_market_return, assets)
         .transform(with_ranks, columns.WINDOW_RANKS | columns.MARKET_RANKS | columns.VOLATILITY_RANKS)
-        .transform(_beta)
+        .transform(_market_terms)
         .withColumns(candle_shadows() | price_ratios())
     )
     return _narrow(matrix, *columns.MODEL_INPUTS, *keep)
 
 
-def model_matrix_tail(weighted_bars: DataFrame) -> DataFrame:
+def model_matrix_tail(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """The tail from which :func:`model_matrix` can resume, without computing the rest of it."""
-    blocks = _blocks(_narrow(weighted_bars, "high", "low", "close", "volume", WEIGHT))
-    carried = blocks.transform(_returns).transform(_relative_strength).transform(_market_terms)
-    return tail_of(merge_blocks(carried), TAIL_BARS)
+    return (
+        _blocks_with_relative_strength(bars.select(*KEY, "high", "low", "close", "volume"))
+        .transform(_returns, [15])
+        .transform(merge_blocks)
+        .transform(_market_return, assets)
+        .transform(tail_of, TAIL_BARS)
+    )
 
 
 def baseline_features(bars: DataFrame) -> DataFrame:
@@ -138,9 +152,10 @@ def _narrow(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*KEY, *names, *_hidden(rows))
 
 
-def _blocks(bars: DataFrame) -> DataFrame:
-    """Blocks that serve both frames, which count all bars, and indicators, which skip null closes."""
-    return split_into_blocks(bars, before=LOOKBACK, counting=[F.lit(True), F.isnotnull("close")])
+def _blocks_with_relative_strength(bars: DataFrame) -> DataFrame:
+    """Cut blocks that serve both the indicator, which skips null closes, and frames, which count them."""
+    blocks = split_into_blocks(bars, before=LOOKBACK, counting=[F.lit(True), F.isnotnull("close")])
+    return borrow_rows(indicators.indicators_on_blocks(blocks, [indicators.rsi(n) for n in HORIZONS]))
 
 
 def _moving_statistics(blocks: DataFrame) -> DataFrame:
@@ -155,36 +170,29 @@ def _moving_statistics(blocks: DataFrame) -> DataFrame:
     return blocks.withColumns(frames).withColumns(ratios)
 
 
-def _relative_strength(blocks: DataFrame) -> DataFrame:
-    return indicators.indicators_on_blocks(blocks, [indicators.rsi(n) for n in HORIZONS])
-
-
-def _returns(blocks: DataFrame) -> DataFrame:
+def _returns(blocks: DataFrame, horizons: Sequence[int]) -> DataFrame:
     series = series_window()
-    return blocks.withColumns({f"log_return_{n}": rolling.log_return("close", n, series) for n in HORIZONS})
+    return blocks.withColumns({f"log_return_{n}": rolling.log_return("close", n, series) for n in horizons})
 
 
 def _volatility(blocks: DataFrame) -> DataFrame:
     series = series_window()
-    return blocks.withColumn("log_return_1", rolling.log_return("close", 1, series)).withColumns(
+    return blocks.withColumns(
         {f"realized_volatility_{n}": rolling.realized_volatility("log_return_1", n, series) for n in HORIZONS}
     )
 
 
-def _market_terms(bars: DataFrame) -> DataFrame:
-    own, market = F.col("log_return_15"), F.col("market_return_causal")
-    bars = bars.withColumn("market_return_causal", settled_or(bars, "market_return_causal", market_return(own)))
-    return bars.withColumns(
-        {
-            "w_log_return_15": own * F.col(WEIGHT),
-            "raw_market_return_causal": own * market,
-            "market_return_causal_square": market * market,
-        }
-    )
+def _market_return(bars: DataFrame, assets: DataFrame | None) -> DataFrame:
+    bars = bars if assets is None else attach_weights(bars, assets)
+    return with_column_unless_settled(bars, "market_return_causal", market_return("log_return_15"))
 
 
-def _beta(owned: DataFrame) -> DataFrame:
-    beta = rolling.ratio_of_sums(
-        "raw_market_return_causal", "market_return_causal_square", BETA_BARS, series_window()
-    )
-    return merge_blocks(borrow_rows(owned).withColumn("beta_causal", beta))
+def _market_terms(owned: DataFrame) -> DataFrame:
+    own, market = F.col("log_return_15"), F.col("market_return_causal")
+    terms = {
+        "w_log_return_15": own * F.col(WEIGHT),
+        "raw_market_return_causal": own * market,
+        "market_return_causal_square": market * market,
+        "beta_causal": rolling.ratio_of_sums(own * market, market * market, BETA_BARS, series_window()),
+    }
+    return merge_blocks(borrow_rows(owned).withColumns(terms))

@@ -19,7 +19,7 @@ from barloom.operators.cleaning import double_columns
 from barloom.operators.profile import per_column, value_range
 from barloom.operators.selection import add_affixes, overlay
 from barloom.runtime import materialize, run_concurrently, small_table
-from barloom.schema import KEY, TS
+from barloom.schema import DAY, KEY, MINUTE, TS
 from barloom.sources.files import Folder
 from barloom.sources.table import Table, days_of
 
@@ -172,7 +172,7 @@ class FeatureStore:
             return self.load([BASE, *names]).limit(0)
         stored = self._table(BASE).read().where(F.col(TS) >= since)
         recent = materialize(overlay(stored, sets.base_features(delivery, assets)))
-        parts = run_concurrently(self.spark, materialize, self._continued(names, recent, since).values())
+        parts = run_concurrently(self.spark, materialize, self._continued(names, recent, since, days_of(recent)).values())
         return sets.public_columns(_side_by_side([recent.join(delivery, list(KEY), "left_semi"), *parts]))
 
     def _behind(self, names: Sequence[str]) -> list[str]:
@@ -183,11 +183,12 @@ class FeatureStore:
     def _catch_up(self, names: Sequence[str]) -> None:
         delivery = self._table(BASE).notes()["delivery"]
         recent = self._table(BASE).read().where(F.col(TS) >= delivery["since"])
-        days, continued = days_of(recent), self._continued(names, recent, delivery["since"])
+        days = days_of(recent)
+        continued = self._continued(names, recent, delivery["since"], days)
         run_concurrently(self.spark, lambda name: self._table(name).upsert(continued[name], {"delivery": delivery}, days), names)
 
-    def _continued(self, names: Sequence[str], recent: DataFrame, since: int) -> dict[str, DataFrame]:
-        """Each set's rows for the ``recent`` base bars, which follow the stored ones before ``since``."""
+    def _continued(self, names: Sequence[str], recent: DataFrame, since: int, days: Sequence[int]) -> dict[str, DataFrame]:
+        """Each set's rows for the ``recent`` base bars of some days, which follow the stored ones before ``since``."""
         earlier = F.col(TS) < since
         resumable = [name for name in names if self._derived[name].resumable]
         tail = materialize(tail_of(self._joined([BASE, *resumable]).where(earlier), sets.TAIL_BARS))
@@ -195,7 +196,9 @@ class FeatureStore:
 
         def rows(name: str) -> DataFrame:
             compute = self._derived[name].rows
-            return resume(compute, tail, recent, since) if name in resumable else compute(history).where(~earlier)
+            if name in resumable:
+                return resume(compute, tail, recent, since, len(days) * DAY // MINUTE)
+            return compute(history).where(~earlier)
 
         return {name: rows(name) for name in names}
 

@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def number_array(numbers: Iterable[float]) -> Column:
+    """A constant array of finite doubles, sent to Spark in one call rather than one per element."""
+    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and both infinities turned into null."""
     value = as_column(value)

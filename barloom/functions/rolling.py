@@ -4,6 +4,8 @@
 :func:`barloom.operators.blocks.series_window`.
 """
 
+import math
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ def _last(series: WindowSpec, n: int) -> WindowSpec:
 
 
 def _sum_unless_missing(value: ColumnOrName, frame: WindowSpec) -> Column:
-    return F.when(~F.max(F.isnull(value)).over(frame), F.sum(value).over(frame))
+    # Spark adds up a sliding frame anew for every row. Letting NaN carry the news saves an aggregate.
+    return F.nanvl(F.sum(F.coalesce(value, F.lit(math.nan))).over(frame), F.lit(None))
 
 
 def last_value(value: ColumnOrName, series: WindowSpec) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.features.columns import BASELINE
 from barloom.features.sets import baseline_features
-from barloom.models.linear import fit_linear, linear_prediction
+from barloom.models.linear import fit_linear, predict_linear
 from barloom.operators.joins import attach
 from barloom.operators.metrics import with_plain_correlation
 from barloom.operators.selection import filter_assets
@@ -45,6 +45,5 @@ def _fit_and_test(minutes: DataFrame, inputs: Sequence[str], last_train_ts: floa
     minutes = materialize(minutes)
     is_train = F.col(TS) <= int(last_train_ts)
     fits = fit_linear(minutes.where(is_train), inputs, group=ASSET).withColumnRenamed("group", ASSET)
-    prediction = linear_prediction(inputs, *map(F.col, ["intercept", "fills", "scales", "coefficients"]))
     tested = attach(minutes.where(~is_train), fits, [ASSET]).where(F.isnotnull("intercept"))
-    return with_plain_correlation(tested.select(*KEY, TARGET, prediction.alias(PREDICTION)), [ASSET])
+    return with_plain_correlation(predict_linear(tested, inputs).select(*KEY, TARGET, PREDICTION), [ASSET])

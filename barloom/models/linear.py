@@ -10,16 +10,17 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import ColumnOrName
+from barloom.functions.numeric import ColumnOrName, number_array
 from barloom.models.base import MODEL_FILE, require_inputs
 from barloom.operators.moments import column_moments
 from barloom.operators.splits import Fold, Holdout, with_roles
 from barloom.schema import PREDICTION, TARGET
 from barloom.sources.files import Folder
 
+PARAMETERS = ("intercept", "fills", "scales", "coefficients")
 FIT_SCHEMA = "group bigint, intercept double, fills array<double>, scales array<double>, coefficients array<double>"
 
 # An input that varies by less than this share of its mean is a constant with rounding noise, like
@@ -60,16 +61,10 @@ def fit_linear(
     return column_moments(rows, [*inputs, TARGET], group).groupBy("group").applyInArrow(solve, FIT_SCHEMA)
 
 
-def linear_prediction(
-    inputs: Sequence[str],
-    intercept: float | Column,
-    fills: Sequence[float] | Column,
-    scales: Sequence[float] | Column,
-    coefficients: Sequence[float] | Column,
-) -> Column:
-    """The prediction of a fit whose parameters are either plain numbers or columns joined to the rows."""
-    terms = ((F.col(name) - fills[k]) * (coefficients[k] / scales[k]) for k, name in enumerate(inputs))
-    return sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(intercept))
+def predict_linear(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Replace the parameters of a fit, which the rows carry as columns, by its ``prediction``."""
+    terms = (f"coalesce((`{name}` - fills[{k}]) * (coefficients[{k}] / scales[{k}]), 0D)" for k, name in enumerate(inputs))
+    return rows.withColumn(PREDICTION, F.expr(" + ".join(["intercept", *terms]))).drop(*PARAMETERS)
 
 
 @dataclass(frozen=True)
@@ -83,9 +78,10 @@ class LinearModel:
     coefficients: Sequence[float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, as one compiled expression."""
+        """Add ``prediction``. Spark folds the parameters into one compiled expression."""
         require_inputs(rows, self.inputs)
-        return rows.withColumn(PREDICTION, linear_prediction(**asdict(self)))
+        values = F.lit(self.intercept), *map(number_array, (self.fills, self.scales, self.coefficients))
+        return predict_linear(rows.withColumns(dict(zip(PARAMETERS, values, strict=True))), self.inputs)
 
     def save(self, folder: Folder) -> None:
         """Write the ordered inputs, their fill values and scaling, and the coefficients."""

@@ -43,7 +43,7 @@ class Encoding:
         require_inputs(rows, [ASSET, *self.numbers])
         place = F.array_position(F.lit(list(self.assets)).cast("array<bigint>"), F.col(ASSET))
         category = F.when(place > 0, place - 1).otherwise(len(self.assets)).cast("double")
-        filled = (F.coalesce(name, F.lit(fill)) for name, fill in zip(self.numbers, self.fills, strict=True))
+        filled = (F.expr(f"coalesce(`{name}`, {fill!r}D)") for name, fill in zip(self.numbers, self.fills, strict=True))
         attributes = {
             "nominal": [{"idx": 0, "name": ASSET, "num_vals": self.categories}],
             "numeric": [{"idx": place, "name": name} for place, name in enumerate(self.numbers, 1)],

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import all_present, finite
 from barloom.operators.blocks import BLOCK, merge_blocks, split_into_blocks
 from barloom.operators.smoothing import Smoothing, smooth
+from barloom.runtime import spread
 from barloom.schema import ASSET, TS
 
 
@@ -41,7 +42,7 @@ class Track:
     @property
     def row(self) -> Column:
         """The row number, null off the track. Past the indicator's lookback it is a lower bound."""
-        return F.col(self.row_name)
+        return F.expr(f"if(`{self.flag_name}`, `{self.row_name}` - 1, NULL)")
 
     @property
     def window(self) -> WindowSpec:
@@ -100,14 +101,10 @@ def indicators_on_blocks(blocks: DataFrame, indicators: Sequence[Indicator]) ->
     """Add the indicators' columns and levels to blocks that already reach far enough."""
     tracks = _tracks(indicators)
     blocks = blocks.withColumns({track.flag_name: all_present(track.inputs) for track in tracks})
-    blocks = blocks.withColumns(
-        {
-            track.row_name: F.when(F.col(track.flag_name), F.row_number().over(track.window) - 1)
-            for track in tracks
-        }
-    )
-    for passes in zip_longest(*(indicator.passes for indicator in indicators), fillvalue={}):
-        blocks = smooth(blocks, {name: level for levels in passes for name, level in levels.items()})
+    blocks = blocks.withColumns({track.row_name: F.row_number().over(track.window) for track in tracks})
+    for depth, passes in enumerate(zip_longest(*(indicator.passes for indicator in indicators), fillvalue={})):
+        levels = {name: level for each in passes for name, level in each.items()}
+        blocks = smooth(spread(blocks, ASSET, BLOCK) if depth else blocks, levels)
     outputs = {name: finite(column) for each in indicators for name, column in each.outputs.items()}
     working = [name for track in tracks for name in (track.flag_name, track.row_name)]
     return blocks.withColumns(outputs).drop(*working)

@@ -7,7 +7,7 @@ these summaries are shuffled. A constant series has a centred sum of exactly 0 a
 is how an undefined correlation is told from a small one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -71,31 +71,37 @@ def pool_moments(parts: DataFrame, by: Sequence[str] = (), totals: Sequence[str]
 
 
 def column_moments(rows: DataFrame, columns: Sequence[str], group: ColumnOrName | None = None) -> DataFrame:
-    """One moment row per integer ``group`` and pair of places ``i <= j`` in ``columns``.
+    """One moment row per integer ``group`` and pair of places ``i <= j`` in ``columns``."""
+
+    def split(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
+        groups, *values = (column.to_numpy(zero_copy_only=False) for column in batch.sort_by("group").columns)
+        keys, starts = np.unique(groups, return_index=True)
+        return zip(keys.tolist(), np.split(np.column_stack(values).astype(float), starts[1:]), strict=True)
+
+    key = F.lit(0) if group is None else as_column(group)
+    return batch_moments(rows.select(key.cast("bigint").alias("group"), *columns), split)
+
+
+def batch_moments(
+    rows: DataFrame, matrices: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+) -> DataFrame:
+    """Like :func:`column_moments`, for a function that turns a batch of rows into one matrix per group.
 
     Thousands of separate aggregates would be too large to compile, so each task multiplies its rows
     as matrices and emits one set of moments per group, whatever the number of rows.
     """
-    names = list(columns)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            groups = batch["group"].to_numpy()
-            values = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in names])
-            order = np.argsort(groups, kind="stable")
-            keys, starts = np.unique(groups[order], return_index=True)
-            for key, part in zip(keys.tolist(), np.split(values[order].astype(float), starts[1:])):
-                moments = matrix_moments(part, part)
-                totals[key] = _merged(totals[key], moments) if key in totals else moments
-        i, j = np.triu_indices(len(names))
-        for key, moments in totals.items():
-            yield pa.record_batch({"group": np.full(len(i), key), "i": i, "j": j, **moment_arrays(moments[:, i, j])})
-
-    key = F.lit(0) if group is None else as_column(group)
-    parts = rows.select(key.cast("bigint").alias("group"), *names).mapInArrow(
-        summarize, f"group bigint, i bigint, j bigint, {MOMENT_SCHEMA}"
-    )
+            for group, matrix in matrices(batch):
+                moments = matrix_moments(matrix, matrix)
+                totals[group] = _merged(totals[group], moments) if group in totals else moments
+        for group, moments in totals.items():
+            i, j = np.triu_indices(moments.shape[1])
+            yield pa.record_batch({"group": np.full(len(i), group), "i": i, "j": j, **moment_arrays(moments[:, i, j])})
+
+    parts = rows.mapInArrow(summarize, f"group bigint, i bigint, j bigint, {MOMENT_SCHEMA}")
     return pool_moments(parts, ["group", "i", "j"])
 
 

@@ -42,8 +42,8 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     measures = count.alias("n_values"), steady_mean("value").alias("mean_value"), deviation.alias("std_value")
     summary = per_column(rows, columns, *measures, *value_range())
     found = summary.collect()
-    sizes = {row.place: row.n_values for row in found}
-    quartiles = exact_quantiles(melt(rows, columns).dropna(), "value", "place", sizes, QUARTILES)
+    longest = max(row.n_values for row in found)
+    quartiles = exact_quantiles(melt(rows, columns).dropna(), "value", "place", longest, QUARTILES)
     return (
         small_table(rows.sparkSession, found, summary.schema.toDDL())
         .join(quartiles, "place", "left")

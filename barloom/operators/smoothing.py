@@ -57,7 +57,8 @@ def smooth(blocks: DataFrame, levels: Mapping[str, Smoothing]) -> DataFrame:
     per_block = rows.groupBy(ASSET, BLOCK)
     if is_single_block(rows):
         return per_block.applyInArrow(lambda block: solve(block, [0.0] * len(names)), schema)
-    entries = _entry_levels(rows.select(ASSET, BLOCK, TS, *steps), names).groupBy(ASSET, BLOCK)
+    # Both passes get the very same rows, so that Spark computes and shuffles them only once.
+    entries = _entry_levels(rows, names).groupBy(ASSET, BLOCK)
     return per_block.cogroup(entries).applyInArrow(lambda block, entry: solve(block, entry["levels"][0].as_py()), schema)
 
 

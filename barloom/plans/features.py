@@ -53,7 +53,8 @@ def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each asset moves with the market: returns, the market's return, rolling beta and rank."""
-    return sets.market_features(_weighted_bars(spark, data_dir))
+    data = MarketData(spark, data_dir)
+    return sets.market_features(data.bars(), data.assets())
 
 
 def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 52 inputs of the per-asset models, with the label."""
-    return sets.public_columns(sets.model_matrix(_weighted_bars(spark, data_dir)))
+    data = MarketData(spark, data_dir)
+    return sets.public_columns(sets.model_matrix(data.bars(), data.assets()))
 
 
 def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label derived from prices: the coming 15-minute return less its share of the market's."""
-    return labels.residual_target(_weighted_bars(spark, data_dir))
+    data = MarketData(spark, data_dir)
+    return labels.residual_target(attach_weights(data.bars(), data.assets()))
 
 
 def build_feature_store(
@@ -122,8 +125,3 @@ def custom_feature_set(
     bars, store = MarketData(spark, data_dir).bars(), Workspace(spark, workspace).store()
     store.add(INTERVAL_SET, bars, force=INTERVAL_SET.name in force)
     return bars.select(*KEY, "close").join(store.load([INTERVAL_SET.name]), list(KEY), "left")
-
-
-def _weighted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = MarketData(spark, data_dir)
-    return attach_weights(data.bars(), data.assets())

@@ -178,5 +178,5 @@ def _rows_and_folds(data: MarketData, space: Workspace, learner: Learner) -> tup
 
 
 def _listed_matrix(data: MarketData) -> DataFrame:
-    matrix = sets.public_columns(sets.model_matrix(attach_weights(data.bars(), data.assets())))
+    matrix = sets.public_columns(sets.model_matrix(data.bars(), data.assets()))
     return materialize(only_listed(labelled(matrix), data.assets()))

@@ -17,11 +17,20 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these, so the library works just as well in a session made by the caller.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One micro-batch of features generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column operation makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "barloom", settings: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session, or start one in UTC with the web UI off and ``settings`` on top."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
+    """Return the active session, or start one with ``settings`` on top of :data:`SESSION_DEFAULTS`."""
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {}))
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 

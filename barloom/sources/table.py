@@ -8,7 +8,6 @@ they see the table before or after a write and never in between. A table has one
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +58,15 @@ class Table:
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some epoch days."""
         manifest = self._current()
-        pieces = []
-        for piece in manifest["pieces"]:
-            if days is None or piece["days"] is None or not set(days).isdisjoint(piece["days"]):
-                rows = self._scan(piece["name"], manifest)
-                pieces.append(rows.where(~_on_days(piece["replaced"])) if piece["replaced"] else rows)
-        rows = reduce(DataFrame.unionByName, pieces)
+        pieces = [
+            piece
+            for piece in manifest["pieces"]
+            if days is None or piece["days"] is None or not set(days).isdisjoint(piece["days"])
+        ]
+        rows = self._scan([piece["name"] for piece in pieces], manifest)
+        for piece in pieces:
+            if piece["replaced"]:
+                rows = rows.where(~(_on_days(piece["replaced"]) & F.col("_metadata.file_path").contains(piece["name"])))
         return rows if days is None else rows.where(_on_days(days))
 
     def write(
@@ -77,7 +79,7 @@ class Table:
         layout = {"schema": rows.schema.toNullable().toDDL(), "partition_by": list(partition_by), "buckets": buckets}
         piece = {"name": self._store(rows, layout), "days": None, "replaced": []}
         self._publish(layout | {"pieces": [piece], "notes": notes or {}})
-        return self._scan(piece["name"], layout)
+        return self._scan([piece["name"]], layout)
 
     def upsert(self, bars: DataFrame, notes: dict | None = None, days: Collection[int] | None = None) -> None:
         """Add clean bars; each replaces whole any stored bar with its key.
@@ -138,10 +140,11 @@ class Table:
             writer.saveAsTable(table, format="parquet", path=self.folder / name)
         return name
 
-    def _scan(self, name: str, layout: dict) -> DataFrame:
+    def _scan(self, names: Sequence[str], layout: dict) -> DataFrame:
+        """All the subfolders in one scan, because a union of scans would lose the buckets."""
         if not layout["buckets"]:
-            return self.spark.read.schema(layout["schema"]).parquet(self.folder / name)
-        location = (self.folder / name).replace("\\", "\\\\").replace("'", "\\'")
+            return self.spark.read.schema(layout["schema"]).parquet(*(self.folder / name for name in names))
+        location = (self.folder / f"{{{','.join(names)}}}").replace("\\", "\\\\").replace("'", "\\'")
         with _borrowed_table_name(self.spark) as table:
             self.spark.sql(
                 f"CREATE TABLE {table} ({layout['schema']}) USING parquet "
@@ -159,7 +162,7 @@ def _on_days(days: Collection[int]) -> Column:
     """True on the given days. The enclosing time range is stated too, so that it reaches the scan."""
     if not days:
         return F.lit(False)
-    return F.col(TS).between(min(days) * DAY, (max(days) + 1) * DAY - 1) & epoch_day().isin(sorted(days))
+    return F.col(TS).between(min(days) * DAY, (max(days) + 1) * DAY - 1) & F.expr(f"{TS} div {DAY} IN ({', '.join(map(str, sorted(days)))})")
 
 
 @contextmanager

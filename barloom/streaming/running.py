@@ -39,7 +39,7 @@ class ForwardFill(FeedJob):
         filled = {name: last_value(name, series) for name in self.columns}
         n_filled = sum(F.isnull(name).cast("int") for name in self.columns)
         outputs = self.outputs(series)
-        blocks = self._blocks(rows, arrivals.count).withColumn("n_filled", n_filled).withColumns(filled)
+        blocks = self._blocks(rows, arrivals).withColumn("n_filled", n_filled).withColumns(filled)
         done = self.stage(merge_blocks(blocks.withColumns(outputs)))
         self.output.append(done.where("_new").select(*KEY, *outputs), arrivals.batch_id)
 
@@ -51,13 +51,13 @@ class ForwardFill(FeedJob):
         if self.state.exists():
             self.state.write(self.state.read().limit(0), self.state.notes())
 
-    def _blocks(self, rows: DataFrame, count: int) -> DataFrame:
+    def _blocks(self, rows: DataFrame, arrivals: Arrivals) -> DataFrame:
         """Blocks in arrival order: ranges of batches, with a very large batch cut further into days."""
-        if count <= block_rows(self.spark):
+        if arrivals.most_per_asset <= block_rows(self.spark):
             return split_into_blocks(as_single_block(rows))
         cell = F.struct(bucket_of(BATCH_NO), F.when(holds_one_value(BATCH_NO), epoch_day()).otherwise(0))
         counting = [F.lit(True), *map(F.isnotnull, self.columns)]
-        return split_into_blocks(with_batch_ranges(rows, count), self.kept_rows, counting=counting, cell=cell)
+        return split_into_blocks(with_batch_ranges(rows, arrivals.n_rows), self.kept_rows, counting=counting, cell=cell)
 
 
 class RunningMean(ForwardFill):

@@ -33,7 +33,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on the session's zone.

@@ -14,7 +14,7 @@ from barloom.functions.cross_section import market_return
 from barloom.operators.blocks import BLOCK, series_window, split_into_blocks, with_series_columns
 from barloom.operators.cross_section import with_ranks
 from barloom.operators.custom import series_transform
-from barloom.operators.joins import attach, attach_weights
+from barloom.operators.joins import attach
 from barloom.operators.moments import column_moments, matrix_moments
 from barloom.operators.narrowing import narrowest_types
 from barloom.operators.order_statistics import bucket_of, holds_one_value, with_buckets
@@ -63,8 +63,8 @@ def test_no_block_grows_with_its_series(spark):
 
 
 def test_later_bars_and_labels_never_change_model_inputs(awkward):
-    earlier = attach_weights(awkward.data.bars(), awkward.data.assets()).where(F.col("ts") < TEST_START)
-    matrix = sets.public_columns(sets.model_matrix(earlier.drop("target"), keep=[]))
+    earlier = awkward.data.bars().where(F.col("ts") < TEST_START)
+    matrix = sets.public_columns(sets.model_matrix(earlier.drop("target"), awkward.data.assets(), keep=[]))
     assert_same(matrix, awkward.frame("model_matrix").query(f"ts < {TEST_START}").drop(columns="target"))
 
 
@@ -104,7 +104,7 @@ def test_large_lookup_is_salted_instead_of_broadcast(spark):
 
 def test_common_value_gets_its_own_bucket_and_the_others_are_even(spark):
     rows = spark.range(30_000).selectExpr("0 AS place", "if(id % 3 = 0, 7D, exp(id / 1000)) AS x")
-    bucketed = with_buckets(rows, ["x"], "place", {0: 30_000}, buckets=16)
+    bucketed = with_buckets(rows, ["x"], "place", 16 * TEST_BLOCK_ROWS)
     found = bucketed.groupBy(bucket_of("x"), holds_one_value("x").alias("tied")).agg(F.min("x"), F.max("x"), F.count("*"))
     _, tied, lows, highs, sizes = map(np.array, zip(*sorted(found.collect()), strict=True))
     assert (highs[:-1] < lows[1:]).all() and (lows[tied] == highs[tied]).all()

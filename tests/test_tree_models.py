@@ -15,7 +15,7 @@ from barloom.models.evaluator import WeightedCorrelationEvaluator
 from barloom.models.per_asset import PER_ASSET_SETTINGS
 from barloom.models.runs import Run, load_model
 from barloom.models.trees import BoostedTrees
-from barloom.operators.joins import attach_weights, only_listed
+from barloom.operators.joins import only_listed
 from barloom.operators.splits import Fold, FoldLayout, HoldoutSplitter, Timeline, labelled, training_period
 from barloom.runtime import materialize
 from barloom.schema import TEST_START
@@ -32,7 +32,7 @@ SHORT = TreeSettings(rounds=6)
 
 @pytest.fixture(scope="module")
 def rows(awkward):
-    matrix = sets.model_matrix(attach_weights(awkward.data.bars(), awkward.data.assets()))
+    matrix = sets.model_matrix(awkward.data.bars(), awkward.data.assets())
     return materialize(labelled(matrix).select(*KEY, "weight", "target", *INPUTS))
 
 
