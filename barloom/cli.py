@@ -22,7 +22,7 @@ from barloom.plans import (
     training,
     validation,
 )
-from barloom.runtime import get_session
+from barloom.runtime import get_session, release_scratch
 
 _MODULES = (ingestion, profiling, cleaning, series, indicators, features, analysis, validation, training, evaluation, live)
 
@@ -43,11 +43,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
-    result = jobs()[name](get_session(f"barloom {name}"), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    spark = get_session(f"barloom {name}")
+    try:
+        result = jobs()[name](spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=False)
+    finally:
+        release_scratch(spark)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barloom.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -37,23 +40,29 @@ def get_session(app_name: str = "barloom", settings: dict[str, str] | None = Non
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without one; it gets a temporary folder. Spark's own
-    checkpoints are pointed at the same place unless they already have a home.
+    Only a single-machine session may go without one; it gets a temporary folder that ends with the
+    process. Spark's own checkpoints are pointed at the same place unless they already have a home.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="barloom-")
+        folder = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return a new, unused path under the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Return a new, unused path under the shared folder. It lasts until :func:`release_scratch`."""
+    space = _scratch_space(spark)
+    return space / space.new_name(purpose)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Delete the scratch folders that this session has made. Results not yet read or saved go with them."""
+    _scratch_space(spark).discard_all_own()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = (), path: str | None = None) -> DataFrame:
@@ -103,3 +112,13 @@ def run_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+@cache
+def _scratch_space(spark: SparkSession) -> Folder:
+    return Folder(spark, shared_folder(spark))
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="barloom-", ignore_cleanup_errors=True)

@@ -59,5 +59,10 @@ class Folder:
             self._files.delete(self._at(name), True)
             self._made.remove(name)
 
+    def discard_all_own(self) -> None:
+        """Delete everything that this very object made."""
+        for name in list(self._made):
+            self.discard_own(name)
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)

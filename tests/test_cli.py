@@ -2,16 +2,18 @@
 
 import pytest
 
-from barloom.cli import jobs, main
+from barloom import cli
 
 
-def test_job_runs_with_its_options_and_writes_its_result(spark, awkward, tmp_path):
-    main(["tail_by_asset", awkward.folder, "--bars", "1", "--output", str(tmp_path / "result")])
+def test_job_runs_with_its_options_and_writes_its_result(spark, awkward, tmp_path, monkeypatch):
+    # A session of its own, because the command releases its session's scratch folders when it ends.
+    monkeypatch.setattr(cli, "get_session", lambda name: spark.newSession())
+    cli.main(["tail_by_asset", awkward.folder, "--bars", "1", "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == awkward.bars.asset_id.nunique()
 
 
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
-        main(["--help"])
+        cli.main(["--help"])
     listed = capsys.readouterr().out.split()
-    assert set(jobs()) <= set(listed)
+    assert set(cli.jobs()) <= set(listed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.plans import evaluation, features, ingestion
 from barloom.plans.workspace import Workspace
-from barloom.runtime import CHECKPOINT_SETTING, collect_at_most, materialize, shared_folder, small_table
+from barloom.runtime import CHECKPOINT_SETTING, collect_at_most, materialize, release_scratch, shared_folder, small_table
 from barloom.schema import DAY
 from barloom.sources.csv_bars import StagingArea, read_lines
 from barloom.sources.table import Table
@@ -118,8 +118,12 @@ def test_each_run_gets_its_own_template_and_a_rerun_replaces_it(awkward, tmp_pat
     assert len({os.path.dirname(path).lower() for path in stored.inputFiles()}) == 4
 
 
-def test_scratch_tables_go_to_the_folder_the_session_names(spark):
-    assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_live_in_the_named_folder_until_their_session_releases_them(spark):
+    other = spark.newSession()
+    kept, released = (materialize(session.range(3)).inputFiles()[0].removeprefix("file://") for session in (spark, other))
+    release_scratch(other)
+    assert kept.startswith(spark.conf.get(CHECKPOINT_SETTING))
+    assert os.path.exists(kept) and not os.path.exists(released)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
