@@ -24,7 +24,19 @@ from barloom.plans import (
 )
 from barloom.runtime import get_session, release_scratch
 
-_MODULES = (ingestion, profiling, cleaning, series, indicators, features, analysis, validation, training, evaluation, live)
+_MODULES = (
+    ingestion,
+    profiling,
+    cleaning,
+    series,
+    indicators,
+    features,
+    analysis,
+    validation,
+    training,
+    evaluation,
+    live,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

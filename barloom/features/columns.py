@@ -33,7 +33,14 @@ VOLATILITY = ("log_return_1", *_per_horizon("realized_volatility_{}"), *VOLATILI
 AVERAGES = _per_horizon("moving_average_{}", "volume_moving_average_{}")
 BASELINE = ("vwap_return_5", "abs_vwap_return_1", *SHADOW)
 
-BY_SET = {"shadow": SHADOW, "ratio": RATIO, "window": WINDOW, "trend": TREND, "market": MARKET, "volatility": VOLATILITY}
+BY_SET = {
+    "shadow": SHADOW,
+    "ratio": RATIO,
+    "window": WINDOW,
+    "trend": TREND,
+    "market": MARKET,
+    "volatility": VOLATILITY,
+}
 
 MODEL_INPUTS = (*MEASURES, WEIGHT, *SHADOW, *RATIO, *WINDOW, *MARKET, *VOLATILITY, *AVERAGES)
 

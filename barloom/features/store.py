@@ -94,12 +94,16 @@ class FeatureStore:
         """
         wanted = {*((each.name for each in BUILT_IN_SETS) if names is None else names), *force}
         _refuse_unknown(wanted, [BASE, *self._derived])
-        base = FeatureSet(BASE, "Clean bars with their instant and weight", lambda rows: sets.base_features(rows, assets))
+        base = FeatureSet(
+            BASE, "Clean bars with their instant and weight", lambda rows: sets.base_features(rows, assets)
+        )
         written = [BASE] if self.add(base, bars, BASE in force) else []
 
         stored_base = self._table(BASE).read()
         derived = [name for name in self._derived if name in wanted]
-        done = run_concurrently(self.spark, lambda name: self.add(self._derived[name], stored_base, name in force), derived)
+        done = run_concurrently(
+            self.spark, lambda name: self.add(self._derived[name], stored_base, name in force), derived
+        )
         return written + [name for name, was_written in zip(derived, done, strict=True) if was_written]
 
     def add(self, feature_set: FeatureSet, bars: DataFrame, force: bool = False) -> bool:
@@ -160,7 +164,9 @@ class FeatureStore:
         if first_minute is not None:
             previous = base.notes()["delivery"] or {"number": 0}
             since = min(first_minute, previous["since"]) if self._behind(derived) else first_minute
-            base.upsert(sets.base_features(delivery, assets), {"delivery": {"number": previous["number"] + 1, "since": since}})
+            base.upsert(
+                sets.base_features(delivery, assets), {"delivery": {"number": previous["number"] + 1, "since": since}}
+            )
         if self._behind(derived):
             self._catch_up(self._behind(derived))
         return first_minute
@@ -172,7 +178,9 @@ class FeatureStore:
             return self.load([BASE, *names]).limit(0)
         stored = self._table(BASE).read().where(F.col(TS) >= since)
         recent = materialize(overlay(stored, sets.base_features(delivery, assets)))
-        parts = run_concurrently(self.spark, materialize, self._continued(names, recent, since, days_of(recent)).values())
+        parts = run_concurrently(
+            self.spark, materialize, self._continued(names, recent, since, days_of(recent)).values()
+        )
         return sets.public_columns(_side_by_side([recent.join(delivery, list(KEY), "left_semi"), *parts]))
 
     def _behind(self, names: Sequence[str]) -> list[str]:
@@ -185,9 +193,13 @@ class FeatureStore:
         recent = self._table(BASE).read().where(F.col(TS) >= delivery["since"])
         days = days_of(recent)
         continued = self._continued(names, recent, delivery["since"], days)
-        run_concurrently(self.spark, lambda name: self._table(name).upsert(continued[name], {"delivery": delivery}, days), names)
+        run_concurrently(
+            self.spark, lambda name: self._table(name).upsert(continued[name], {"delivery": delivery}, days), names
+        )
 
-    def _continued(self, names: Sequence[str], recent: DataFrame, since: int, days: Sequence[int]) -> dict[str, DataFrame]:
+    def _continued(
+        self, names: Sequence[str], recent: DataFrame, since: int, days: Sequence[int]
+    ) -> dict[str, DataFrame]:
         """Each set's rows for the ``recent`` base bars of some days, which follow the stored ones before ``since``."""
         earlier = F.col(TS) < since
         resumable = [name for name in names if self._derived[name].resumable]
@@ -214,7 +226,9 @@ class FeatureStore:
         """The bucket count that all sets share, sized when the first is stored."""
         if not self._folder.find("_layout.json"):
             needed = min(math.ceil(bars.count() / BARS_PER_BUCKET), MAX_BUCKETS)
-            self._folder.create_json("_layout.json", {"buckets": max(needed, self.spark.sparkContext.defaultParallelism)})
+            self._folder.create_json(
+                "_layout.json", {"buckets": max(needed, self.spark.sparkContext.defaultParallelism)}
+            )
         return self._folder.read_json("_layout.json")["buckets"]
 
     def _table(self, name: str) -> Table:

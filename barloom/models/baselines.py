@@ -35,7 +35,10 @@ def ols_multi_asset(bars: DataFrame, asset_ids: Sequence[int], last_train_ts: fl
     minutes = (
         baseline_features(filter_assets(bars, asset_ids))
         .groupBy(TS)
-        .agg(F.collect_list(F.struct(ASSET, TARGET)).alias("labels"), *(value.alias(name) for name, value in inputs.items()))
+        .agg(
+            F.collect_list(F.struct(ASSET, TARGET)).alias("labels"),
+            *(value.alias(name) for name, value in inputs.items()),
+        )
         .where(F.size("labels") == len(asset_ids))
     )
     return _fit_and_test(minutes.select(TS, F.inline("labels"), *inputs), list(inputs), last_train_ts)

@@ -9,7 +9,10 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 
 from barloom.runtime import shared_folder
@@ -22,8 +25,8 @@ LABEL = "label"
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 2_000_000
 
-_FIRST_BUDGET = 64
-_BUDGET_GROWTH = 4
+# With early stopping, the validation error is looked at after this many rounds at a time.
+STAGE_ROUNDS = 64
 
 
 @dataclass(frozen=True)
@@ -78,16 +81,34 @@ def boost(
     )
     if settings.patience is None:
         return regressor.setMaxIter(settings.rounds).fit(train)
+    return _boost_until_stale(regressor, train, valid.select(FEATURES, LABEL).checkpoint(), settings)
 
-    # Spark's own early stopping gives up at the first round that fails to improve, and a model cannot
-    # be continued. The same seed regrows the same trees, so the budget is raised until patience ends.
-    budget = _FIRST_BUDGET
+
+def _boost_until_stale(
+    regressor: GBTRegressor, train: DataFrame, valid: DataFrame, settings: TreeSettings
+) -> GBTRegressionModel:
+    """Boost in stages until patience ends, and return the model as it stood at its best round.
+
+    Spark's own early stopping gives up at the first round that fails to improve, and it cannot
+    continue a model. So each stage is a new fit on the labels less all shrunk trees so far. Its
+    starting estimate takes the place of the previous one, and its other trees are appended.
+    """
+    shrunk, starts, errors = [], [], []
     while True:
-        booster = regressor.setMaxIter(min(budget, settings.rounds)).fit(train)
-        best = best_round(list(booster.evaluateEachIteration(valid, "squared")), settings.patience)
-        if best + settings.patience <= budget or budget >= settings.rounds:
-            return first_trees(booster, best)
-        budget *= _BUDGET_GROWTH
+        so_far = _ensemble(shrunk) if shrunk else None
+        remainder = _less(train, so_far).persist()
+        try:
+            stage = regressor.setMaxIter(min(1 + STAGE_ROUNDS, settings.rounds - len(shrunk))).fit(remainder)
+        finally:
+            remainder.unpersist()
+        new_errors = list(stage.evaluateEachIteration(_less(valid, so_far), "squared"))[1 if errors else 0 :]
+        start, *new_trees = _weighted_trees(stage)
+        shrunk += new_trees
+        errors += new_errors
+        starts += [start] * len(new_errors)
+        best = best_round(errors, settings.patience)
+        if len(errors) >= min(best + settings.patience, settings.rounds):
+            return _ensemble([starts[best - 1], *shrunk[: best - 1]])
 
 
 def best_round(errors: Sequence[float], patience: int) -> int:
@@ -101,13 +122,6 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def first_trees(booster: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model as it stood after ``count`` rounds. Only its JVM class has a constructor for this."""
-    whole = booster._java_obj
-    parts = whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures()
-    return GBTRegressionModel(booster._new_java_obj("org.apache.spark.ml.regression.GBTRegressionModel", *parts))
-
-
 def leaf_contributions(booster: GBTRegressionModel) -> list[list[float]]:
     """For each tree, what each leaf adds to the prediction, in the order of Spark's leaf numbers."""
     trees = re.split(r"Tree \d+ \(weight", booster.toDebugString)[1:]
@@ -115,3 +129,26 @@ def leaf_contributions(booster: GBTRegressionModel) -> list[list[float]]:
         [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
         for weight, tree in zip(booster.treeWeights, trees, strict=True)
     ]
+
+
+def _weighted_trees(booster: GBTRegressionModel) -> list[tuple[JavaObject, float]]:
+    return list(zip(booster._java_obj.trees(), booster.treeWeights, strict=True))
+
+
+def _ensemble(weighted_trees: Sequence[tuple[JavaObject, float]]) -> GBTRegressionModel:
+    """A model made of given trees. Only its JVM class has a constructor for this."""
+    trees, weights = zip(*weighted_trees, strict=True)
+    jvm = SparkContext.getOrCreate()._jvm
+    classes = jvm.org.apache.spark.ml.regression
+    arrays = (
+        JavaWrapper._new_java_array(list(trees), classes.DecisionTreeRegressionModel),
+        JavaWrapper._new_java_array(list(weights), jvm.double),
+    )
+    return GBTRegressionModel(classes.GBTRegressionModel("boosted_trees", *arrays, trees[0].numFeatures()))
+
+
+def _less(rows: DataFrame, booster: GBTRegressionModel | None) -> DataFrame:
+    """The rows with a model's prediction taken off their label."""
+    if booster is None:
+        return rows
+    return booster.transform(rows).selectExpr(FEATURES, f"{LABEL} - prediction AS {LABEL}")

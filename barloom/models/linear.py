@@ -63,7 +63,9 @@ def fit_linear(
 
 def predict_linear(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Replace the parameters of a fit, which the rows carry as columns, by its ``prediction``."""
-    terms = (f"coalesce((`{name}` - fills[{k}]) * (coefficients[{k}] / scales[{k}]), 0D)" for k, name in enumerate(inputs))
+    terms = (
+        f"coalesce((`{name}` - fills[{k}]) * (coefficients[{k}] / scales[{k}]), 0D)" for k, name in enumerate(inputs)
+    )
     return rows.withColumn(PREDICTION, F.expr(" + ".join(["intercept", *terms]))).drop(*PARAMETERS)
 
 

@@ -36,7 +36,9 @@ class PerAssetModel:
     boosters: Mapping[int, GBTRegressionModel]
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: Sequence[str], settings: TreeSettings = PER_ASSET_SETTINGS) -> "PerAssetModel":
+    def fit(
+        cls, rows: DataFrame, inputs: Sequence[str], settings: TreeSettings = PER_ASSET_SETTINGS
+    ) -> "PerAssetModel":
         """Train on the rows with a label and all inputs. An asset without any gets no model."""
         complete = rows.where(all_present([*inputs, TARGET]))
         means = melt(complete, inputs, [ASSET]).groupBy(ASSET, "place").agg(F.avg("value"), F.count("*"))
@@ -45,7 +47,9 @@ class PerAssetModel:
             fills.setdefault(asset_id, []).append(mean)
             sizes[asset_id] = count
 
-        stored = materialize(complete.select(*KEY, F.col(TARGET).alias(LABEL), F.array(*inputs).alias(FEATURES)), [ASSET])
+        stored = materialize(
+            complete.select(*KEY, F.col(TARGET).alias(LABEL), F.array(*inputs).alias(FEATURES)), [ASSET]
+        )
         boosters = run_concurrently(
             rows.sparkSession, lambda asset_id: boost(_vectors_of(stored, asset_id), sizes[asset_id], settings), sizes
         )
@@ -68,14 +72,18 @@ class PerAssetModel:
 
     def save(self, folder: Folder) -> None:
         """Write each asset's trees in Spark's format, and the input order and fill values beside them."""
-        run_concurrently(folder.spark, lambda asset_id: self.boosters[asset_id].save(folder / f"asset-{asset_id}"), self.boosters)
+        run_concurrently(
+            folder.spark, lambda asset_id: self.boosters[asset_id].save(folder / f"asset-{asset_id}"), self.boosters
+        )
         folder.create_json(MODEL_FILE, {"kind": "per_asset", "inputs": list(self.inputs), "fills": dict(self.fills)})
 
     @classmethod
     def restore(cls, folder: Folder, saved: dict) -> "PerAssetModel":
         """Rebuild the model from its folder and saved description."""
         fills = {int(asset_id): values for asset_id, values in saved["fills"].items()}
-        boosters = run_concurrently(folder.spark, lambda asset_id: GBTRegressionModel.load(folder / f"asset-{asset_id}"), fills)
+        boosters = run_concurrently(
+            folder.spark, lambda asset_id: GBTRegressionModel.load(folder / f"asset-{asset_id}"), fills
+        )
         return cls(saved["inputs"], fills, dict(zip(fills, boosters, strict=True)))
 
 

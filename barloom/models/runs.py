@@ -42,7 +42,9 @@ class Run:
         places = {label: self.folder.new_name(label) for label in models}
         spark = self.folder.spark
         run_concurrently(spark, lambda label: models[label].save(Folder(spark, self.folder / places[label])), models)
-        self._records.publish({"name": self.name, "inputs": list(inputs), "settings": settings, "models": places, **results})
+        self._records.publish(
+            {"name": self.name, "inputs": list(inputs), "settings": settings, "models": places, **results}
+        )
 
     def is_finished(self) -> bool:
         """Whether the run has ever been completed."""

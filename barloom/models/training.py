@@ -78,12 +78,23 @@ def train_per_asset(
     for asset_id in model.boosters:
         train, test = measured[asset_id, "train"], measured.get((asset_id, "test"))
         per_asset.append(
-            {ASSET: asset_id, "n_train": train.n_scored, "train_rmse": train.rmse, "asset_score": test and test.correlation}
+            {
+                ASSET: asset_id,
+                "n_train": train.n_scored,
+                "train_rmse": train.rmse,
+                "asset_score": test and test.correlation,
+            }
         )
     tested = stored.where(in_test).drop("role")
     overall = weighted_correlation(attach_weights(tested, assets)).first()
-    totals = {"n_models": len(per_asset), "n_train": sum(each["n_train"] for each in per_asset), "n_test": overall.n_rows or 0}
-    run.publish({MAIN_MODEL: model}, inputs, asdict(settings), assets=per_asset, scores={"test": overall.score}, **totals)
+    totals = {
+        "n_models": len(per_asset),
+        "n_train": sum(each["n_train"] for each in per_asset),
+        "n_test": overall.n_rows or 0,
+    }
+    run.publish(
+        {MAIN_MODEL: model}, inputs, asdict(settings), assets=per_asset, scores={"test": overall.score}, **totals
+    )
 
     schema = f"{ASSET} bigint, n_train bigint, train_rmse double, asset_score double"
     summary = small_table(rows.sparkSession, (each.values() for each in per_asset), schema)
@@ -107,7 +118,8 @@ def tune_trees(
     learners = [BoostedTrees(numbers, settings) for settings in trials]
     models, errors = zip(*run_concurrently(spark, attempt, learners), strict=True)
     best = errors.index(min(errors))
-    test_score = weighted_correlation(models[best].predict(rows.where(F.col(TS) >= holdout.test_start))).first()["score"]
+    tested = models[best].predict(rows.where(F.col(TS) >= holdout.test_start))
+    test_score = weighted_correlation(tested).first()["score"]
 
     run.publish(
         {MAIN_MODEL: models[best]},

@@ -31,7 +31,9 @@ def select_features(
 
 def add_affixes(rows: DataFrame, prefix: str = "", suffix: str = "") -> DataFrame:
     """Rename all columns but the key to ``prefix_name_suffix``."""
-    return rows.toDF(*(name if name in KEY else "_".join(filter(None, [prefix, name, suffix])) for name in rows.columns))
+    return rows.toDF(
+        *(name if name in KEY else "_".join(filter(None, [prefix, name, suffix])) for name in rows.columns)
+    )
 
 
 def filter_assets(bars: DataFrame, asset_ids: Sequence[int]) -> DataFrame:
@@ -102,6 +104,8 @@ def merge_outcomes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """What :func:`overlay` does with each delivered bar: ``inserted``, ``updated`` or ``unchanged``."""
     values = F.struct(*(name for name in stored.columns if name not in KEY))
     before, after = F.col("before"), F.col("after")
-    both = delivery.select(*KEY, values.alias("after")).join(stored.select(*KEY, values.alias("before")), list(KEY), "left")
+    both = delivery.select(*KEY, values.alias("after")).join(
+        stored.select(*KEY, values.alias("before")), list(KEY), "left"
+    )
     outcome = F.when(before.isNull(), "inserted").when(before == after, "unchanged").otherwise("updated")
     return both.select(*KEY, outcome.alias("outcome"))

@@ -59,7 +59,9 @@ def smooth(blocks: DataFrame, levels: Mapping[str, Smoothing]) -> DataFrame:
         return per_block.applyInArrow(lambda block: solve(block, [0.0] * len(names)), schema)
     # Both passes get the very same rows, so that Spark computes and shuffles them only once.
     entries = _entry_levels(rows, names).groupBy(ASSET, BLOCK)
-    return per_block.cogroup(entries).applyInArrow(lambda block, entry: solve(block, entry["levels"][0].as_py()), schema)
+    return per_block.cogroup(entries).applyInArrow(
+        lambda block, entry: solve(block, entry["levels"][0].as_py()), schema
+    )
 
 
 def _entry_levels(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -166,7 +166,10 @@ class Timeline:
             row_ranges[number] = [(train_start, train_stop), (valid_start, valid_stop)]
 
         at = self.locate(end for ranges in row_ranges.values() for ends in ranges for end in ends)
-        return [Fold(number, *(Span(at[start], at[stop]) for start, stop in ranges)) for number, ranges in row_ranges.items()]
+        return [
+            Fold(number, *(Span(at[start], at[stop]) for start, stop in ranges))
+            for number, ranges in row_ranges.items()
+        ]
 
     def _with_calendar(self, rows: DataFrame) -> DataFrame:
         days = zip(self.days, range(len(self.days)), self.first_rows[:-1], strict=True)

@@ -20,7 +20,9 @@ def weighted_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squared error and plain correlation of every model, per asset."""
     data = MarketData(spark, data_dir)
-    return metrics.regression_metrics(metrics.with_labels(data.forecasts(), data.bars()), ["run_name", "fold", "asset_id"])
+    return metrics.regression_metrics(
+        metrics.with_labels(data.forecasts(), data.bars()), ["run_name", "fold", "asset_id"]
+    )
 
 
 def fold_ensemble(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

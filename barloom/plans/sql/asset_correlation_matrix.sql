@@ -3,6 +3,8 @@ WITH listed AS (
 ), cells AS (
     SELECT asset_a, unnest(ids) AS asset_b FROM (SELECT unnest(ids) AS asset_a, ids FROM listed)
 )
-SELECT asset_a, asset_b, count(x) AS n_minutes, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+SELECT
+    asset_a, asset_b, count(x) AS n_minutes,
+    CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
 FROM cells LEFT JOIN $return_pairs USING (asset_a, asset_b)
 GROUP BY ALL

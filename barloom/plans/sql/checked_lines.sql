@@ -11,7 +11,7 @@ WITH stripped AS (
         WHEN NOT (regexp_full_match(f[1], '[0-9]{1,10}') AND regexp_full_match(f[2], '[0-9]{1,18}')) THEN 'bad_key'
         WHEN try_cast(f[1] AS BIGINT) % 60 <> 0 THEN 'off_grid'
         WHEN NOT list_bool_and([
-            regexp_full_match(field, '([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]|-?[iI][nN][fF])?')
+            regexp_full_match(field, '([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|-?inf))?')
             FOR field IN f[3:]
         ]) THEN 'bad_number'
     END AS fault

@@ -6,5 +6,7 @@ WITH answers AS (
 ), blanks AS (
     SELECT *, unnest((SELECT list(DISTINCT run_name) FROM forecasts)) AS run_name FROM prediction_template
 )
-SELECT run_name, row_id, answer IS NOT NULL AS filled, coalesce(answer, CASE WHEN isfinite(target) THEN target END) AS target
+SELECT
+    run_name, row_id, answer IS NOT NULL AS filled,
+    coalesce(answer, CASE WHEN isfinite(target) THEN target END) AS target
 FROM blanks LEFT JOIN answers USING (run_name, row_id)

@@ -2,7 +2,8 @@ WITH market AS (
     SELECT
         asset_id, ts, log_return_5, log_return_15, log_return_60,
         log_return_15 * weight AS w_log_return_15,
-        coalesce(sum(log_return_15 * weight) OVER minute, 0) / nullif(sum(weight) OVER minute, 0) AS market_return_causal
+        coalesce(sum(log_return_15 * weight) OVER minute, 0)
+            / nullif(sum(weight) OVER minute, 0) AS market_return_causal
     FROM $log_returns LEFT JOIN $asset_weights USING (asset_id)
     WINDOW minute AS (PARTITION BY ts)
 ), products AS (

@@ -4,7 +4,8 @@ WITH extremes AS (
     GROUP BY ALL
 )
 SELECT *, CASE
-    WHEN column_name NOT IN ('ts', 'asset_id') THEN if(greatest(-min_value, max_value) < 3.4028234663852886e38, 'float', 'double')
+    WHEN column_name NOT IN ('ts', 'asset_id')
+        THEN if(greatest(-min_value, max_value) < 3.4028234663852886e38, 'float', 'double')
     WHEN min_value > -128 AND max_value < 127 THEN 'tinyint'
     WHEN min_value > -32768 AND max_value < 32767 THEN 'smallint'
     WHEN min_value > -2147483648 AND max_value < 2147483647 THEN 'int'

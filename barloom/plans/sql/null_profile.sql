@@ -6,5 +6,6 @@ SELECT
     n_null + n_nan + n_infinite AS n_missing,
     count(*) AS n_bars,
     (SELECT count(*) FROM $drop_missing) AS n_complete
-FROM (SELECT DISTINCT * FROM minute_bars) UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (asset_id, ts))))
+FROM (SELECT DISTINCT * FROM minute_bars)
+UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (asset_id, ts))))
 GROUP BY column_name

@@ -3,7 +3,10 @@ WITH cells AS (
         FROM $clean_bars JOIN $shadow_features USING (asset_id, ts) JOIN $ratio_features USING (asset_id, ts)
     ) UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE (asset_id, ts, target))))
 ), ranks AS (
-    SELECT feature, rank() OVER by_value + count(*) OVER by_value AS x, rank() OVER by_label + count(*) OVER by_label AS y
+    SELECT
+        feature,
+        rank() OVER by_value + count(*) OVER by_value AS x,
+        rank() OVER by_label + count(*) OVER by_label AS y
     FROM cells
     WHERE v IS NOT NULL AND target IS NOT NULL
     WINDOW by_value AS (PARTITION BY feature ORDER BY v), by_label AS (PARTITION BY feature ORDER BY target)

@@ -14,5 +14,6 @@ WITH unranked AS (
     WINDOW minute AS (PARTITION BY ts, name ORDER BY round(x, 9))
 )
 FROM unranked LEFT JOIN (
-    FROM ranks PIVOT (first(place) AS rank FOR name IN ('close_div_ma_15', 'volume_div_ma_15', 'rsi_5', 'rsi_15', 'rsi_60'))
+    FROM ranks
+    PIVOT (first(place) AS rank FOR name IN ('close_div_ma_15', 'volume_div_ma_15', 'rsi_5', 'rsi_15', 'rsi_60'))
 ) USING (asset_id, ts)

@@ -54,4 +54,6 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _assigned(bars: DataFrame, layout: FoldLayout) -> DataFrame:
     timeline = Timeline(bars.select(*KEY))
-    return splits.assign_folds(timeline.with_day_numbers(), timeline.folds(layout)).select("fold", *KEY, "day_no", "role")
+    return splits.assign_folds(timeline.with_day_numbers(), timeline.folds(layout)).select(
+        "fold", *KEY, "day_no", "role"
+    )

@@ -1,7 +1,6 @@
 """What jobs need from the running application: a session, shared scratch space and threads."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache

@@ -69,7 +69,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     applies, and null on a valid line.
     """
     text = F.btrim("line_text", F.lit(PADDING))
-    split = lines.where((text != "") & ~text.startswith(HEADER_START)).withColumn("fields", F.split(text, ",", len(FIELDS) + 1))
+    split = lines.where((text != "") & ~text.startswith(HEADER_START)).withColumn(
+        "fields", F.split(text, ",", len(FIELDS) + 1)
+    )
     numbers_valid = F.least(*(_field(name).rlike(NUMBER_PATTERN) for name in VALUES))
     reason = (
         F.when(F.size("fields") != len(FIELDS), "field_count")

@@ -162,7 +162,9 @@ def _on_days(days: Collection[int]) -> Column:
     """True on the given days. The enclosing time range is stated too, so that it reaches the scan."""
     if not days:
         return F.lit(False)
-    return F.col(TS).between(min(days) * DAY, (max(days) + 1) * DAY - 1) & F.expr(f"{TS} div {DAY} IN ({', '.join(map(str, sorted(days)))})")
+    return F.col(TS).between(min(days) * DAY, (max(days) + 1) * DAY - 1) & F.expr(
+        f"{TS} div {DAY} IN ({', '.join(map(str, sorted(days)))})"
+    )
 
 
 @contextmanager

@@ -13,7 +13,16 @@ from barloom.schema import DAY, MEASURES, MINUTE, TEST_START
 
 HOT, BLIND_SPELL, CONSTANT, NO_CLOSE, ONE_BAR, NEWCOMER, UNLISTED, NEVER_TRADED = 1, 2, 3, 4, 5, 6, 7, 8
 PENNY = 2**40
-WEIGHTS = {HOT: 4.0, BLIND_SPELL: 2.5, PENNY: 2.5, CONSTANT: math.nan, NO_CLOSE: 0.0, ONE_BAR: -1.0, NEWCOMER: 1.0, NEVER_TRADED: None}
+WEIGHTS = {
+    HOT: 4.0,
+    BLIND_SPELL: 2.5,
+    PENNY: 2.5,
+    CONSTANT: math.nan,
+    NO_CLOSE: 0.0,
+    ONE_BAR: -1.0,
+    NEWCOMER: 1.0,
+    NEVER_TRADED: None,
+}
 
 _FIRST_DAY = TEST_START - 290 * DAY
 _DAYS = 335
@@ -28,11 +37,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     feed = _feed(rng, bars)
     asked = {row["row_id"] for row in feed if rng.random() < 0.9} | {-5, 10**12}
     tables = {
-        "asset_details": [{"asset_id": key, "weight": weight, "asset_name": f' "Coin", {key} '} for key, weight in WEIGHTS.items()],
+        "asset_details": [
+            {"asset_id": key, "weight": weight, "asset_name": f' "Coin", {key} '} for key, weight in WEIGHTS.items()
+        ],
         "minute_bars": bars + rng.sample(bars, 40) + [bars[100]] * 300,
         "supplemental_bars": _delivery(rng, bars),
         "live_feed": feed + rng.sample(feed, 30),
-        "prediction_template": [{"row_id": row_id, "target": rng.choice([0.0, None, math.nan])} for row_id in sorted(asked)],
+        "prediction_template": [
+            {"row_id": row_id, "target": rng.choice([0.0, None, math.nan])} for row_id in sorted(asked)
+        ],
         "forecasts": _forecasts(rng, bars),
         "bar_csv_lines": _csv_lines(),
         "trade_ticks": _ticks(rng),
@@ -91,7 +104,9 @@ def _delivery(rng, bars):
     def run(first, count):
         return [_DELIVERY_START + k * MINUTE for k in range(first, first + count) if rng.random() < 0.9]
 
-    resent = [bar for bar in bars if bar["ts"] >= _DELIVERY_START + 9 * MINUTE and bar["asset_id"] in (HOT, BLIND_SPELL)]
+    resent = [
+        bar for bar in bars if bar["ts"] >= _DELIVERY_START + 9 * MINUTE and bar["asset_id"] in (HOT, BLIND_SPELL)
+    ]
     restated = [bar | {"close": rng.choice([None, 99.0])} if rng.random() < 0.1 else bar for bar in resent]
     rows = [
         *restated,
@@ -132,7 +147,13 @@ def _forecasts(rng, bars):
         ("", 0): lambda label: None,
     }
     rows = [
-        {"run_name": name, "fold": fold, "asset_id": bar["asset_id"], "ts": bar["ts"], "prediction": guess(bar["target"] or 0)}
+        {
+            "run_name": name,
+            "fold": fold,
+            "asset_id": bar["asset_id"],
+            "ts": bar["ts"],
+            "prediction": guess(bar["target"] or 0),
+        }
         for (name, fold), guess in guesses.items()
         for bar in tested
         if rng.random() < 0.8
@@ -142,11 +163,41 @@ def _forecasts(rng, bars):
 
 def _csv_lines():
     # Deliberately damaged lines, made up for the tests.
-    numbers = [".5", "42.", "1E+3", "+7", "-0", "", "NaN", "-INF", "1e999", " 3\t", "+inf", "-nan", "infinity", ".", "1e"]
+    numbers = [
+        ".5",
+        "42.",
+        "1E+3",
+        "+7",
+        "-0",
+        "",
+        "NaN",
+        "-INF",
+        "1e999",
+        " 3\t",
+        "+inf",
+        "-nan",
+        "infinity",
+        ".",
+        "1e",
+    ]
     numbers += ["12d", "0x1F", "１２", "n/a", "1 2", "4 ", "5 ", "9" * 20_000 + "x"]
     texts = [f"{60 * place},1,1,2,3,4,{number},6,7,8" for place, number in enumerate(numbers)]
-    texts += ["timestamp,Asset_ID", " timestamp,x\r", "Timestamp,a,b,c,d,e,f,g,h,i", "timestamp", "", " \t\r", None, ",,,,,,,,,"]
-    texts += ["6000,2,1,2,3,4,5,6,7", "6000,2,1,2,3,4,5,6,7,8,", "6001,2,x,2,3,4,5,6,7,8", "60000000000,2,1,2,3,4,5,6,7,8"]
+    texts += [
+        "timestamp,Asset_ID",
+        " timestamp,x\r",
+        "Timestamp,a,b,c,d,e,f,g,h,i",
+        "timestamp",
+        "",
+        " \t\r",
+        None,
+        ",,,,,,,,,",
+    ]
+    texts += [
+        "6000,2,1,2,3,4,5,6,7",
+        "6000,2,1,2,3,4,5,6,7,8,",
+        "6001,2,x,2,3,4,5,6,7,8",
+        "60000000000,2,1,2,3,4,5,6,7,8",
+    ]
     texts += ["6000,-2,1,2,3,4,5,6,7,8", f"6000,{'9' * 18},1,2,3,4,5,6,7,8", f"6000,{'9' * 19},1,2,3,4,5,6,7,8"]
     texts += ["6000,2,1,2,3,4,5,6,7,8"] * 20 + [" 06000 ,002,9,,9,9,9,9,9,9\r", "6000,2,1,2,3,4,5,6,7,oops"]
     return [
@@ -158,7 +209,9 @@ def _csv_lines():
 def _ticks(rng):
     rows = []
     for trade_id in rng.sample(range(10_000), 600):
-        traded = TEST_START + rng.choice([0, 40 * DAY]) + rng.choice([rng.randrange(-4, 4) * 30, rng.uniform(-300, 300)])
+        traded = TEST_START + rng.choice([0, 40 * DAY]) + rng.choice(
+            [rng.randrange(-4, 4) * 30, rng.uniform(-300, 300)]
+        )
         rows.append(
             {
                 "trade_id": trade_id,

@@ -25,7 +25,9 @@ def _baseline_scores(market, minutes, inputs):
     times = market.frame("clean_supplemental_bars").ts
     is_train = minutes.ts <= (times.min() + times.max()) / 2
     tested = [
-        with_score(linear_predictions(train, minutes[~is_train & (minutes.asset_id == asset_id)], inputs, 0), weighted=False)
+        with_score(
+            linear_predictions(train, minutes[~is_train & (minutes.asset_id == asset_id)], inputs, 0), weighted=False
+        )
         for asset_id, train in minutes[is_train].groupby("asset_id")
     ]
     return pd.concat(part for part in tested if len(part))[KEY + SCORED]
@@ -80,7 +82,9 @@ def test_least_squares_by_asset(market):
 
 def test_least_squares_on_two_assets(market):
     minutes, weights = market.frame("baseline_features"), market.frame("asset_weights").dropna()
-    pair = weights[weights.asset_id.isin(minutes.asset_id)].sort_values(["weight", "asset_id"], ascending=[False, True]).asset_id[:2]
+    pair = weights[weights.asset_id.isin(minutes.asset_id)].sort_values(
+        ["weight", "asset_id"], ascending=[False, True]
+    ).asset_id[:2]
     first, second = (minutes[minutes.asset_id == asset_id][["ts", *columns.BASELINE]] for asset_id in pair)
     both = first.merge(second, on="ts")
     labelled = minutes[minutes.asset_id.isin(pair)][[*KEY, "target"]].merge(both)
@@ -89,7 +93,9 @@ def test_least_squares_on_two_assets(market):
 
 def test_copied_inputs_share_their_coefficient_and_useless_ones_get_none(spark):
     rows = [(x, x, 0.1, 1 + x * 2**-52, None, 3.0 + 2.0 * x) for x in (-1.0, 1.0, -1.0, 1.0)]
-    table = small_table(spark, rows, "a double, copy double, constant double, noise double, empty double, target double")
+    table = small_table(
+        spark, rows, "a double, copy double, constant double, noise double, empty double, target double"
+    )
     (fit,) = fit_linear(table, ["a", "copy", "constant", "noise", "empty"]).collect()
     assert fit.coefficients == pytest.approx([1, 1, 0, 0, 0])
     assert (fit.intercept, fit.fills) == (3, [0, 0, 0.1, 1, 0])

@@ -57,7 +57,9 @@ def test_overlap_reaches_exactly_far_enough(awkward, with_block_rows, rows, befo
 
 
 def test_no_block_grows_with_its_series(spark):
-    bars = spark.range(50_000).selectExpr("1L AS asset_id", "id * 3600 AS ts", "if(id % 20000 < 100, 1D, NULL) AS close")
+    bars = spark.range(50_000).selectExpr(
+        "1L AS asset_id", "id * 3600 AS ts", "if(id % 20000 < 100, 1D, NULL) AS close"
+    )
     blocks = split_into_blocks(bars, before=60, counting=[F.lit(True), F.isnotnull("close")])
     assert blocks.groupBy(BLOCK).count().agg(F.max("count")).first()[0] <= TEST_BLOCK_ROWS + 2 * 60 + 4 * 24
 
@@ -73,7 +75,9 @@ def test_tail_cuts_through_a_day(awkward):
 
 
 def test_excerpt_filters_reach_the_scan(awkward):
-    scans = [line for line in physical_plan(awkward.run(series.slice_bars)).splitlines() if line.startswith("PushedFilters")]
+    scans = [
+        line for line in physical_plan(awkward.run(series.slice_bars)).splitlines() if line.startswith("PushedFilters")
+    ]
     assert scans and all("In(asset_id" in line and "LessThanOrEqual(ts" in line for line in scans)
 
 
@@ -83,7 +87,11 @@ def test_series_jobs_read_only_their_columns(awkward):
 
 def test_one_minute_is_ranked_and_averaged(spark):
     returns = [(0.1, 1.0), (0.2, 2.0), (0.2 + 1e-12, 3.0), (None, 4.0), (-0.05, None)]
-    minute = small_table(spark, [(key, 60, *row) for key, row in enumerate(returns)], "asset_id bigint, ts bigint, r double, weight double")
+    minute = small_table(
+        spark,
+        [(key, 60, *row) for key, row in enumerate(returns)],
+        "asset_id bigint, ts bigint, r double, weight double",
+    )
     result = with_ranks(minute.withColumn("market", market_return("r")), {"place": "r"})
     assert column_of(result, "place") == [2, 3.5, 3.5, None, 1]
     assert column_of(result, "market") == pytest.approx([0.11] * 5)
@@ -105,14 +113,18 @@ def test_large_lookup_is_salted_instead_of_broadcast(spark):
 def test_common_value_gets_its_own_bucket_and_the_others_are_even(spark):
     rows = spark.range(30_000).selectExpr("0 AS place", "if(id % 3 = 0, 7D, exp(id / 1000)) AS x")
     bucketed = with_buckets(rows, ["x"], "place", 16 * TEST_BLOCK_ROWS)
-    found = bucketed.groupBy(bucket_of("x"), holds_one_value("x").alias("tied")).agg(F.min("x"), F.max("x"), F.count("*"))
+    found = bucketed.groupBy(bucket_of("x"), holds_one_value("x").alias("tied")).agg(
+        F.min("x"), F.max("x"), F.count("*")
+    )
     _, tied, lows, highs, sizes = map(np.array, zip(*sorted(found.collect()), strict=True))
     assert (highs[:-1] < lows[1:]).all() and (lows[tied] == highs[tied]).all()
     assert sizes[tied].max() == 10_000 and sizes[~tied].max() < 2 * 30_000 / 16
 
 
 @settings(deadline=None, database=None)
-@given(arrays(float, st.tuples(st.integers(1, 12), st.just(3)), elements=st.sampled_from([np.nan, 0.1, 0.3, -2.0, 1e6])))
+@given(
+    arrays(float, st.tuples(st.integers(1, 12), st.just(3)), elements=st.sampled_from([np.nan, 0.1, 0.3, -2.0, 1e6]))
+)
 def test_pairwise_moments_match_two_passes_and_know_a_constant(values):
     moments = matrix_moments(values, values)
     for i, j in np.ndindex(3, 3):
@@ -125,7 +137,9 @@ def test_pairwise_moments_match_two_passes_and_know_a_constant(values):
 
 
 def test_moments_are_pooled_over_batches_and_tasks(spark):
-    rows = spark.range(70_000, numPartitions=3).selectExpr("1e9 + sin(id) AS a", "if(id > 15000, sin(id) + id / 1e4, NULL) AS b", "0.1D AS c")
+    rows = spark.range(70_000, numPartitions=3).selectExpr(
+        "1e9 + sin(id) AS a", "if(id > 15000, sin(id) + id / 1e4, NULL) AS b", "0.1D AS c"
+    )
     found = {(row.i, row.j): row for row in column_moments(rows, ["a", "b", "c"]).collect()}
     both = rows.dropna().toPandas()
     assert (found[0, 1].n, found[0, 1].sxy) == pytest.approx((len(both), both.a.cov(both.b, ddof=0) * len(both)))
@@ -141,4 +155,12 @@ def test_histogram_of_equal_values_is_one_wide(spark):
 def test_narrow_types_contain_the_range_strictly(spark):
     schema = "a bigint, b bigint, c bigint, d bigint, e double, f double, g double"
     rows = small_table(spark, [(126, 127, -(2**31), None, 1e38, 1e39, float("inf"))], schema)
-    assert [each.narrow_type for each in narrowest_types(rows)] == ["tinyint", "smallint", "bigint", "bigint", "float", "double", "double"]
+    assert [each.narrow_type for each in narrowest_types(rows)] == [
+        "tinyint",
+        "smallint",
+        "bigint",
+        "bigint",
+        "float",
+        "double",
+        "double",
+    ]

@@ -10,8 +10,14 @@ from tests.support.series import column_of
 
 def _bars(spark, bars_per_day):
     """Two assets per minute, on every third day, numbered in time order."""
-    keys = [(place % 2, 3 * day * DAY + 600 + place // 2 * 60) for day, count in enumerate(bars_per_day) for place in range(count)]
-    return small_table(spark, [(*key, number) for number, key in enumerate(keys)], "asset_id bigint, ts bigint, number int")
+    keys = [
+        (place % 2, 3 * day * DAY + 600 + place // 2 * 60)
+        for day, count in enumerate(bars_per_day)
+        for place in range(count)
+    ]
+    return small_table(
+        spark, [(*key, number) for number, key in enumerate(keys)], "asset_id bigint, ts bigint, number int"
+    )
 
 
 def _ranges(bars, layout):

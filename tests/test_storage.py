@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from barloom.plans import evaluation, features, ingestion
 from barloom.plans.workspace import Workspace
-from barloom.runtime import CHECKPOINT_SETTING, collect_at_most, materialize, release_scratch, shared_folder, small_table
+from barloom.runtime import (
+    CHECKPOINT_SETTING,
+    collect_at_most,
+    materialize,
+    release_scratch,
+    shared_folder,
+    small_table,
+)
 from barloom.schema import DAY
 from barloom.sources.csv_bars import StagingArea, read_lines
 from barloom.sources.table import Table
@@ -18,7 +25,9 @@ HEADER = "timestamp,Asset_ID,Count,Open,High,Low,Close,Volume,VWAP,Target"
 
 
 def _bars(spark, closes):
-    return small_table(spark, [(1, ts, close) for ts, close in closes.items()], "asset_id bigint, ts bigint, close double")
+    return small_table(
+        spark, [(1, ts, close) for ts, close in closes.items()], "asset_id bigint, ts bigint, close double"
+    )
 
 
 def _closes(table):
@@ -49,7 +58,9 @@ def test_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
 
 
 def test_failed_write_changes_nothing(spark, tmp_path):
-    table, failing = Table(spark, tmp_path), _bars(spark, {60: 9.0}).withColumn("close", F.raise_error("stop").cast("double"))
+    table, failing = Table(spark, tmp_path), _bars(spark, {60: 9.0}).withColumn(
+        "close", F.raise_error("stop").cast("double")
+    )
     with pytest.raises(Exception, match="stop"):
         table.write(failing)
     assert not table.exists()
@@ -74,7 +85,10 @@ def test_table_discards_only_versions_it_wrote_itself(spark, tmp_path):
 
 def test_csv_folder_is_staged_once_and_later_files_win(awkward, tmp_path):
     # The broken line is made up for the test.
-    files = {"b.csv": f"{HEADER}\n60,1,1,1,1,1,1,1,1,1\n\n120,1,oops\n", "a.csv": f"{HEADER}\r\n60,1,2,2,2,2,2,2,inf,\r\n"}
+    files = {
+        "b.csv": f"{HEADER}\n60,1,1,1,1,1,1,1,1,1\n\n120,1,oops\n",
+        "a.csv": f"{HEADER}\r\n60,1,2,2,2,2,2,2,inf,\r\n",
+    }
     (tmp_path / "csv").mkdir()
     for age, (name, text) in enumerate(files.items(), 1):
         (tmp_path / "csv" / name).write_bytes(text.encode())
@@ -84,7 +98,10 @@ def test_csv_folder_is_staged_once_and_later_files_win(awkward, tmp_path):
         staged = awkward.run(ingestion.ingest_bar_files, workspace=str(tmp_path), csv_dir=str(tmp_path / csv_dir))
         assert [tuple(row) for row in staged.collect()] == [(1, 60, 2, 2, 2, 2, 2, 2, None, None)]
     refused = StagingArea(awkward.spark, tmp_path / "staging").quarantine.read().collect()
-    assert {(row.file_name, row.line_no, row.reason) for row in refused} == {("b.csv", 2, "superseded"), ("b.csv", 4, "field_count")}
+    assert {(row.file_name, row.line_no, row.reason) for row in refused} == {
+        ("b.csv", 2, "superseded"),
+        ("b.csv", 4, "field_count"),
+    }
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -94,13 +111,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         lines = read_lines(spark, str(tmp_path)).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert sorted((row.line_id, row.line_no, int(row.line_text)) for row in lines) == [(n, n, n) for n in range(1, 3_001)]
+    assert sorted((row.line_id, row.line_no, int(row.line_text)) for row in lines) == [
+        (n, n, n) for n in range(1, 3_001)
+    ]
 
 
 def test_asset_list_can_come_from_a_csv_file(awkward, tmp_path):
     assets = awkward.data.raw("asset_details").toPandas()[["asset_name", "weight", "asset_id"]]
     assets.to_csv(tmp_path / "assets.csv", index=False, header=["Asset_Name", "Weight", "Asset_ID"])
-    assert_same(awkward.run(features.base_features, assets_csv=str(tmp_path / "assets.csv")), awkward.sql("base_features"))
+    assert_same(
+        awkward.run(features.base_features, assets_csv=str(tmp_path / "assets.csv")), awkward.sql("base_features")
+    )
 
 
 def test_narrow_copy_keeps_all_rows_and_their_integers(awkward):
@@ -120,7 +141,9 @@ def test_each_run_gets_its_own_template_and_a_rerun_replaces_it(awkward, tmp_pat
 
 def test_scratch_tables_live_in_the_named_folder_until_their_session_releases_them(spark):
     other = spark.newSession()
-    kept, released = (materialize(session.range(3)).inputFiles()[0].removeprefix("file://") for session in (spark, other))
+    kept, released = (
+        materialize(session.range(3)).inputFiles()[0].removeprefix("file://") for session in (spark, other)
+    )
     release_scratch(other)
     assert kept.startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert os.path.exists(kept) and not os.path.exists(released)

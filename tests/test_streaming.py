@@ -46,7 +46,9 @@ def test_live_features_equal_those_of_training(market):
     assert_same(market.run(live.stream_features), market.live_features, atol=1e-10)
 
 
-def test_live_features_in_small_batches_survive_a_crash_with_bounded_state(spark, awkward, tmp_path, monkeypatch, with_block_rows):
+def test_live_features_in_small_batches_survive_a_crash_with_bounded_state(
+    spark, awkward, tmp_path, monkeypatch, with_block_rows
+):
     def make_job():
         job = LiveFeatures(spark, tmp_path, awkward.data.assets())
         job.seed(awkward.data.bars())
@@ -63,13 +65,18 @@ def test_live_features_in_small_batches_survive_a_crash_with_bounded_state(spark
 
 
 def test_bar_intake_survives_a_crash(spark, awkward, tmp_path, monkeypatch):
-    result = _replay_with_a_crash(monkeypatch, lambda: BarIntake(spark, tmp_path), awkward.data.raw("live_feed"), "batch_no")
+    result = _replay_with_a_crash(
+        monkeypatch, lambda: BarIntake(spark, tmp_path), awkward.data.raw("live_feed"), "batch_no"
+    )
     assert_same(result, awkward.sql("stream_bars"))
 
 
 def test_bars_from_trades_in_any_order_survive_a_crash(spark, awkward, tmp_path, monkeypatch):
     trades = _shuffled(awkward.data.raw("trade_ticks"))
-    assert_same(_replay_with_a_crash(monkeypatch, lambda: BarBuilder(spark, tmp_path), trades, "arrival"), awkward.sql("stream_build_bars"))
+    assert_same(
+        _replay_with_a_crash(monkeypatch, lambda: BarBuilder(spark, tmp_path), trades, "arrival"),
+        awkward.sql("stream_build_bars"),
+    )
 
 
 def test_scores_from_forecasts_in_any_order_survive_a_crash(spark, awkward, tmp_path, monkeypatch):

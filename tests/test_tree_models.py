@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.features import sets
-from barloom.models import diagnostics, training
+from barloom.models import boosting, diagnostics, training
 from barloom.models.boosting import TreeSettings, best_round
 from barloom.models.evaluator import WeightedCorrelationEvaluator
 from barloom.models.per_asset import PER_ASSET_SETTINGS
 from barloom.models.runs import Run, load_model
 from barloom.models.trees import BoostedTrees
 from barloom.operators.joins import only_listed
+from barloom.operators.metrics import regression_metrics
 from barloom.operators.splits import Fold, FoldLayout, HoldoutSplitter, Timeline, labelled, training_period
 from barloom.runtime import materialize
 from barloom.schema import TEST_START
@@ -56,12 +57,20 @@ def cross_validation(spark, rows, folds, tmp_path_factory):
 @pytest.fixture(scope="module")
 def per_asset(spark, awkward, rows, tmp_path_factory):
     run, assets = Run(spark, tmp_path_factory.mktemp("runs"), "assets"), awkward.data.assets()
-    scored = training.train_per_asset(run, only_listed(rows, assets), assets, INPUTS, replace(PER_ASSET_SETTINGS, rounds=4))
+    scored = training.train_per_asset(
+        run, only_listed(rows, assets), assets, INPUTS, replace(PER_ASSET_SETTINGS, rounds=4)
+    )
     return to_pandas(scored), load_model(spark, run.model_path())
 
 
 @pytest.mark.parametrize(
-    ("errors", "expected"), [([3, 2, 1], 3), ([1, 1, 1], 1), ([2, 3, 1], 3), ([2, 3, 3, 1], 1), ([3, 4, 2, 4, 1, 4, 4, 0], 5)]
+    ("errors", "expected"), [
+        ([3, 2, 1], 3),
+        ([1, 1, 1], 1),
+        ([2, 3, 1], 3),
+        ([2, 3, 3, 1], 1),
+        ([3, 4, 2, 4, 1, 4, 4, 0], 5),
+    ]
 )
 def test_patience_ends_after_that_many_rounds_without_progress(errors, expected):
     assert best_round(errors, patience=2) == expected
@@ -79,7 +88,9 @@ def test_test_period_gets_the_mean_of_the_reloaded_fold_models(rows, cross_valid
 
 def test_learning_curve_ends_at_the_finished_models(rows, folds, cross_validation):
     scored, models = cross_validation
-    curve = to_pandas(diagnostics.learning_curve(rows, folds, models)).set_index(["fold", "role", "round_no"]).sort_index()
+    curve = to_pandas(diagnostics.learning_curve(rows, folds, models)).set_index(
+        ["fold", "role", "round_no"]
+    ).sort_index()
     assert len(curve) == 2 * 2 * SHORT.rounds
     for number, valid in scored.groupby("fold"):
         rmse = np.sqrt(((valid.prediction - valid.target) ** 2).mean())
@@ -96,12 +107,27 @@ def test_importances_find_the_planted_inputs(spark, cross_validation):
 def test_early_stopping_keeps_the_trees_up_to_the_best_validation_error(spark, rows, holdout, tmp_path):
     eager, run = TreeSettings(rounds=20, rate=1.0, max_leaves=8, min_leaf_rows=2), Run(spark, tmp_path, "early")
     scored = training.train_on_holdout(run, rows, BoostedTrees(INPUTS, replace(eager, patience=3)), holdout)
-    curve = diagnostics.learning_curve(rows, [Fold(0, holdout.train, holdout.valid)], BoostedTrees(INPUTS, eager).fit(rows, [holdout]))
+    curve = diagnostics.learning_curve(
+        rows, [Fold(0, holdout.train, holdout.valid)], BoostedTrees(INPUTS, eager).fit(rows, [holdout])
+    )
     errors = list(to_pandas(curve.where("role = 'valid'")).sort_values("round_no").rmse)
 
     kept = load_model(spark, run.model_path()).rounds
     assert kept == best_round(errors, 3) < 17
-    assert scored.where("role = 'valid'").selectExpr("sqrt(avg(pow(prediction - target, 2)))").first()[0] == pytest.approx(errors[kept - 1])
+    assert regression_metrics(scored.where("role = 'valid'")).first()["rmse"] == pytest.approx(errors[kept - 1])
+
+
+def test_boosting_in_stages_keeps_one_starting_tree_and_the_rate(rows, holdout, monkeypatch):
+    monkeypatch.setattr(boosting, "STAGE_ROUNDS", 3)
+    whole = TreeSettings(rounds=9, input_share=1.0)
+    (at_once,), (staged,) = (
+        BoostedTrees(INPUTS, each).fit(rows, [holdout]) for each in (whole, replace(whole, patience=9))
+    )
+    assert staged.booster.treeWeights == at_once.booster.treeWeights
+    # Each stage refits the starting tree, so the two differ, but no progress is lost at a stage's edge.
+    train = rows.where(holdout.train.contains())
+    first, second = (regression_metrics(model.predict(train)).first()["rmse"] for model in (at_once, staged))
+    assert second <= first
 
 
 def test_neither_test_labels_nor_row_order_affect_predictions(spark, rows, holdout, tmp_path):
@@ -123,7 +149,9 @@ def test_tiny_training_sets_give_a_model_for_all_assets(rows, holdout, n_train):
 
 def test_tuning_saves_and_tests_only_the_best_trial(spark, rows, holdout, tmp_path):
     run = Run(spark, tmp_path, "search")
-    trials = to_pandas(training.tune_trees(run, rows, INPUTS, [TreeSettings(rounds=1, max_leaves=2), SHORT, SHORT], holdout))
+    trials = to_pandas(
+        training.tune_trees(run, rows, INPUTS, [TreeSettings(rounds=1, max_leaves=2), SHORT, SHORT], holdout)
+    )
     assert list(trials.is_best) == list(trials.test_score.notna()) == [False, True, False]
     assert [trial["valid_rmse"] for trial in run.record()["trials"]] == list(trials.valid_rmse)
     assert load_model(spark, run.model_path()).rounds == run.record()["settings"]["rounds"] == SHORT.rounds
@@ -154,7 +182,10 @@ def test_live_template_holds_the_batch_predictions(spark, awkward, per_asset, tm
     answers = to_pandas(model.predict(inputs)).sort_values(["ts", "asset_id"])
     template = to_pandas(data.template())
     answer = template.row_id.map(answers.groupby("row_id").prediction.last())
-    assert_same(filled, template.assign(scored=answer.notna(), target=answer.fillna(template.target))[["row_id", "scored", "target"]])
+    assert_same(
+        filled,
+        template.assign(scored=answer.notna(), target=answer.fillna(template.target))[["row_id", "scored", "target"]],
+    )
 
 
 def test_evaluator_prefers_the_better_prediction(rows):
