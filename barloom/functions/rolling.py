@@ -46,7 +46,8 @@ def strict_mean(value: ColumnOrName, n: int, series: WindowSpec) -> Column:
 
 def partial_mean(value: ColumnOrName, n: int, series: WindowSpec) -> Column:
     """The mean of whatever values the frame holds."""
-    return F.avg(value).over(_last(series, n))
+    frame = _last(series, n)
+    return F.try_divide(F.sum(value).over(frame), F.count(value).over(frame))
 
 
 def centered_mean(value: ColumnOrName, n: int, series: WindowSpec) -> Column:

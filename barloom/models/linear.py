@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import ColumnOrName, number_array
 from barloom.models.base import MODEL_FILE, require_inputs
 from barloom.operators.moments import column_moments
-from barloom.operators.splits import Fold, Holdout, with_roles
+from barloom.operators.splits import Fold, Holdout, tag_spans
 from barloom.schema import PREDICTION, TARGET
 from barloom.sources.files import Folder
 
@@ -108,7 +108,7 @@ class Ridge:
 
     def fit(self, rows: DataFrame, splits: Sequence[Fold | Holdout]) -> list[LinearModel | None]:
         """One model per split, all from the same scan."""
-        roles = {(place,): F.when(split.train.contains(), "train") for place, split in enumerate(splits)}
-        fits = fit_linear(with_roles(rows, roles, ["_split"]), self.inputs, self.penalty, "_split")
+        train = tag_spans(rows, [(split.train, (place,)) for place, split in enumerate(splits)], "_split int")
+        fits = fit_linear(train, self.inputs, self.penalty, "_split")
         models = {place: LinearModel(list(self.inputs), *parameters) for place, *parameters in fits.collect()}
         return [models.get(place) for place in range(len(splits))]

@@ -126,7 +126,8 @@ def moment_arrays(moments: np.ndarray) -> dict[str, pa.Array]:
 
 def _shifted_moments(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Moments from products of columns shifted by their means, and the pairs this was too coarse for."""
-    (x, has_x, shift_x), (y, has_y, shift_y) = _centred(left), _centred(right)
+    x, has_x, shift_x = centred = _centred(left)
+    y, has_y, shift_y = centred if right is left else _centred(right)
     n = has_x.T @ has_y
     off_x, off_y = x.T @ has_y / np.maximum(n, 1), has_x.T @ y / np.maximum(n, 1)
     raw_xx, raw_yy = (x * x).T @ has_y, has_x.T @ (y * y)

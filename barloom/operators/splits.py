@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from barloom.functions.clock import epoch_day
 from barloom.runtime import collect_at_most, small_table
@@ -26,19 +27,18 @@ log = logging.getLogger(__name__)
 # Thirty days of minutes, and one more.
 DEFAULT_PURGE = 43_201
 
+_BEFORE_ALL_ASSETS = -(2**63)
+
 
 class Position(NamedTuple):
     """A point in the order of bars. Without an asset it lies before all bars of its minute."""
 
     ts: int
-    asset_id: int | None = None
+    asset_id: int = _BEFORE_ALL_ASSETS
 
     def reached(self) -> Column:
         """True for the bars at or after this point."""
-        in_or_after_minute = F.col(TS) >= self.ts
-        if self.asset_id is None:
-            return in_or_after_minute
-        return in_or_after_minute & ((F.col(TS) > self.ts) | (F.col(ASSET) >= self.asset_id))
+        return F.expr(f"{TS} >= {self.ts} AND ({TS} > {self.ts} OR {ASSET} >= {self.asset_id})")
 
 
 class Span(NamedTuple):
@@ -59,10 +59,6 @@ class Fold(NamedTuple):
     train: Span
     valid: Span
 
-    def role(self) -> Column:
-        """``'train'``, ``'valid'``, or null for a bar outside the fold."""
-        return F.when(self.train.contains(), "train").when(self.valid.contains(), "valid")
-
 
 class Holdout(NamedTuple):
     """One train and one validation span, with purged bars between them and the test period after."""
@@ -217,7 +213,7 @@ class HoldoutSplitter:
 
     def _first_valid_minute(self) -> int:
         start = self._valid.start
-        if start.asset_id is not None:
+        if start.asset_id != _BEFORE_ALL_ASSETS:
             return start.ts
         first_day = self._timeline.bars.where(F.col(TS).between(start.ts, start.ts + DAY - 1))
         return first_day.agg(F.min(TS)).first()[0] or start.ts
@@ -226,16 +222,36 @@ class HoldoutSplitter:
         return Holdout(Span(self._start, stop), self._valid, self._test_start)
 
 
-def with_roles(bars: DataFrame, roles: Mapping[tuple[int, ...], Column], names: Sequence[str]) -> DataFrame:
-    """One row per bar and split in which it has a ``role``. ``names`` label the parts of a split's key."""
-    fields = ", ".join([*(f"{name}: int" for name in names), "role: string"])
-    splits = F.array(*(F.struct(*map(F.lit, key), role) for key, role in roles.items()))
-    return bars.select("*", F.inline(splits.cast(f"array<struct<{fields}>>"))).where(F.isnotnull("role"))
+def tag_spans(bars: DataFrame, spans: Sequence[tuple[Span, tuple]], tags: str) -> DataFrame:
+    """One row per bar and span that holds it, with that span's tags, whose schema is ``tags``.
+
+    The few spans are data in a loop, not a condition each, which keeps the compiled code small.
+    """
+    ends = ["_from_ts", "_from_asset", "_until_ts", "_until_asset"]
+    schema = StructType.fromDDL(", ".join([*(f"{end} bigint" for end in ends), tags]))
+    records = F.array(*(F.struct(*map(F.lit, (*span.start, *span.stop, *values))) for span, values in spans))
+    return (
+        bars.select("*", F.inline(records.cast(ArrayType(schema))))
+        .where(f"{TS} > _from_ts OR {TS} = _from_ts AND {ASSET} >= _from_asset")
+        .where(f"{TS} < _until_ts OR {TS} = _until_ts AND {ASSET} < _until_asset")
+        .drop(*ends)
+    )
 
 
 def assign_folds(bars: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-    """One row per ``fold`` and bar in it, with the bar's ``role``."""
-    return with_roles(bars, {(fold.number,): fold.role() for fold in folds}, ["fold"])
+    """One row per ``fold`` and bar in it, with the bar's ``role``: ``'train'`` or ``'valid'``."""
+    return assign_layouts(bars, {0: folds}).drop("layout")
+
+
+def assign_layouts(bars: DataFrame, layouts: Mapping[int, Sequence[Fold]]) -> DataFrame:
+    """Like :func:`assign_folds` for several numbered ``layout``s in one scan."""
+    spans = [
+        (span, (layout, fold.number, role))
+        for layout, folds in layouts.items()
+        for fold in folds
+        for role, span in (("train", fold.train), ("valid", fold.valid))
+    ]
+    return tag_spans(bars, spans, "layout int, fold int, role string")
 
 
 def summarize_splits(assigned: DataFrame, by: Sequence[str]) -> DataFrame:

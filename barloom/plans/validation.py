@@ -48,8 +48,7 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare four purged layouts by the size and period of each fold's sets, on complete bars."""
     timeline = Timeline(training_period(MarketData(spark, data_dir).bars().dropna()).select(*KEY))
     planned = zip(FOLD_LAYOUTS, run_concurrently(spark, timeline.folds, FOLD_LAYOUTS.values()), strict=True)
-    roles = {(layout, fold.number): fold.role() for layout, folds in planned for fold in folds}
-    return splits.summarize_splits(splits.with_roles(timeline.bars, roles, ["layout", "fold"]), ["layout", "fold"])
+    return splits.summarize_splits(splits.assign_layouts(timeline.bars, dict(planned)), ["layout", "fold"])
 
 
 def _assigned(bars: DataFrame, layout: FoldLayout) -> DataFrame:

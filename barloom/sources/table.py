@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import epoch_day
 from barloom.operators.selection import overlay
 from barloom.runtime import collect_at_most
-from barloom.schema import DAY, KEY, MAX_DAYS, TS
+from barloom.schema import ASSET, DAY, MAX_DAYS, TS
 from barloom.sources.files import Folder
 
+# Time comes first, so that files are in the order both of time filters and of the join between them.
+_BUCKET_KEY = (TS, ASSET)
+
 
 class Manifests:
     """A folder's numbered manifests, of which the newest counts."""
@@ -135,7 +138,7 @@ class Table:
         if not buckets:
             rows.write.partitionBy(*layout["partition_by"]).parquet(self.folder / name)
             return name
-        writer = rows.repartition(buckets, *KEY).write.bucketBy(buckets, *KEY).sortBy(TS)
+        writer = rows.repartition(buckets, *_BUCKET_KEY).write.bucketBy(buckets, *_BUCKET_KEY).sortBy(*_BUCKET_KEY)
         with _borrowed_table_name(self.spark) as table:
             writer.saveAsTable(table, format="parquet", path=self.folder / name)
         return name
@@ -148,7 +151,7 @@ class Table:
         with _borrowed_table_name(self.spark) as table:
             self.spark.sql(
                 f"CREATE TABLE {table} ({layout['schema']}) USING parquet "
-                f"CLUSTERED BY ({', '.join(KEY)}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
+                f"CLUSTERED BY ({', '.join(_BUCKET_KEY)}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(table)
 

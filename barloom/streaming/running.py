@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import epoch_day
 from barloom.functions.rolling import last_value
 from barloom.operators.blocks import as_single_block, block_rows, merge_blocks, series_window, split_into_blocks
-from barloom.operators.order_statistics import bucket_of, holds_one_value
+from barloom.operators.order_statistics import bucket_of, holds_one_value, with_buckets
 from barloom.schema import ASSET, KEY, MEASURES, TS
-from barloom.streaming.feed import BATCH_NO, Arrivals, FeedJob, with_batch_ranges
+from barloom.streaming.feed import BATCH_NO, Arrivals, FeedJob
 
 
 class ForwardFill(FeedJob):
@@ -57,7 +57,8 @@ class ForwardFill(FeedJob):
             return split_into_blocks(as_single_block(rows))
         cell = F.struct(bucket_of(BATCH_NO), F.when(holds_one_value(BATCH_NO), epoch_day()).otherwise(0))
         counting = [F.lit(True), *map(F.isnotnull, self.columns)]
-        return split_into_blocks(with_batch_ranges(rows, arrivals.n_rows), self.kept_rows, counting=counting, cell=cell)
+        bucketed = with_buckets(rows, [BATCH_NO], [], arrivals.n_rows)
+        return split_into_blocks(bucketed, self.kept_rows, counting=counting, cell=cell)
 
 
 class RunningMean(ForwardFill):

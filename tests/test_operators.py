@@ -112,7 +112,7 @@ def test_large_lookup_is_salted_instead_of_broadcast(spark):
 
 def test_common_value_gets_its_own_bucket_and_the_others_are_even(spark):
     rows = spark.range(30_000).selectExpr("0 AS place", "if(id % 3 = 0, 7D, exp(id / 1000)) AS x")
-    bucketed = with_buckets(rows, ["x"], "place", 16 * TEST_BLOCK_ROWS)
+    bucketed = with_buckets(rows, ["x"], ["place"], 16 * TEST_BLOCK_ROWS)
     found = bucketed.groupBy(bucket_of("x"), holds_one_value("x").alias("tied")).agg(
         F.min("x"), F.max("x"), F.count("*")
     )
