@@ -8,7 +8,8 @@ import logging
 import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 BASE = "base"
 BARS_PER_BUCKET = 4_000_000
 MAX_BUCKETS = 100_000
+_LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -90,21 +92,21 @@ class FeatureStore:
         """Store the named sets, by default the built-in ones, and return those that were written.
 
         A stored set is skipped unless it is in ``force``. The base is cleaned and stored first, and
-        the other sets are computed from it side by side.
+        the other sets are computed from it side by side. A refresh that was stopped is finished.
         """
         wanted = {*((each.name for each in BUILT_IN_SETS) if names is None else names), *force}
         _refuse_unknown(wanted, [BASE, *self._derived])
-        base = FeatureSet(
-            BASE, "Clean bars with their instant and weight", lambda rows: sets.base_features(rows, assets)
-        )
+        base = FeatureSet(BASE, "Clean bars with their instant and weight", partial(sets.base_features, assets=assets))
         written = [BASE] if self.add(base, bars, BASE in force) else []
-
         stored_base = self._table(BASE).read()
+
+        def add(name: str) -> bool:
+            return self.add(self._derived[name], stored_base, name in force)
+
         derived = [name for name in self._derived if name in wanted]
-        done = run_concurrently(
-            self.spark, lambda name: self.add(self._derived[name], stored_base, name in force), derived
-        )
-        return written + [name for name, was_written in zip(derived, done, strict=True) if was_written]
+        written += compress(derived, run_concurrently(self.spark, add, derived))
+        self._catch_up([name for name in self._behind() if name in self._derived])
+        return written
 
     def add(self, feature_set: FeatureSet, bars: DataFrame, force: bool = False) -> bool:
         """Store one set, computed from clean ``bars``, unless it is there; say whether it was written."""
@@ -116,7 +118,7 @@ class FeatureStore:
         notes = {
             "description": feature_set.description,
             "columns": [name for name in sets.public_columns(rows).columns if name not in KEY],
-            "delivery": self._table(BASE).notes().get("delivery"),
+            "delivery": self._last_delivery(BASE),
         }
         table.write(rows, notes, buckets=self._buckets(bars))
         return True
@@ -129,7 +131,11 @@ class FeatureStore:
 
     def load(self, names: Collection[str] | None = None) -> DataFrame:
         """The named sets, by default all stored ones, side by side and matched on the bar key."""
-        return sets.public_columns(self._joined(self.stored_names() if names is None else names))
+        names = self.stored_names() if names is None else names
+        stale = [name for name in self._behind() if name in names]
+        if stale:
+            raise RuntimeError(f"a refresh stopped before it reached {', '.join(stale)}; build or refresh again")
+        return sets.public_columns(self._joined(names))
 
     def catalog(self) -> DataFrame:
         """The name, description and columns of each stored set."""
@@ -156,19 +162,16 @@ class FeatureStore:
         for the tail that the built-in sets resume from. If an earlier refresh was stopped halfway,
         this one finishes its work too.
         """
-        base = self._table(BASE)
-        derived = [name for name in self.stored_names() if name != BASE]
-        _refuse_unknown([BASE], self.stored_names())
-        _refuse_unknown(derived, self._derived)
+        base, stored = self._table(BASE), self.stored_names()
+        _refuse_unknown([BASE], stored)
+        _refuse_unknown(stored, [BASE, *self._derived])
         first_minute = delivery.agg(F.min(TS)).first()[0]
         if first_minute is not None:
-            previous = base.notes()["delivery"] or {"number": 0}
-            since = min(first_minute, previous["since"]) if self._behind(derived) else first_minute
-            base.upsert(
-                sets.base_features(delivery, assets), {"delivery": {"number": previous["number"] + 1, "since": since}}
-            )
-        if self._behind(derived):
-            self._catch_up(self._behind(derived))
+            previous = self._last_delivery(BASE) or {"number": 0}
+            since = min(first_minute, previous["since"]) if self._behind() else first_minute
+            notes = {"delivery": {"number": previous["number"] + 1, "since": since}}
+            base.upsert(sets.base_features(delivery, assets), notes)
+        self._catch_up(self._behind())
         return first_minute
 
     def preview(self, delivery: DataFrame, assets: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -178,24 +181,27 @@ class FeatureStore:
             return self.load([BASE, *names]).limit(0)
         stored = self._table(BASE).read().where(F.col(TS) >= since)
         recent = materialize(overlay(stored, sets.base_features(delivery, assets)))
-        parts = run_concurrently(
-            self.spark, materialize, self._continued(names, recent, since, days_of(recent)).values()
-        )
+        continued = self._continued(names, recent, since, days_of(recent))
+        parts = run_concurrently(self.spark, materialize, continued.values())
         return sets.public_columns(_side_by_side([recent.join(delivery, list(KEY), "left_semi"), *parts]))
 
-    def _behind(self, names: Sequence[str]) -> list[str]:
-        """The sets that have not yet seen the base's latest delivery."""
-        latest = self._table(BASE).notes()["delivery"]
-        return [name for name in names if self._table(name).notes()["delivery"] != latest]
+    def _last_delivery(self, name: str) -> dict | None:
+        """The number and first minute of the latest delivery that a set has seen, if any."""
+        return self._table(name).notes().get("delivery")
+
+    def _behind(self) -> list[str]:
+        """The stored sets that have not yet seen the base's latest delivery."""
+        latest = self._last_delivery(BASE)
+        return [name for name in self.stored_names() if self._last_delivery(name) != latest] if latest else []
 
     def _catch_up(self, names: Sequence[str]) -> None:
-        delivery = self._table(BASE).notes()["delivery"]
+        if not names:
+            return
+        delivery = self._last_delivery(BASE)
         recent = self._table(BASE).read().where(F.col(TS) >= delivery["since"])
-        days = days_of(recent)
+        days, notes = days_of(recent), {"delivery": delivery}
         continued = self._continued(names, recent, delivery["since"], days)
-        run_concurrently(
-            self.spark, lambda name: self._table(name).upsert(continued[name], {"delivery": delivery}, days), names
-        )
+        run_concurrently(self.spark, lambda name: self._table(name).upsert(continued[name], notes, days), names)
 
     def _continued(
         self, names: Sequence[str], recent: DataFrame, since: int, days: Sequence[int]
@@ -224,12 +230,10 @@ class FeatureStore:
 
     def _buckets(self, bars: DataFrame) -> int:
         """The bucket count that all sets share, sized when the first is stored."""
-        if not self._folder.find("_layout.json"):
-            needed = min(math.ceil(bars.count() / BARS_PER_BUCKET), MAX_BUCKETS)
-            self._folder.create_json(
-                "_layout.json", {"buckets": max(needed, self.spark.sparkContext.defaultParallelism)}
-            )
-        return self._folder.read_json("_layout.json")["buckets"]
+        if not self._folder.find(_LAYOUT_FILE):
+            needed = max(math.ceil(bars.count() / BARS_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
+            self._folder.create_json(_LAYOUT_FILE, {"buckets": min(needed, MAX_BUCKETS)})
+        return self._folder.read_json(_LAYOUT_FILE)["buckets"]
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, self._folder / name)
