@@ -18,9 +18,9 @@ from barloom.sources.table import Table
 FIELDS = (TS, ASSET, *VALUES)
 HEADER_START = "timestamp,"
 PADDING = " \t\r"
-TS_PATTERN = r"\A[0-9]{1,10}\z"
-ASSET_PATTERN = r"\A[0-9]{1,18}\z"
-NUMBER_PATTERN = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:nan|-?inf))?\z"
+TS_PATTERN = r"[0-9]{1,10}"
+ASSET_PATTERN = r"[0-9]{1,18}"
+NUMBER_PATTERN = r"(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:nan|-?inf))?"
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 
@@ -69,17 +69,19 @@ def check_lines(lines: DataFrame) -> DataFrame:
     applies, and null on a valid line.
     """
     text = F.btrim("line_text", F.lit(PADDING))
-    split = lines.where((text != "") & ~text.startswith(HEADER_START)).withColumn(
-        "fields", F.split(text, ",", len(FIELDS) + 1)
-    )
-    numbers_valid = F.least(*(_field(name).rlike(NUMBER_PATTERN) for name in VALUES))
+    patterns = [TS_PATTERN, ASSET_PATTERN, *[NUMBER_PATTERN] * len(VALUES)]
+    padded = [f"[{PADDING}]*+{pattern}[{PADDING}]*+" for pattern in patterns]
+    on_grid = F.btrim(F.substring_index("line_text", ",", 1), F.lit(PADDING)).try_cast("bigint") % MINUTE == 0
+    # One match accepts a valid line. Only the others are taken apart to find the reason.
     reason = (
-        F.when(F.size("fields") != len(FIELDS), "field_count")
-        .when(~(_field(TS).rlike(TS_PATTERN) & _field(ASSET).rlike(ASSET_PATTERN)), "bad_key")
-        .when(_field(TS).try_cast("bigint") % MINUTE != 0, "off_grid")
-        .when(~numbers_valid, "bad_number")
+        F.when(text.rlike(rf"\A{','.join(padded)}\z") & on_grid, None)
+        .when(F.size("fields") != len(FIELDS), "field_count")
+        .when(~text.rlike(rf"\A{','.join(padded[:2])},"), "bad_key")
+        .when(~on_grid, "off_grid")
+        .otherwise("bad_number")
     )
-    return split.withColumn("reason", reason)
+    kept = lines.where((text != "") & ~text.startswith(HEADER_START))
+    return kept.withColumn("fields", F.split(text, ",", len(FIELDS) + 1)).withColumn("reason", reason)
 
 
 def latest_bars(checked: DataFrame) -> DataFrame:
