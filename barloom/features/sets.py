@@ -7,7 +7,7 @@ columns that start with an underscore; :mod:`barloom.features.resume` continues
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.features import columns
@@ -51,9 +51,12 @@ def window_features(bars: DataFrame) -> DataFrame:
     """Moving deviation, relative strength and ratios to moving averages, with ranks across assets."""
     ranked = (
         _narrow(bars, "close", "volume")
-        .transform(_blocks_with_relative_strength)
-        .transform(_moving_statistics)
+        .transform(_blocks)
+        .transform(_relative_strength)
+        .transform(borrow_rows)
+        .withColumns(_moving_statistics())
         .transform(merge_blocks)
+        .withColumns(_ratios_to_averages())
         .drop(*columns.AVERAGES)
         .transform(with_ranks, columns.WINDOW_RANKS)
     )
@@ -74,11 +77,13 @@ def market_features(bars: DataFrame, assets: DataFrame | None = None) -> DataFra
     """
     return (
         split_into_blocks(bars.drop(*set(VALUES) - {"close"}), before=LOOKBACK)
-        .transform(_returns, HORIZONS)
+        .withColumns(_returns(*HORIZONS))
         .transform(owned_rows)
         .transform(_market_return, assets)
         .transform(with_ranks, columns.MARKET_RANKS)
-        .transform(_market_terms)
+        .transform(borrow_rows)
+        .withColumns(_market_terms())
+        .transform(merge_blocks)
         .select(*KEY, *columns.MARKET)
     )
 
@@ -87,8 +92,8 @@ def volatility_features(bars: DataFrame) -> DataFrame:
     """Realized volatility over each horizon, with its rank across assets."""
     return (
         split_into_blocks(_narrow(bars, "close"), before=LOOKBACK)
-        .transform(_returns, [1])
-        .transform(_volatility)
+        .withColumns(_returns(1))
+        .withColumns(_volatility())
         .transform(merge_blocks)
         .transform(with_ranks, columns.VOLATILITY_RANKS)
         .select(*KEY, *columns.VOLATILITY)
@@ -98,18 +103,19 @@ def volatility_features(bars: DataFrame) -> DataFrame:
 def model_matrix(bars: DataFrame, assets: DataFrame, keep: Sequence[str] = (TARGET,)) -> DataFrame:
     """All inputs of the per-asset models, and the columns in ``keep``, without joining any sets.
 
-    The work of all sets is ordered by how it groups the bars, so that they share their shuffles:
-    smoothing and then frames along each asset, ranks across each minute, and last beta.
+    The work of all sets is ordered by how it groups the bars, so that they share their shuffles, and
+    the many frame and rank columns come last, so that most shuffles move narrow rows.
     """
     matrix = (
-        _blocks_with_relative_strength(bars)
-        .transform(_returns, [1, *HORIZONS])
-        .transform(_volatility)
-        .transform(_moving_statistics)
-        .transform(owned_rows)
+        _blocks(bars)
+        .withColumns(_returns(1, *HORIZONS))
+        .transform(_relative_strength)
         .transform(_market_return, assets)
+        .transform(borrow_rows)
+        .withColumns(_moving_statistics() | _volatility() | _market_terms())
+        .transform(merge_blocks)
+        .withColumns(_ratios_to_averages())
         .transform(with_ranks, columns.WINDOW_RANKS | columns.MARKET_RANKS | columns.VOLATILITY_RANKS)
-        .transform(_market_terms)
         .withColumns(candle_shadows() | price_ratios())
     )
     return _narrow(matrix, *columns.MODEL_INPUTS, *keep)
@@ -118,8 +124,9 @@ def model_matrix(bars: DataFrame, assets: DataFrame, keep: Sequence[str] = (TARG
 def model_matrix_tail(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """The tail from which :func:`model_matrix` can resume, without computing the rest of it."""
     return (
-        _blocks_with_relative_strength(bars.select(*KEY, "high", "low", "close", "volume"))
-        .transform(_returns, [15])
+        _blocks(bars.select(*KEY, "high", "low", "close", "volume"))
+        .withColumns(_returns(15))
+        .transform(_relative_strength)
         .transform(merge_blocks)
         .transform(_market_return, assets)
         .transform(tail_of, TAIL_BARS)
@@ -152,47 +159,49 @@ def _narrow(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*KEY, *names, *_hidden(rows))
 
 
-def _blocks_with_relative_strength(bars: DataFrame) -> DataFrame:
-    """Cut blocks that serve both the indicator, which skips null closes, and frames, which count them."""
-    blocks = split_into_blocks(bars, before=LOOKBACK, counting=[F.lit(True), F.isnotnull("close")])
-    return borrow_rows(indicators.indicators_on_blocks(blocks, [indicators.rsi(n) for n in HORIZONS]))
+def _blocks(bars: DataFrame) -> DataFrame:
+    """Blocks that serve both relative strength, which skips null closes, and frames, which count them."""
+    return split_into_blocks(bars, before=LOOKBACK, counting=[F.lit(True), F.isnotnull("close")])
+
+
+def _relative_strength(blocks: DataFrame) -> DataFrame:
+    return indicators.indicators_on_blocks(blocks, [indicators.rsi(n) for n in HORIZONS])
+
+
+def _market_return(bars: DataFrame, assets: DataFrame | None) -> DataFrame:
+    bars = bars if assets is None else attach_weights(bars, assets)
+    return with_column_unless_settled(bars, "market_return_causal", market_return("log_return_15"))
 
 
-def _moving_statistics(blocks: DataFrame) -> DataFrame:
+def _returns(*horizons: int) -> dict[str, Column]:
     series = series_window()
-    frames, ratios = {}, {}
+    return {f"log_return_{n}": rolling.log_return("close", n, series) for n in horizons}
+
+
+def _moving_statistics() -> dict[str, Column]:
+    series, frames = series_window(), {}
     for n in HORIZONS:
         frames[f"moving_std_{n}"] = rolling.moving_std("close", n, series)
         frames[f"moving_average_{n}"] = rolling.padded_mean("close", n, series)
         frames[f"volume_moving_average_{n}"] = rolling.padded_mean("volume", n, series)
-        ratios[f"close_div_ma_{n}"] = ratio("close", f"moving_average_{n}")
-        ratios[f"volume_div_ma_{n}"] = ratio("volume", f"volume_moving_average_{n}")
-    return blocks.withColumns(frames).withColumns(ratios)
+    return frames
 
 
-def _returns(blocks: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    series = series_window()
-    return blocks.withColumns({f"log_return_{n}": rolling.log_return("close", n, series) for n in horizons})
+def _ratios_to_averages() -> dict[str, Column]:
+    averages = {"close": "moving_average", "volume": "volume_moving_average"}
+    return {f"{name}_div_ma_{n}": ratio(name, f"{average}_{n}") for name, average in averages.items() for n in HORIZONS}
 
 
-def _volatility(blocks: DataFrame) -> DataFrame:
+def _volatility() -> dict[str, Column]:
     series = series_window()
-    return blocks.withColumns(
-        {f"realized_volatility_{n}": rolling.realized_volatility("log_return_1", n, series) for n in HORIZONS}
-    )
-
-
-def _market_return(bars: DataFrame, assets: DataFrame | None) -> DataFrame:
-    bars = bars if assets is None else attach_weights(bars, assets)
-    return with_column_unless_settled(bars, "market_return_causal", market_return("log_return_15"))
+    return {f"realized_volatility_{n}": rolling.realized_volatility("log_return_1", n, series) for n in HORIZONS}
 
 
-def _market_terms(owned: DataFrame) -> DataFrame:
+def _market_terms() -> dict[str, Column]:
     own, market = F.col("log_return_15"), F.col("market_return_causal")
-    terms = {
+    return {
         "w_log_return_15": own * F.col(WEIGHT),
         "raw_market_return_causal": own * market,
         "market_return_causal_square": market * market,
         "beta_causal": rolling.ratio_of_sums(own * market, market * market, BETA_BARS, series_window()),
     }
-    return merge_blocks(borrow_rows(owned).withColumns(terms))

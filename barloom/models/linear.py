@@ -7,6 +7,7 @@ moments once, and each model is then a small system of equations, solved in a ta
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numeric import ColumnOrName, number_array
 from barloom.models.base import MODEL_FILE, require_inputs
-from barloom.operators.moments import column_moments
-from barloom.operators.splits import Fold, Holdout, tag_spans
+from barloom.operators.moments import column_moments, pool_moments
+from barloom.operators.splits import Fold, Holdout, Span, tag_spans
+from barloom.runtime import small_table
 from barloom.schema import PREDICTION, TARGET
 from barloom.sources.files import Folder
 
@@ -41,7 +43,11 @@ def fit_linear(
     of squared errors plus ``penalty`` times the sum of squared ``coefficients``, with a free
     ``intercept``. Among equally good fits, the one with the smallest coefficients wins.
     """
-    size = len(inputs) + 1
+    return _solve(column_moments(rows, [*inputs, TARGET], group), len(inputs) + 1, penalty)
+
+
+def _solve(all_moments: DataFrame, size: int, penalty: float) -> DataFrame:
+    """Fit each group from the moments of its ``size`` columns, of which the last is the label."""
 
     def solve(moments: pa.Table) -> pa.Table:
         i, j, n, sxy = (moments[name].to_numpy() for name in ("i", "j", "n", "sxy"))
@@ -58,15 +64,16 @@ def fit_linear(
         fit = {"intercept": means[-1:], "fills": [means[:-1]], "scales": [scales], "coefficients": [coefficients]}
         return pa.table({"group": moments["group"][:1], **fit})
 
-    return column_moments(rows, [*inputs, TARGET], group).groupBy("group").applyInArrow(solve, FIT_SCHEMA)
+    return all_moments.groupBy("group").applyInArrow(solve, FIT_SCHEMA)
 
 
 def predict_linear(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Replace the parameters of a fit, which the rows carry as columns, by its ``prediction``."""
-    terms = (
-        f"coalesce((`{name}` - fills[{k}]) * (coefficients[{k}] / scales[{k}]), 0D)" for k, name in enumerate(inputs)
-    )
-    return rows.withColumn(PREDICTION, F.expr(" + ".join(["intercept", *terms]))).drop(*PARAMETERS)
+    centred = F.zip_with(F.array(*inputs), "fills", lambda value, fill: value - fill)
+    slopes = F.zip_with("coefficients", "scales", lambda coefficient, scale: coefficient / scale)
+    terms = F.zip_with(centred, slopes, lambda value, slope: F.coalesce(value * slope, F.lit(0.0)))
+    prediction = F.aggregate(terms, "intercept", lambda total, term: total + term)
+    return rows.withColumn(PREDICTION, prediction).drop(*PARAMETERS)
 
 
 @dataclass(frozen=True)
@@ -80,7 +87,7 @@ class LinearModel:
     coefficients: Sequence[float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``. Spark folds the parameters into one compiled expression."""
+        """Add ``prediction``. A null input counts as its fill value."""
         require_inputs(rows, self.inputs)
         values = F.lit(self.intercept), *map(number_array, (self.fills, self.scales, self.coefficients))
         return predict_linear(rows.withColumns(dict(zip(PARAMETERS, values, strict=True))), self.inputs)
@@ -107,8 +114,17 @@ class Ridge:
         return {"learner": "ridge", "penalty": self.penalty}
 
     def fit(self, rows: DataFrame, splits: Sequence[Fold | Holdout]) -> list[LinearModel | None]:
-        """One model per split, all from the same scan."""
-        train = tag_spans(rows, [(split.train, (place,)) for place, split in enumerate(splits)], "_split int")
-        fits = fit_linear(train, self.inputs, self.penalty, "_split")
+        """One model per split. Train spans overlap, so each stretch between their ends is summarized once."""
+        stretches = [Span(*ends) for ends in pairwise(sorted({end for split in splits for end in split.train}))]
+        uses = [
+            (number, place)
+            for number, stretch in enumerate(stretches)
+            for place, split in enumerate(splits)
+            if split.train.start <= stretch.start and stretch.stop <= split.train.stop
+        ]
+        tagged = tag_spans(rows, [(stretch, (number,)) for number, stretch in enumerate(stretches)], "_stretch int")
+        parts = column_moments(tagged, [*self.inputs, TARGET], "_stretch").withColumnRenamed("group", "_stretch")
+        parts = parts.join(F.broadcast(small_table(rows.sparkSession, uses, "_stretch int, group bigint")), "_stretch")
+        fits = _solve(pool_moments(parts, ["group", "i", "j"]), len(self.inputs) + 1, self.penalty)
         models = {place: LinearModel(list(self.inputs), *parameters) for place, *parameters in fits.collect()}
         return [models.get(place) for place in range(len(splits))]

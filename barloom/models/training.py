@@ -18,7 +18,7 @@ from barloom.models.boosting import TreeSettings
 from barloom.models.per_asset import PER_ASSET_SETTINGS, PerAssetModel
 from barloom.models.runs import MAIN_MODEL, Run
 from barloom.models.trees import BoostedTrees
-from barloom.operators.joins import attach_weights
+from barloom.operators.joins import attach, attach_weights
 from barloom.operators.metrics import regression_metrics, weighted_correlation
 from barloom.operators.splits import Fold, Holdout
 from barloom.runtime import run_concurrently, small_table
@@ -73,32 +73,29 @@ def train_per_asset(
     predicted = model.predict(rows.where(in_test | all_present(inputs)).select(*KEY, TARGET, *inputs))
     stored = run.predictions.write(predicted.select(*KEY, train_or_test(test_start).alias("role"), TARGET, PREDICTION))
 
-    measured = {(row[ASSET], row["role"]): row for row in regression_metrics(stored, [ASSET, "role"]).collect()}
-    per_asset = []
-    for asset_id in model.boosters:
-        train, test = measured[asset_id, "train"], measured.get((asset_id, "test"))
-        per_asset.append(
-            {
-                ASSET: asset_id,
-                "n_train": train.n_scored,
-                "train_rmse": train.rmse,
-                "asset_score": test and test.correlation,
-            }
+    def of_role(role: str, measure: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col(measure)))
+
+    summary = (
+        regression_metrics(stored, [ASSET, "role"])
+        .groupBy(ASSET)
+        .agg(
+            of_role("train", "n_scored").alias("n_train"),
+            of_role("train", "rmse").alias("train_rmse"),
+            of_role("test", "correlation").alias("asset_score"),
         )
+    )
     tested = stored.where(in_test).drop("role")
     overall = weighted_correlation(attach_weights(tested, assets)).first()
-    totals = {
-        "n_models": len(per_asset),
-        "n_train": sum(each["n_train"] for each in per_asset),
-        "n_test": overall.n_rows or 0,
-    }
     run.publish(
-        {MAIN_MODEL: model}, inputs, asdict(settings), assets=per_asset, scores={"test": overall.score}, **totals
+        {MAIN_MODEL: model},
+        inputs,
+        asdict(settings),
+        assets=[row.asDict() for row in sorted(summary.collect())],
+        n_test=overall.n_rows or 0,
+        scores={"test": overall.score},
     )
-
-    schema = f"{ASSET} bigint, n_train bigint, train_rmse double, asset_score double"
-    summary = small_table(rows.sparkSession, (each.values() for each in per_asset), schema)
-    return tested.join(F.broadcast(summary), ASSET).withColumn("score", F.lit(overall.score).cast("double"))
+    return attach(tested, summary, [ASSET]).withColumn("score", F.lit(overall.score).cast("double"))
 
 
 def tune_trees(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.blocks import block_rows
 from barloom.schema import ASSET, KEY, WEIGHT
 
 # Lookup rows hold a handful of numbers, so this many stay within a few tens of megabytes.
@@ -33,6 +34,18 @@ def attach(
     return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The rows whose ``on`` occurs in ``wanted``, each as often as it is stored.
+
+    Keys with more rows than a block are looked up once, and their rows never enter the shuffle.
+    """
+    frequent = rows.groupBy(on).count().where(F.col("count") > block_rows(rows.sparkSession))
+    found = frequent.join(wanted.select(on, F.lit(True).alias("_found")), on, "left")
+    marked = attach(rows, found.select(on, F.isnotnull("_found").alias("_wanted")).distinct(), [on])
+    others = marked.where(F.isnull("_wanted")).join(wanted, on, "left_semi")
+    return marked.where("_wanted").unionByName(others).select(*rows.columns)
+
+
 def attach_weights(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """Add each asset's ``weight``. Bars of an unlisted asset stay, with a null weight."""
     return attach(bars, assets.select(ASSET, WEIGHT), [ASSET])

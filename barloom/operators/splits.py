@@ -48,8 +48,8 @@ class Span(NamedTuple):
     stop: Position
 
     def contains(self) -> Column:
-        """True for the span's bars."""
-        return self.start.reached() & ~self.stop.reached()
+        """True for the span's bars. The plain bound on time is redundant, but a scan can skip by it."""
+        return self.start.reached() & ~self.stop.reached() & (F.col(TS) <= self.stop.ts)
 
 
 class Fold(NamedTuple):

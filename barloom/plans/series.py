@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions import rolling
 from barloom.functions.clock import date_to_epoch
-from barloom.operators import custom, grid, selection
+from barloom.operators import custom, grid, joins, selection
 from barloom.operators.blocks import series_window, with_series_columns
 from barloom.operators.splits import training_period
 from barloom.schema import HORIZONS, KEY, TS, VALUES
@@ -110,7 +110,7 @@ def append_feed_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def semi_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows for which the template asks a prediction, repeats included."""
     data = MarketData(spark, data_dir)
-    return data.feed().join(data.template(), "row_id", "left_semi")
+    return joins.semi_join(data.feed(), data.template(), "row_id")
 
 
 def _along_series(

@@ -111,7 +111,8 @@ def compare_feature_presets(
         run = space.run(f"{run_name}_{len(inputs)}")
         training.train_per_asset(run, matrix, data.assets(), inputs)
         record = run.record()
-        return len(inputs), record["n_models"], record["n_train"], record["n_test"], record["scores"]["test"]
+        sizes = [asset["n_train"] for asset in record["assets"]]
+        return len(inputs), len(sizes), sum(sizes), record["n_test"], record["scores"]["test"]
 
     schema = "n_inputs int, n_models bigint, n_train bigint, n_test bigint, score double"
     return small_table(spark, run_concurrently(spark, outcome, columns.INPUT_PRESETS), schema)

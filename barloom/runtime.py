@@ -1,6 +1,7 @@
 """What jobs need from the running application: a session, shared scratch space and threads."""
 
 import tempfile
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -29,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_made_by: dict[SparkSession, list[Folder]] = defaultdict(list)
+
 
 def get_session(app_name: str = "barloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the active session, or start one with ``settings`` on top of :data:`SESSION_DEFAULTS`."""
@@ -55,13 +58,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused path under the shared folder. It lasts until :func:`release_scratch`."""
-    space = _scratch_space(spark)
-    return space / space.new_name(purpose)
+    shared = Folder(spark, shared_folder(spark))
+    _scratch_made_by[spark].append(shared)
+    return shared / shared.new_name(purpose)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Delete the scratch folders that this session has made. Results not yet read or saved go with them."""
-    _scratch_space(spark).discard_all_own()
+    for folder in _scratch_made_by.pop(spark, []):
+        folder.discard_all_own()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = (), path: str | None = None) -> DataFrame:
@@ -113,11 +118,6 @@ def run_concurrently(
         return [future.result() for future in futures]
 
 
-@cache
-def _scratch_space(spark: SparkSession) -> Folder:
-    return Folder(spark, shared_folder(spark))
-
-
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="barloom-", ignore_cleanup_errors=True)

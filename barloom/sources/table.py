@@ -69,8 +69,8 @@ class Table:
         rows = self._scan([piece["name"] for piece in pieces], manifest)
         for piece in pieces:
             if piece["replaced"]:
-                rows = rows.where(~(_on_days(piece["replaced"]) & F.col("_metadata.file_path").contains(piece["name"])))
-        return rows if days is None else rows.where(_on_days(days))
+                rows = rows.where(~(on_days(piece["replaced"]) & F.col("_metadata.file_path").contains(piece["name"])))
+        return rows if days is None else rows.where(on_days(days))
 
     def write(
         self, rows: DataFrame, notes: dict | None = None, partition_by: Sequence[str] = (), buckets: int | None = None
@@ -161,13 +161,12 @@ def days_of(bars: DataFrame) -> list[int]:
     return sorted(row[0] for row in collect_at_most(bars.select(epoch_day()).distinct(), MAX_DAYS, "days"))
 
 
-def _on_days(days: Collection[int]) -> Column:
+def on_days(days: Collection[int]) -> Column:
     """True on the given days. The enclosing time range is stated too, so that it reaches the scan."""
     if not days:
         return F.lit(False)
-    return F.col(TS).between(min(days) * DAY, (max(days) + 1) * DAY - 1) & F.expr(
-        f"{TS} div {DAY} IN ({', '.join(map(str, sorted(days)))})"
-    )
+    listed = F.expr(f"{TS} div {DAY} IN ({', '.join(map(str, sorted(days)))})")
+    return F.col(TS).between(min(days) * DAY, (max(days) + 1) * DAY - 1) & listed
 
 
 @contextmanager

@@ -8,7 +8,7 @@ log twice; that is harmless, because repeats count once anyway.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import period_number, utc_month
@@ -18,7 +18,7 @@ from barloom.operators.metrics import weighted_moments, with_labels
 from barloom.operators.moments import MOMENTS, correlation, pool_moments
 from barloom.operators.ticks import build_bars, usable_trades
 from barloom.schema import DAY, FORECAST_KEY, KEY, TS
-from barloom.sources.table import Table, days_of
+from barloom.sources.table import Table, days_of, on_days
 from barloom.streaming.job import StreamingJob
 
 _PERIOD_DAYS = 32
@@ -31,11 +31,7 @@ def _log_and_read_back(path: str, rows: DataFrame, days: Sequence[int]) -> DataF
     dated = rows.withColumn("period", period_number(_PERIOD_DAYS * DAY))
     dated.hint("rebalance", "period").sortWithinPartitions("period", TS).write.parquet(path, "append", "period")
     folders = [f"{path}/period={period}" for period in sorted({day // _PERIOD_DAYS for day in days})]
-    return rows.sparkSession.read.schema(rows.schema).parquet(*folders).where(_spanning(days))
-
-
-def _spanning(days: Sequence[int]) -> Column:
-    return F.col(TS).between(days[0] * DAY, (days[-1] + 1) * DAY - 1) if days else F.lit(False)
+    return rows.sparkSession.read.schema(rows.schema).parquet(*folders).where(on_days(days))
 
 
 class BarBuilder(StreamingJob):
@@ -81,7 +77,7 @@ class ScoreTracker(StreamingJob):
         seen_before = _log_and_read_back(self.folder / "seen", keys, days).where(F.col("batch_id") < batch_id)
         new = forecasts.join(seen_before, list(FORECAST_KEY), "left_anti")
 
-        labelled = attach_weights(with_labels(new, self.bars.where(_spanning(days))), self.assets)
+        labelled = attach_weights(with_labels(new, self.bars.where(on_days(days))), self.assets)
         parts = weighted_moments(labelled.withColumn("month", utc_month()), self.GROUP).select(*self.GROUP, *MOMENTS)
         if self.state.exists():
             parts = parts.unionByName(self.state.read().drop("score"))

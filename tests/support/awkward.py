@@ -35,14 +35,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     bars = _history(rng)
     feed = _feed(rng, bars)
-    asked = {row["row_id"] for row in feed if rng.random() < 0.9} | {-5, 10**12}
+    asked = {row["row_id"] for row in feed if rng.random() < 0.9} - {7} | {6, -5, 10**12}
     tables = {
         "asset_details": [
             {"asset_id": key, "weight": weight, "asset_name": f' "Coin", {key} '} for key, weight in WEIGHTS.items()
         ],
         "minute_bars": bars + rng.sample(bars, 40) + [bars[100]] * 300,
         "supplemental_bars": _delivery(rng, bars),
-        "live_feed": feed + rng.sample(feed, 30),
+        "live_feed": feed + rng.sample(feed, 30) + feed[6:8] * 150,
         "prediction_template": [
             {"row_id": row_id, "target": rng.choice([0.0, None, math.nan])} for row_id in sorted(asked)
         ],
