@@ -1 +1 @@
-"""Linear and boosted-tree models of the label, and the jobs that train, save and judge them."""
+"""Linear and boosted-tree models of the label, and the jobs that train, save and score them."""

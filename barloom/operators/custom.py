@@ -8,10 +8,10 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.functions.numeric import finite
 from barloom.operators.blocks import BLOCK, merge_blocks, split_into_blocks
+from barloom.operators.grouped import map_groups, with_doubles
 from barloom.schema import ASSET, TS
 
 
@@ -32,19 +32,19 @@ def series_transform(
     are hidden from the function, don't count towards its reach and get null.
     """
 
-    def transform(block: pa.Table) -> pa.Table:
-        block = block.sort_by(TS)
-        series = pd.Series(block[column].to_numpy(), index=block[TS].to_numpy(), name=column)
-        shown = series.notna().to_numpy() if skip_nulls else np.ones(len(series), dtype=bool)
-        result = np.full(len(series), np.nan)
-        if shown.any():
-            answer = np.asarray(function(series[shown]), dtype=float)
-            if answer.shape != (shown.sum(),):
-                raise ValueError(f"got {shown.sum()} values but returned an array of shape {answer.shape}")
-            result[shown] = answer
-        return block.append_column(output, pa.array(result))
+    def transform(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        values, times = table[column].to_numpy(), table[TS].to_numpy()
+        visible = pd.notna(values) | (not skip_nulls)
+        result = np.full(len(values), np.nan)
+        for block in np.split(np.arange(len(values)), starts[1:]):
+            shown = block[visible[block]]
+            if len(shown):
+                answer = np.asarray(function(pd.Series(values[shown], times[shown], name=column)), dtype=float)
+                if answer.shape != shown.shape:
+                    raise ValueError(f"got {len(shown)} values but returned an array of shape {answer.shape}")
+                result[shown] = answer
+        return table.append_column(output, pa.array(result))
 
     blocks = split_into_blocks(bars, lookback, lookahead, [F.isnotnull(column)] if skip_nulls else None)
-    schema = StructType([*blocks.schema, StructField(output, DoubleType())])
-    transformed = blocks.groupBy(ASSET, BLOCK).applyInArrow(transform, schema)
+    transformed = map_groups(blocks, [ASSET, BLOCK], TS, transform, with_doubles(blocks, [output]))
     return merge_blocks(transformed).withColumn(output, finite(output))

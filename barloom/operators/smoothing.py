@@ -12,13 +12,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.operators.blocks import BLOCK, is_single_block, owned_rows
+from barloom.operators.grouped import map_groups, with_doubles
+from barloom.runtime import spread
 from barloom.schema import ASSET, TS
 
+_BLOCK_KEY = [ASSET, BLOCK]
+
 
 class Smoothing(NamedTuple):
     """A level that starts at 0 and, row by row, moves by ``rate`` of its distance to ``value``.
@@ -36,83 +40,93 @@ def smooth(blocks: DataFrame, levels: Mapping[str, Smoothing]) -> DataFrame:
     Values and rates may be window expressions. If a column of a level's name exists already, its
     non-null cells are taken as known levels, which lets a series resume from stored rows.
     """
-    names = list(levels)
-    steps = {}
+    names, steps = list(levels), {}
     for name, (value, rate) in levels.items():
         if name in blocks.columns:
             value, rate = F.coalesce(name, value), F.when(F.isnotnull(name), 1.0).otherwise(rate)
-        steps |= {f"{name}_value": value.cast("double"), f"{name}_rate": rate.cast("double")}
+        steps.update(zip(_step_columns(name), (value.cast("double"), 1.0 - rate), strict=True))
     rows = owned_rows(blocks.withColumns(steps)).drop(*names)
-    kept = [field for field in rows.schema if field.name not in steps]
-    kept_names = [field.name for field in kept]
-
-    def solve(block: pa.Table, starts: Sequence[float]) -> pa.Table:
-        block = block.sort_by(TS)
-        solved = block.select(kept_names)
-        for name, start in zip(names, starts, strict=True):
-            solved = solved.append_column(name, pa.array(_levels(*_steps(block, name), start)))
-        return solved
-
-    schema = StructType([*kept, *(StructField(name, DoubleType()) for name in names)])
-    per_block = rows.groupBy(ASSET, BLOCK)
-    if is_single_block(rows):
-        return per_block.applyInArrow(lambda block: solve(block, [0.0] * len(names)), schema)
-    # Both passes get the very same rows, so that Spark computes and shuffles them only once.
-    entries = _entry_levels(rows, names).groupBy(ASSET, BLOCK)
-    return per_block.cogroup(entries).applyInArrow(
-        lambda block, entry: solve(block, entry["levels"][0].as_py()), schema
-    )
+    schema = with_doubles(rows.drop(*steps), names)
+    kept = schema.names[: -len(names)]
+
+    def solve(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        return _appended(table.select(kept), {name: _levels(*_steps(table, name), starts) for name in names})
+
+    return map_groups(rows if is_single_block(rows) else _entered(rows, names), _BLOCK_KEY, TS, solve, schema)
+
+
+def _entered(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make every block stand alone: its first row now sets each level to what the whole series gives."""
+    # The summary pass gets the very same rows as the final one, so that Spark shuffles them only once.
+    joined = spread(rows, *_BLOCK_KEY).join(_entry_levels(rows, names), _BLOCK_KEY, "left")
+    steps = {}
+    for name in names:
+        value, retained = _step_columns(name)
+        level = f"coalesce(if({retained} < 1, {value} + {retained} * ({name} - {value}), NULL), {name})"
+        steps[value] = F.expr(f"if({TS} = _first_ts, {level}, {value})")
+        steps[retained] = F.expr(f"if({TS} = _first_ts, 0D, {retained})")
+    return joined.withColumns(steps).drop("_first_ts", *names)
 
 
 def _entry_levels(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The levels just before each block, from one summary row per block."""
+    """Each block's first minute and the levels just before it, found by taking every block as one step."""
+    heading = [*_BLOCK_KEY, TS]
+
+    def summarize(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        steps = {}
+        for name in names:
+            steps.update(zip(_step_columns(name), _net_steps(*_steps(table, name), starts), strict=True))
+        return _appended(table.select(heading).take(starts), steps)
+
+    def chain(summaries: pa.Table, starts: np.ndarray) -> pa.Table:
+        before = {name: np.roll(_levels(*_steps(summaries, name), starts), 1) for name in names}
+        for levels in before.values():
+            levels[starts] = 0.0
+        return _appended(summaries.select(heading), before)
+
+    headings, step_names = rows.select(*heading), [part for name in names for part in _step_columns(name)]
+    summaries = map_groups(rows, _BLOCK_KEY, TS, summarize, with_doubles(headings, step_names))
+    entries = map_groups(summaries, [ASSET], BLOCK, chain, with_doubles(headings, names))
+    return entries.withColumnRenamed(TS, "_first_ts")
+
 
-    def summarize(block: pa.Table) -> pa.Table:
-        block = block.sort_by(TS)
-        effects = [_net_effect(*_steps(block, name)) for name in names]
-        return block.select([ASSET, BLOCK]).slice(0, 1).append_column("effects", pa.array([effects]))
+def _appended(table: pa.Table, columns: Mapping[str, np.ndarray]) -> pa.Table:
+    return pa.table([*table.columns, *columns.values()], names=[*table.column_names, *columns])
 
-    def chain(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by(BLOCK)
-        entries = [np.zeros(len(names))]
-        for effects in summaries["effects"].to_pylist()[:-1]:
-            start, end, retained = np.transpose(effects)
-            entries.append(end + retained * (entries[-1] - start))
-        return summaries.select([ASSET, BLOCK]).append_column("levels", pa.array(entries))
 
-    key = rows.select(ASSET, BLOCK).schema.toDDL()
-    return (
-        rows.groupBy(ASSET, BLOCK)
-        .applyInArrow(summarize, f"{key}, effects array<array<double>>")
-        .groupBy(ASSET)
-        .applyInArrow(chain, f"{key}, levels array<double>")
-    )
+def _step_columns(name: str) -> tuple[str, str]:
+    return f"{name}_value", f"{name}_retained"
 
 
-def _steps(block: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The values and rates of the rows that move a level, and the mask of those rows."""
-    values, rates = block[f"{name}_value"].to_numpy(), block[f"{name}_rate"].to_numpy()
-    moves = (rates > 0) & ~np.isnan(values)
-    return values[moves], rates[moves], moves
+def _steps(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's value and the share of the old level that it retains; NaN and 1 if it doesn't move it."""
+    values, retained = (table[part].to_numpy() for part in _step_columns(name))
+    moves = (retained < 1) & np.isfinite(values)
+    return np.where(moves, values, np.nan), np.where(moves, retained, 1.0)
 
 
-def _net_effect(values: np.ndarray, rates: np.ndarray, moves: np.ndarray) -> list[float]:
-    """A trial start, the level at which it ends, and the share of any other start that survives."""
-    start = values[-1] if len(values) else 0.0
-    return [start, _levels(values, rates, moves, start)[-1], np.prod(1 - rates)]
+def _net_steps(values: np.ndarray, retained: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of steps, the one step that has the same effect on any level."""
+    # Trying each run from its lowest value keeps constants exact, and tiny levels free of cancellation.
+    lowest = np.nan_to_num(np.fmin.reduceat(values, starts))
+    reached = _levels(values, retained, starts, lowest)[np.roll(starts, -1) - 1]
+    net_retained = np.multiply.reduceat(retained, starts)
+    return lowest + (reached - lowest) / np.where(net_retained < 1, 1 - net_retained, 1.0), net_retained
 
 
-def _levels(values: np.ndarray, rates: np.ndarray, moves: np.ndarray, start: float) -> np.ndarray:
-    """The level after every row, by recursive doubling.
+def _levels(values: np.ndarray, retained: np.ndarray, starts: np.ndarray, entries: ArrayLike = 0.0) -> np.ndarray:
+    """The level after every step, for runs of steps that begin at ``starts`` with the levels ``entries``.
 
-    It tracks the level's distance from the current value rather than the level itself, so rounding
+    It is found by recursive doubling on the level's distance from the current value. Rounding then
     scales with price changes instead of prices, and a constant series stays exactly constant.
     """
-    retained = 1 - rates
-    distance = -retained * np.diff(values, prepend=start)
+    values, retained = np.insert(values, starts, entries), np.insert(retained, starts, 0.0)
+    moves = retained < 1
+    values, retained = values[moves], retained[moves]
+    distance = -retained * np.diff(values, prepend=0.0)
     span = 1
-    while span < len(values):
+    while retained.any():
         distance[span:] += retained[span:] * distance[:-span]
         retained[span:] = retained[span:] * retained[:-span]
         span *= 2
-    return np.concatenate([[start], values + distance])[np.cumsum(moves)]
+    return np.delete((values + distance)[np.cumsum(moves) - 1], starts + np.arange(len(starts)))

@@ -5,7 +5,7 @@ WITH stripped AS (
     SELECT *, [trim(field, ' ' || chr(9) || chr(13)) FOR field IN string_split(text, ',')] AS f
     FROM stripped
     WHERE text <> '' AND NOT starts_with(text, 'timestamp,')
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN len(f) <> 10 THEN 'field_count'
         WHEN NOT (regexp_full_match(f[1], '[0-9]{1,10}') AND regexp_full_match(f[2], '[0-9]{1,18}')) THEN 'bad_key'
@@ -18,5 +18,5 @@ WITH stripped AS (
     FROM split
 )
 SELECT *, coalesce(fault, CASE WHEN line_id < max(line_id) OVER same_bar THEN 'superseded' END) AS reason
-FROM judged
+FROM checked
 WINDOW same_bar AS (PARTITION BY fault, try_cast(f[1] AS BIGINT), try_cast(f[2] AS BIGINT))

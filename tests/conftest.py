@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
+        # Shorter than a block, so that groups straddle the batches that reach Python.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "90",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

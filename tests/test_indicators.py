@@ -48,6 +48,11 @@ def test_constant_series_stays_exactly_constant(spark):
     assert (result[["macd", "macd_signal", "macd_hist"]] == 0).all(axis=None)
 
 
+def test_strength_outlasts_a_halt_of_many_blocks(spark):
+    result = with_indicators(one_asset(spark, [10, 13, 12] + [12] * 600), [indicators.rsi(2)])
+    assert column_of(result, "rsi_2")[2:] == pytest.approx([75] * 601)
+
+
 def test_trendline_job_matches_the_whole_series(market):
     expected = brute_force.along_series(market.bars, ["close"], trendline=lambda x: cycle.trendline(pd.Series(x)))
     assert_same(market.run(jobs.hilbert_trendline).drop("close"), expected, atol=1e-9)
