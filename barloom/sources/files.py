@@ -12,10 +12,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self._made: set[str] = set()
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        root = self._hadoop_path(str(path))
+        self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # In full, because the catalog would look for a relative path under its warehouse.
+        self.path = self._files.makeQualified(root).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

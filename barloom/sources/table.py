@@ -147,7 +147,8 @@ class Table:
         """All the subfolders in one scan, because a union of scans would lose the buckets."""
         if not layout["buckets"]:
             return self.spark.read.schema(layout["schema"]).parquet(*(self.folder / name for name in names))
-        location = (self.folder / f"{{{','.join(names)}}}").replace("\\", "\\\\").replace("'", "\\'")
+        pattern = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
+        location = (self.folder / pattern).replace("\\", "\\\\").replace("'", "\\'")
         with _borrowed_table_name(self.spark) as table:
             self.spark.sql(
                 f"CREATE TABLE {table} ({layout['schema']}) USING parquet "

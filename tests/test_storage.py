@@ -57,6 +57,11 @@ def test_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert spark.read.parquet(str(added)).count() == 3
 
 
+def test_bucketed_table_at_a_relative_path_keeps_its_files_there(spark, tmp_path):
+    Table(spark, os.path.relpath(tmp_path)).write(_bars(spark, {60: 1.0}), buckets=2)
+    assert list(tmp_path.glob("data-*/*.parquet"))
+
+
 def test_failed_write_changes_nothing(spark, tmp_path):
     table, failing = Table(spark, tmp_path), _bars(spark, {60: 9.0}).withColumn(
         "close", F.raise_error("stop").cast("double")
