@@ -7,6 +7,9 @@
    *circle*, so two near copies meet in one circle, not under each of their many common signatures.
 4. A circle is cut into blocks of bounded size, and each pair of blocks is a *tile* that one task verifies on
    the words themselves. A tile returns a row per linked document, never a row per pair.
+
+Counting the links among very many different texts that are all alike takes every tile of their circle. Finding
+their group does not: a ring of tiles connects most of them, and only the strays must then face all blocks.
 """
 
 import hashlib
@@ -16,7 +19,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import bounds_of, flat_bytes, owners, rows_of, slices
@@ -24,7 +27,7 @@ from barloom.llm.components import connected_components, local_components
 from barloom.llm.corpus import DOC_ID, KEY, TEXT, Corpus
 from barloom.llm.groups import local_counts, repeated_postings, with_group_totals
 from barloom.llm.partenum import PartEnum
-from barloom.llm.steps import steps, store
+from barloom.llm.steps import Step, steps, store
 from barloom.runtime import spread
 
 # A block holds about so much text, and no more than about so many documents.
@@ -33,8 +36,8 @@ BLOCK_DOCUMENTS = 1024
 _MATRIX_COLUMNS = 4096
 
 
-def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """For each document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``kept``.
+def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
+    """For each document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` if wanted, and ``kept``.
 
     Words end at ASCII white space, and A to Z are lower-cased. A document's set holds its distinct runs of
     ``words`` words, or its whole sequence of words if it is shorter. Two documents are linked if their sets
@@ -44,13 +47,14 @@ def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> D
     A text that is null or has no words has an empty set and no links. Repeated rows are linked like other
     copies, and null ids count as the largest. Other columns are ignored, and no rows give no rows.
     """
-    return _judge(Corpus(docs), _scheme(words, threshold)).drop(KEY)
+    return _judge(Corpus(docs), _scheme(words, threshold), count_links).drop(KEY)
 
 
 def drop_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that :func:`similar_groups` keeps, with all their columns."""
     corpus = Corpus(docs)
-    return corpus.without(store(_judge(corpus, _scheme(words, threshold)).where(~F.col("kept")).select(KEY)))
+    judged = _judge(corpus, _scheme(words, threshold), count_links=False)
+    return corpus.without(store(judged.where(~F.col("kept")).select(KEY)))
 
 
 def _scheme(words: int, threshold: float) -> PartEnum:
@@ -59,29 +63,52 @@ def _scheme(words: int, threshold: float) -> PartEnum:
     return PartEnum(words, Fraction(threshold).limit_denominator(1_000_000))
 
 
-def _judge(corpus: Corpus, scheme: PartEnum) -> DataFrame:
+def _judge(corpus: Corpus, scheme: PartEnum, count_links: bool) -> DataFrame:
     with steps(corpus.spark) as step:
         profiles = step(_profiles(corpus, scheme))
         classes = store(with_group_totals(profiles, ["digest"], [KEY], representative=F.min(KEY)).drop("digest"))
         with steps(corpus.spark) as brief_step:
             candidates = step(_candidates(repeated_postings(_postings(corpus, scheme), brief_step), classes))
-        links = step(_verify(_tiles(candidates, corpus), scheme))
-        degrees = links.groupBy(F.col(KEY).alias("node")).agg(F.sum("n_links").alias("n_links"))
-        linked = store(degrees.join(connected_components(links.select(KEY, "root"), step), "node", "left"))
+
+        def links_in(tiles: DataFrame) -> DataFrame:
+            return step(_verify(tiles.join(candidates, KEY).join(corpus.texts, KEY), scheme))
+
+        seats = candidates.select(KEY, "n_bytes", F.explode("leaders").alias("leader"))
+        linked = store((_components_and_counts if count_links else _components)(seats, links_in, step))
 
     # These joins are between plain shuffles, so adaptive execution splits a large class or component.
     placed = classes.join(linked.withColumnRenamed("node", "representative"), "representative", "left")
     placed = placed.withColumn("component", F.coalesce("component", "representative"))
+    n_links = [(F.coalesce("n_links", F.lit(0)) + F.col("group_size") - 1).alias("n_links")] if count_links else []
     return placed.join(classes.select(KEY, DOC_ID).toDF("component", "component_id"), "component").select(
-        KEY,
-        DOC_ID,
-        "n_shingles",
-        "component_id",
-        (F.coalesce("n_links", F.lit(0)) + F.col("group_size") - 1).alias("n_links"),
-        (F.col(KEY) == F.col("component")).alias("kept"),
+        KEY, DOC_ID, "n_shingles", "component_id", *n_links, (F.col(KEY) == F.col("component")).alias("kept")
     )
 
 
+def _components_and_counts(seats: DataFrame, links_in: Step, step: Step) -> DataFrame:
+    links = links_in(_all_tiles(seats.withColumn("settled", F.lit(False))))
+    degrees = links.groupBy(F.col(KEY).alias("node")).agg(F.sum("n_links").alias("n_links"))
+    return degrees.join(connected_components(links.select(KEY, "root"), step), "node", "left")
+
+
+def _components(seats: DataFrame, links_in: Step, step: Step) -> DataFrame:
+    seats = step(with_group_totals(seats, ["leader"], [KEY], min_size=2, n_blocks=_n_blocks(F.lit(True))))
+    own, *beside = (F.pmod(F.hash(KEY).cast("long") + offset, "n_blocks") for offset in (0, -1, 1))
+    facing = F.explode(F.array_distinct(F.array(own, *beside))).alias("facing")
+    in_ring = links_in(seats.select(KEY, "leader", own.alias("block"), facing))
+    components = connected_components(in_ring.select(KEY, "root"), step)
+    unfinished = seats.where(F.col("n_blocks") > 3).select(KEY, "n_bytes", "leader")
+    if unfinished.isEmpty():
+        return components
+
+    labelled = unfinished.join(components.toDF(KEY, "label"), KEY, "left").withColumn("label", F.coalesce("label", KEY))
+    labelled = step(with_group_totals(labelled, ["leader", "label"], [KEY]).withColumnRenamed("group_size", "n_alike"))
+    judged = with_group_totals(labelled, ["leader"], [KEY], largest=F.max(F.struct("n_alike", "label")))
+    settled = (F.col("label") == F.col("largest.label")).alias("settled")
+    of_strays = links_in(_all_tiles(judged.select(*unfinished.columns, settled)))
+    return connected_components(components.union(of_strays.select(KEY, "root")), step)
+
+
 def _profiles(corpus: Corpus, scheme: PartEnum) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, TEXT):
@@ -92,7 +119,8 @@ def _profiles(corpus: Corpus, scheme: PartEnum) -> DataFrame:
                 hashlib.sha256(members).digest()[:16] if len(members) else key.tobytes()
                 for key, members in zip(part[KEY].to_numpy(), sets, strict=True)
             ]
-            measures = {"n_bytes": np.diff(flat_bytes(part[TEXT])[1]), "n_shingles": sizes, "spare": scheme.spare(sizes)}
+            n_bytes = np.diff(flat_bytes(part[TEXT])[1])
+            measures = {"n_bytes": n_bytes, "n_shingles": sizes, "spare": scheme.spare(sizes)}
             yield pa.record_batch({KEY: part[KEY], DOC_ID: part[DOC_ID], **measures, "digest": digests})
 
     schema = "key long, doc_id long, n_bytes long, n_shingles long, spare long, digest binary"
@@ -124,21 +152,23 @@ def _candidates(shared: DataFrame, classes: DataFrame) -> DataFrame:
     return representatives.select(KEY, "n_bytes", F.col("group_size").alias("n_copies"), leaders.alias("leaders"))
 
 
-def _tiles(candidates: DataFrame, corpus: Corpus) -> DataFrame:
-    load = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_DOCUMENTS))
-    n_blocks = F.least(F.ceil(F.sum(load)), F.floor(F.count("*") / 2))
-    seats = candidates.select(KEY, "n_bytes", F.explode("leaders").alias("leader"))
-    seats = with_group_totals(seats, ["leader"], [KEY], min_size=2, n_blocks=n_blocks)
-    members = seats.select(KEY, "leader", "n_blocks").join(candidates, KEY).join(corpus.texts, KEY)
-    members = members.withColumn("block", F.pmod(F.xxhash64(KEY), "n_blocks"))
-    members = members.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    tile = ["leader", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")]
-    earlier = F.filter("leaders", lambda other: other < F.col("leader")).alias("earlier_leaders")
-    rows = members.select(*tile, "block", KEY, "n_copies", earlier, F.col(TEXT).cast("binary"))
-    return spread(rows, "leader", "low", "high").sortWithinPartitions("leader", "low", "high", KEY)
+def _n_blocks(counted: Column) -> Column:
+    """Aggregate: the number of blocks for some of a circle's members."""
+    load = F.when(counted, F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_DOCUMENTS))).otherwise(0)
+    return F.ceil(F.least(F.sum(load), F.count_if(counted) / 2))
+
 
+def _all_tiles(seats: DataFrame) -> DataFrame:
+    """Each member's ``block``, once for every block ``facing`` it. Those who are ``settled`` don't face each other."""
+    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
+    sizes = {"n_open": _n_blocks(~settled), "n_settled": _n_blocks(settled)}
+    seats = with_group_totals(seats, ["leader"], [KEY], min_size=2, **sizes).where(n_open > 0)
+    block = F.when(settled, n_open + F.pmod(F.hash(KEY), n_settled)).otherwise(F.pmod(F.hash(KEY), n_open))
+    facing = F.explode(F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1))
+    return seats.select(KEY, "leader", block.alias("block"), facing.alias("facing"))
 
-def _verify(tiles: DataFrame, scheme: PartEnum) -> DataFrame:
+
+def _verify(members: DataFrame, scheme: PartEnum) -> DataFrame:
     """For each linked document of each tile: its links there, and the first document that they lead to."""
 
     def shingles(text: bytes) -> set[bytes]:
@@ -167,6 +197,10 @@ def _verify(tiles: DataFrame, scheme: PartEnum) -> DataFrame:
             roots, found = keys[local_components(len(keys), left[first], right[second])], n_links > 0
             yield pa.record_batch({KEY: keys[found], "root": roots[found], "n_links": n_links[found]})
 
+    tile = ["leader", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")]
+    earlier = F.filter("leaders", lambda other: other < F.col("leader")).alias("earlier_leaders")
+    tiles = members.select(*tile, "block", KEY, "n_copies", earlier, F.col(TEXT).cast("binary"))
+    tiles = spread(tiles, "leader", "low", "high").sortWithinPartitions("leader", "low", "high", KEY)
     return tiles.mapInArrow(verify, "key long, root long, n_links long")
 
 
