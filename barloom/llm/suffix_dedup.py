@@ -126,25 +126,27 @@ def _pieces(texts: DataFrame, repeated: DataFrame, min_bytes: int) -> DataFrame:
     ddl = "bin long, key long, start int, n_windows int, bytes binary"
     schema, max_bin_pieces = arrow_schema(ddl), MAX_BIN_PIECES
 
-    def binned(text: bytes, pieces: list[list[int]]) -> Iterator[tuple[int, int, int]]:
-        for start, n_windows, anchor, n_total in pieces:
-            if n_total <= max_bin_pieces:
-                yield anchor, start, n_windows
-            else:
-                yield from ((zlib.crc32(text[at : at + min_bytes]) ^ anchor, at, 1) for at in range(start, start + n_windows))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         sent: set[bytes] = set()
+
+        def send(bin_: int, key: int, start: int, content: bytes, is_crowded: bool) -> Iterator[tuple]:
+            n_windows = len(content) - min_bytes + 1
+            if content in sent:
+                yield key, key, start, n_windows, None
+            elif is_crowded:
+                for at in range(n_windows):
+                    window = content[at : at + min_bytes]
+                    yield from send(bin_ ^ zlib.crc32(window), key, start + at, window, is_crowded=False)
+            else:
+                yield bin_, key, start, n_windows, content
+            if len(sent) >= _REMEMBERED_PIECES:
+                sent.clear()
+            sent.add(content)
+
         for key, text, pieces in rows_of(slices(batches, TEXT)):
-            for bin_, start, n_windows in binned(text, pieces):
+            for start, n_windows, anchor, n_total in pieces:
                 content = text[start : start + n_windows + min_bytes - 1]
-                if content in sent:
-                    yield key, key, start, n_windows, None
-                    continue
-                if len(sent) == _REMEMBERED_PIECES:
-                    sent.clear()
-                sent.add(content)
-                yield bin_, key, start, n_windows, content
+                yield from send(anchor, key, start, content, is_crowded=n_total > max_bin_pieces)
 
     in_order = F.sort_array(F.collect_list(F.array("start", "n_windows", "token", "n_total")))
     rows = texts.select(KEY, TEXT).join(repeated.groupBy(KEY).agg(in_order.alias("pieces")), KEY)
