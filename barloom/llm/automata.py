@@ -39,8 +39,12 @@ def infer(examples: Iterable[str], alphabet: str, significance: float = 0.05) ->
     state from which a Hoeffding test can tell neither it nor what follows it, or else is settled itself.
     """
     settled = {_prefix_tree(examples): 0}
-    while frontier := [(state, symbol) for state in settled for symbol in state.after if state.after[symbol] not in settled]:
-        parent, symbol = max(frontier, key=lambda edge: edge[0].counts[edge[1]])
+
+    def frontier() -> list[tuple[_State, str]]:
+        return [(state, symbol) for state in settled for symbol, child in state.after.items() if child not in settled]
+
+    while edges := frontier():
+        parent, symbol = max(edges, key=lambda edge: edge[0].counts[edge[1]])
         child = parent.after[symbol]
         twin = next((state for state in settled if _compatible(state, child, significance)), None)
         if twin is None:

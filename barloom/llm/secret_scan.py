@@ -57,7 +57,7 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
         for part in slices(batches, TEXT):
-            yield from ((kind, match[BASE_KINDS[kind][1]]) for _, kind, match in _base_matches(part[TEXT]))
+            yield from ((kind, credential) for _, kind, _, credential in _base_matches(part[TEXT]))
 
     return texts_of(docs).select(TEXT).mapInArrow(lambda batches: batches_of(find(batches), schema), ddl)
 
@@ -80,9 +80,10 @@ def learn_formats(credentials: DataFrame, max_examples: int = 1000, max_length:
 def scan(docs: DataFrame, formats: Mapping[str, Automaton], min_log_odds: float = 12.0) -> DataFrame:
     """For each document: ``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``, ``format``, ``log_odds``).
 
-    Each base kind gives its leftmost matches that do not overlap one another. A token of 16 characters or more
-    that lies in no such match is added as ``learned`` if a format reaches ``min_log_odds``. Places count code
-    points, ends are exclusive, and spans are ordered by start and then by kind as listed.
+    Each base kind gives the credentials in its leftmost matches that do not overlap one another; an
+    assignment's span is its value. A token of 16 characters or more that lies in no such span is added as
+    ``learned`` if a format reaches ``min_log_odds``. Places count code points, ends are exclusive, and spans
+    are ordered by start and then by kind as listed.
 
     A null or empty text has no spans. Every row is scanned by itself, whatever its id; other columns are
     ignored, and no rows give no rows.
@@ -92,8 +93,8 @@ def scan(docs: DataFrame, formats: Mapping[str, Automaton], min_log_odds: float
 
     def spans_of(texts: pa.Array) -> list[list[Span]]:
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
-        for row, kind, match in _base_matches(texts):
-            spans[row].append((kind, *match.span(), None, None))
+        for row, kind, start, credential in _base_matches(texts):
+            spans[row].append((kind, start, start + len(credential), None, None))
         for row, match in _matches(texts, _CANDIDATE) if formats else ():
             shape = match[0].translate(to_shape)
             likelihood, name = max((automaton.log_likelihood(shape), name) for name, automaton in formats.items())
@@ -114,9 +115,12 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
         yield from ((row, match) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
 
 
-def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
+def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, str]]:
+    """The row, kind, start and text of each credential that a base pattern finds."""
     for kind, (pattern, group, min_length) in BASE_KINDS.items():
-        yield from ((row, kind, match) for row, match in _matches(texts, pattern) if len(match[group]) >= min_length)
+        for row, match in _matches(texts, pattern):
+            if len(match[group]) >= min_length:
+                yield row, kind, match.start(group), match[group]
 
 
 def _without_known(spans: list[Span]) -> Iterator[Span]:
