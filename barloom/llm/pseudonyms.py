@@ -53,7 +53,8 @@ def _email(value: str, permutation: Permutation) -> str:
     small = [letter.lower() for letter in mailbox]
     choices = [next((known for known in _MAILBOX_ALPHABETS if letter in known), [letter]) for letter in small]
     changed = zip(mailbox, small, permutation.of_fields(small, choices, f"email@{domain.lower()}"), strict=True)
-    return "".join(old if new == low else new if old == low else new.upper() for old, low, new in changed) + f"@{domain}"
+    in_same_case = (old if new == low else new if old == low else new.upper() for old, low, new in changed)
+    return f"{''.join(in_same_case)}@{domain}"
 
 
 def _iban(value: str, permutation: Permutation) -> str | None:
@@ -125,7 +126,9 @@ _FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "date": (r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
-    "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ -]\d{1,8}){2,5}", _phone),
+    "phone": (
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ -]\d{1,8}){2,5}", _phone
+    ),
 }
 # A value is not part of a longer word or decimal number, though a date may go on with its time.
 _ALONE = r"(?<![A-Za-z0-9])(?<!\d\.)(?:{})(?:(?=T\d)|(?![A-Za-z0-9]|\.\d))"
