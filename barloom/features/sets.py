@@ -6,6 +6,7 @@ columns that start with an underscore; :mod:`barloom.features.resume` continues
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,7 +117,7 @@ def model_matrix(bars: DataFrame, assets: DataFrame, keep: Sequence[str] = (TARG
         .transform(merge_blocks)
         .withColumns(_ratios_to_averages())
         .transform(with_ranks, columns.WINDOW_RANKS | columns.MARKET_RANKS | columns.VOLATILITY_RANKS)
-        .withColumns(candle_shadows() | price_ratios())
+        .withColumns(_bar_shape())
     )
     return _narrow(matrix, *columns.MODEL_INPUTS, *keep)
 
@@ -156,7 +157,7 @@ def _hidden(rows: DataFrame) -> list[str]:
 
 
 def _narrow(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.select(*KEY, *names, *_hidden(rows))
+    return rows.selectExpr(*(f"`{name}`" for name in (*KEY, *names, *_hidden(rows))))
 
 
 def _blocks(bars: DataFrame) -> DataFrame:
@@ -165,19 +166,37 @@ def _blocks(bars: DataFrame) -> DataFrame:
 
 
 def _relative_strength(blocks: DataFrame) -> DataFrame:
-    return indicators.indicators_on_blocks(blocks, [indicators.rsi(n) for n in HORIZONS])
+    return indicators.indicators_on_blocks(blocks, _strength_indicators())
 
 
 def _market_return(bars: DataFrame, assets: DataFrame | None) -> DataFrame:
     bars = bars if assets is None else attach_weights(bars, assets)
-    return with_column_unless_settled(bars, "market_return_causal", market_return("log_return_15"))
+    return with_column_unless_settled(bars, "market_return_causal", _weighted_return())
 
 
+# Building an expression takes many calls to the JVM, and a stream needs the same ones for every micro-batch.
+@cache
+def _strength_indicators() -> list[indicators.Indicator]:
+    return [indicators.rsi(n) for n in HORIZONS]
+
+
+@cache
+def _weighted_return() -> Column:
+    return market_return("log_return_15")
+
+
+@cache
+def _bar_shape() -> dict[str, Column]:
+    return candle_shadows() | price_ratios()
+
+
+@cache
 def _returns(*horizons: int) -> dict[str, Column]:
     series = series_window()
     return {f"log_return_{n}": rolling.log_return("close", n, series) for n in horizons}
 
 
+@cache
 def _moving_statistics() -> dict[str, Column]:
     series, frames = series_window(), {}
     for n in HORIZONS:
@@ -187,16 +206,19 @@ def _moving_statistics() -> dict[str, Column]:
     return frames
 
 
+@cache
 def _ratios_to_averages() -> dict[str, Column]:
     averages = {"close": "moving_average", "volume": "volume_moving_average"}
     return {f"{name}_div_ma_{n}": ratio(name, f"{average}_{n}") for name, average in averages.items() for n in HORIZONS}
 
 
+@cache
 def _volatility() -> dict[str, Column]:
     series = series_window()
     return {f"realized_volatility_{n}": rolling.realized_volatility("log_return_1", n, series) for n in HORIZONS}
 
 
+@cache
 def _market_terms() -> dict[str, Column]:
     own, market = F.col("log_return_15"), F.col("market_return_causal")
     return {

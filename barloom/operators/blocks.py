@@ -24,10 +24,10 @@ from barloom.runtime import spread
 from barloom.schema import ASSET, TS
 
 BLOCK = "_block"
+CELL = "_cell"
 BLOCK_ROWS_SETTING = "spark.barloom.blockRows"
 DEFAULT_BLOCK_ROWS = 16_384
 
-_CELL = "_cell"
 _OWNER = "_owner"
 _FIRST_USER = "_first_user"
 _LAST_USER = "_last_user"
@@ -64,14 +64,32 @@ def split_into_blocks(
     """
     if is_single_block(bars):
         return borrow_rows(bars)
-    bars = bars.withColumn(_CELL, epoch_day() if cell is None else cell)
+    bars = _with_days(bars) if cell is None else bars.withColumn(CELL, cell)
     routes = _route_cells(bars, before, after, counting or [F.lit(True)])
-    return borrow_rows(bars.join(routes, [ASSET, _CELL], "left").drop(_CELL))
+    return borrow_rows(bars.join(routes, [ASSET, CELL], "left").drop(CELL))
 
 
-def as_single_block(bars: DataFrame) -> DataFrame:
-    """Mark bars that have been counted and fit one block, so that no work goes into cutting them."""
-    return bars.withColumns(dict.fromkeys(_ROUTE, F.lit(0))).withMetadata(_OWNER, {"single": True})
+def number_blocks(bars: DataFrame, rows: int) -> DataFrame:
+    """Put each bar in one block of whole days and about so many rows, counting each asset's blocks from 0."""
+    bars, in_order = _with_days(bars), Window.partitionBy(ASSET).orderBy(CELL)
+    share = F.floor((F.sum("count").over(in_order) - F.col("count")) / rows)
+    cells = bars.groupBy(ASSET, CELL).count().withColumn(BLOCK, share)
+    numbers = cells.select(ASSET, CELL, (F.dense_rank().over(in_order.orderBy(BLOCK)) - 1).alias(BLOCK))
+    return bars.join(numbers, [ASSET, CELL], "left").drop(CELL)
+
+
+def as_single_block(bars: DataFrame, all_assets: bool = False) -> DataFrame:
+    """Mark bars that have been counted and fit one block per asset, so that no work goes into cutting them.
+
+    If those of ``all_assets`` together fit one block, they stay in one task and are never shuffled.
+    """
+    routed = (bars.coalesce(1) if all_assets else bars).withColumns(dict.fromkeys(_ROUTE, F.lit(0)))
+    return routed.withMetadata(_OWNER, {"single": all_assets})
+
+
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each key together, unless :func:`as_single_block` has put them all in one task."""
+    return rows if is_single_block(rows) and rows.schema[_OWNER].metadata["single"] else spread(rows, *keys)
 
 
 def is_single_block(rows: DataFrame) -> bool:
@@ -81,7 +99,7 @@ def is_single_block(rows: DataFrame) -> bool:
 
 def borrow_rows(owned: DataFrame) -> DataFrame:
     """Copy the result of :func:`owned_rows` into the blocks again, for a further pass of windows."""
-    return spread(owned.withColumn(BLOCK, F.explode(F.sequence(_FIRST_USER, _LAST_USER))), ASSET, BLOCK)
+    return gather(owned.withColumn(BLOCK, F.explode(F.sequence(_FIRST_USER, _LAST_USER))), ASSET, BLOCK)
 
 
 def is_owned() -> Column:
@@ -106,14 +124,18 @@ def with_series_columns(
     return merge_blocks(split_into_blocks(bars, before, after).withColumns(dict(columns)))
 
 
+def _with_days(bars: DataFrame) -> DataFrame:
+    return bars if CELL in bars.columns else bars.withColumn(CELL, epoch_day())
+
+
 def _route_cells(bars: DataFrame, before: int, after: int, counting: Sequence[Column]) -> DataFrame:
     """One row per asset and cell: the block that owns it and the range of blocks that use it."""
     counts = {f"_counted_{i}": F.count_if(condition) for i, condition in enumerate(counting)}
-    cells = bars.groupBy(ASSET, _CELL).agg(
+    cells = bars.groupBy(ASSET, CELL).agg(
         F.count("*").alias("_rows"), *(count.alias(name) for name, count in counts.items())
     )
     asset = Window.partitionBy(ASSET)
-    in_order = asset.orderBy(_CELL)
+    in_order = asset.orderBy(CELL)
     cells = cells.withColumns({f"{name}_end": F.sum(name).over(in_order) for name in ["_rows", *counts]})
 
     size = block_rows(bars.sparkSession)
@@ -136,9 +158,9 @@ def _route_cells(bars: DataFrame, before: int, after: int, counting: Sequence[Co
         if after:
             behind = asset.orderBy(counted - end).rangeBetween(Window.unboundedPreceding, after - 1)
             users.append(F.when(counted > 0, F.min("_previous_owner").over(behind)))
-    return cells.select(ASSET, _CELL, _OWNER, F.array(*users).alias("_users")).select(
+    return cells.select(ASSET, CELL, _OWNER, F.array(*users).alias("_users")).select(
         ASSET,
-        _CELL,
+        CELL,
         _OWNER,
         F.array_min("_users").alias(_FIRST_USER),
         F.array_max("_users").alias(_LAST_USER),

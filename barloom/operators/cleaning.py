@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import epoch_day
 from barloom.functions.numeric import finite, steady_mean, varies
 from barloom.functions.rolling import last_value
-from barloom.operators.blocks import merge_blocks, series_window, split_into_blocks
+from barloom.operators.blocks import CELL, merge_blocks, series_window, split_into_blocks
 from barloom.operators.joins import attach
-from barloom.schema import ASSET, KEY
+from barloom.schema import ASSET, KEY, TS
 
 
 class Scale(NamedTuple):
@@ -38,6 +39,18 @@ def clean(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return nullify_nonfinite(rows).dropDuplicates(list(key))
 
 
+def clean_by_day(rows: DataFrame) -> DataFrame:
+    """Clean raw bars on their way to being cut into blocks, and leave each asset's day in one place.
+
+    Removing repeats, counting the days and routing them then share one scan and one shuffle. Copies are
+    still combined before it. All columns take part, so select the needed ones first.
+    """
+    dated = nullify_nonfinite(rows).withColumn(CELL, epoch_day()).where(F.isnotnull(ASSET) & F.isnotnull(CELL))
+    bar = F.struct(*(name for name in rows.columns if name != ASSET))
+    days = dated.groupBy(ASSET, CELL).agg(F.collect_set(bar).alias("_bars"))
+    return days.select(ASSET, F.inline("_bars"), CELL).dropDuplicates([ASSET, TS, CELL])
+
+
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``keep``, the column's ``place`` in ``columns``, and its ``value``.
 

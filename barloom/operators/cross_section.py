@@ -1,12 +1,14 @@
 """Ranking many columns across the assets of each minute."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions.cross_section import cross_sectional_rank
 
+_rank_of = cache(cross_sectional_rank)
+
 
 def with_ranks(bars: DataFrame, ranked: Mapping[str, str]) -> DataFrame:
     """Add, under each key of ``ranked``, the rank in its minute of the column that the key maps to.
@@ -15,12 +17,12 @@ def with_ranks(bars: DataFrame, ranked: Mapping[str, str]) -> DataFrame:
     sorts packed in one array, which is copied as a whole and halves the time on a wide table.
     """
     numbers = [name for name, kind in bars.dtypes if kind == "double"]
-    packed = bars.select(
-        *(name for name in bars.columns if name not in numbers),
-        F.array(*numbers).alias("_numbers"),
-        *(F.col(source).alias(name) for name, source in ranked.items()),
+    packed = bars.selectExpr(
+        *(f"`{name}`" for name in bars.columns if name not in numbers),
+        f"array({', '.join(f'`{name}`' for name in numbers)}) AS _numbers",
+        *(f"`{source}` AS `{name}`" for name, source in ranked.items()),
     )
     for name in ranked:
-        packed = packed.withColumn(name, cross_sectional_rank(name))
+        packed = packed.withColumn(name, _rank_of(name))
     unpacked = {name: f"_numbers[{place}] AS `{name}`" for place, name in enumerate(numbers)}
     return packed.selectExpr(*(unpacked.get(name, f"`{name}`") for name in [*bars.columns, *ranked]))

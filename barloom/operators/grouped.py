@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barloom.runtime import spread
+from barloom.operators.blocks import gather
 
 
 def map_groups(
@@ -20,10 +20,12 @@ def map_groups(
     order: str,
     function: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType,
+    min_rows: int = 1,
 ) -> DataFrame:
     """Apply ``function`` to tables of whole groups, given with the row numbers at which groups start.
 
-    Each group's rows come in ``order``. The integer ``keys`` must make groups that fit in memory.
+    Each group's rows come in ``order``. The integer ``keys`` must make groups that fit in memory. A task
+    gathers about ``min_rows`` rows, or all that it has, for each call.
     """
 
     def group_starts(table: pa.Table) -> np.ndarray:
@@ -31,12 +33,15 @@ def map_groups(
         return np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(axis=1)]))
 
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        unfinished = []
+        unfinished, n_new = [], 0
         for batch in batches:
-            table = pa.Table.from_batches([*unfinished, batch])
-            last_start = group_starts(table)[-1]
-            yield table[:last_start]
-            unfinished = table[last_start:].to_batches()
+            unfinished.append(batch)
+            n_new += len(batch)
+            if n_new >= min_rows:
+                table = pa.Table.from_batches(unfinished)
+                last_start = group_starts(table)[-1]
+                yield table[:last_start]
+                unfinished, n_new = table[last_start:].to_batches(), 0
         if unfinished:
             yield pa.Table.from_batches(unfinished)
 
@@ -45,7 +50,7 @@ def map_groups(
             ordered = table.sort_by([(name, "ascending") for name in (*keys, order)])
             yield from function(ordered, group_starts(ordered)).to_batches()
 
-    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return gather(rows, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def with_doubles(rows: DataFrame, names: Sequence[str]) -> StructType:

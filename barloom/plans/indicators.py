@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import cycle, indicators
 from barloom.operators.indicators import Indicator
-from barloom.schema import HORIZONS, KEY
+from barloom.schema import HORIZONS
 from barloom.sources.market import MarketData
 
 
@@ -52,9 +52,9 @@ def adx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hilbert_trendline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close, and its average over the dominant cycle of 6 to 50 bars."""
-    return cycle.hilbert_trendline(MarketData(spark, data_dir).bars().select(*KEY, "close"))
+    return cycle.hilbert_trendline(MarketData(spark, data_dir).series("close"))
 
 
 def _compute(spark: SparkSession, data_dir: str, wanted: Sequence[Indicator]) -> DataFrame:
     inputs = sorted({name for indicator in wanted for name in indicator.track.inputs})
-    return indicators.with_indicators(MarketData(spark, data_dir).bars().select(*KEY, *inputs), wanted).drop(*inputs)
+    return indicators.with_indicators(MarketData(spark, data_dir).series(*inputs), wanted).drop(*inputs)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schema
-from barloom.operators.cleaning import clean, nullify_nonfinite
+from barloom.operators.cleaning import clean, clean_by_day, nullify_nonfinite
 
 TABLE_SCHEMAS = {
     "asset_details": schema.ASSET_SCHEMA,
@@ -42,6 +42,10 @@ class MarketData:
         """The clean history of minute bars."""
         return clean(self.raw("minute_bars"))
 
+    def series(self, *columns: str) -> DataFrame:
+        """The same bars with some or all of their columns, for operators that first cut them into blocks."""
+        return clean_by_day(self.raw("minute_bars").select(*schema.KEY, *(columns or schema.VALUES)))
+
     def supplemental_bars(self) -> DataFrame:
         """A clean later delivery of bars, which may restate some of the history."""
         return clean(self.raw("supplemental_bars"))
