@@ -1,4 +1,7 @@
-"""Running a caller's own pandas function along every asset's series."""
+"""Running a caller's own pandas function of bounded reach along every asset's series, all blocks at once.
+
+For a function that depends on all earlier bars, see :mod:`barloom.operators.scan`.
+"""
 
 from collections.abc import Callable
 
@@ -10,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import finite
-from barloom.operators.blocks import BLOCK, merge_blocks, split_into_blocks
+from barloom.operators.blocks import BLOCK, is_owned, merge_blocks, split_into_blocks
 from barloom.operators.grouped import map_groups, with_doubles
-from barloom.schema import ASSET, TS
+from barloom.runtime import materialize
+from barloom.schema import ASSET, KEY, TS
+
+_MARGIN = "_margin"
 
 
 def series_transform(
@@ -23,6 +29,7 @@ def series_transform(
     lookback: int,
     lookahead: int = 0,
     skip_nulls: bool = False,
+    tolerance: float = 1e-6,
 ) -> DataFrame:
     """Attach the result of ``function`` to the bars as ``output``; non-finite results become null.
 
@@ -30,21 +37,36 @@ def series_transform(
     returns as many numbers. It never sees more than a block and its overlap, so the caller states
     how many earlier and later rows a result depends on. With ``skip_nulls``, rows without a value
     are hidden from the function, don't count towards its reach and get null.
+
+    Neighbouring blocks both compute the rows at their edge. If they differ by more than ``tolerance``,
+    relative to the value or to 1, the function reaches further than stated, and an error is raised.
     """
 
     def transform(table: pa.Table, starts: np.ndarray) -> pa.Table:
         values, times = table[column].to_numpy(), table[TS].to_numpy()
         visible = pd.notna(values) | (not skip_nulls)
-        result = np.full(len(values), np.nan)
+        result, margin = np.full(len(values), np.nan), np.full(len(values), -1.0)
         for block in np.split(np.arange(len(values)), starts[1:]):
             shown = block[visible[block]]
             if len(shown):
                 answer = np.asarray(function(pd.Series(values[shown], times[shown], name=column)), dtype=float)
                 if answer.shape != shown.shape:
                     raise ValueError(f"got {len(shown)} values but returned an array of shape {answer.shape}")
-                result[shown] = answer
-        return table.append_column(output, pa.array(result))
+                places = np.arange(len(shown))
+                result[shown], margin[shown] = answer, np.minimum(places - lookback, places[::-1] - lookahead)
+        return table.append_column(output, pa.array(result)).append_column(_MARGIN, pa.array(margin))
+
+    blocks = split_into_blocks(bars, lookback + 1, lookahead + 1, [F.isnotnull(column)] if skip_nulls else None)
+    transformed = map_groups(blocks, [ASSET, BLOCK], TS, transform, with_doubles(blocks, [output, _MARGIN]))
+    stored = materialize(transformed.withColumn(output, finite(output)))
+    result = merge_blocks(stored).drop(_MARGIN)
 
-    blocks = split_into_blocks(bars, lookback, lookahead, [F.isnotnull(column)] if skip_nulls else None)
-    transformed = map_groups(blocks, [ASSET, BLOCK], TS, transform, with_doubles(blocks, [output]))
-    return merge_blocks(transformed).withColumn(output, finite(output))
+    own, other = F.col(output), F.col("_other")
+    seen_twice = stored.where(~is_owned() & (F.col(_MARGIN) >= 0)).select(*KEY, own.alias("_other"))
+    agree = F.coalesce(F.abs(own - other) <= tolerance * F.greatest(F.abs(own), F.lit(1.0)), own.eqNullSafe(other))
+    if example := result.join(seen_twice, list(KEY)).where(~agree).first():
+        raise ValueError(
+            f"the function reaches beyond lookback={lookback} or lookahead={lookahead}: for asset {example[ASSET]} "
+            f"at {example[TS]} one block got {example[output]} and its neighbour {example['_other']}"
+        )
+    return result

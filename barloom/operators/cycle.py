@@ -1,77 +1,120 @@
 """The dominant cycle and the instantaneous trendline (Ehlers 2001, "Rocket Science for Traders").
 
-The cycle estimate feeds back into its own filters, so unlike the other indicators it is not affine
-and blocks cannot be chained exactly. It does forget its start within a few hundred bars in which
-the price moves, so each block runs up over a much longer stretch of earlier bars.
+The cycle estimate feeds back into its own filters, so unlike the other indicators it is not affine. It runs as a
+:mod:`scan <barloom.operators.scan>`, which carries its whole state from chunk to chunk. Within a task, all
+chunks are cut into short *lanes* that NumPy steps together. Each lane starts from a guess, and is run again
+whenever the lane before it ends in another state than was assumed, until none does. The filter forgets its start
+while prices move, so that takes few passes, and the result is that of one walk over the whole series.
 """
 
-import cmath
-import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from barloom.operators.custom import series_transform
+from barloom.operators.scan import scan_together
 
 FIRST_ROW = 63
-RUN_UP_BARS = 2_000
+LANE_ROWS = 512
 
 # The published filter: smoothing weights (newest first), Hilbert taps and the cycle's limits in bars.
 SMOOTHING_WEIGHTS = (0.4, 0.3, 0.2, 0.1)
 OUTER_TAP, INNER_TAP = 0.0962, 0.5769
 SHORTEST_CYCLE, LONGEST_CYCLE = 6, 50
 
+# The filter remembers its last six detrended and analytic values, its phasor and turn, its period and cycle.
+_TAPS = 6
+_FILTER_SIZE = 2 * _TAPS + 4
+
+
+class _State(NamedTuple):
+    """Where a series stands. Prices are kept as moves from its first, which keeps their sums small."""
+
+    origin: float
+    rows: int = 0
+    moves: np.ndarray = np.zeros(LONGEST_CYCLE)
+    averages: np.ndarray = np.zeros(len(SMOOTHING_WEIGHTS) - 1)
+    filter: np.ndarray = np.zeros(_FILTER_SIZE, complex)
+
 
 def hilbert_trendline(bars: DataFrame, column: str = "close", output: str = "trendline") -> DataFrame:
     """Add the price averaged over its dominant cycle, which cancels the cycle and leaves the trend.
 
     Bars without a price are skipped, and an asset's first 63 other bars get null.
     """
-    return series_transform(bars, column, trendline, output, lookback=RUN_UP_BARS, skip_nulls=True)
-
-
-def trendline(prices: pd.Series) -> np.ndarray:
-    """The trendline of one gapless run of prices."""
-    origin = prices.iloc[0]
-    moves = prices.to_numpy() - origin
-    end = np.arange(1, len(moves) + 1)
-    length = np.clip(np.floor(dominant_cycle(moves) + 0.5).astype(int), 1, end)
-    totals = np.concatenate([[0.0], np.cumsum(moves)])
-    line = origin + _smoothed((totals[end] - totals[end - length]) / length)
-    line[:FIRST_ROW] = np.nan
-    return line
-
-
-def dominant_cycle(prices: np.ndarray) -> np.ndarray:
-    """The cycle length in bars at every price, from how fast the detrended signal's phase turns."""
-    smooth = [0.0] * 6 + _smoothed(prices).tolist()
-    detrended, analytic = [0.0] * 6, [0j] * 6
-    phasor = turn = 0j
-    period = cycle = 0.0
-    cycles = []
-    for now in range(6, len(smooth)):
-        gain = 0.075 * period + 0.54
-        detrended.append(gain * _quarter_turn(smooth, now))
-        analytic.append(complex(detrended[now - 3], gain * _quarter_turn(detrended, now)))
-        earlier = phasor
-        phasor += 0.2 * (analytic[now] + 1j * gain * _quarter_turn(analytic, now) - phasor)
-        turn += 0.2 * (earlier * phasor.conjugate() - turn)
-        measured = period
-        if turn.real and turn.imag:
-            angle = cmath.phase(turn if turn.real > 0 else -turn)
-            measured = math.tau / angle if angle else math.inf
-        measured = min(max(measured, 0.67 * period), 1.5 * period)
-        period += 0.2 * (min(max(measured, SHORTEST_CYCLE), LONGEST_CYCLE) - period)
-        cycle += 0.33 * (period - cycle)
-        cycles.append(cycle)
-    return np.array(cycles)
+    return scan_together(bars, column, trendlines, f"`{output}` double")
+
+
+def trendlines(chunks: Sequence[pd.Series], states: Sequence[_State | None]) -> list[tuple[np.ndarray, _State]]:
+    """The trendline of the next prices of several series, and where each stands after them."""
+    states = [state or _State(prices.iloc[0]) for prices, state in zip(chunks, states, strict=True)]
+    moves = [np.append(state.moves, prices - state.origin) for prices, state in zip(chunks, states, strict=True)]
+    cycles, filters = dominant_cycles(moves, np.column_stack([state.filter for state in states]))
+    return list(map(_trendline, moves, cycles, states, filters.T))
+
+
+def dominant_cycles(series: Sequence[np.ndarray], filters: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The cycle length at each price after the first ``LONGEST_CYCLE`` of some series, and the filters after it."""
+    signals = [_quarter_turn(_smoothed(moves), np.arange(LONGEST_CYCLE, len(moves))) for moves in series]
+    sizes = np.array([len(signal) for signal in signals])
+    width = min(sizes.max(), LANE_ROWS)
+    n_lanes = -(-sizes // width)
+    last = np.cumsum(n_lanes) - 1
+    lanes = np.concatenate([np.append(signal, np.zeros(-len(signal) % width)) for signal in signals]).reshape(-1, width)
+    lengths = np.full(len(lanes), width)
+    lengths[last] = sizes - (n_lanes - 1) * width
+
+    entries = np.repeat(filters, n_lanes, axis=1)
+    cycles, exits, stale = np.empty_like(lanes), np.empty_like(entries), np.arange(len(lanes))
+    while len(stale):
+        cycles[stale], exits[:, stale] = _run_lanes(lanes[stale], lengths[stale], entries[:, stale])
+        following = np.setdiff1d(stale, last) + 1
+        stale = following[~np.isclose(entries[:, following], exits[:, following - 1], rtol=1e-12, atol=0).all(axis=0)]
+        entries[:, stale] = exits[:, stale - 1]
+    by_series = np.split(cycles, last[:-1] + 1)
+    return [found.ravel()[:size] for found, size in zip(by_series, sizes, strict=True)], exits[:, last]
+
+
+def _run_lanes(lanes: np.ndarray, lengths: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Step the filter along all lanes at once. The cycle follows from how fast the signal's phase turns."""
+    room = np.zeros(lanes.T.shape)
+    detrended, analytic = np.vstack([entries[:_TAPS].real, room]), np.vstack([entries[_TAPS:-4], room])
+    (phasor, turn), (period, cycle) = entries[-4:-2], entries[-2:].real
+    cycles, exits, ends = np.empty_like(room), np.empty_like(entries), set(lengths.tolist())
+    for row, signal in enumerate(lanes.T):
+        now, gain = row + _TAPS, 0.075 * period + 0.54
+        detrended[now] = gain * signal
+        analytic[now] = detrended[now - 3] + 1j * (gain * _quarter_turn(detrended, now))
+        earlier, phasor = phasor, phasor + 0.2 * (analytic[now] + 1j * gain * _quarter_turn(analytic, now) - phasor)
+        turn = turn + 0.2 * (earlier * phasor.conj() - turn)
+        with np.errstate(all="ignore"):
+            measured = 2 * np.pi / np.arctan(turn.imag / turn.real)
+        measured = np.where((turn.real != 0) & (turn.imag != 0), measured, period)
+        measured = np.minimum(np.maximum(measured, 0.67 * period), 1.5 * period)
+        period = period + 0.2 * (np.minimum(np.maximum(measured, SHORTEST_CYCLE), LONGEST_CYCLE) - period)
+        cycles[row] = cycle = cycle + 0.33 * (period - cycle)
+        if row + 1 in ends:
+            state = np.vstack([detrended[row + 1 : now + 1], analytic[row + 1 : now + 1], phasor, turn, period, cycle])
+            exits[:, lengths == row + 1] = state[:, lengths == row + 1]
+    return cycles.T, exits
+
+
+def _trendline(moves: np.ndarray, cycles: np.ndarray, state: _State, filter_: np.ndarray) -> tuple[np.ndarray, _State]:
+    counts = np.arange(1, len(cycles) + 1)
+    length = np.clip(np.floor(cycles + 0.5).astype(int), 1, state.rows + counts)
+    totals, end = np.append(0.0, np.cumsum(moves)), LONGEST_CYCLE + counts
+    averages = np.append(state.averages, (totals[end] - totals[end - length]) / length)
+    line = np.where(state.rows + counts > FIRST_ROW, state.origin + _smoothed(averages)[-len(cycles) :], np.nan)
+    return line, _State(state.origin, state.rows + len(cycles), moves[len(cycles) :], averages[len(cycles) :], filter_)
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:
-    return np.convolve(values, SMOOTHING_WEIGHTS)[: len(values)]
+    """Valid from the fourth value on. Spelled out, so that equal inputs give equal results to the last bit."""
+    return sum(weight * np.roll(values, age) for age, weight in enumerate(SMOOTHING_WEIGHTS))
 
 
-def _quarter_turn(signal: list, now: int) -> complex:
+def _quarter_turn(signal: np.ndarray, now: int | np.ndarray) -> np.ndarray:
     """The four-tap Hilbert transform, which shifts every frequency by a quarter of its cycle."""
     return OUTER_TAP * (signal[now] - signal[now - 6]) + INNER_TAP * (signal[now - 2] - signal[now - 4])

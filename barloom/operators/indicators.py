@@ -9,6 +9,7 @@ A bar that lacks an indicator's inputs gets null and is skipped; the others are
 called *rows* below. Time gaps don't matter.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
@@ -98,6 +99,9 @@ def with_indicators(bars: DataFrame, indicators: Sequence[Indicator], keep_level
 
 def indicators_on_blocks(blocks: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
     """Add the indicators' columns and levels to blocks that already reach far enough."""
+    names = Counter(name for each in indicators for named in (each.outputs, *each.passes) for name in named)
+    if repeated := [name for name, count in names.items() if count > 1]:
+        raise ValueError(f"several indicators use the names {', '.join(repeated)}; compute them one after the other")
     tracks = _tracks(indicators)
     blocks = blocks.withColumns({track.flag_name: all_present(track.inputs) for track in tracks})
     blocks = blocks.withColumns({track.row_name: F.row_number().over(track.window) for track in tracks})

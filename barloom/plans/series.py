@@ -1,14 +1,15 @@
 """Jobs that work along each asset's series: lags, moving averages, gap filling and excerpts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions import rolling
 from barloom.functions.clock import date_to_epoch
-from barloom.operators import custom, grid, joins, selection
+from barloom.operators import custom, grid, joins, scan, selection
 from barloom.operators.blocks import series_window, with_series_columns
 from barloom.operators.splits import training_period
 from barloom.schema import HORIZONS, KEY, TS, VALUES
@@ -37,7 +38,8 @@ def continuous_opens(spark: SparkSession, data_dir: str) -> DataFrame:
         "previous_ts": F.lag(TS).over(series),
         "continues": F.col("open") == F.lag("close").over(series),
     }
-    return _along_series(spark, data_dir, columns, before=1).where("continues").drop("continues")
+    compared = _along_series(spark, data_dir, columns, before=1, read=["open", "close"])
+    return compared.where("continues").drop("continues")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +69,25 @@ def series_transform(spark: SparkSession, data_dir: str, bars: int = 60) -> Data
     def rolling_median(closes: pd.Series) -> pd.Series:
         return closes.rolling(bars, min_periods=1).median()
 
-    closes = MarketData(spark, data_dir).bars().select(*KEY, "close")
+    closes = MarketData(spark, data_dir).series("close")
     return custom.series_transform(closes, "close", rolling_median, f"median_close_{bars}", lookback=bars - 1)
 
 
+def series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a recursive function over each asset's whole series: here the fall from the highest close so far."""
+
+    def drawdown(closes: pd.Series, state: tuple[float, int] | None) -> tuple[pd.DataFrame, tuple[float, int]]:
+        earlier_peak, earlier_age = state or (0.0, 0)
+        peak, place = np.maximum(closes.cummax(), earlier_peak), np.arange(len(closes))
+        age = place - np.maximum.accumulate(np.where(closes == peak, place, -1 - earlier_age))
+        result = pd.DataFrame({"peak": peak, "drawdown": 1 - closes / peak, "bars_since_peak": age})
+        return result, (peak.iloc[-1], age[-1])
+
+    closes = MarketData(spark, data_dir).series("close")
+    outputs = "peak double, drawdown double, bars_since_peak bigint"
+    return scan.series_scan(closes, F.when(F.col("close") > 0, F.col("close")), drawdown, outputs).drop("close")
+
+
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplemental bars on a regular minute grid, each absent minute copying the bar before it."""
     return grid.fill_gaps(MarketData(spark, data_dir).supplemental_bars())
@@ -114,6 +131,11 @@ def semi_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _along_series(
-    spark: SparkSession, data_dir: str, columns: Mapping[str, Column], before: int, after: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    columns: Mapping[str, Column],
+    before: int,
+    after: int = 0,
+    read: Sequence[str] = ("close",),
 ) -> DataFrame:
-    return with_series_columns(MarketData(spark, data_dir).bars(), columns, before, after).select(*KEY, *columns)
+    return with_series_columns(MarketData(spark, data_dir).series(*read), columns, before, after).select(*KEY, *columns)

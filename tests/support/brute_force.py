@@ -115,9 +115,49 @@ def with_score(rows: pd.DataFrame, weighted: bool = True) -> pd.DataFrame:
     return rows.assign(score=correlation(rows.prediction, rows.target, rows.weight if weighted else None))
 
 
+def _varies(values: pd.Series) -> bool:
+    return values.std(ddof=0) > 1e-12 * abs(values.mean())
+
+
+def trendline(prices) -> np.ndarray:
+    """The instantaneous trendline, bar by bar in real arithmetic, as if the price had stood still before."""
+    moves = [price - prices[0] for price in prices]
+    smooth, detrender, in_phase, quadrature, averages, line = [], [], [], [], [], []
+    i2 = q2 = real = imaginary = period = smooth_period = 0.0
+
+    def ago(values, bars):
+        return values[-1 - bars] if bars < len(values) else 0.0
+
+    def weighted(values):
+        return (4 * ago(values, 0) + 3 * ago(values, 1) + 2 * ago(values, 2) + ago(values, 3)) / 10
+
+    def hilbert(values):
+        taps = 0.0962 * (ago(values, 0) - ago(values, 6)) + 0.5769 * (ago(values, 2) - ago(values, 4))
+        return taps * (0.075 * period + 0.54)
+
+    for row in range(len(moves)):
+        smooth.append(weighted(moves[max(row - 3, 0) : row + 1]))
+        detrender.append(hilbert(smooth))
+        quadrature.append(hilbert(detrender))
+        in_phase.append(ago(detrender, 3))
+        last_i2, last_q2 = i2, q2
+        i2 = 0.2 * (in_phase[-1] - hilbert(quadrature)) + 0.8 * i2
+        q2 = 0.2 * (quadrature[-1] + hilbert(in_phase)) + 0.8 * q2
+        real = 0.2 * (i2 * last_i2 + q2 * last_q2) + 0.8 * real
+        imaginary = 0.2 * (i2 * last_q2 - q2 * last_i2) + 0.8 * imaginary
+        measured = 2 * np.pi / np.arctan(imaginary / real) if real and imaginary else period
+        measured = min(max(min(max(measured, 0.67 * period), 1.5 * period), 6), 50)
+        period = 0.2 * measured + 0.8 * period
+        smooth_period = 0.33 * period + 0.67 * smooth_period
+        bars = min(max(int(smooth_period + 0.5), 1), row + 1)
+        averages.append(sum(moves[row + 1 - bars : row + 1]) / bars)
+        line.append(prices[0] + weighted(averages) if row >= 63 else np.nan)
+    return np.array(line)
+
+
 def linear_predictions(train: pd.DataFrame, rows: pd.DataFrame, inputs, penalty: float) -> pd.DataFrame:
     """The rows with the prediction of a fit on the whole design matrix of filled, standardized inputs."""
-    used = [name for name in inputs if train[name].max() - train[name].min() > 8 * np.spacing(train[name].abs().max())]
+    used = [name for name in inputs if _varies(train[name].fillna(train[name].mean()))]
     means = train[used].mean()
     scales = train[used].fillna(means).std(ddof=0)
     design = np.vstack([((train[used] - means) / scales).fillna(0), np.sqrt(penalty) * np.eye(len(used))])

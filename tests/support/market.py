@@ -55,6 +55,10 @@ class Market:
         """Like :meth:`sql`, in pandas."""
         return to_pandas(self.sql(name, history))
 
+    def table_of(self, frame: pd.DataFrame):
+        """A pandas table in Spark, with null for NaN."""
+        return self.spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
     @cached_property
     def bars(self) -> pd.DataFrame:
         """The clean bars."""

@@ -53,22 +53,32 @@ def test_strength_outlasts_a_halt_of_many_blocks(spark):
     assert column_of(result, "rsi_2")[2:] == pytest.approx([75] * 601)
 
 
+def test_indicators_that_would_overwrite_each_other_are_refused(awkward):
+    with pytest.raises(ValueError, match="ema_30"):
+        with_indicators(awkward.data.bars(), [indicators.ema(30), indicators.ema(30, "volume")])
+
+
 def test_trendline_job_matches_the_whole_series(market):
-    expected = brute_force.along_series(market.bars, ["close"], trendline=lambda x: cycle.trendline(pd.Series(x)))
+    expected = brute_force.along_series(market.bars, ["close"], trendline=brute_force.trendline)
     assert_same(market.run(jobs.hilbert_trendline).drop("close"), expected, atol=1e-9)
 
 
-def test_trendline_shows_no_block_edges_in_a_long_series(spark, with_block_rows):
-    closes = 100 + np.cumsum(np.random.default_rng(3).normal(0, 0.1, 12_000))
-    with with_block_rows(2_500):
+@pytest.mark.parametrize("block_rows", [80, 16_384])
+def test_trendline_of_a_series_with_a_long_halt_is_that_of_one_walk(spark, with_block_rows, block_rows):
+    moves = np.random.default_rng(3).normal(0, 0.1, 20_000)
+    moves[14_300:17_300] = 0
+    closes = 100 + np.cumsum(moves)
+    with with_block_rows(block_rows):
         result = cycle.hilbert_trendline(one_asset(spark, closes, step=600))
     values = np.array(column_of(result, "trendline"), dtype=float)
-    np.testing.assert_allclose(values, cycle.trendline(pd.Series(closes)), rtol=1e-10)
+    np.testing.assert_allclose(values, brute_force.trendline(closes), rtol=1e-10)
     assert np.isnan(values).sum() == cycle.FIRST_ROW
 
 
 @pytest.mark.parametrize("length", [10, 20, 35])
 def test_trendline_finds_and_cancels_a_pure_cycle(length):
     prices = 50 + np.sin(np.arange(600) * 2 * np.pi / length)
-    assert cycle.dominant_cycle(prices - 50)[300:] == pytest.approx(length, abs=0.5)
-    assert cycle.trendline(pd.Series(prices))[300:] == pytest.approx(50)
+    ((line, state),) = cycle.trendlines([pd.Series(prices)], [None])
+    (cycles,), _ = cycle.dominant_cycles([prices - 50], state.filter[:, None] * 0)
+    assert cycles[300:] == pytest.approx(length, abs=0.5)
+    assert line[300:] == pytest.approx(50)

@@ -1,5 +1,7 @@
 """The building blocks on their own: exact at block edges, and evenly spread under skew."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -19,7 +21,8 @@ from barloom.operators.moments import column_moments, matrix_moments
 from barloom.operators.narrowing import narrowest_types
 from barloom.operators.order_statistics import bucket_of, holds_one_value, with_buckets
 from barloom.operators.profile import value_histogram
-from barloom.plans import series
+from barloom.operators.scan import series_scan
+from barloom.plans import features, series
 from barloom.runtime import small_table
 from barloom.schema import TEST_START
 from tests.conftest import TEST_BLOCK_ROWS
@@ -102,6 +105,40 @@ def test_function_must_return_one_value_per_bar(spark):
         series_transform(one_asset(spark, [1, 2, 3]), "close", lambda closes: closes[1:], "x", lookback=1).collect()
 
 
+def test_a_lookback_that_is_too_short_is_refused(spark):
+    bars = one_asset(spark, range(250))
+    for function, lookback in [(lambda closes: closes.cumsum(), 20), (lambda closes: closes.rolling(5).sum(), 3)]:
+        with pytest.raises(ValueError, match=f"reaches beyond lookback={lookback}"):
+            series_transform(bars, "close", function, "x", lookback)
+
+
+def test_a_scan_carries_its_state_over_the_whole_series(spark):
+    def running_sum(chunk, total):
+        assert len(chunk) < 10_000
+        sums = chunk.cumsum() + (total or 0)
+        return sums, sums.iloc[-1]
+
+    closes = [1.0] * 15_000 + [None] * 20_000 + [1.0] * 25_000
+    bars = one_asset(spark, closes, step=60).union(one_asset(spark, [5.0]).withColumn("asset_id", F.lit(2)))
+    result = series_scan(bars, "close", running_sum, "total double", chunk_rows=8_000)
+    assert column_of(result.where("asset_id = 1"), "total") == [
+        *range(1, 15_001), *[None] * 20_000, *range(15_001, 40_001)
+    ]
+    assert column_of(result.where("asset_id = 2"), "total") == [5]
+    with pytest.raises(Exception, match="got 3 values"):
+        series_scan(one_asset(spark, [1, 2, 3]), "close", lambda chunk, state: (chunk[1:], state), "x double")
+
+
+@pytest.mark.parametrize(("job", "limit"), [(series.lagged_closes, 5), (features.model_matrix, 10)])
+def test_blocks_take_few_shuffles(spark, awkward, job, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = physical_plan(job(session, awkward.folder))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) < limit
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+
+
 def test_large_lookup_is_salted_instead_of_broadcast(spark):
     rows = spark.range(4_000).selectExpr("if(id < 3000, 0, id % 20) AS asset_id", "id AS ts")
     lookup = spark.range(10).selectExpr("id AS asset_id", "id * 2 AS weight")
