@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -24,6 +24,8 @@ from barloom.plans import (
 )
 from barloom.runtime import get_session, release_scratch
 
+Job = Callable[..., DataFrame]
+
 _MODULES = (
     ingestion,
     profiling,
@@ -39,7 +41,7 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """All ready-made jobs by name."""
     return {
         name: member
@@ -49,15 +51,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result as Parquet or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Sequence[Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default the market jobs, and write its result or show its first rows."""
+    by_name = {job.__name__: job for job in offered or jobs().values()}
+    options = vars(_parser(by_name).parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
     spark = get_session(f"barloom {name}")
     try:
-        result = jobs()[name](spark, **options)
+        result = by_name[name](spark, **options)
         if output:
             result.write.parquet(output)
         else:
@@ -66,18 +69,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         release_scratch(spark)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barloom", description="Analytics for minute bars of many assets.")
+def _parser(by_name: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barloom", description="Run a ready-made job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in by_name.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder with the market tables")
+        command.add_argument("data_dir", help="the folder with the tables")
         command.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
         for keyword in list(inspect.signature(job).parameters.values())[2:]:
             kind = keyword.annotation
             if get_origin(kind) is UnionType:
                 kind = get_args(kind)[0]
             parsing = {"nargs": "+"} if get_origin(kind) is Sequence else {"type": kind}
+            parsing = {"action": "store_true"} if kind is bool else parsing
             command.add_argument(f"--{keyword.name.replace('_', '-')}", default=keyword.default, **parsing)
     return parser

@@ -5,7 +5,7 @@ levels, which depend on all earlier bars, and past market returns, which depend
 bars. The tail's rows are therefore marked as *settled* and keep the values stored with them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,29 +18,40 @@ _SETTLED = "_settled"
 _CARRIED = (*KEY, "high", "low", "close", "volume", "market_return_causal")
 
 
-def tail_of(features: DataFrame, lookback: int) -> DataFrame:
+def carried_columns(features: DataFrame) -> list[str]:
+    """Those of the columns that later bars need, the key included."""
+    return [name for name in features.columns if name in _CARRIED or name.startswith("_")]
+
+
+def tail_of(features: DataFrame, lookback: int, per: Sequence[Column] = ()) -> DataFrame:
     """Cut finished feature rows down to what later bars need: ``3 * lookback`` per asset at most.
 
     Indicators skip bars that lack their prices, so the last rows are kept separately for bars with
     all prices, with only a close, and without one. Each task cuts its rows before the shuffle.
+    With ``per``, each value of these expressions gets a tail of its own.
     """
-    carried = [name for name in features.columns if name in _CARRIED or name.startswith("_")]
     kind = [all_present(["close"]), all_present(["high", "low", "close"])]
-    age = F.row_number().over(Window.partitionBy(ASSET, *kind).orderBy(F.desc(TS)))
-    return features.select(*carried, age.alias("age")).where(F.col("age") <= lookback).drop("age")
+    age = F.row_number().over(Window.partitionBy(ASSET, *per, *kind).orderBy(F.desc(TS)))
+    return features.select(*carried_columns(features), age.alias("age")).where(F.col("age") <= lookback).drop("age")
 
 
 def resume(
-    compute: Callable[[DataFrame], DataFrame], tail: DataFrame, bars: DataFrame, since: int, most_per_asset: int
+    compute: Callable[[DataFrame], DataFrame],
+    tail: DataFrame,
+    bars: DataFrame,
+    since: int,
+    most_per_asset: int,
+    is_small: bool = False,
 ) -> DataFrame:
     """The features of ``bars`` as if ``compute`` had run over the whole history.
 
     The tail must lie before the time ``since`` and the bars at or after it. ``most_per_asset`` bounds
-    the number of bars of any one asset; if they fit one block, most of the work is saved.
+    the number of bars of any one asset; if they fit one block, most of the work is saved. ``is_small``
+    says that even the tail and the bars of all assets fit one block.
     """
     rows = bars.unionByName(tail.withColumn(_SETTLED, F.lit(True)), allowMissingColumns=True)
     if most_per_asset <= block_rows(bars.sparkSession):
-        rows = as_single_block(rows)
+        rows = as_single_block(rows, is_small)
     return compute(rows).where(F.col(TS) >= since).drop(_SETTLED)
 
 

@@ -2,10 +2,12 @@
 
 All sets are bucketed alike on ``(asset_id, ts)``, so putting any of them side by side takes no
 shuffle. Each set is published on its own: after a stop, finished sets stay and the others are redone.
+
+The sets are also partitioned alike into periods, and the store keeps each period's last rows per asset.
+A refresh resumes from these tails, and opens no period before that of its delivery.
 """
 
 import logging
-import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,21 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.features import sets
-from barloom.features.resume import resume, tail_of
+from barloom.features.resume import carried_columns, resume, tail_of
+from barloom.functions.clock import period_number
 from barloom.operators.cleaning import double_columns
 from barloom.operators.profile import per_column, value_range
 from barloom.operators.selection import add_affixes, overlay
 from barloom.runtime import materialize, run_concurrently, small_table
 from barloom.schema import DAY, KEY, MINUTE, TS
 from barloom.sources.files import Folder
-from barloom.sources.table import Table, days_of
+from barloom.sources.table import Table, days_of, layout_for
 
 log = logging.getLogger(__name__)
 
 BASE = "base"
-BARS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 100_000
-_LAYOUT_FILE = "_layout.json"
+_TAILS = "_tails"
 
 
 @dataclass(frozen=True)
@@ -85,6 +86,7 @@ class FeatureStore:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._derived = {feature_set.name: feature_set for feature_set in (*BUILT_IN_SETS, *custom_sets)}
+        self._tables: dict[str, Table] = {}
 
     def build(
         self, bars: DataFrame, assets: DataFrame, names: Collection[str] | None = None, force: Collection[str] = ()
@@ -93,6 +95,7 @@ class FeatureStore:
 
         A stored set is skipped unless it is in ``force``. The base is cleaned and stored first, and
         the other sets are computed from it side by side. A refresh that was stopped is finished.
+        Forcing the base starts a new *generation* from ``bars``, for which all sets are computed again.
         """
         wanted = {*((each.name for each in BUILT_IN_SETS) if names is None else names), *force}
         _refuse_unknown(wanted, [BASE, *self._derived])
@@ -103,31 +106,35 @@ class FeatureStore:
         def add(name: str) -> bool:
             return self.add(self._derived[name], stored_base, name in force)
 
-        derived = [name for name in self._derived if name in wanted]
+        derived = [name for name in self._derived if name in wanted or self._table(name).exists()]
         written += compress(derived, run_concurrently(self.spark, add, derived))
         self._catch_up([name for name in self._behind() if name in self._derived])
+        self._update_tails()
         return written
 
     def add(self, feature_set: FeatureSet, bars: DataFrame, force: bool = False) -> bool:
         """Store one set, computed from clean ``bars``, unless it is there; say whether it was written."""
-        table = self._table(feature_set.name)
-        if table.exists() and not force:
+        table, base = self._table(feature_set.name), self._table(BASE).notes()
+        generation, delivery = base.get("generation", 0), base.get("delivery")
+        if table.notes().get("generation") == generation and not force:
             log.info("feature set %s is stored already and is skipped", feature_set.name)
             return False
+        if feature_set.name == BASE and base:
+            generation, delivery = generation + 1, None
         rows = feature_set.rows(bars)
         notes = {
             "description": feature_set.description,
             "columns": [name for name in sets.public_columns(rows).columns if name not in KEY],
-            "delivery": self._last_delivery(BASE),
+            "in_tails": feature_set.name == BASE or (feature_set.resumable and len(carried_columns(rows)) > len(KEY)),
+            "generation": generation,
+            "delivery": delivery,
         }
-        table.write(rows, notes, buckets=self._buckets(bars))
+        table.write(rows, notes, **self._layout(generation, bars))
         return True
 
     def stored_names(self) -> list[str]:
-        """The complete sets: the base, the built-in ones in their usual order, then the others."""
-        found = {name.partition("/")[0] for name in self._folder.find("*/_manifests/*.json")}
-        known = [name for name in (BASE, *self._derived) if name in found]
-        return known + sorted(found.difference(known))
+        """The complete sets of the base's generation: the base, the built-in ones in their order, then the others."""
+        return list(self._notes())
 
     def load(self, names: Collection[str] | None = None) -> DataFrame:
         """The named sets, by default all stored ones, side by side and matched on the bar key."""
@@ -139,8 +146,7 @@ class FeatureStore:
 
     def catalog(self) -> DataFrame:
         """The name, description and columns of each stored set."""
-        notes = {name: self._table(name).notes() for name in self.stored_names()}
-        entries = [(name, each["description"], each["columns"]) for name, each in notes.items()]
+        entries = [(name, each["description"], each["columns"]) for name, each in self._notes().items()]
         return small_table(self.spark, entries, "feature_set string, description string, columns array<string>")
 
     def summary(self) -> DataFrame:
@@ -158,13 +164,13 @@ class FeatureStore:
         """Merge clean bars into the base and bring every stored set up to date.
 
         A restated bar changes other assets' ranks and all later rows, so everything from the
-        delivery's first minute on is recomputed; that minute is returned. Earlier rows are only read,
-        for the tail that the built-in sets resume from. If an earlier refresh was stopped halfway,
-        this one finishes its work too.
+        delivery's first minute on is recomputed; that minute is returned. Earlier rows keep their
+        values. If an earlier refresh was stopped halfway, this one finishes its work too.
         """
         base, stored = self._table(BASE), self.stored_names()
         _refuse_unknown([BASE], stored)
         _refuse_unknown(stored, [BASE, *self._derived])
+        self._update_tails()
         first_minute = delivery.agg(F.min(TS)).first()[0]
         if first_minute is not None:
             previous = self._last_delivery(BASE) or {"number": 0}
@@ -172,6 +178,7 @@ class FeatureStore:
             notes = {"delivery": {"number": previous["number"] + 1, "since": since}}
             base.upsert(sets.base_features(delivery, assets), notes)
         self._catch_up(self._behind())
+        self._update_tails()
         return first_minute
 
     def preview(self, delivery: DataFrame, assets: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -179,12 +186,20 @@ class FeatureStore:
         since = delivery.agg(F.min(TS)).first()[0]
         if since is None:
             return self.load([BASE, *names]).limit(0)
-        stored = self._table(BASE).read().where(F.col(TS) >= since)
+        stored = self._table(BASE).read(since=since)
         recent = materialize(overlay(stored, sets.base_features(delivery, assets)))
         continued = self._continued(names, recent, since, days_of(recent))
         parts = run_concurrently(self.spark, materialize, continued.values())
         return sets.public_columns(_side_by_side([recent.join(delivery, list(KEY), "left_semi"), *parts]))
 
+    def _notes(self) -> dict[str, dict]:
+        """What each of the :meth:`stored_names` recorded."""
+        found = {name.partition("/")[0] for name in self._folder.find("*/_manifests")} - {_TAILS}
+        known = [name for name in (BASE, *self._derived) if name in found]
+        notes = {name: self._table(name).notes() for name in known + sorted(found.difference(known))}
+        generation = notes.get(BASE, {}).get("generation", 0)
+        return {name: each for name, each in notes.items() if each.get("generation") == generation}
+
     def _last_delivery(self, name: str) -> dict | None:
         """The number and first minute of the latest delivery that a set has seen, if any."""
         return self._table(name).notes().get("delivery")
@@ -192,13 +207,13 @@ class FeatureStore:
     def _behind(self) -> list[str]:
         """The stored sets that have not yet seen the base's latest delivery."""
         latest = self._last_delivery(BASE)
-        return [name for name in self.stored_names() if self._last_delivery(name) != latest] if latest else []
+        return [name for name, notes in self._notes().items() if notes["delivery"] != latest] if latest else []
 
     def _catch_up(self, names: Sequence[str]) -> None:
         if not names:
             return
         delivery = self._last_delivery(BASE)
-        recent = self._table(BASE).read().where(F.col(TS) >= delivery["since"])
+        recent = self._table(BASE).read(since=delivery["since"])
         days, notes = days_of(recent), {"delivery": delivery}
         continued = self._continued(names, recent, delivery["since"], days)
         run_concurrently(self.spark, lambda name: self._table(name).upsert(continued[name], notes, days), names)
@@ -207,36 +222,65 @@ class FeatureStore:
         self, names: Sequence[str], recent: DataFrame, since: int, days: Sequence[int]
     ) -> dict[str, DataFrame]:
         """Each set's rows for the ``recent`` base bars of some days, which follow the stored ones before ``since``."""
-        earlier = F.col(TS) < since
-        resumable = [name for name in names if self._derived[name].resumable]
-        tail = materialize(tail_of(self._joined([BASE, *resumable]).where(earlier), sets.TAIL_BARS))
-        history = self._table(BASE).read().where(earlier).unionByName(recent)
+        tail = materialize(self._tail_before(since))
 
         def rows(name: str) -> DataFrame:
             compute = self._derived[name].rows
-            if name in resumable:
+            if self._derived[name].resumable:
                 return resume(compute, tail, recent, since, len(days) * DAY // MINUTE)
-            return compute(history).where(~earlier)
+            return compute(self._table(BASE).read(until=since).unionByName(recent)).where(F.col(TS) >= since)
 
         return {name: rows(name) for name in names}
 
-    def _joined(self, names: Collection[str]) -> DataFrame:
+    def _tail_source(self) -> dict:
+        """What the stored tails must be made from: this generation of these sets."""
+        notes = self._notes()
+        names = sorted(name for name in notes if notes[name]["in_tails"])
+        return {"generation": notes[BASE]["generation"], "sets": names}
+
+    def _tail_before(self, since: int) -> DataFrame:
+        tails, source = self._table(_TAILS), self._tail_source()
+        if tails.notes().get("source") != source:
+            return tail_of(self._joined(source["sets"], until=since), sets.TAIL_BARS)
+        start = since - since % (self._layout(source["generation"])["period_days"] * DAY)
+        earlier = tails.read(until=start)
+        latest = self._joined(source["sets"], start, since).select(*earlier.columns)
+        return tail_of(earlier.union(latest), sets.TAIL_BARS)
+
+    def _update_tails(self) -> None:
+        """Once all sets are up to date, store the tails of the periods that have changed."""
+        tails, source, delivery = self._table(_TAILS), self._tail_source(), self._last_delivery(BASE)
+        notes = {"source": source, "delivery": delivery}
+        if tails.notes() == notes or self._behind():
+            return
+        period_days = self._layout(source["generation"])["period_days"]
+        period = [period_number(period_days * DAY)]
+        if tails.notes().get("source") == source:
+            start = delivery["since"] - delivery["since"] % (period_days * DAY)
+            tails.replace_periods(tail_of(self._joined(source["sets"], start), sets.TAIL_BARS, period), notes)
+        else:
+            tails.write(tail_of(self._joined(source["sets"]), sets.TAIL_BARS, period), notes, period_days=period_days)
+
+    def _joined(self, names: Collection[str], since: int | None = None, until: int | None = None) -> DataFrame:
         stored = self.stored_names()
         _refuse_unknown(names, stored)
         if not names:
             raise ValueError(f"no feature sets to load from {self._folder.path}")
+        tables = [self._table(name).read(since=since, until=until) for name in stored if name in names]
         # Without the hint, Spark would broadcast the smaller sets although the buckets line up.
-        return _side_by_side([self._table(name).read().hint("merge") for name in stored if name in names])
+        return _side_by_side([rows.hint("merge") for rows in tables])
 
-    def _buckets(self, bars: DataFrame) -> int:
-        """The bucket count that all sets share, sized when the first is stored."""
-        if not self._folder.find(_LAYOUT_FILE):
-            needed = max(math.ceil(bars.count() / BARS_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
-            self._folder.create_json(_LAYOUT_FILE, {"buckets": min(needed, MAX_BUCKETS)})
-        return self._folder.read_json(_LAYOUT_FILE)["buckets"]
+    def _layout(self, generation: int, bars: DataFrame | None = None) -> dict:
+        """The periods and buckets that all sets of a generation share, sized from the ``bars`` of the first."""
+        name = f"_layout-{generation}.json"
+        if not self._folder.find(name):
+            self._folder.create_json(name, layout_for(bars, bucketed=True))
+        return self._folder.read_json(name)
 
     def _table(self, name: str) -> Table:
-        return Table(self.spark, self._folder / name)
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self._folder / name)
+        return self._tables[name]
 
 
 def _side_by_side(tables: Sequence[DataFrame]) -> DataFrame:

@@ -10,17 +10,19 @@ from barloom.runtime import small_table
 from barloom.schema import KEY, MEASURES, TS
 from barloom.sources.csv_bars import StagingArea
 from barloom.sources.market import MarketData
+from barloom.sources.table import layout_for
 
 
 def ingest_bar_files(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, csv_dir: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, csv_dir: str | None = None, force: bool = False
 ) -> DataFrame:
     """Stage CSV bars as a table and set the bad lines aside.
 
     The lines come from the files in ``csv_dir``, or else from ``bar_csv_lines``. Of several valid
-    lines for a bar, the one received last counts. A complete staged copy is reused.
+    lines for a bar, the one received last counts. A complete staged copy is reused, whatever it was
+    made from, unless ``force`` is set.
     """
-    return _staging_area(spark, workspace).stage(csv_dir or MarketData(spark, data_dir).raw("bar_csv_lines"))
+    return _staging_area(spark, workspace).stage(csv_dir or MarketData(spark, data_dir).raw("bar_csv_lines"), force)
 
 
 def quarantine_bar_lines(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def merge_supplemental_bars(spark: SparkSession, data_dir: str, workspace: str |
     data, history = MarketData(spark, data_dir), Workspace(spark, workspace).table("history")
     delivery = data.supplemental_bars()
     if not history.exists():
-        history.write(data.bars().sortWithinPartitions(TS))
+        history.write(data.bars(), **layout_for(data.raw("minute_bars")))
     history.upsert(delivery)
     return history.read().join(merge_outcomes(data.bars(), delivery), list(KEY), "left").fillna({"outcome": "kept"})
 

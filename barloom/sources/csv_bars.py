@@ -23,6 +23,7 @@ ASSET_PATTERN = r"[0-9]{1,18}"
 NUMBER_PATTERN = r"(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:nan|-?inf))?"
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
+STAGED_PERIOD_DAYS = 32
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +120,7 @@ class StagingArea:
             return self.bars.read()
         lines = source if isinstance(source, DataFrame) else read_lines(self.spark, source)
         self.write_quarantine(lines)
-        return self.bars.write(latest_bars(check_lines(lines)).drop("line_id").sortWithinPartitions(TS))
+        return self.bars.write(latest_bars(check_lines(lines)).drop("line_id"), period_days=STAGED_PERIOD_DAYS)
 
     def write_quarantine(self, lines: DataFrame) -> DataFrame:
         """Replace the quarantine by the refused ones among ``lines``, and return it."""

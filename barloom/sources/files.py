@@ -55,6 +55,12 @@ class Folder:
         self._made.add(name)
         return name
 
+    def rename_own(self, name: str, new_name: str) -> None:
+        """Give a subfolder that this very object made its final name."""
+        if name not in self._made or not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not rename {self / name}")
+        self._made.remove(name)
+
     def discard_own(self, name: str) -> None:
         """Delete a file or subfolder if this very object made it; leave anything else alone."""
         if name in self._made:

@@ -3,8 +3,13 @@
 Nothing is changed in place. A write puts its rows in a new subfolder and then publishes a small
 numbered manifest that names the table's current subfolders. Readers follow the newest manifest, so
 they see the table before or after a write and never in between. A table has one writer at a time.
+
+A table of bars is partitioned into periods of whole days, and the manifest names one subfolder for each.
+A read of some days lists and opens only their periods, and an upsert replaces only those that it touches.
+However many upserts there have been, nothing piles up for readers.
 """
 
+import math
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,14 +17,20 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import epoch_day
+from barloom.functions.clock import epoch_day, period_number
 from barloom.operators.selection import overlay
 from barloom.runtime import collect_at_most
 from barloom.schema import ASSET, DAY, MAX_DAYS, TS
 from barloom.sources.files import Folder
 
+# The number of bars that a file should hold.
+FILE_ROWS = 500_000
+
 # Time comes first, so that files are in the order both of time filters and of the join between them.
 _BUCKET_KEY = (TS, ASSET)
+_PERIOD = "_period"
+_MIN_PERIODS = 4
+_MAX_BUCKETS = 100_000
 
 
 class Manifests:
@@ -27,18 +38,25 @@ class Manifests:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._published: list[set[str]] = []
 
     def latest(self) -> dict | None:
         """The newest manifest, if there is one."""
         names = self._folder.find("_manifests/*.json")
         return self._folder.read_json(names[-1]) if names else None
 
-    def publish(self, manifest: dict) -> str:
-        """Make ``manifest`` the newest one and return its file's name."""
+    def publish(self, manifest: dict, subfolders: Collection[str] = ()) -> None:
+        """Make ``manifest``, which uses these subfolders, the newest one."""
         version = (self.latest() or {}).get("version", 0) + 1
         name = f"_manifests/{version:010d}.json"
         self._folder.create_json(name, manifest | {"version": version})
-        return name
+        self._published.append({name, *subfolders})
+
+    def discard_own_versions(self, keep: int = 2) -> None:
+        """Delete what this very object published and its last ``keep`` versions no longer use."""
+        old, self._published = self._published[:-keep], self._published[-keep:]
+        for name in set().union(*old).difference(*self._published):
+            self._folder.discard_own(name)
 
 
 class Table:
@@ -48,115 +66,140 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._manifests = Manifests(self.folder)
-        self._published: list[set[str]] = []
 
     def exists(self) -> bool:
         """Whether a write of rows has ever been completed."""
-        return bool((self._manifests.latest() or {}).get("pieces"))
+        return "schema" in (self._manifests.latest() or {})
 
     def notes(self) -> dict:
         """What the latest write recorded about the table; empty if there is none."""
         return (self._manifests.latest() or {}).get("notes", {})
 
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of some epoch days."""
+    def read(
+        self, days: Collection[int] | None = None, since: int | None = None, until: int | None = None
+    ) -> DataFrame:
+        """The current rows, or those of some epoch days, or those from ``since`` up to but not including ``until``."""
         manifest = self._current()
-        pieces = [
-            piece
-            for piece in manifest["pieces"]
-            if days is None or piece["days"] is None or not set(days).isdisjoint(piece["days"])
-        ]
-        rows = self._scan([piece["name"] for piece in pieces], manifest)
-        for piece in pieces:
-            if piece["replaced"]:
-                rows = rows.where(~(on_days(piece["replaced"]) & F.col("_metadata.file_path").contains(piece["name"])))
-        return rows if days is None else rows.where(on_days(days))
+        length, periods = manifest["period_days"], [int(period) for period in manifest["periods"]]
+        if length and days is not None:
+            periods = sorted({day // length for day in days}.intersection(periods))
+        if length and since is not None:
+            periods = [period for period in periods if (period + 1) * length * DAY > since]
+        if length and until is not None:
+            periods = [period for period in periods if period * length * DAY < until]
+        rows = self._scan(manifest, periods)
+        rows = rows if days is None else rows.where(on_days(days))
+        rows = rows if since is None else rows.where(F.col(TS) >= since)
+        return rows if until is None else rows.where(F.col(TS) < until)
 
     def write(
-        self, rows: DataFrame, notes: dict | None = None, partition_by: Sequence[str] = (), buckets: int | None = None
+        self,
+        rows: DataFrame,
+        notes: dict | None = None,
+        partition_by: Sequence[str] = (),
+        buckets: int | None = None,
+        period_days: int | None = None,
     ) -> DataFrame:
         """Replace the table by ``rows`` and return them as stored.
 
+        They are partitioned into periods of ``period_days``, or by the columns ``partition_by``, or not at all.
         Tables written with the same number of ``buckets`` join on the bar key without a shuffle.
         """
-        layout = {"schema": rows.schema.toNullable().toDDL(), "partition_by": list(partition_by), "buckets": buckets}
-        piece = {"name": self._store(rows, layout), "days": None, "replaced": []}
-        self._publish(layout | {"pieces": [piece], "notes": notes or {}})
-        return self._scan([piece["name"]], layout)
+        schema = rows.schema.toNullable().toDDL()
+        layout = {"schema": schema, "partition_by": list(partition_by), "buckets": buckets, "period_days": period_days}
+        name, periods = self._store(rows, layout)
+        manifest = layout | {"whole": name, "periods": periods, "notes": notes or {}}
+        self._publish(manifest)
+        return self._scan(manifest, periods)
+
+    def replace_periods(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Replace every period in which there are any of ``rows`` by those rows."""
+        manifest = self._current()
+        periods = manifest["periods"] | self._store(rows, manifest)[1]
+        self._publish(manifest | {"whole": None, "periods": periods, "notes": manifest["notes"] | (notes or {})})
 
     def upsert(self, bars: DataFrame, notes: dict | None = None, days: Collection[int] | None = None) -> None:
-        """Add clean bars; each replaces whole any stored bar with its key.
+        """Add clean bars; each replaces whole any stored bar with its key. A new table gets periods of a day.
 
-        Only the days that they touch are rewritten. A caller who knows those ``days`` saves a pass.
+        Only the periods that they touch are rewritten. A caller who knows their ``days`` saves a pass.
         """
         if not self.exists():
-            self.write(bars, notes)
-            return
-        manifest = self._current()
-        days = set(days_of(bars) if days is None else days)
-        if not days:
-            return
-        pieces = []
-        for piece in manifest["pieces"]:
-            held = days if piece["days"] is None else set(piece["days"])
-            replaced = sorted({*piece["replaced"], *(days & held)})
-            if replaced != piece["days"]:
-                pieces.append(piece | {"replaced": replaced})
-        name = self._store(overlay(self.read(days), bars), manifest)
-        pieces.append({"name": name, "days": sorted(days), "replaced": []})
-        self._publish(manifest | {"pieces": pieces, "notes": manifest["notes"] | (notes or {})})
+            self.write(bars, notes, period_days=1)
+        elif days := days_of(bars) if days is None else days:
+            manifest = self._current()
+            length, periods = manifest["period_days"], set(manifest["periods"])
+            touched = periods & {str(day // length) for day in days} if length else periods
+            self.replace_periods(overlay(self._scan(manifest, touched), bars), notes)
 
     def annotate(self, notes: dict) -> None:
         """Replace the notes and leave the rows, if there are any, as they are."""
-        self._publish((self._manifests.latest() or {"pieces": []}) | {"notes": notes})
-
-    def compact(self) -> None:
-        """Rewrite the table in one piece. Reads get slower when upserts have left hundreds."""
-        manifest = self._current()
-        self.write(self.read(), manifest["notes"], manifest["partition_by"], manifest["buckets"])
+        self._publish((self._manifests.latest() or {}) | {"notes": notes})
 
     def discard_own_versions(self, keep: int = 2) -> None:
         """Delete what this very object wrote and its last ``keep`` versions no longer use.
 
         Long-running jobs call this so that a table they rewrite for every batch stays small.
         """
-        old, self._published = self._published[:-keep], self._published[-keep:]
-        for name in set().union(*old).difference(*self._published):
-            self.folder.discard_own(name)
+        self._manifests.discard_own_versions(keep)
 
     def _current(self) -> dict:
-        manifest = self._manifests.latest()
-        if not manifest or not manifest["pieces"]:
+        manifest = self._manifests.latest() or {}
+        if "schema" not in manifest:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
         return manifest
 
     def _publish(self, manifest: dict) -> None:
-        self._published.append({self._manifests.publish(manifest), *(piece["name"] for piece in manifest["pieces"])})
-
-    def _store(self, rows: DataFrame, layout: dict) -> str:
-        name, buckets = self.folder.new_name("data"), layout["buckets"]
-        if not buckets:
-            rows.write.partitionBy(*layout["partition_by"]).parquet(self.folder / name)
-            return name
-        writer = rows.repartition(buckets, *_BUCKET_KEY).write.bucketBy(buckets, *_BUCKET_KEY).sortBy(*_BUCKET_KEY)
-        with _borrowed_table_name(self.spark) as table:
-            writer.saveAsTable(table, format="parquet", path=self.folder / name)
-        return name
-
-    def _scan(self, names: Sequence[str], layout: dict) -> DataFrame:
-        """All the subfolders in one scan, because a union of scans would lose the buckets."""
-        if not layout["buckets"]:
-            return self.spark.read.schema(layout["schema"]).parquet(*(self.folder / name for name in names))
-        pattern = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
+        used = {path.partition("/")[0] for path in manifest.get("periods", {}).values()}
+        self._manifests.publish(manifest, used)
+
+    def _store(self, rows: DataFrame, layout: dict) -> tuple[str, dict[str, str]]:
+        """Write a new subfolder. Returns its name and the path of each period; without periods, all is period 0."""
+        name, buckets, parts = self.folder.new_name("data"), layout["buckets"], layout["partition_by"]
+        if layout["period_days"]:
+            rows, parts = rows.withColumn(_PERIOD, period_number(layout["period_days"] * DAY)), [_PERIOD]
+            rows = rows if buckets else rows.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, TS)
+        if buckets:
+            writer = rows.repartition(buckets, *_BUCKET_KEY).write.bucketBy(buckets, *_BUCKET_KEY).sortBy(*_BUCKET_KEY)
+            with _borrowed_table_name(self.spark) as table:
+                writer.partitionBy(*parts).saveAsTable(table, format="parquet", path=self.folder / name)
+        else:
+            rows.write.partitionBy(*parts).parquet(self.folder / name)
+        if not layout["period_days"]:
+            return name, {"0": name}
+        return name, {path.rpartition("=")[2]: path for path in self.folder.find(f"{name}/{_PERIOD}=*")}
+
+    def _scan(self, manifest: dict, periods: Collection[int | str]) -> DataFrame:
+        """Some periods in one scan, because a union of scans would lose the buckets."""
+        paths = sorted(manifest["periods"][str(period)] for period in periods)
+        if paths and manifest["whole"] and len(paths) == len(manifest["periods"]):
+            paths = [manifest["whole"]]
+        nested = str(bool(manifest["period_days"]))
+        if not manifest["buckets"] or not paths:
+            reader = self.spark.read.schema(manifest["schema"]).option("recursiveFileLookup", nested)
+            return reader.parquet(*(self.folder / path for path in paths))
+        pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
         location = (self.folder / pattern).replace("\\", "\\\\").replace("'", "\\'")
         with _borrowed_table_name(self.spark) as table:
             self.spark.sql(
-                f"CREATE TABLE {table} ({layout['schema']}) USING parquet "
-                f"CLUSTERED BY ({', '.join(_BUCKET_KEY)}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
+                f"CREATE TABLE {table} ({manifest['schema']}) USING parquet OPTIONS (recursiveFileLookup '{nested}') "
+                f"CLUSTERED BY ({', '.join(_BUCKET_KEY)}) INTO {manifest['buckets']} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(table)
 
 
+def layout_for(bars: DataFrame, bucketed: bool = False) -> dict:
+    """The ``period_days`` and ``buckets`` with which :meth:`Table.write` makes files of a good size from these bars.
+
+    A bucket is read by one task, so a bucketed table that grows gains buckets faster than periods.
+    """
+    n_rows, n_days = bars.agg(F.count("*"), F.max(epoch_day()) - F.min(epoch_day()) + 1).first()
+    n_files = n_rows / FILE_ROWS
+    n_periods = min(max(n_files ** (1 / 3) if bucketed else n_files, _MIN_PERIODS), n_days or 1)
+    buckets = max(math.ceil(n_files / n_periods), bars.sparkSession.sparkContext.defaultParallelism)
+    period_days = math.ceil((n_days or 1) / n_periods)
+    return {"period_days": period_days, "buckets": min(buckets, _MAX_BUCKETS) if bucketed else None}
+
+
 def days_of(bars: DataFrame) -> list[int]:
     """The epoch days on which there are bars."""
     return sorted(row[0] for row in collect_at_most(bars.select(epoch_day()).distinct(), MAX_DAYS, "days"))

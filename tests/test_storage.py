@@ -20,6 +20,7 @@ from barloom.schema import DAY
 from barloom.sources.csv_bars import StagingArea, read_lines
 from barloom.sources.table import Table
 from tests.support.frames import assert_same
+from tests.support.plans import physical_plan
 
 HEADER = "timestamp,Asset_ID,Count,Open,High,Low,Close,Volume,VWAP,Target"
 
@@ -36,21 +37,33 @@ def _closes(table):
     return {row.ts: row.close for row in rows}
 
 
-@pytest.mark.parametrize("buckets", [None, 2])
-def test_upserts_replace_whole_bars_and_can_be_repeated(spark, tmp_path, buckets):
+@pytest.mark.parametrize(("buckets", "period_days"), [(None, None), (2, None), (None, 4), (2, 1)])
+def test_upserts_replace_whole_bars_and_can_be_repeated(spark, tmp_path, buckets, period_days):
     table, expected = Table(spark, tmp_path / "it's a table"), {60: 1.0, DAY: 2.0, DAY + 60: 3.0, 5 * DAY: 4.0}
-    table.write(_bars(spark, expected), buckets=buckets)
+    table.write(_bars(spark, expected), buckets=buckets, period_days=period_days)
     for delivery in [{DAY: None, 9 * DAY: 5.0}, {DAY: None, 9 * DAY: 5.0}, {9 * DAY + 60: 6.0, 120: 7.0}, {}]:
         table.upsert(_bars(spark, delivery))
         expected |= delivery
         assert _closes(table) == expected
-    table.compact()
-    assert _closes(table) == expected
+    assert len({os.path.dirname(path) for path in table.read().inputFiles()}) == {None: 1, 4: 3, 1: 4}[period_days]
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_read_of_some_time_opens_only_its_periods(spark, tmp_path, buckets):
+    table = Table(spark, tmp_path)
+    table.write(_bars(spark, {day * DAY: 1.0 for day in range(20)}), buckets=buckets, period_days=4)
+    for rows, days, periods in [
+        (table.read([9]), [9], {2}), (table.read(since=7 * DAY, until=12 * DAY), range(7, 12), {1, 2})
+    ]:
+        assert sorted(row.ts // DAY for row in rows.collect()) == list(days)
+        assert {int(os.path.dirname(path).rpartition("=")[2]) for path in rows.inputFiles()} == periods
+        assert "GreaterThanOrEqual(ts," in physical_plan(rows)
+    assert table.read([99]).count() == 0
 
 
 def test_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     table = Table(spark, tmp_path)
-    table.write(_bars(spark, {day * DAY: 1.0 for day in range(50)}))
+    table.write(_bars(spark, {day * DAY: 1.0 for day in range(50)}), period_days=1)
     before = set(tmp_path.glob("data-*"))
     table.upsert(_bars(spark, {60: 2.0, 49 * DAY: 3.0}))
     (added,) = set(tmp_path.glob("data-*")) - before
@@ -108,6 +121,15 @@ def test_csv_folder_is_staged_once_and_later_files_win(awkward, tmp_path):
         ("b.csv", 4, "field_count"),
     }
 
+    (tmp_path / "newer").mkdir()
+    (tmp_path / "newer" / "c.csv").write_text(f"{HEADER}\n120,1,3,3,3,3,3,3,3,3\n{40 * DAY},1,4,4,4,4,4,4,4,4\n")
+    forced = awkward.run(
+        ingestion.ingest_bar_files, workspace=str(tmp_path), csv_dir=str(tmp_path / "newer"), force=True
+    )
+    assert sorted(row.close for row in forced.collect()) == [3, 4]
+    one_day = StagingArea(awkward.spark, tmp_path / "staging").bars.read([40])
+    assert len(one_day.inputFiles()) == 1 < len(forced.inputFiles())
+
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 3_001)))
