@@ -25,9 +25,9 @@ from barloom.sources.files import Folder
 PARAMETERS = ("intercept", "fills", "scales", "coefficients")
 FIT_SCHEMA = "group bigint, intercept double, fills array<double>, scales array<double>, coefficients array<double>"
 
-# An input that varies by less than this share of its mean is a constant with rounding noise, like
+# An input that varies by no more than this share of its mean is a constant with rounding noise, like
 # the beta of an asset that trades alone. Scaling that noise up would make predictions explode.
-_ROUNDING = 1e-14
+_ROUNDING = 1e-12
 
 # Directions with less than this share of the inputs' largest variance count as exact collinearity.
 _COLLINEAR = 1e-13

@@ -99,3 +99,11 @@ def test_copied_inputs_share_their_coefficient_and_useless_ones_get_none(spark):
     (fit,) = fit_linear(table, ["a", "copy", "constant", "noise", "empty"]).collect()
     assert fit.coefficients == pytest.approx([1, 1, 0, 0, 0])
     assert (fit.intercept, fit.fills) == (3, [0, 0, 0.1, 1, 0])
+
+
+@pytest.mark.parametrize(("deviation", "is_used"), [(0.5e-12, False), (2e-12, True)])
+def test_an_input_counts_as_constant_up_to_a_tiny_share_of_its_mean(spark, deviation, is_used):
+    rows = small_table(
+        spark, [(8 + 8 * deviation * sign, float(sign)) for sign in (-1, 1) * 5], "x double, target double"
+    )
+    assert bool(fit_linear(rows, ["x"], 100).first().coefficients[0]) == is_used
