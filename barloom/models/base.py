@@ -4,10 +4,8 @@ from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.operators.splits import Fold, Holdout
-from barloom.schema import PREDICTION
 from barloom.sources.files import Folder
 
 # A saved model's description. It is written last, so its presence means that the model is complete.
@@ -22,6 +20,10 @@ class Model(Protocol):
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. Inputs are found by name and may be null."""
 
+
+class SavableModel(Model, Protocol):
+    """A model that a learner has made."""
+
     def save(self, folder: Folder) -> None:
         """Write the model into a new folder."""
 
@@ -34,7 +36,7 @@ class Learner(Protocol):
     def describe(self) -> dict:
         """Its settings, for the record of a run."""
 
-    def fit(self, rows: DataFrame, splits: Sequence[Fold | Holdout]) -> list[Model | None]:
+    def fit(self, rows: DataFrame, splits: Sequence[Fold | Holdout]) -> list[SavableModel | None]:
         """One model per split of the labelled rows; None for a split without train bars."""
 
 
@@ -43,11 +45,3 @@ def require_inputs(rows: DataFrame, inputs: Sequence[str]) -> None:
     missing = [name for name in inputs if name not in rows.columns]
     if missing:
         raise ValueError(f"missing model inputs: {', '.join(missing)}")
-
-
-def predict_mean(models: Sequence[Model], rows: DataFrame) -> DataFrame:
-    """Add the plain mean of the models' predictions as ``prediction``."""
-    names = [f"_prediction_{place}" for place in range(len(models))]
-    for name, model in zip(names, models, strict=True):
-        rows = model.predict(rows).withColumnRenamed(PREDICTION, name)
-    return rows.withColumn(PREDICTION, sum(map(F.col, names)) / len(names)).drop(*names)

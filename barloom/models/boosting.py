@@ -1,31 +1,33 @@
-"""Gradient-boosted trees with Spark ML, on rows that hold a ``features`` vector and a ``label``.
+"""Gradient-boosted trees, fitted by Spark ML on rows that hold an array of ``features`` and a ``target``.
 
 Spark grows trees level by level, so a limit on leaves becomes the largest depth that respects it.
 Its first tree is the starting estimate and is not shrunk; all later trees follow the rate.
 """
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
-from pyspark import SparkContext
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.runtime import shared_folder
-from barloom.schema import KEY
+from barloom.schema import KEY, TARGET
+from barloom.sources.files import Folder
 
 FEATURES = "features"
-LABEL = "label"
 
-# Every level of every tree is a Spark job, so small training sets are kept in few tasks.
+# Every level of every tree is a Spark job, so a training set gets its first tasks only as it can fill them.
 _MIN_TASK_ROWS = 25_000
-_MAX_TASK_ROWS = 2_000_000
+_SMALL_TASKS = 8
+_MAX_TASK_ROWS = 1_000_000
 
-# With early stopping, the validation error is looked at after this many rounds at a time.
+# With early stopping, the first fit has this many rounds, and each further one four times as many.
 STAGE_ROUNDS = 64
 
 
@@ -55,60 +57,115 @@ class TreeSettings:
     bins: int = 64
     seed: int = 55
 
+    @property
+    def depth(self) -> int:
+        """The number of levels of splits."""
+        return self.max_leaves.bit_length() - 1
 
-def boost(
-    train: DataFrame, n_rows: int, settings: TreeSettings, valid: DataFrame | None = None, categories: int = 0
-) -> GBTRegressionModel:
-    """Fit on ``n_rows`` keyed train rows. The result doesn't depend on their order or partitioning.
 
-    ``valid`` is needed for early stopping, and ``categories`` is the size of the largest
-    categorical input.
+class Trees(NamedTuple):
+    """An ensemble as complete binary trees, with one row of each array per tree.
+
+    Node 0 is the root. A vector goes from node ``i`` to ``2i + 1`` if its value of the node's input is at most
+    the threshold, and else to ``2i + 2``. Below the last splits are the ``leaves``, with the rate applied.
+    ``gains`` are the squared error that each split removed.
     """
-    spark = train.sparkSession
-    shared_folder(spark)
-    busy_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
-    tasks = max(busy_tasks, math.ceil(n_rows / _MAX_TASK_ROWS))
-    train = train.repartition(tasks, *KEY).sortWithinPartitions(*KEY).select(FEATURES, LABEL).checkpoint()
-    regressor = GBTRegressor(
+
+    split_inputs: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def of(cls, booster: GBTRegressionModel, scratch: Folder) -> "Trees":
+        """Take the trees of a Spark model from the table of nodes that it saves."""
+        name = scratch.new_name("trees")
+        try:
+            booster.save(scratch / name)
+            table = scratch.spark.read.parquet(scratch / f"{name}/data").select("treeID", "nodeData.*").collect()
+        finally:
+            scratch.discard_own(name)
+        nodes, weights = {(node.treeID, node.id): node for node in table}, booster.treeWeights
+        shape = len(weights), 2 ** booster.getMaxDepth() - 1
+        trees = cls(np.zeros(shape, np.int32), np.zeros(shape), np.zeros(shape), np.zeros((shape[0], shape[1] + 1)))
+        for tree, weight in enumerate(weights):
+            placed = [nodes[tree, 0]]
+            for place in range(shape[1]):
+                node = placed[place]
+                if node.leftChild < 0:
+                    # A leaf above the last level stands for both of its children.
+                    placed += node, node
+                    continue
+                trees.split_inputs[tree, place] = node.split.featureIndex
+                (trees.thresholds[tree, place],) = node.split.leftCategoriesOrThreshold
+                trees.gains[tree, place] = node.gain * node.rawCount
+                placed += nodes[tree, node.leftChild], nodes[tree, node.rightChild]
+            trees.leaves[tree] = [weight * node.prediction for node in placed[shape[1] :]]
+        return trees
+
+    def first(self, rounds: int) -> "Trees":
+        """The ensemble as it stood after so many rounds."""
+        return Trees(*(values[:rounds] for values in self))
+
+    def contributions(self, vectors: np.ndarray) -> np.ndarray:
+        """What each tree adds to the prediction for each row of a matrix."""
+        n_trees, n_splits = self.thresholds.shape
+        trees, nodes = np.arange(n_trees), np.zeros((len(vectors), n_trees), np.intp)
+        for _ in range(n_splits.bit_length()):
+            values = np.take_along_axis(vectors, self.split_inputs[trees, nodes], axis=1)
+            nodes = 2 * nodes + 1 + (values > self.thresholds[trees, nodes])
+        return self.leaves[trees, nodes - n_splits]
+
+
+@contextmanager
+def training_set(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """Keep ``n_rows`` keyed rows ready for :func:`boost` while the ``with`` block lasts.
+
+    Spark samples within partitions. These follow from the rows alone, so a model depends neither on their
+    order nor on the size of the cluster.
+    """
+    tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), _SMALL_TASKS), math.ceil(n_rows / _MAX_TASK_ROWS))
+    train = _labelled_vectors(rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)).persist()
+    try:
+        yield train
+    finally:
+        train.unpersist()
+
+
+def regressor(settings: TreeSettings) -> GBTRegressor:
+    """Spark's estimator with these settings, but for patience."""
+    return GBTRegressor(
+        maxIter=settings.rounds,
         # Spark's gradient of the squared error is twice the residual.
         stepSize=settings.rate / 2,
-        maxDepth=settings.max_leaves.bit_length() - 1,
+        maxDepth=settings.depth,
         featureSubsetStrategy=str(float(settings.input_share)),
         subsamplingRate=settings.row_share,
         minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=max(settings.bins, categories),
+        maxBins=settings.bins,
         seed=settings.seed,
     )
-    if settings.patience is None:
-        return regressor.setMaxIter(settings.rounds).fit(train)
-    return _boost_until_stale(regressor, train, valid.select(FEATURES, LABEL).checkpoint(), settings)
 
 
-def _boost_until_stale(
-    regressor: GBTRegressor, train: DataFrame, valid: DataFrame, settings: TreeSettings
-) -> GBTRegressionModel:
-    """Boost in stages until patience ends, and return the model as it stood at its best round.
+def boost(train: DataFrame, settings: TreeSettings, valid: DataFrame | None = None) -> tuple[Trees, int]:
+    """Fit on a :func:`training_set`. Returns the trees up to where training stops, and how many of them to keep.
 
-    Spark's own early stopping gives up at the first round that fails to improve, and it cannot
-    continue a model. So each stage is a new fit on the labels less all shrunk trees so far. Its
-    starting estimate takes the place of the previous one, and its other trees are appended.
+    Early stopping needs the ``valid`` rows. Spark's own gives up at the first round that fails to improve, and
+    it cannot continue a model. So ever longer fits are made until patience ends within one. Each begins with
+    the trees of the one before, so the result is that of a single fit.
     """
-    shrunk, starts, errors = [], [], []
+    scratch = Folder(train.sparkSession, shared_folder(train.sparkSession))
+    if settings.patience is None:
+        return Trees.of(regressor(settings).fit(train), scratch), settings.rounds
+    rounds = min(STAGE_ROUNDS, settings.rounds)
     while True:
-        so_far = _ensemble(shrunk) if shrunk else None
-        remainder = _less(train, so_far).persist()
-        try:
-            stage = regressor.setMaxIter(min(1 + STAGE_ROUNDS, settings.rounds - len(shrunk))).fit(remainder)
-        finally:
-            remainder.unpersist()
-        new_errors = list(stage.evaluateEachIteration(_less(valid, so_far), "squared"))[1 if errors else 0 :]
-        start, *new_trees = _weighted_trees(stage)
-        shrunk += new_trees
-        errors += new_errors
-        starts += [start] * len(new_errors)
+        booster = regressor(settings).setMaxIter(rounds).fit(train)
+        errors = list(booster.evaluateEachIteration(_labelled_vectors(valid), "squared"))
         best = best_round(errors, settings.patience)
-        if len(errors) >= min(best + settings.patience, settings.rounds):
-            return _ensemble([starts[best - 1], *shrunk[: best - 1]])
+        last = min(best + settings.patience, settings.rounds)
+        if last <= rounds:
+            return Trees.of(booster, scratch).first(last), best
+        rounds = min(4 * rounds, settings.rounds)
 
 
 def best_round(errors: Sequence[float], patience: int) -> int:
@@ -122,33 +179,5 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def leaf_contributions(booster: GBTRegressionModel) -> list[list[float]]:
-    """For each tree, what each leaf adds to the prediction, in the order of Spark's leaf numbers."""
-    trees = re.split(r"Tree \d+ \(weight", booster.toDebugString)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for weight, tree in zip(booster.treeWeights, trees, strict=True)
-    ]
-
-
-def _weighted_trees(booster: GBTRegressionModel) -> list[tuple[JavaObject, float]]:
-    return list(zip(booster._java_obj.trees(), booster.treeWeights, strict=True))
-
-
-def _ensemble(weighted_trees: Sequence[tuple[JavaObject, float]]) -> GBTRegressionModel:
-    """A model made of given trees. Only its JVM class has a constructor for this."""
-    trees, weights = zip(*weighted_trees, strict=True)
-    jvm = SparkContext.getOrCreate()._jvm
-    classes = jvm.org.apache.spark.ml.regression
-    arrays = (
-        JavaWrapper._new_java_array(list(trees), classes.DecisionTreeRegressionModel),
-        JavaWrapper._new_java_array(list(weights), jvm.double),
-    )
-    return GBTRegressionModel(classes.GBTRegressionModel("boosted_trees", *arrays, trees[0].numFeatures()))
-
-
-def _less(rows: DataFrame, booster: GBTRegressionModel | None) -> DataFrame:
-    """The rows with a model's prediction taken off their label."""
-    if booster is None:
-        return rows
-    return booster.transform(rows).selectExpr(FEATURES, f"{LABEL} - prediction AS {LABEL}")
+def _labelled_vectors(rows: DataFrame) -> DataFrame:
+    return rows.select(array_to_vector(F.col(FEATURES)).alias(FEATURES), F.col(TARGET).alias("label"))

@@ -1,91 +1,115 @@
 """One boosted-tree model for each asset.
 
-Each model is a distributed fit of its own, so an asset with most of the rows is no bottleneck. The
-vectors are first written partitioned by asset, and every fit and prediction reads only its own.
+Each model is a distributed fit of its own, so an asset with most of the rows is no bottleneck. Finished models
+go to a table with one row per asset, so there may be any number of them. Scoring joins that table to the bars
+and walks the trees in one expression, which is the same for one asset as for a million.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
+from itertools import islice
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_present
 from barloom.models.base import MODEL_FILE, require_inputs
-from barloom.models.boosting import FEATURES, LABEL, TreeSettings, boost
-from barloom.operators.cleaning import melt
-from barloom.runtime import collect_at_most, materialize, run_concurrently, small_table
+from barloom.models.boosting import FEATURES, TreeSettings, boost, training_set
+from barloom.operators.joins import attach, held_if_small
+from barloom.runtime import materialize, run_concurrently, scratch_folder, small_table
 from barloom.schema import ASSET, KEY, PREDICTION, TARGET
 from barloom.sources.files import Folder
 
 PER_ASSET_SETTINGS = TreeSettings(rounds=50, max_leaves=8, row_share=0.5)
 
-# Fitted models live in the application's own process. A wider universe calls for the pooled model.
-MAX_MODELS = 5_000
+# So many models are fitted before they are written out and forgotten.
+MODELS_AT_ONCE = 128
+
+_TABLE_SCHEMA = (
+    f"{ASSET} bigint, _fills array<double>, _split_inputs array<int>, _thresholds array<double>, _leaves array<double>"
+)
+_FOLDERS = 1024
+_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
 class PerAssetModel:
-    """Each asset's trees, and the train means that stand in for its null inputs."""
+    """A ``table`` with each asset's flattened trees, and the train means that stand in for its null inputs."""
 
     inputs: Sequence[str]
-    fills: Mapping[int, Sequence[float]]
-    boosters: Mapping[int, GBTRegressionModel]
+    rounds: int
+    depth: int
+    table: DataFrame
 
     @classmethod
     def fit(
         cls, rows: DataFrame, inputs: Sequence[str], settings: TreeSettings = PER_ASSET_SETTINGS
     ) -> "PerAssetModel":
         """Train on the rows with a label and all inputs. An asset without any gets no model."""
-        complete = rows.where(all_present([*inputs, TARGET]))
-        means = melt(complete, inputs, [ASSET]).groupBy(ASSET, "place").agg(F.avg("value"), F.count("*"))
-        fills, sizes = {}, {}
-        for asset_id, _, mean, count in sorted(collect_at_most(means, MAX_MODELS * len(inputs), "per-asset inputs")):
-            fills.setdefault(asset_id, []).append(mean)
-            sizes[asset_id] = count
-
-        stored = materialize(
-            complete.select(*KEY, F.col(TARGET).alias(LABEL), F.array(*inputs).alias(FEATURES)), [ASSET]
-        )
-        boosters = run_concurrently(
-            rows.sparkSession, lambda asset_id: boost(_vectors_of(stored, asset_id), sizes[asset_id], settings), sizes
+        spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "models")
+        vectors = rows.where(all_present([*inputs, TARGET])).select(
+            *KEY, TARGET, F.array(*inputs).alias(FEATURES), F.pmod(ASSET, F.lit(_FOLDERS)).alias("folder")
         )
-        return cls(list(inputs), fills, dict(zip(sizes, boosters, strict=True)))
-
-    def predict(self, rows: DataFrame, store: Callable[..., DataFrame] = materialize) -> DataFrame:
-        """The rows of assets that have a model, with ``prediction`` in place of the inputs.
-
-        ``store`` writes the intermediate vectors, like :func:`barloom.runtime.materialize`.
-        """
-        require_inputs(rows, self.inputs)
-        if not self.boosters:
-            return rows.drop(*self.inputs).withColumn(PREDICTION, F.lit(None).cast("double")).limit(0)
-        fills = small_table(rows.sparkSession, self.fills.items(), f"{ASSET} bigint, _fills array<double>")
-        filled = F.array(*(F.expr(f"coalesce(`{name}`, _fills[{place}])") for place, name in enumerate(self.inputs)))
-        packed = rows.join(F.broadcast(fills), ASSET).withColumn(FEATURES, filled).drop("_fills", *self.inputs)
-        stored = store(packed, [ASSET])
-        predicted = (booster.transform(_vectors_of(stored, asset_id)) for asset_id, booster in self.boosters.items())
-        return reduce(DataFrame.union, predicted).drop(FEATURES)
+        stored = materialize(vectors.sortWithinPartitions("folder", ASSET), ["folder"])
+        means = F.expr(f"array({', '.join(f'avg({FEATURES}[{place}])' for place in range(len(inputs)))})")
+        assets = stored.groupBy("folder", ASSET).agg(F.count("*"), means).toLocalIterator()
+
+        def fit_one(asset: Row) -> tuple:
+            folder, asset_id, n_rows, fills = asset
+            with training_set(stored.where(f"folder = {folder} AND {ASSET} = {asset_id}"), n_rows) as train:
+                trees, _ = boost(train, settings)
+            return asset_id, fills, trees.split_inputs.ravel(), trees.thresholds.ravel(), trees.leaves.ravel()
+
+        while True:
+            fitted = run_concurrently(spark, fit_one, islice(assets, MODELS_AT_ONCE))
+            small_table(spark, fitted, _TABLE_SCHEMA).coalesce(1).write.parquet(path, "append")
+            if len(fitted) < MODELS_AT_ONCE:
+                break
+        return cls(list(inputs), settings.rounds, settings.depth, spark.read.schema(_TABLE_SCHEMA).parquet(path))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, which is finite also for null inputs, and null for an asset without a model."""
+        total = f"aggregate({self._contributions()}, 0D, (total, step) -> total + step)"
+        return self._with_trees(rows).select(*rows.columns, F.expr(total).alias(PREDICTION))
+
+    def predict_each_round(self, rows: DataFrame) -> DataFrame:
+        """One row per ``round_no`` from 1 and row with a model, with the ``prediction`` of the trees so far."""
+        append = "(totals, step) -> array_append(totals, element_at(totals, -1) + step)"
+        totals = F.expr(f"aggregate({self._contributions()}, array(0D), {append})")
+        staged = F.posexplode(totals).alias("round_no", PREDICTION)
+        return self._with_trees(rows).select(*rows.columns, staged).where(F.col("round_no") > 0)
 
     def save(self, folder: Folder) -> None:
-        """Write each asset's trees in Spark's format, and the input order and fill values beside them."""
-        run_concurrently(
-            folder.spark, lambda asset_id: self.boosters[asset_id].save(folder / f"asset-{asset_id}"), self.boosters
-        )
-        folder.create_json(MODEL_FILE, {"kind": "per_asset", "inputs": list(self.inputs), "fills": dict(self.fills)})
+        """Write the table of all assets' models, and the input order beside it."""
+        self.table.write.parquet(folder / "assets")
+        saved = {"inputs": list(self.inputs), "rounds": self.rounds, "depth": self.depth}
+        folder.create_json(MODEL_FILE, {"kind": "per_asset", **saved})
 
     @classmethod
     def restore(cls, folder: Folder, saved: dict) -> "PerAssetModel":
         """Rebuild the model from its folder and saved description."""
-        fills = {int(asset_id): values for asset_id, values in saved["fills"].items()}
-        boosters = run_concurrently(
-            folder.spark, lambda asset_id: GBTRegressionModel.load(folder / f"asset-{asset_id}"), fills
-        )
-        return cls(saved["inputs"], fills, dict(zip(fills, boosters, strict=True)))
+        return cls(**saved, table=folder.spark.read.schema(_TABLE_SCHEMA).parquet(folder / "assets"))
 
+    @property
+    def _broadcast_rows(self) -> int:
+        return _BROADCAST_BYTES // (8 * len(self.inputs) + 20 * self.rounds * 2**self.depth)
 
-def _vectors_of(stored: DataFrame, asset_id: int) -> DataFrame:
-    return stored.where(F.col(ASSET) == asset_id).withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        return held_if_small(self.table, self._broadcast_rows)
+
+    def _with_trees(self, rows: DataFrame) -> DataFrame:
+        require_inputs(rows, self.inputs)
+        return attach(rows, self._lookup, [ASSET], broadcast_rows=self._broadcast_rows)
+
+    def _contributions(self) -> str:
+        """SQL for the array of what each of a row's trees adds; see :class:`barloom.models.boosting.Trees`."""
+        splits = 2**self.depth - 1
+        goes_left = f"bar[_split_inputs[tree * {splits} + node]] <= _thresholds[tree * {splits} + node]"
+        reached = f"aggregate(sequence(1, {self.depth}), 0, (node, level) -> 2 * node + if({goes_left}, 1, 2))"
+        leaf = f"_leaves[tree * {splits + 1} + {reached} - {splits}]"
+        steps = f"transform(sequence(0, {self.rounds - 1}), tree -> {leaf})"
+        filled = f"zip_with(array({', '.join(f'`{name}`' for name in self.inputs)}), _fills, (x, fill) -> nvl(x, fill))"
+        # The outer transform only names the filled vector, so that it is built once per row.
+        return f"if(_leaves IS NULL, NULL, transform(array({filled}), bar -> {steps})[0])"

@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from barloom.models.base import MODEL_FILE, Model
+from barloom.models.base import MODEL_FILE, Model, SavableModel
+from barloom.models.ensemble import FoldMean
 from barloom.models.linear import LinearModel
 from barloom.models.per_asset import PerAssetModel
 from barloom.models.trees import TreeModel
@@ -18,12 +19,20 @@ _KINDS = {"linear": LinearModel, "trees": TreeModel, "per_asset": PerAssetModel}
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """The model that was saved in a folder, whatever its kind."""
+    """The model that was saved in a folder, whatever its kind.
+
+    A run's folder gives the run's model. That of a cross-validation is the mean of its folds, all of
+    which must be there.
+    """
     folder = Folder(spark, path)
-    if not folder.find(MODEL_FILE):
+    if folder.find(MODEL_FILE):
+        saved = folder.read_json(MODEL_FILE)
+        return _KINDS[saved.pop("kind")].restore(folder, saved)
+    places = (Manifests(folder).latest() or {}).get("models")
+    if not places:
         raise FileNotFoundError(f"no complete model at {path}")
-    saved = folder.read_json(MODEL_FILE)
-    return _KINDS[saved.pop("kind")].restore(folder, saved)
+    models = {label: load_model(spark, folder / place) for label, place in places.items()}
+    return models.get(MAIN_MODEL) or FoldMean(models)
 
 
 class Run:
@@ -34,10 +43,16 @@ class Run:
             raise ValueError(f"a run's name must be usable as the name of a folder: {name!r}")
         self.name = name
         self.folder = Folder(spark, f"{root}/{name}")
-        self.predictions = Table(spark, self.folder / "predictions")
+        self.predictions = self.table("predictions")
         self._records = Manifests(self.folder)
 
-    def publish(self, models: Mapping[str, Model], inputs: Sequence[str], settings: dict, **results: object) -> None:
+    def table(self, name: str) -> Table:
+        """A table that is kept with the run."""
+        return Table(self.folder.spark, self.folder / name)
+
+    def publish(
+        self, models: Mapping[str, SavableModel], inputs: Sequence[str], settings: dict, **results: object
+    ) -> None:
         """Save the labelled models, then the record that lists them with inputs, settings and results."""
         places = {label: self.folder.new_name(label) for label in models}
         spark = self.folder.spark
@@ -57,6 +72,10 @@ class Run:
             raise FileNotFoundError(f"no finished run at {self.folder.path}")
         return record
 
+    def model(self) -> Model | None:
+        """The run's model as :func:`load_model` gives it; None if the run had nothing to train on."""
+        return load_model(self.folder.spark, self.folder.path) if self.record()["models"] else None
+
     def model_path(self, label: str = MAIN_MODEL) -> str | None:
         """The folder of one of the run's models; None if the run had nothing to train it on."""
         place = self.record()["models"].get(label)

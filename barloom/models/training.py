@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import train_or_test
 from barloom.functions.numeric import all_present
-from barloom.models.base import Learner, Model, predict_mean
+from barloom.models.base import Learner, SavableModel
 from barloom.models.boosting import TreeSettings
+from barloom.models.ensemble import FoldMean
 from barloom.models.per_asset import PER_ASSET_SETTINGS, PerAssetModel
 from barloom.models.runs import MAIN_MODEL, Run
-from barloom.models.trees import BoostedTrees
-from barloom.operators.joins import attach, attach_weights
+from barloom.models.trees import BoostedTrees, TreeModel, fit_trials
+from barloom.operators.joins import attach, attach_weights, only_listed
 from barloom.operators.metrics import regression_metrics, weighted_correlation
 from barloom.operators.splits import Fold, Holdout
 from barloom.runtime import run_concurrently, small_table
@@ -42,18 +43,16 @@ def cross_validate(
     run: Run, rows: DataFrame, learner: Learner, folds: Sequence[Fold], test_start: int = TEST_START
 ) -> DataFrame:
     """Fit one model per fold. Each predicts its validation bars, and their mean the test period."""
-    models = learner.fit(rows, folds)
+    models = {f"fold_{fold.number}": model for fold, model in zip(folds, learner.fit(rows, folds), strict=True)}
 
     def part(condition: Column, role: str, fold: int | None) -> DataFrame:
         return rows.where(condition).withColumns({"role": F.lit(role), "fold": F.lit(fold).cast("int")})
 
     test = part(F.col(TS) >= test_start, "test", None)
-    parts = [predict_mean(models, test) if models else _without_predictions(test)]
-    labelled_models = {}
-    for fold, model in zip(folds, models, strict=True):
+    parts = [FoldMean(models).predict(test) if models else _without_predictions(test)]
+    for fold, model in zip(folds, models.values(), strict=True):
         parts.append(model.predict(part(fold.valid.contains(), "valid", fold.number)))
-        labelled_models[f"fold_{fold.number}"] = model
-    return _publish(run, learner, labelled_models, reduce(DataFrame.union, parts), ["role", "fold"])
+    return _publish(run, learner, models, reduce(DataFrame.union, parts), ["role", "fold"])
 
 
 def train_per_asset(
@@ -66,17 +65,19 @@ def train_per_asset(
 ) -> DataFrame:
     """Fit each asset on its complete bars before the test period, and score it and all of them there.
 
-    The labelled ``rows`` are read several times, so they should come from a stored table.
+    The labelled ``rows`` are read several times, so they should come from a stored table. Each
+    asset's size, error and score are kept in the run's table ``assets``.
     """
     in_test = F.col(TS) >= test_start
     model = PerAssetModel.fit(rows.where(~in_test), inputs, settings)
     predicted = model.predict(rows.where(in_test | all_present(inputs)).select(*KEY, TARGET, *inputs))
-    stored = run.predictions.write(predicted.select(*KEY, train_or_test(test_start).alias("role"), TARGET, PREDICTION))
+    predicted = predicted.select(*KEY, train_or_test(test_start).alias("role"), TARGET, PREDICTION)
+    stored = run.predictions.write(only_listed(predicted, model.table))
 
     def of_role(role: str, measure: str) -> Column:
         return F.max(F.when(F.col("role") == role, F.col(measure)))
 
-    summary = (
+    summary = run.table("assets").write(
         regression_metrics(stored, [ASSET, "role"])
         .groupBy(ASSET)
         .agg(
@@ -87,11 +88,13 @@ def train_per_asset(
     )
     tested = stored.where(in_test).drop("role")
     overall = weighted_correlation(attach_weights(tested, assets)).first()
+    n_models, n_train = summary.agg(F.count("*"), F.sum("n_train")).first()
     run.publish(
         {MAIN_MODEL: model},
         inputs,
         asdict(settings),
-        assets=[row.asDict() for row in sorted(summary.collect())],
+        n_models=n_models,
+        n_train=n_train or 0,
         n_test=overall.n_rows or 0,
         scores={"test": overall.score},
     )
@@ -108,12 +111,12 @@ def tune_trees(
         run.publish({}, BoostedTrees(numbers).inputs, {}, trials=[], scores={})
         return small_table(spark, [], TRIAL_SCHEMA)
 
-    def attempt(learner: BoostedTrees) -> tuple[Model, float]:
-        (model,) = learner.fit(rows, [holdout])
-        return model, regression_metrics(model.predict(rows.where(holdout.valid.contains()))).first()["rmse"]
+    def valid_rmse(model: TreeModel) -> float:
+        return regression_metrics(model.predict(rows.where(holdout.valid.contains()))).first()["rmse"]
 
     learners = [BoostedTrees(numbers, settings) for settings in trials]
-    models, errors = zip(*run_concurrently(spark, attempt, learners), strict=True)
+    (models,) = fit_trials(rows, numbers, [holdout], trials)
+    errors = run_concurrently(spark, valid_rmse, models)
     best = errors.index(min(errors))
     tested = models[best].predict(rows.where(F.col(TS) >= holdout.test_start))
     test_score = weighted_correlation(tested).first()["score"]
@@ -137,7 +140,9 @@ def _without_predictions(rows: DataFrame) -> DataFrame:
     return rows.limit(0).withColumn(PREDICTION, F.lit(None).cast("double"))
 
 
-def _publish(run: Run, learner: Learner, models: Mapping[str, Model], predicted: DataFrame, by: list[str]) -> DataFrame:
+def _publish(
+    run: Run, learner: Learner, models: Mapping[str, SavableModel], predicted: DataFrame, by: list[str]
+) -> DataFrame:
     """Store the predictions, score each group of them, finish the run, and return both together."""
     stored = run.predictions.write(predicted.select(*KEY, *by, TARGET, PREDICTION, WEIGHT))
     group = F.concat_ws("_", *by)

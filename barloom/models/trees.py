@@ -1,107 +1,120 @@
-"""One boosted-tree model for all assets, which sees the asset as a category."""
+"""One boosted-tree model for all assets.
 
-from collections.abc import Sequence
+The asset is a category that enters as its mean train label. That is the order in which a regression tree
+would try the categories anyway, and it works alike for any number of them.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numeric import steady_mean
 from barloom.models.base import MODEL_FILE, require_inputs
-from barloom.models.boosting import FEATURES, LABEL, TreeSettings, boost, leaf_contributions
-from barloom.operators.cleaning import column_scales
-from barloom.operators.splits import Fold, Holdout
-from barloom.runtime import run_concurrently
-from barloom.schema import ASSET, PREDICTION, TARGET
+from barloom.models.boosting import FEATURES, Trees, TreeSettings, boost, training_set
+from barloom.operators.cleaning import melt
+from barloom.operators.joins import attach, held_if_small
+from barloom.operators.splits import Fold, Holdout, Span, tag_spans
+from barloom.runtime import materialize, run_concurrently
+from barloom.schema import ASSET, KEY, PREDICTION, TARGET
 from barloom.sources.files import Folder
 
-# Assets beyond the most frequent ones share one category with those that training never saw.
-MAX_ASSET_CATEGORIES = 255
+# An asset's mean label is taken as if it had this many more bars at the overall mean.
+PRIOR_BARS = 10
+
+_ASSET_LABEL = "_asset_label"
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """How bars become vectors: the asset's category, then each number or its train mean if it is null."""
+    """How bars become vectors: the asset's mean label, then the numbers. ``fills`` stand in for each if it is null."""
 
-    assets: Sequence[int]
-    categories: int
     numbers: Sequence[str]
     fills: Sequence[float]
+    asset_labels: DataFrame
 
     @classmethod
-    def learn(cls, train: DataFrame, numbers: Sequence[str]) -> "Encoding":
-        """Take the categories and fill values from train bars."""
-        frequent = train.groupBy(ASSET).count().orderBy(F.desc("count"), ASSET).take(MAX_ASSET_CATEGORIES + 1)
-        fills = [scale.mean or 0.0 for scale in column_scales(train, numbers).values()]
-        return cls([row[ASSET] for row in frequent[:MAX_ASSET_CATEGORIES]], len(frequent), list(numbers), fills)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector."""
+    def learn(cls, rows: DataFrame, numbers: Sequence[str], spans: Sequence[Span]) -> dict[int, tuple["Encoding", int]]:
+        """For the place of each span that has bars: the encoding taken from them, and their number."""
+        tagged = tag_spans(rows, [(span, (number,)) for number, span in enumerate(spans)], "_span int")
+        columns = melt(tagged, [TARGET, *numbers], ["_span"]).groupBy("_span", "place")
+        means, sizes = {}, {}
+        for span, _, mean, size in sorted(columns.agg(steady_mean("value"), F.count("*")).collect()):
+            means.setdefault(span, []).append(mean or 0.0)
+            sizes[span] = size
+        totals = materialize(tagged.groupBy("_span", ASSET).agg(F.sum(TARGET).alias("total"), F.count("*").alias("n")))
+
+        def encoding(span: int) -> tuple["Encoding", int]:
+            label = (F.col("total") + PRIOR_BARS * means[span][0]) / (F.col("n") + PRIOR_BARS)
+            labels = totals.where(F.col("_span") == span).select(ASSET, label.alias(_ASSET_LABEL))
+            return cls(list(numbers), means[span], held_if_small(labels)), sizes[span]
+
+        return dict(zip(means, run_concurrently(rows.sparkSession, encoding, means), strict=True))
+
+    def apply(self, rows: DataFrame, output: str = FEATURES) -> DataFrame:
+        """Add the vector, as an array."""
         require_inputs(rows, [ASSET, *self.numbers])
-        place = F.array_position(F.lit(list(self.assets)).cast("array<bigint>"), F.col(ASSET))
-        category = F.when(place > 0, place - 1).otherwise(len(self.assets)).cast("double")
-        filled = (F.expr(f"coalesce(`{name}`, {fill!r}D)") for name, fill in zip(self.numbers, self.fills, strict=True))
-        attributes = {
-            "nominal": [{"idx": 0, "name": ASSET, "num_vals": self.categories}],
-            "numeric": [{"idx": place, "name": name} for place, name in enumerate(self.numbers, 1)],
-        }
-        described = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.numbers) + 1}}
-        return rows.select("*", array_to_vector(F.array(category, *filled)).alias(FEATURES, metadata=described))
+        filled = zip([_ASSET_LABEL, *self.numbers], self.fills, strict=True)
+        values = ", ".join(f"coalesce(`{name}`, {fill!r}D)" for name, fill in filled)
+        return attach(rows, self.asset_labels, [ASSET]).select(*rows.columns, F.expr(f"array({values})").alias(output))
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Boosted trees with the encoding that they were trained on."""
+    """Boosted trees with the encoding that they were trained on.
+
+    The first ``rounds`` trees predict. Any others are those that early stopping tried in vain; they serve
+    only the learning curve.
+    """
 
     encoding: Encoding
-    booster: GBTRegressionModel
+    trees: Trees
+    rounds: int
 
     @property
     def inputs(self) -> list[str]:
         """The input columns in vector order."""
         return [ASSET, *self.encoding.numbers]
 
-    @property
-    def rounds(self) -> int:
-        """The number of trees."""
-        return self.booster.getNumTrees
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which is finite also for null inputs and unseen assets."""
-        return self.booster.transform(self.encoding.apply(rows)).drop(FEATURES)
+        return predict_together({PREDICTION: self}, rows)
 
     def predict_each_round(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``round_no`` from 1, with the ``prediction`` of the trees so far."""
-        contributions = leaf_contributions(self.booster)
-        first_leaf = np.cumsum([0, *map(len, contributions[:-1])])
-        values = np.concatenate(contributions)
+        trees = self.trees
 
         @F.arrow_udf("array<double>")
-        def running_totals(leaves: pa.Array) -> pa.Array:
-            reached = leaves.flatten().to_numpy().astype(int).reshape(-1, len(first_leaf))
-            totals = np.cumsum(values[first_leaf + reached], axis=1)
-            return pa.ListArray.from_arrays(np.arange(len(totals) + 1) * len(first_leaf), totals.ravel())
+        def running_totals(vectors: pa.Array) -> pa.Array:
+            totals = np.concatenate([steps.cumsum(axis=1) for steps in _contributions(trees, vectors)])
+            return pa.ListArray.from_arrays(np.arange(len(totals) + 1) * totals.shape[1], totals.ravel())
 
-        located = self.booster.transform(self.encoding.apply(rows), {self.booster.leafCol: "_leaves"})
-        staged = F.posexplode(running_totals(vector_to_array(F.col("_leaves")))).alias("round_no", PREDICTION)
-        return located.select(*rows.columns, staged).withColumn("round_no", F.col("round_no") + 1)
+        staged = F.posexplode(running_totals(FEATURES)).alias("round_no", PREDICTION)
+        return self.encoding.apply(rows).select(*rows.columns, staged).withColumn("round_no", F.col("round_no") + 1)
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the error that all splits removed; 0 for one that is never used."""
-        return dict(zip(self.inputs, self.booster.featureImportances.toArray().tolist(), strict=True))
+        kept = self.trees.first(self.rounds)
+        gains = np.bincount(kept.split_inputs.ravel(), kept.gains.ravel(), len(self.inputs))
+        return dict(zip(self.inputs, (gains / (gains.sum() or 1.0)).tolist(), strict=True))
 
     def save(self, folder: Folder) -> None:
-        """Write the trees in Spark's format, and the encoding beside them."""
-        self.booster.save(folder / "trees")
-        folder.create_json(MODEL_FILE, {"kind": "trees", **asdict(self.encoding)})
+        """Write the assets' labels as a table, and the trees and fill values beside it."""
+        self.encoding.asset_labels.hint("rebalance").write.parquet(folder / "assets")
+        saved = {"numbers": self.encoding.numbers, "fills": self.encoding.fills, "rounds": self.rounds}
+        trees = {name: values.tolist() for name, values in self.trees._asdict().items()}
+        folder.create_json(MODEL_FILE, {"kind": "trees", **saved, "trees": trees})
 
     @classmethod
     def restore(cls, folder: Folder, saved: dict) -> "TreeModel":
         """Rebuild the model from its folder and saved description."""
-        return cls(Encoding(**saved), GBTRegressionModel.load(folder / "trees"))
+        labels = folder.spark.read.schema(f"{ASSET} bigint, {_ASSET_LABEL} double").parquet(folder / "assets")
+        trees = Trees(**{name: np.array(values) for name, values in saved["trees"].items()})
+        return cls(Encoding(saved["numbers"], saved["fills"], held_if_small(labels)), trees, saved["rounds"])
 
 
 @dataclass(frozen=True)
@@ -122,14 +135,48 @@ class BoostedTrees:
 
     def fit(self, rows: DataFrame, splits: Sequence[Fold | Holdout]) -> list[TreeModel | None]:
         """One distributed fit per split, all running side by side."""
-        return run_concurrently(rows.sparkSession, lambda split: self._fit_one(rows, split), splits)
-
-    def _fit_one(self, rows: DataFrame, split: Fold | Holdout) -> TreeModel | None:
-        in_train = split.train.contains()
-        n_rows = rows.where(in_train).count()
-        if not n_rows:
-            return None
-        encoding = Encoding.learn(rows.where(in_train), self.numbers)
-        vectors = encoding.apply(rows).withColumnRenamed(TARGET, LABEL)
-        valid = vectors.where(split.valid.contains())
-        return TreeModel(encoding, boost(vectors.where(in_train), n_rows, self.settings, valid, encoding.categories))
+        return [models[0] if models else None for models in fit_trials(rows, self.numbers, splits, [self.settings])]
+
+
+def fit_trials(
+    rows: DataFrame, numbers: Sequence[str], splits: Sequence[Fold | Holdout], trials: Sequence[TreeSettings]
+) -> list[list[TreeModel]]:
+    """For each split a model per trial, or none without train bars. Rows are read, and each split is encoded, once."""
+    if not splits:
+        return []
+    spark = rows.sparkSession
+    needed = Span(min(split.train.start for split in splits), max(split.valid.stop for split in splits))
+    stored = materialize(rows.where(needed.contains()).select(*KEY, TARGET, *numbers))
+    encodings = Encoding.learn(stored, numbers, [split.train for split in splits])
+
+    def fit_split(place: int) -> list[TreeModel]:
+        if place not in encodings:
+            return []
+        encoding, n_rows = encodings[place]
+        vectors = encoding.apply(stored)
+        valid = vectors.where(splits[place].valid.contains())
+        with training_set(vectors.where(splits[place].train.contains()), n_rows) as train:
+            return run_concurrently(spark, lambda settings: TreeModel(encoding, *boost(train, settings, valid)), trials)
+
+    return run_concurrently(spark, fit_split, range(len(splits)))
+
+
+def predict_together(models: Mapping[str, TreeModel], rows: DataFrame) -> DataFrame:
+    """Add each model's prediction under its name, all in one vectorized pass."""
+
+    def prediction(name: str, trees: Trees) -> Column:
+        @F.arrow_udf("double")
+        def total(vectors: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([steps.sum(axis=1) for steps in _contributions(trees, vectors)]))
+
+        return total(name)
+
+    for name, model in models.items():
+        rows = model.encoding.apply(rows, name)
+    return rows.withColumns({name: prediction(name, model.trees.first(model.rounds)) for name, model in models.items()})
+
+
+def _contributions(trees: Trees, vectors: pa.Array) -> Iterator[np.ndarray]:
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    for start in range(0, len(matrix), _ROWS_AT_ONCE):
+        yield trees.contributions(matrix[start : start + _ROWS_AT_ONCE])

@@ -1,6 +1,7 @@
 """Joins against lookup tables whose key is far from evenly spread over the large side."""
 
 from collections.abc import Sequence
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,20 @@ from barloom.schema import ASSET, KEY, WEIGHT
 BROADCAST_ROWS = 200_000
 SALTS = 64
 
+_counted: WeakSet[DataFrame] = WeakSet()
+
+
+def held_if_small(lookup: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The lookup in memory if it has at most so many rows, else as it is. :func:`attach` won't count it again."""
+    if lookup in _counted:
+        return lookup
+    head = lookup.limit(broadcast_rows + 1).toArrow()
+    if head.num_rows > broadcast_rows:
+        return lookup
+    held = lookup.sparkSession.createDataFrame(head, lookup.schema)
+    _counted.add(held)
+    return held
+
 
 def attach(
     rows: DataFrame,
@@ -25,10 +40,9 @@ def attach(
     The lookup is computed at once and broadcast if it proves to have at most ``broadcast_rows``
     rows. A larger one is joined by shuffle, each key's rows being salted by ``spread_by``.
     """
-    head = lookup.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows <= broadcast_rows:
-        whole = rows.sparkSession.createDataFrame(head, lookup.schema)
-        return rows.join(F.broadcast(whole), list(on), "left")
+    lookup = held_if_small(lookup, broadcast_rows)
+    if lookup in _counted:
+        return rows.join(F.broadcast(lookup), list(on), "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
@@ -48,7 +62,12 @@ def semi_join(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
 
 def attach_weights(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """Add each asset's ``weight``. Bars of an unlisted asset stay, with a null weight."""
-    return attach(bars, assets.select(ASSET, WEIGHT), [ASSET])
+    return attach(bars, weights_of(assets), [ASSET])
+
+
+def weights_of(assets: DataFrame) -> DataFrame:
+    """Just the weights, ready to be attached any number of times."""
+    return held_if_small(assets if assets.columns == [ASSET, WEIGHT] else assets.select(ASSET, WEIGHT))
 
 
 def only_listed(bars: DataFrame, assets: DataFrame) -> DataFrame:

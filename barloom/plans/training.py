@@ -11,18 +11,21 @@ from barloom.features.store import BASE
 from barloom.models import baselines, diagnostics, training
 from barloom.models.base import Learner
 from barloom.models.boosting import TreeSettings
+from barloom.models.ensemble import FoldMean
 from barloom.models.linear import Ridge
-from barloom.models.runs import load_model
-from barloom.models.trees import BoostedTrees
+from barloom.models.per_asset import PER_ASSET_SETTINGS
+from barloom.models.runs import Run
+from barloom.models.trees import BoostedTrees, TreeModel
 from barloom.operators.cleaning import double_columns
 from barloom.operators.joins import attach_weights, only_listed
 from barloom.operators.metrics import weighted_correlation
-from barloom.operators.selection import leading_assets
+from barloom.operators.selection import leading_assets, overlay
 from barloom.operators.splits import Fold, FoldLayout, Holdout, HoldoutSplitter, Timeline, labelled, training_period
 from barloom.plans.workspace import Workspace
 from barloom.runtime import materialize, run_concurrently, small_table
 from barloom.schema import ASSET, KEY, MEASURES, PREDICTION, TARGET, WEIGHT
 from barloom.sources.market import MarketData
+from barloom.sources.table import Table
 
 HOLDOUT_INPUTS = (*MEASURES, WEIGHT, *columns.SHADOW, *columns.RATIO, *columns.MARKET, *columns.VOLATILITY)
 HOLDOUT_SETTINGS = TreeSettings(rounds=1_000, patience=20)
@@ -34,6 +37,7 @@ TUNING_TRIALS = tuple(
     for leaves, inputs, rows in [(4, 0.5, 1.0), (4, 0.25, 0.5), (8, 0.5, 0.5), (8, 0.25, 1.0)]
 )
 
+_CURVE = "learning_curve"
 _SCORED_SCHEMA = "asset_id bigint, ts bigint, target double, prediction double, score double"
 
 
@@ -53,66 +57,124 @@ def ridge_cross_validate(
 
 
 def boosted_trees_holdout(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, run_name: str = "boosted_trees_holdout"
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    run_name: str = "boosted_trees_holdout",
+    rounds: int = HOLDOUT_SETTINGS.rounds,
 ) -> DataFrame:
     """Train pooled boosted trees with early stopping on the purged holdout, and score them."""
+    space, learner = Workspace(spark, workspace), BoostedTrees(HOLDOUT_INPUTS, replace(HOLDOUT_SETTINGS, rounds=rounds))
+    scored = _holdout(MarketData(spark, data_dir), space, run_name, learner)
+    model = space.run(run_name).model()
+    kept = F.lit(model and model.rounds).cast("int")
+    return scored.select(*KEY, "role", TARGET, PREDICTION, kept.alias("rounds"), "score")
+
+
+def holdout_learning_curve(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, rounds: int = HOLDOUT_SETTINGS.rounds
+) -> DataFrame:
+    """Error and score of the holdout trees after every round, which shows where and why training stopped.
+
+    The trees are those of :func:`boosted_trees_holdout`, which is run first, with ``rounds``, if the workspace
+    lacks it. The curve is kept with that run.
+    """
     space = Workspace(spark, workspace)
-    scored = _holdout(MarketData(spark, data_dir), space, run_name, BoostedTrees(HOLDOUT_INPUTS, HOLDOUT_SETTINGS))
-    saved = space.run(run_name).model_path()
-    rounds = F.lit(load_model(spark, saved).rounds if saved else None).cast("int")
-    return scored.select(*KEY, "role", TARGET, PREDICTION, rounds.alias("rounds"), "score")
+    run = space.finished_run(boosted_trees_holdout, data_dir, rounds=rounds)
+    rows, holdout = _rows_and_holdout(MarketData(spark, data_dir), space, columns.sets_with(HOLDOUT_INPUTS))
+    return run.table(_CURVE).write(diagnostics.holdout_curve(rows, holdout, run.model()))
 
 
 def boosted_trees_cross_validate(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, run_name: str = "boosted_trees_cross_validate"
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    run_name: str = "boosted_trees_cross_validate",
+    rounds: int = FOLD_TREES.settings.rounds,
 ) -> DataFrame:
     """Cross-validate boosted trees on five purged folds and score the test period with their mean."""
-    return _cross_validated(MarketData(spark, data_dir), Workspace(spark, workspace), run_name, FOLD_TREES)
+    learner = replace(FOLD_TREES, settings=replace(FOLD_TREES.settings, rounds=rounds))
+    return _cross_validated(MarketData(spark, data_dir), Workspace(spark, workspace), run_name, learner)
+
 
+def learning_curve(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, rounds: int = FOLD_TREES.settings.rounds
+) -> DataFrame:
+    """Error and score of the fold trees on train and validation after every round, to spot overfitting.
 
-def learning_curve(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Error and score of the fold trees on train and validation after every round, to spot overfitting."""
-    rows, folds = _rows_and_folds(MarketData(spark, data_dir), Workspace(spark, workspace), FOLD_TREES)
-    return diagnostics.learning_curve(rows, folds, FOLD_TREES.fit(rows, folds))
+    The trees are those of :func:`boosted_trees_cross_validate`, which is run first, with ``rounds``, if the
+    workspace lacks it. The curve is kept with that run.
+    """
+    space = Workspace(spark, workspace)
+    run = space.finished_run(boosted_trees_cross_validate, data_dir, rounds=rounds)
+    rows, folds = _rows_and_folds(MarketData(spark, data_dir), space, FOLD_TREES)
+    return run.table(_CURVE).write(diagnostics.learning_curve(rows, folds, _fold_models(run)))
 
 
-def top_importances(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """The twenty inputs that matter most to the fold trees, by median importance."""
-    rows, folds = _rows_and_folds(MarketData(spark, data_dir), Workspace(spark, workspace), FOLD_TREES)
-    return diagnostics.top_importances(spark, FOLD_TREES.fit(rows, folds))
+def top_importances(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, rounds: int = FOLD_TREES.settings.rounds
+) -> DataFrame:
+    """The twenty inputs that matter most, by median importance, to the trees that :func:`learning_curve` traces."""
+    run = Workspace(spark, workspace).finished_run(boosted_trees_cross_validate, data_dir, rounds=rounds)
+    return diagnostics.top_importances(spark, _fold_models(run))
 
 
 def tune_boosted_trees(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, run_name: str = "tune_boosted_trees"
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    run_name: str = "tune_boosted_trees",
+    rounds: int = HOLDOUT_SETTINGS.rounds,
 ) -> DataFrame:
     """Search tree settings on the purged holdout with all feature sets, and test the winner."""
     space = Workspace(spark, workspace)
     rows, holdout = _rows_and_holdout(MarketData(spark, data_dir), space, None)
     numbers = [name for name in double_columns(rows) if name != TARGET]
-    return training.tune_trees(space.run(run_name), rows, numbers, TUNING_TRIALS, holdout)
+    trials = [replace(trial, rounds=rounds) for trial in TUNING_TRIALS]
+    return training.tune_trees(space.run(run_name), rows, numbers, trials, holdout)
 
 
 def boosted_trees_by_asset(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, run_name: str = "boosted_trees_by_asset"
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    run_name: str = "boosted_trees_by_asset",
+    rounds: int = PER_ASSET_SETTINGS.rounds,
 ) -> DataFrame:
     """From raw bars, train one tree model per listed asset and score the test period per asset and overall."""
     data, run = MarketData(spark, data_dir), Workspace(spark, workspace).run(run_name)
-    return training.train_per_asset(run, _listed_matrix(data), data.assets(), columns.MODEL_INPUTS)
+    settings = replace(PER_ASSET_SETTINGS, rounds=rounds)
+    return training.train_per_asset(run, _listed_matrix(data), data.assets(), columns.MODEL_INPUTS, settings)
+
+
+def asset_learning_curves(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, rounds: int = PER_ASSET_SETTINGS.rounds
+) -> DataFrame:
+    """Each asset's error and correlation on its train and test bars after every round, to spot those that overfit.
+
+    The trees are those of :func:`boosted_trees_by_asset`, which is run first, with ``rounds``, if the workspace
+    lacks it. The curves are kept with that run.
+    """
+    run = Workspace(spark, workspace).finished_run(boosted_trees_by_asset, data_dir, rounds=rounds)
+    return run.table(_CURVE).write(diagnostics.asset_curves(_listed_matrix(MarketData(spark, data_dir)), run.model()))
 
 
 def compare_feature_presets(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, run_name: str = "preset"
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    run_name: str = "preset",
+    rounds: int = PER_ASSET_SETTINGS.rounds,
 ) -> DataFrame:
     """Train the per-asset models on 34, 42 and 52 inputs and compare their test scores."""
     data, space = MarketData(spark, data_dir), Workspace(spark, workspace)
-    matrix = _listed_matrix(data)
+    matrix, settings = _listed_matrix(data), replace(PER_ASSET_SETTINGS, rounds=rounds)
 
     def outcome(inputs: Sequence[str]) -> tuple:
         run = space.run(f"{run_name}_{len(inputs)}")
-        training.train_per_asset(run, matrix, data.assets(), inputs)
+        training.train_per_asset(run, matrix, data.assets(), inputs, settings)
         record = run.record()
-        sizes = [asset["n_train"] for asset in record["assets"]]
-        return len(inputs), len(sizes), sum(sizes), record["n_test"], record["scores"]["test"]
+        return len(inputs), record["n_models"], record["n_train"], record["n_test"], record["scores"]["test"]
 
     schema = "n_inputs int, n_models bigint, n_train bigint, n_test bigint, score double"
     return small_table(spark, run_concurrently(spark, outcome, columns.INPUT_PRESETS), schema)
@@ -137,24 +199,85 @@ def ols_multi_asset(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_saved_model(
     spark: SparkSession, data_dir: str, workspace: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Predict and score the supplemental bars with the model saved in ``model_dir``, without training it again.
+    """Predict and score the supplemental bars with the model or run saved in ``model_dir``, of whatever kind.
 
     The default is the model of :func:`ridge_holdout`, which is run first if the workspace lacks it.
-    Inputs continue from the feature store, so the new bars need no warm-up.
+    Inputs continue from the history, so the new bars need no warm-up.
     """
     data, space = MarketData(spark, data_dir), Workspace(spark, workspace)
-    model_dir = model_dir or space.model_of(ridge_holdout, data_dir)
-    if model_dir is None:
+    model = space.model(model_dir, ridge_holdout, data_dir)
+    if model is None:
         return small_table(spark, [], _SCORED_SCHEMA)
-    model = load_model(spark, model_dir)
-    names = columns.sets_with(model.inputs)
-    inputs = space.built_store(data, names).preview(data.supplemental_bars(), data.assets(), names)
-    predicted = model.predict(inputs).select(*KEY, TARGET, PREDICTION)
-    stored = space.table("delivery_predictions").write(predicted)
+    predicted = model.predict(_delivery_inputs(data, space, model.inputs)).select(*KEY, TARGET, PREDICTION)
+    return _stored_and_scored(predicted, space.table("delivery_predictions"), data)
+
+
+def score_saved_asset_models(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    model_dir: str | None = None,
+    rounds: int = PER_ASSET_SETTINGS.rounds,
+) -> DataFrame:
+    """Predict and score the supplemental bars with the per-asset models saved in ``model_dir``.
+
+    The default is those of :func:`boosted_trees_by_asset`, which is run first, with ``rounds``, if the workspace
+    lacks it. A bar whose asset has no model is not ``scored``.
+    """
+    data, space = MarketData(spark, data_dir), Workspace(spark, workspace)
+    model = space.model(model_dir, boosted_trees_by_asset, data_dir, rounds=rounds)
+    predicted = model.predict(_delivery_inputs(data, space, model.inputs))
+    predicted = predicted.select(*KEY, TARGET, F.isnotnull(PREDICTION).alias("scored"), PREDICTION)
+    return _stored_and_scored(predicted, space.table("delivery_predictions_by_asset"), data)
+
+
+def score_saved_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    run_dir: str | None = None,
+    rounds: int = FOLD_TREES.settings.rounds,
+) -> DataFrame:
+    """Predict the supplemental bars with each fold model of the run saved in ``run_dir``, and score their mean.
+
+    The default is the run of :func:`boosted_trees_cross_validate`, which is made first, with ``rounds``, if the
+    workspace lacks it. A fold that the run left out has null predictions.
+    """
+    data, space = MarketData(spark, data_dir), Workspace(spark, workspace)
+    model = space.model(run_dir, boosted_trees_cross_validate, data_dir, rounds=rounds)
+    folds = ", ".join(f"fold_{number} double" for number in range(FoldLayout.folds))
+    schema = f"asset_id bigint, ts bigint, target double, n_models int, {folds}, prediction double"
+    rows = small_table(spark, [], schema)
+    if model is not None:
+        if not isinstance(model, FoldMean):
+            raise ValueError(f"{run_dir} is not the run of a cross-validation")
+        predicted = model.predict_with_folds(_delivery_inputs(data, space, model.inputs))
+        predicted = predicted.select(*KEY, TARGET, F.lit(len(model.folds)).alias("n_models"), *model.folds, PREDICTION)
+        rows = rows.unionByName(predicted, allowMissingColumns=True)
+    return _stored_and_scored(rows, space.table("delivery_predictions_by_fold"), data)
+
+
+def _delivery_inputs(data: MarketData, space: Workspace, inputs: Sequence[str]) -> DataFrame:
+    """The supplemental bars with their inputs over the merged history, from the store if it has sets for all."""
+    delivery = data.supplemental_bars()
+    if set(columns.AVERAGES).isdisjoint(inputs):
+        names = columns.sets_with(inputs)
+        return space.built_store(data, names).preview(delivery, data.assets(), names)
+    merged = materialize(overlay(data.bars(), delivery))
+    return sets.public_columns(sets.model_matrix(merged, data.assets())).join(delivery, list(KEY), "left_semi")
+
+
+def _stored_and_scored(predicted: DataFrame, table: Table, data: MarketData) -> DataFrame:
+    stored = table.write(predicted)
     score = weighted_correlation(attach_weights(stored, data.assets())).first()["score"]
     return stored.withColumn("score", F.lit(score).cast("double"))
 
 
+def _fold_models(run: Run) -> list[TreeModel]:
+    model = run.model()
+    return list(model.folds.values()) if model else []
+
+
 def _holdout(data: MarketData, space: Workspace, run_name: str, learner: Learner) -> DataFrame:
     rows, holdout = _rows_and_holdout(data, space, columns.sets_with(learner.inputs))
     return training.train_on_holdout(space.run(run_name), rows, learner, holdout)
@@ -179,5 +302,5 @@ def _rows_and_folds(data: MarketData, space: Workspace, learner: Learner) -> tup
 
 
 def _listed_matrix(data: MarketData) -> DataFrame:
-    matrix = sets.public_columns(sets.model_matrix(data.bars(), data.assets()))
+    matrix = sets.public_columns(sets.model_matrix(data.series(), data.assets()))
     return materialize(only_listed(labelled(matrix), data.assets()))

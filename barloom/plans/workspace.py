@@ -5,7 +5,8 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.features.store import FeatureSet, FeatureStore
-from barloom.models.runs import Run
+from barloom.models.base import Model
+from barloom.models.runs import Run, load_model
 from barloom.runtime import scratch_folder
 from barloom.sources.market import MarketData
 from barloom.sources.table import Table
@@ -26,12 +27,16 @@ class Workspace:
         """A training run."""
         return Run(self.spark, f"{self.path}/runs", name)
 
-    def model_of(self, job: Callable[..., DataFrame], data_dir: str) -> str | None:
-        """The folder of a training job's model, if it has one. The job is run unless it has finished here."""
+    def finished_run(self, job: Callable[..., DataFrame], data_dir: str, **options: object) -> Run:
+        """A training job's run under its usual name. The job is run, with ``options``, unless it has finished here."""
         run = self.run(job.__name__)
         if not run.is_finished():
-            job(self.spark, data_dir, workspace=self.path, run_name=run.name)
-        return run.model_path()
+            job(self.spark, data_dir, workspace=self.path, run_name=run.name, **options)
+        return run
+
+    def model(self, path: str | None, job: Callable[..., DataFrame], data_dir: str, **options: object) -> Model | None:
+        """The model or run saved at ``path`` or, without one, the model of the job's :meth:`finished_run`."""
+        return load_model(self.spark, path) if path else self.finished_run(job, data_dir, **options).model()
 
     def stream_path(self, name: str) -> str:
         """The folder of a streaming job."""

@@ -6,18 +6,28 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from barloom.features import sets
 from barloom.models import boosting, diagnostics, training
 from barloom.models.boosting import TreeSettings, best_round
 from barloom.models.evaluator import WeightedCorrelationEvaluator
-from barloom.models.per_asset import PER_ASSET_SETTINGS
+from barloom.models.per_asset import PER_ASSET_SETTINGS, PerAssetModel
 from barloom.models.runs import Run, load_model
-from barloom.models.trees import BoostedTrees
+from barloom.models.trees import BoostedTrees, fit_trials
 from barloom.operators.joins import only_listed
 from barloom.operators.metrics import regression_metrics
-from barloom.operators.splits import Fold, FoldLayout, HoldoutSplitter, Timeline, labelled, training_period
+from barloom.operators.splits import (
+    Fold,
+    FoldLayout,
+    HoldoutSplitter,
+    Position,
+    Span,
+    Timeline,
+    labelled,
+    training_period,
+)
 from barloom.runtime import materialize
 from barloom.schema import TEST_START
 from barloom.streaming.replay import replay
@@ -25,6 +35,7 @@ from barloom.streaming.scoring import LiveTemplate
 from tests.support.awkward import BLIND_SPELL, HOT, NEWCOMER, PENNY
 from tests.support.brute_force import correlation
 from tests.support.frames import assert_same, to_pandas
+from tests.support.plans import physical_plan
 
 KEY = ["asset_id", "ts"]
 INPUTS = ["open_close_div", "hlco_ratio", "log_return_1", "volume"]
@@ -117,17 +128,36 @@ def test_early_stopping_keeps_the_trees_up_to_the_best_validation_error(spark, r
     assert regression_metrics(scored.where("role = 'valid'")).first()["rmse"] == pytest.approx(errors[kept - 1])
 
 
-def test_boosting_in_stages_keeps_one_starting_tree_and_the_rate(rows, holdout, monkeypatch):
-    monkeypatch.setattr(boosting, "STAGE_ROUNDS", 3)
-    whole = TreeSettings(rounds=9, input_share=1.0)
-    (at_once,), (staged,) = (
-        BoostedTrees(INPUTS, each).fit(rows, [holdout]) for each in (whole, replace(whole, patience=9))
+@pytest.mark.parametrize("share", [1.0, 0.5])
+def test_how_often_validation_is_looked_at_does_not_change_the_model(rows, holdout, monkeypatch, share):
+    monkeypatch.setattr(boosting, "STAGE_ROUNDS", 2)
+    whole = TreeSettings(rounds=9, input_share=share, row_share=share)
+    ((at_once, staged),) = fit_trials(rows, INPUTS, [holdout], [whole, replace(whole, patience=9)])
+    assert staged.rounds == 9
+    assert_same(staged.predict(rows), at_once.predict(rows))
+
+
+def test_an_effect_in_the_rarest_of_400_assets_is_learned(spark):
+    bars = spark.range(400 * 40).selectExpr("id % 400 AS asset_id", "60 * (id div 400) AS ts", "sin(id) AS noise")
+    bars = bars.where("asset_id < 380 OR ts < 60 * 15").withColumn("target", F.expr("double(asset_id >= 390)"))
+    everything = Span(Position(0), Position(TEST_START))
+    learner = BoostedTrees(["noise"], TreeSettings(rounds=3, input_share=1))
+    (model,) = learner.fit(bars, [Fold(0, everything, everything)])
+    predicted = to_pandas(model.predict(bars))
+    assert (predicted.prediction - predicted.target).abs().max() < 0.1
+
+
+def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
+    bars = spark.range(80_000).selectExpr(
+        "id % 4 AS asset_id", "id AS ts", "sin(id) AS x", "sin(id) + cos(7 * id) AS target"
     )
-    assert staged.booster.treeWeights == at_once.booster.treeWeights
-    # Each stage refits the starting tree, so the two differ, but no progress is lost at a stage's edge.
-    train = rows.where(holdout.train.contains())
-    first, second = (regression_metrics(model.predict(train)).first()["rmse"] for model in (at_once, staged))
-    assert second <= first
+    everything, predictions = Span(Position(0), Position(TEST_START)), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        learner = BoostedTrees(["x"], TreeSettings(rounds=3, row_share=0.5))
+        (model,) = learner.fit(bars.repartition(cores), [Fold(0, everything, everything)])
+        predictions.append(model.predict(bars.where("ts < 500")))
+    assert_same(*predictions)
 
 
 def test_neither_test_labels_nor_row_order_affect_predictions(spark, rows, holdout, tmp_path):
@@ -159,8 +189,8 @@ def test_tuning_saves_and_tests_only_the_best_trial(spark, rows, holdout, tmp_pa
 
 def test_each_listed_asset_with_complete_bars_gets_its_own_model(rows, per_asset):
     scored, model = per_asset
-    assert set(model.boosters) == {HOT, BLIND_SPELL, PENNY}
-    everything = to_pandas(rows).merge(to_pandas(model.predict(rows))[[*KEY, "prediction"]])
+    assert set(to_pandas(model.table).asset_id) == {HOT, BLIND_SPELL, PENNY}
+    everything = to_pandas(rows).merge(to_pandas(model.predict(rows))[[*KEY, "prediction"]].dropna())
     test, train = everything[everything.ts >= TEST_START], everything[everything.ts < TEST_START].dropna()
     assert_same(scored[[*KEY, "target", "prediction"]], test[[*KEY, "target", "prediction"]])
     assert set(scored.score) == {scored.score[0]} and scored.score[0] > 0.6
@@ -171,6 +201,31 @@ def test_each_listed_asset_with_complete_bars_gets_its_own_model(rows, per_asset
         assert tuple(found[["n_train", "train_rmse", "asset_score"]].iloc[0]) == pytest.approx(expected)
 
 
+def test_one_pass_over_all_assets_predicts_what_spark_ml_does(rows, per_asset):
+    _, model = per_asset
+    vectors = rows.where(F.col("asset_id") == HOT).dropna(subset=INPUTS).withColumn("features", F.array(*INPUTS))
+    train = vectors.where(F.col("ts") < TEST_START)
+    with boosting.training_set(train, train.count()) as ready:
+        booster = boosting.regressor(replace(PER_ASSET_SETTINGS, rounds=4)).fit(ready)
+    expected = booster.transform(vectors.withColumn("features", array_to_vector(F.col("features"))))
+    assert_same(model.predict(vectors).drop("features"), expected.drop("features"))
+
+
+def test_any_number_of_assets_is_fitted_in_waves_and_scored_by_the_same_plan(spark, monkeypatch):
+    monkeypatch.setattr("barloom.models.per_asset.MODELS_AT_ONCE", 2)
+    bars = spark.range(200).selectExpr("id % 4 AS asset_id", "id AS ts", "sin(id) AS x", "double(id % 4) AS target")
+    few = PerAssetModel.fit(bars, ["x"], TreeSettings(rounds=1))
+    assert_same(few.predict(bars), bars.withColumn("prediction", F.col("target")))
+
+    copies = few.table.withColumn("asset_id", F.explode(F.sequence("asset_id", F.lit(19_999), F.lit(4))))
+    many = replace(few, table=materialize(copies))
+    assert len(physical_plan(many.predict(bars)).splitlines()) == len(physical_plan(few.predict(bars)).splitlines())
+    monkeypatch.setattr("barloom.models.per_asset._BROADCAST_BYTES", 0)
+    shuffled = replace(few).predict(bars)
+    assert "_salt" in physical_plan(shuffled)
+    assert_same(shuffled, few.predict(bars))
+
+
 def test_live_template_holds_the_batch_predictions(spark, awkward, per_asset, tmp_path, with_block_rows):
     data, model = awkward.data, per_asset[1]
     job = LiveTemplate(spark, tmp_path, data.assets(), model, data.template())
@@ -186,6 +241,11 @@ def test_live_template_holds_the_batch_predictions(spark, awkward, per_asset, tm
         filled,
         template.assign(scored=answer.notna(), target=answer.fillna(template.target))[["row_id", "scored", "target"]],
     )
+    asked = awkward.frame("stream_bars")[["row_id", *KEY]].merge(template)
+    asked = asked.merge(answers[[*KEY, "prediction"]], how="left")
+    written = asked.assign(scored=asked.prediction.notna(), target=asked.prediction.fillna(asked.target))
+    assert not written.scored.all()
+    assert_same(job.answers.read(), written[["row_id", "scored", "target", *KEY]])
 
 
 def test_evaluator_prefers_the_better_prediction(rows):
