@@ -22,8 +22,11 @@ def per_column(rows: DataFrame, columns: Sequence[str], *measures: Column, keep:
 
     Measures named ``n_...`` are counts, and are 0 if there are no rows.
     """
-    found = melt(rows, columns, keep).groupBy("place").agg(*measures)
-    names = small_table(rows.sparkSession, enumerate(columns), "place int, column_name string")
+    return _with_column_names(melt(rows, columns, keep).groupBy("place").agg(*measures), columns)
+
+
+def _with_column_names(found: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = small_table(found.sparkSession, enumerate(columns), "place int, column_name string")
     return names.join(found, "place", "left").fillna(0, [name for name in found.columns if name.startswith("n_")])
 
 
@@ -85,6 +88,26 @@ def null_profile(raw_bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).drop("place")
 
 
+def compare_columns(columns: Sequence[str], **versions: DataFrame) -> DataFrame:
+    """Compare two named versions of some columns on the bars that both have, with one row per ``feature``.
+
+    Bars are counted by which versions are null there, and on the others the values are compared.
+    """
+    one, other = versions
+    left, right = (rows.select(*KEY, F.array(*columns).alias(name)) for name, rows in versions.items())
+    cells = left.join(right, list(KEY)).select(F.posexplode(F.arrays_zip(one, other)).alias("place", "value"))
+    first, second = F.col("value")[one], F.col("value")[other]
+    found = cells.groupBy("place").agg(
+        F.count("*").alias("n_bars"),
+        F.count_if(first.isNull() & second.isNotNull()).alias(f"n_null_{one}"),
+        F.count_if(first.isNotNull() & second.isNull()).alias(f"n_null_{other}"),
+        F.count_if(first.isNull() & second.isNull()).alias("n_null_both"),
+        F.avg(F.abs(first - second)).alias("mean_abs_diff"),
+        F.max(F.abs(first - second)).alias("max_abs_diff"),
+    )
+    return _with_column_names(found, columns).drop("place").withColumnRenamed("column_name", "feature")
+
+
 def rank_by_nulls(bars: DataFrame, columns: Sequence[str], test_start: int = TEST_START) -> DataFrame:
     """Order columns by their number of nulls, most first, and flag those without any value."""
     missing = F.isnull("value")

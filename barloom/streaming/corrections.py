@@ -1,37 +1,29 @@
 """Aggregates that stay exact however late or often a row arrives.
 
 A watermark would drop very late rows, and without one Spark's state store would hold every id
-forever. These jobs keep what they have seen in a Parquet log partitioned by time instead, and each
-micro-batch reads back only the periods that it touches. An attempt that fails may leave rows in the
-log twice; that is harmless, because repeats count once anyway.
+forever. These jobs keep what they have seen in a Parquet log instead, and each micro-batch reads
+back only the minutes that it touches.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import period_number, utc_month
+from barloom.functions.clock import epoch_day, utc_month
 from barloom.operators.cleaning import clean
-from barloom.operators.joins import attach_weights
+from barloom.operators.joins import attach_weights, weights_of
 from barloom.operators.metrics import weighted_moments, with_labels
 from barloom.operators.moments import MOMENTS, correlation, pool_moments
 from barloom.operators.ticks import build_bars, usable_trades
-from barloom.schema import DAY, FORECAST_KEY, KEY, TS
-from barloom.sources.table import Table, days_of, on_days
+from barloom.schema import FORECAST_KEY, KEY, TS
+from barloom.sources.table import Table, on_days
 from barloom.streaming.job import StreamingJob
-
-_PERIOD_DAYS = 32
+from barloom.streaming.log import BatchLog, Minutes
 
 
-def _log_and_read_back(path: str, rows: DataFrame, days: Sequence[int]) -> DataFrame:
-    """Append rows to a log, and return all that it holds for the periods of their ``days``."""
-    if not days:
-        return rows
-    dated = rows.withColumn("period", period_number(_PERIOD_DAYS * DAY))
-    dated.hint("rebalance", "period").sortWithinPartitions("period", TS).write.parquet(path, "append", "period")
-    folders = [f"{path}/period={period}" for period in sorted({day // _PERIOD_DAYS for day in days})]
-    return rows.sparkSession.read.schema(rows.schema).parquet(*folders).where(on_days(days))
+def _stage_with_times(job: StreamingJob, rows: DataFrame) -> tuple[DataFrame, Minutes, list[int]]:
+    """Stage a micro-batch's rows, and find their first and last minute and their days."""
+    staged, found = job.stage_and_measure(rows, first=F.min(TS), last=F.max(TS), days=F.collect_set(epoch_day()))
+    return staged, (found["first"] or 0, found["last"] or 0), list(found["days"])
 
 
 class BarBuilder(StreamingJob):
@@ -40,14 +32,14 @@ class BarBuilder(StreamingJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.bars = Table(spark, self.folder / "bars")
+        self.trades = BatchLog(spark, self.folder / "trades")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Log the trades and upsert the bars of their minutes."""
-        trades = self.stage(usable_trades(rows).dropDuplicates(["trade_id"]))
-        days = days_of(trades)
-        logged = _log_and_read_back(self.folder / "trades", trades, days)
-        rebuilt = build_bars(logged, F.max("received_at").alias("last_received_at"))
-        self.bars.upsert(rebuilt.join(trades.select(*KEY).distinct(), list(KEY), "left_semi"), days=days)
+        trades, minutes, days = _stage_with_times(self, usable_trades(rows).dropDuplicates(["trade_id"]))
+        self.trades.append(trades.sortWithinPartitions(TS), batch_id)
+        logged = self.trades.read(minutes).join(trades.select(*KEY).distinct(), list(KEY), "left_semi")
+        self.bars.upsert(build_bars(logged, F.max("received_at").alias("last_received_at")), days=days)
         self.bars.discard_own_versions()
         self.commit(batch_id)
 
@@ -67,14 +59,14 @@ class ScoreTracker(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, bars: DataFrame, assets: DataFrame):
         super().__init__(spark, path)
         self.bars = bars
-        self.assets = assets
+        self.assets = weights_of(assets)
+        self.seen = BatchLog(spark, self.folder / "seen")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Pool the moments of the forecasts that are new with those of all earlier ones."""
-        forecasts = self.stage(clean(rows, FORECAST_KEY))
-        days = days_of(forecasts)
-        keys = forecasts.select(*FORECAST_KEY, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        seen_before = _log_and_read_back(self.folder / "seen", keys, days).where(F.col("batch_id") < batch_id)
+        forecasts, minutes, days = _stage_with_times(self, clean(rows, FORECAST_KEY))
+        self.seen.append(forecasts.select(*FORECAST_KEY, F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
+        seen_before = self.seen.read(minutes).where(F.col("batch_id") < batch_id)
         new = forecasts.join(seen_before, list(FORECAST_KEY), "left_anti")
 
         labelled = attach_weights(with_labels(new, self.bars.where(on_days(days))), self.assets)

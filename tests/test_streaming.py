@@ -1,13 +1,21 @@
 """Streams give the batch result however their input is grouped, replayed or interrupted."""
 
+import os
+from datetime import UTC, datetime
+
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from barloom.features.columns import MODEL_INPUTS
 from barloom.features.sets import TAIL_BARS
 from barloom.plans import live
 from barloom.runtime import small_table
-from barloom.schema import FEED_SCHEMA, TEST_START
+from barloom.schema import FEED_SCHEMA, TEST_START, TRADE_SCHEMA
+from barloom.sources.files import Folder
+from barloom.streaming import log
 from barloom.streaming.corrections import BarBuilder, ScoreTracker
 from barloom.streaming.feed import BarIntake
 from barloom.streaming.job import StreamingJob, read_stream
@@ -101,6 +109,66 @@ def test_running_query_counts_a_resent_batch_once(spark, tmp_path):
     assert column_of(job.replays.read(), "ts") == [120]
 
 
+def test_a_recording_that_has_grown_is_replayed_on(spark, awkward, tmp_path):
+    feed, forecasts = awkward.data.raw("live_feed"), awkward.data.raw("forecasts")
+    half = feed.where(F.col("batch_no") <= feed.approxQuantile("batch_no", [0.5], 0)[0])
+    for recording in (half, feed, feed):
+        result = replay(BarIntake(spark, tmp_path / "bars"), recording, "batch_no", deliveries=1)
+    assert_same(result, awkward.sql("stream_bars"))
+
+    for recording in (forecasts.where("fold = 0"), forecasts):
+        job = ScoreTracker(spark, tmp_path / "scores", awkward.data.bars(), awkward.data.assets())
+        result = replay(job, recording, "ts", deliveries=1)
+    assert_same(result, awkward.sql("stream_weighted_correlation"), atol=1e-10)
+
+
+def test_the_second_half_of_a_split_batch_is_refused(spark, tmp_path):
+    job = BarIntake(spark, tmp_path)
+    job.handle(_feed(spark, (1, 60, 1.0), (2, 120, 2.0)), 0)
+    with pytest.raises(ValueError, match="batch 2 has been handled without"):
+        job.handle(_feed(spark, (2, 180, 3.0)), 1)
+
+
+def test_a_log_merges_its_segments_and_takes_each_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log, "MERGED_AT_ONCE", 3)
+    batches = log.BatchLog(spark, tmp_path)
+    for batch_id in [*range(11), 10]:
+        assert batches.append(_feed(spark, (batch_id, 60 * batch_id, 1.0)), batch_id).first().ts == 60 * batch_id
+    assert column_of(batches.read(), "batch_no") == list(range(11))
+    assert len({os.path.dirname(path) for path in batches.read().inputFiles()}) == 3
+    assert column_of(batches.read((120, 180)), "batch_no") == [2, 3]
+
+
+def test_files_listed_and_read_per_batch_do_not_grow_with_the_stream(spark, tmp_path, monkeypatch):
+    job, touched, find, read = BarBuilder(spark, tmp_path), [], Folder.find, DataFrameReader.parquet
+
+    def counted(paths):
+        touched[-1] += len(paths)
+        return paths
+
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: counted(find(folder, pattern)))
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: read(reader, *counted(paths)))
+    for minute in range(12):
+        instant = datetime.fromtimestamp(60 * minute + 60, UTC)
+        touched.append(0)
+        job.handle(small_table(spark, [(minute, 1, instant, instant, 1.0, 1.0)], TRADE_SCHEMA), minute)
+    assert touched[11] == touched[3]
+    assert job.result().count() == 12
+
+
+def test_audit_compares_live_and_stored_inputs(awkward):
+    both = awkward.live_features.merge(awkward.frame("model_matrix"), on=["asset_id", "ts"], suffixes=("", "_stored"))
+
+    def audit(name):
+        now, stored = both[name], both[f"{name}_stored"]
+        nulls = (now.isna() & stored.notna(), now.notna() & stored.isna(), now.isna() & stored.isna())
+        return name, len(both), *(each.sum() for each in nulls), (now - stored).abs().mean(), (now - stored).abs().max()
+
+    result = awkward.run(live.audit_live_features)
+    assert result.columns == "feature n_bars n_null_live n_null_stored n_null_both mean_abs_diff max_abs_diff".split()
+    assert_same(result, pd.DataFrame(map(audit, MODEL_INPUTS), columns=result.columns), atol=1e-8)
+
+
 def test_running_mean_keeps_its_state_until_it_is_reset(spark, tmp_path):
     job = RunningMean(spark, tmp_path, rows=3)
     for batch_id, close in enumerate([None, 2.0, None, 6.0]):
