@@ -21,8 +21,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows with the same bytes keep one, that with the smallest id. Null and empty texts are the same."""
-    return exact_dedup.drop_copies(docs)
+    """Of texts that differ at most in the case of A to Z keep one row, that with the smallest id.
+
+    Null and empty texts are the same, and a repeated row is a copy.
+    """
+    return exact_dedup.drop_copies(docs, fold_case=True)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
