@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from barloom.llm.arrays import bounds_of, ranges, run_starts
-from barloom.llm.chunks import Tokens, ids_column, ids_type, tokenized
+from barloom.llm.chunks import Tokens, ids_column, ids_type, require_safe_cuts, tokenized
 from barloom.llm.corpus import DOC_ID, texts_of
 
 _NONE = -1
@@ -77,6 +77,7 @@ class Vocabulary:
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        require_safe_cuts(self._words, self._special)
 
         letters = sorted(pre_tokenizers.ByteLevel.alphabet())
         self._letter_ids = np.zeros((2, ord(letters[-1]) + 1), np.int32)

@@ -1,7 +1,8 @@
 """Tokenizing each distinct stretch of a partition's text once.
 
-No BPE token reaches from a visible character into the ASCII white space that follows it. Texts can
-therefore be cut at these places into *chunks*, mostly a space and a word, which repeat a great deal.
+No BPE token reaches from a visible character into the ASCII white space that follows it, or from a letter into
+a full stop or comma. Texts can therefore be cut at these places into *chunks*, mostly a space and a word, which
+repeat a great deal.
 """
 
 import os
@@ -29,13 +30,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def chunk_starts(data: np.ndarray) -> np.ndarray:
-    """Places in UTF-8 text where a space or line feed follows a character that is certainly not white space."""
-    places = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
+    """The places at which UTF-8 text is cut. Where the character before might be white space, it is not."""
+    before, here = data[:-1], data[1:]
+    after_visible = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
+    after_letter = ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    places = np.flatnonzero(after_visible | after_letter) + 1
     doubtful = data[places - 1] >= 0x80
     doubtful[doubtful] = np.isin(data[places[doubtful] - 2], _BEFORE_SPACE_END)
     return places[~doubtful]
 
 
+def require_safe_cuts(words_of: Callable[[str], list[str]], special_tokens: Iterable[str]) -> None:
+    """Refuse a tokenizer whose words or special tokens reach across the places at which texts are cut."""
+
+    def chunks_of(text: str) -> list[str]:
+        return _cut(pa.array([text]))[0].to_pylist()
+
+    probe = "It's one, two.three.\n\n  4 ?\n- é ...\t end,\n"
+    in_chunks = [word for chunk in chunks_of(probe) for word in words_of(chunk)]
+    if in_chunks != words_of(probe) or any(len(chunks_of(token)) > 1 for token in special_tokens):
+        raise ValueError("this tokenizer's words do not end at white space and punctuation")
+
+
 def tokenized(
     batches: Iterable[pa.RecordBatch], encode_chunks: Callable[[pa.Array], Tokens]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -16,7 +16,7 @@ import zlib
 import numpy as np
 
 SCALE_BITS = 20
-MAX_LANES = 1024
+MAX_LANES = 4096
 SEGMENT_STEPS = 512
 
 _HEADER = "<4sIIII"

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from barloom.llm.arrays import arrow_schema, batches_of, bounds_of, flat_bytes, rows_of, slices, strings_of
-from barloom.llm.chunks import Tokens, chunk_starts, ids_column, ids_type, tokenized
+from barloom.llm.chunks import Tokens, chunk_starts, ids_column, ids_type, require_safe_cuts, tokenized
 from barloom.llm.corpus import DOC_ID, KEY, TEXT, Corpus
 from barloom.llm.rans import Coder, scaled_frequencies
 from barloom.llm.steps import steps
 from barloom.sources.files import Folder
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 22
 SHARD_BYTES = 44 << 20
 # Beyond this many shards they grow instead, which bounds the one number per shard that is collected.
 MAX_SHARDS = 200_000
@@ -54,7 +54,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
         shard_starts = bounds_of([sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)])
         frequencies = scaled_frequencies(counts)
         _coded_blocks(plain, frequencies, shard_starts).write.parquet(folder / "blocks", compression="none")
-    folder.create_json("table.json", {"n_tokens": int(counts.sum()), "end_id": end_id, "frequencies": frequencies.tolist()})
+    table = {"n_tokens": int(counts.sum()), "end_id": end_id, "frequencies": frequencies.tolist()}
+    folder.create_json("table.json", table)
 
 
 def read_tokens(
@@ -169,6 +170,7 @@ def _load(source: str) -> Tokenizer:
     is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     if not is_plain or tokenizer.normalizer is not None or any(token.lstrip or token.rstrip for token in added):
         raise ValueError("only byte-level tokenizers that keep every byte of a text are supported")
+    require_safe_cuts(lambda text: [word for word, _ in splitter.pre_tokenize_str(text)], map(str, added))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
