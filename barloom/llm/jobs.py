@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each applies one operator, with production settings, to all ``documents`` of a data folder."""
+"""Ready-made corpus jobs. Each applies one operator, with production settings, to a folder's ``documents``."""
 
 import logging
 
@@ -50,8 +50,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text with the word-level vocabulary, and give digests of both results."""
-    encoded = bpe.encode_and_decode(read_table(spark, data_dir), tokenizer_file(WORD_VOCABULARY, tokenizer_dir), True)
-    return with_bpe_digests(encoded).drop("ids")
+    vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
+    return with_bpe_digests(bpe.encode_and_decode(read_table(spark, data_dir), vocabulary, packed=True)).drop("ids")
 
 
 def with_bpe_digests(encoded: DataFrame) -> DataFrame:
@@ -150,4 +150,5 @@ def _count(items: Column | str) -> Column:
 
 
 def _listed(spans: Column | str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
