@@ -7,13 +7,14 @@ n-grams, and so most of its vectors, with the word that it stands for.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import mix, owners, sequence_hashes, slices
+from barloom.llm.arrays import bounds_of, mix, owners, sequence_hashes, slices
 from barloom.llm.corpus import DOC_ID, TEXT, texts_of, where_text
 from barloom.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -21,6 +22,8 @@ GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 20
 DIMENSIONS = 8
 
+_BLOCK_WORDS = 4096
+
 
 @dataclass(frozen=True)
 class Training:
@@ -38,38 +41,39 @@ class Training:
     seed: int = 0
 
 
+class _Block(NamedTuple):
+    """Some consecutive rows of a sparse matrix, as the rows, columns and values of their entries."""
+
+    n_rows: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray | float
+
+
 class Bags:
-    """The subword bags of some texts. Each distinct word is cut into n-grams once."""
+    """The subword bags of some texts, as two sparse matrices: texts by words, and words by n-gram buckets.
+
+    Each distinct word is cut into n-grams once. The matrices stay in small blocks, and so do all temporaries.
+    """
 
     def __init__(self, texts: Iterable[pa.Array]):
-        vocabularies, words, holders, counts, self.size, seen = [], [], [], [], 0, 0
-        for some in texts:
-            found = Words(some, NOT_ALPHANUMERIC)
-            coded = found.strings().dictionary_encode()
-            pairs, times = np.unique(owners(found.bounds) << 32 | coded.indices.to_numpy(), return_counts=True)
-            vocabularies.append(coded.dictionary)
-            words.append((pairs & 0xFFFFFFFF).astype(np.int32) + seen)
-            holders.append((pairs >> 32).astype(np.int32) + self.size)
-            counts.append(times.astype(np.float32))
-            self.size, seen = self.size + len(some), seen + len(coded.dictionary)
-        vocabulary = pa.concat_arrays(vocabularies).dictionary_encode()
-        self._word, self._text = vocabulary.indices.to_numpy()[np.concatenate(words)], np.concatenate(holders)
-        self._n_words = len(vocabulary.dictionary)
-        self._bucket, self._bucket_word = _grams(vocabulary.dictionary.to_pylist())
-        self._share = np.concatenate(counts)
-        self._share /= self._sum_by_text(np.bincount(self._bucket_word))[self._text]
+        blocks, vocabularies = zip(*map(_word_counts, texts), strict=True)
+        coded = pa.chunked_array(vocabularies).dictionary_encode().combine_chunks()
+        words = coded.dictionary
+        self._words = [_grams(words[at : at + _BLOCK_WORDS].to_pylist()) for at in range(0, len(words), _BLOCK_WORDS)]
+        self._texts, self._n_words, self.size = blocks, len(words), sum(block.n_rows for block in blocks)
+        n_grams = np.concatenate([np.zeros(0), *(np.bincount(block.rows) for block in self._words)])
+        for block, start in zip(blocks, bounds_of([len(each) for each in vocabularies]), strict=False):
+            block.columns[:] = coded.indices.to_numpy()[start + block.columns]
+            block.values[:] /= _times([block], n_grams)[block.rows]
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """For each text the mean, over its subwords, of a value per bucket; 0 if it has none."""
-        return self._sum_by_text(np.bincount(self._bucket_word, values[self._bucket], self._n_words))
+        return _times(self._texts, _times(self._words, values))
 
     def back(self, values: np.ndarray, power: int = 1) -> np.ndarray:
         """For each bucket the sum of a value per text, weighted by a power of the bucket's share of that text."""
-        by_word = np.bincount(self._word, values[self._text] * self._share**power, self._n_words)
-        return np.bincount(self._bucket, by_word[self._bucket_word], BUCKETS)
-
-    def _sum_by_text(self, by_word: np.ndarray) -> np.ndarray:
-        return np.bincount(self._text, by_word[self._word] * self._share, self.size)
+        return _times_transposed(self._words, _times_transposed(self._texts, values, self._n_words, power), BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training | None = None)
     that share an id, one text is used. Without any labelled text, every score is 0.
     """
     training = training or Training()
-    sample = _sample(texts_of(docs), labels, training)
+    sample = draw_sample(texts_of(docs), labels, training)
     if not len(sample):
         return Classifier(np.zeros(0, int), np.zeros((0, DIMENSIONS)), np.zeros((2, DIMENSIONS)), np.array([0, -np.inf]))
     bags = Bags(part[TEXT] for part in slices(sample.to_batches(), TEXT))
@@ -149,7 +153,7 @@ def fit(bags: Bags, toxic: np.ndarray, training: Training) -> Classifier:
     return Classifier(buckets[used], classifier.embeddings[used], weights, biases)
 
 
-def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The sampled labels and texts. They are chosen by id and size, so only chosen texts are moved."""
     known = labels.select(F.col(DOC_ID).cast("long"), F.col("toxic").try_cast("int")).where(F.col("toxic").isin(0, 1))
     sizes = texts.groupBy(DOC_ID).agg(F.max(F.octet_length(TEXT)).alias("n_bytes"))
@@ -158,20 +162,42 @@ def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table
     drawn = labelled.where(F.col("n_bytes") <= training.max_bytes).orderBy(*draw).limit(training.max_rows)
     drawn = drawn.withColumn("n_bytes", F.sum("n_bytes").over(Window.orderBy(*draw)))
     chosen = F.broadcast(drawn.where(F.col("n_bytes") <= training.max_bytes))
-    return texts.join(chosen, DOC_ID).groupBy(DOC_ID, "toxic").agg(F.max(TEXT).alias(TEXT)).toArrow().sort_by(DOC_ID)
+    return texts.join(chosen, DOC_ID).groupBy(DOC_ID, "toxic").agg(F.max(TEXT).alias(TEXT)).orderBy(DOC_ID).toArrow()
 
 
-def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each n-gram of the lower-cased words, which are marked at both ends, and its word's number."""
-    letters = np.frombuffer("".join(f"<{word}>" for word in words).lower().encode("utf-32-le"), "<u4")
-    word_at, mixed = np.cumsum(letters == ord("<"), dtype=np.int32) - 1, mix(letters)
-    buckets, holders = [], []
+def _word_counts(texts: pa.Array) -> tuple[_Block, pa.Array]:
+    """How often each text has each of the distinct words, and those words."""
+    found = Words(texts, NOT_ALPHANUMERIC)
+    coded = found.strings().dictionary_encode()
+    pairs, counts = np.unique(owners(found.bounds) << 32 | coded.indices.to_numpy(), return_counts=True)
+    rows = (pairs >> 32).astype(np.min_scalar_type(len(texts)))
+    return _Block(len(texts), rows, pairs.astype(np.int32), counts.astype(np.float32)), coded.dictionary
+
+
+def _grams(words: list[str]) -> _Block:
+    """The buckets of the n-grams of each word, lower-cased and marked at both ends."""
+    letters = np.frombuffer(f"<{'><'.join(words)}>".lower().encode("utf-32-le"), "<u4")
+    word_at, mixed = np.cumsum(letters == ord("<"), dtype=np.uint16) - 1, mix(letters)
+    rows, buckets = [], []
     for size in GRAM_SIZES:
         hashes = sequence_hashes(mixed, size)
         inside = word_at[: len(hashes)] == word_at[size - 1 :]
+        rows.append(word_at[: len(hashes)][inside])
         buckets.append((hashes[inside] & np.uint64(BUCKETS - 1)).astype(np.int32))
-        holders.append(word_at[: len(hashes)][inside])
-    return np.concatenate(buckets), np.concatenate(holders)
+    return _Block(len(words), np.concatenate(rows), np.concatenate(buckets), 1.0)
+
+
+def _times(matrix: Iterable[_Block], vector: np.ndarray) -> np.ndarray:
+    products = (np.bincount(rows, vector.take(columns) * values, n_rows) for n_rows, rows, columns, values in matrix)
+    return np.concatenate([np.zeros(0), *products])
+
+
+def _times_transposed(matrix: Iterable[_Block], vector: np.ndarray, n_columns: int, power: int = 1) -> np.ndarray:
+    product = np.zeros(n_columns)
+    for n_rows, rows, columns, values in matrix:
+        np.add.at(product, columns, vector.take(rows) * values**power)
+        vector = vector[n_rows:]
+    return product
 
 
 def _scorer(classifier: Classifier) -> Callable[[Column | str], Column]:
