@@ -30,14 +30,16 @@ class Training:
     """How a classifier is fitted. It learns from at most ``max_rows`` whole texts of at most ``max_bytes`` together.
 
     The rows are drawn by a hash of their id. ``sparsity`` is the evidence, in standard errors, that an n-gram
-    needs to get a vector at all; it keeps the classifier from learning its sample by heart.
+    needs to get a vector at all; it keeps the classifier from learning its sample by heart. In each epoch a
+    random share of every bag, up to ``dropout``, counts as unknown, as it would if its words were misspelled.
     """
 
     max_rows: int = 20_000
     max_bytes: int = 48 << 20
     epochs: int = 80
     rate: float = 0.1
-    sparsity: float = 0.35
+    sparsity: float = 0.25
+    dropout: float = 0.6
     seed: int = 0
 
 
@@ -85,11 +87,11 @@ class Classifier:
     weights: np.ndarray
     biases: np.ndarray
 
-    def chances(self, bags: Bags) -> np.ndarray:
+    def chances(self, bags: Bags, known_share: np.ndarray | float = 1.0) -> np.ndarray:
         """The chance that each text is toxic. The layer is linear, so it can be applied before the average."""
         leanings = np.zeros(BUCKETS)
         leanings[self.buckets] = self.embeddings @ (self.weights[1] - self.weights[0])
-        return 0.5 + 0.5 * np.tanh((bags.average(leanings) + self.biases[1] - self.biases[0]) / 2)
+        return 0.5 + 0.5 * np.tanh((known_share * bags.average(leanings) + self.biases[1] - self.biases[0]) / 2)
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training | None = None) -> Classifier:
@@ -101,7 +103,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training | None = None)
     training = training or Training()
     sample = draw_sample(texts_of(docs), labels, training)
     if not len(sample):
-        return Classifier(np.zeros(0, int), np.zeros((0, DIMENSIONS)), np.zeros((2, DIMENSIONS)), np.array([0, -np.inf]))
+        never_toxic = np.array([0, -np.inf])
+        return Classifier(np.zeros(0, int), np.zeros((0, DIMENSIONS)), np.zeros((2, DIMENSIONS)), never_toxic)
     bags = Bags(part[TEXT] for part in slices(sample.to_batches(), TEXT))
     return fit(bags, sample["toxic"].to_numpy(), training)
 
@@ -127,14 +130,16 @@ def fit(bags: Bags, toxic: np.ndarray, training: Training) -> Classifier:
     penalty = training.sparsity * noise[buckets, None]
     # An n-gram is a tiny share of its bag, so embeddings must move further than the layer to have an effect.
     rates = (100 * training.rate, training.rate, training.rate)
-    weights = np.random.default_rng(training.seed).normal(size=(2, DIMENSIONS)) / DIMENSIONS**0.5
+    random = np.random.default_rng(training.seed)
+    weights = random.normal(size=(2, DIMENSIONS)) / DIMENSIONS**0.5
     biases = np.log(np.bincount(toxic, minlength=2) + 0.5)
     parameters = (np.zeros((len(buckets), DIMENSIONS), np.float32), weights, biases)
     classifier = Classifier(buckets, *parameters)
     momenta, squares = [np.zeros_like(values) for values in parameters], [0.0] * len(parameters)
     for epoch in range(1, training.epochs + 1):
-        errors = classifier.chances(bags) - toxic
-        pull = bags.back(errors)[buckets].astype(np.float32)
+        known_share = random.uniform(1 - training.dropout, 1, bags.size)
+        errors = classifier.chances(bags, known_share) - toxic
+        pull = bags.back(known_share * errors)[buckets].astype(np.float32)
         gradients = (
             np.outer(pull, (weights[1] - weights[0]).astype(np.float32)),
             np.outer([-1, 1], pull @ classifier.embeddings),
