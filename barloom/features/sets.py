@@ -64,6 +64,12 @@ def window_features(bars: DataFrame) -> DataFrame:
     return _narrow(ranked, *columns.WINDOW)
 
 
+def average_features(bars: DataFrame) -> DataFrame:
+    """The moving averages of close and volume, which only the per-asset models take as inputs."""
+    blocks = split_into_blocks(_narrow(bars, "close", "volume"), before=LOOKBACK)
+    return merge_blocks(blocks.withColumns(_moving_statistics())).select(*KEY, *columns.AVERAGES)
+
+
 def trend_features(bars: DataFrame) -> DataFrame:
     """MACD and the average directional index."""
     prices = _narrow(bars, "high", "low", "close")

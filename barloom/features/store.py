@@ -181,14 +181,20 @@ class FeatureStore:
         self._update_tails()
         return first_minute
 
-    def preview(self, delivery: DataFrame, assets: DataFrame, names: Sequence[str]) -> DataFrame:
-        """The delivered bars with the base and the named sets as a refresh would give them; stores nothing."""
+    def preview(
+        self, delivery: DataFrame, assets: DataFrame, names: Sequence[str], unstored: Sequence[FeatureSet] = ()
+    ) -> DataFrame:
+        """The delivered bars with the base and the named sets as a refresh would give them; stores nothing.
+
+        The ``unstored`` sets come too. If they are resumable, they must need no more than the tail's prices.
+        """
         since = delivery.agg(F.min(TS)).first()[0]
         if since is None:
-            return self.load([BASE, *names]).limit(0)
+            return _side_by_side([self.load([BASE, *names]).limit(0), *(each.rows(delivery) for each in unstored)])
         stored = self._table(BASE).read(since=since)
         recent = materialize(overlay(stored, sets.base_features(delivery, assets)))
-        continued = self._continued(names, recent, since, days_of(recent))
+        wanted = [*(self._derived[name] for name in names), *unstored]
+        continued = self._continued(wanted, recent, since, days_of(recent))
         parts = run_concurrently(self.spark, materialize, continued.values())
         return sets.public_columns(_side_by_side([recent.join(delivery, list(KEY), "left_semi"), *parts]))
 
@@ -215,22 +221,22 @@ class FeatureStore:
         delivery = self._last_delivery(BASE)
         recent = self._table(BASE).read(since=delivery["since"])
         days, notes = days_of(recent), {"delivery": delivery}
-        continued = self._continued(names, recent, delivery["since"], days)
+        continued = self._continued([self._derived[name] for name in names], recent, delivery["since"], days)
         run_concurrently(self.spark, lambda name: self._table(name).upsert(continued[name], notes, days), names)
 
     def _continued(
-        self, names: Sequence[str], recent: DataFrame, since: int, days: Sequence[int]
+        self, wanted: Sequence[FeatureSet], recent: DataFrame, since: int, days: Sequence[int]
     ) -> dict[str, DataFrame]:
         """Each set's rows for the ``recent`` base bars of some days, which follow the stored ones before ``since``."""
         tail = materialize(self._tail_before(since))
 
-        def rows(name: str) -> DataFrame:
-            compute = self._derived[name].rows
-            if self._derived[name].resumable:
+        def rows(feature_set: FeatureSet) -> DataFrame:
+            compute = feature_set.rows
+            if feature_set.resumable:
                 return resume(compute, tail, recent, since, len(days) * DAY // MINUTE)
             return compute(self._table(BASE).read(until=since).unionByName(recent)).where(F.col(TS) >= since)
 
-        return {name: rows(name) for name in names}
+        return {each.name: rows(each) for each in wanted}
 
     def _tail_source(self) -> dict:
         """What the stored tails must be made from: this generation of these sets."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.features import columns, sets
-from barloom.features.store import BASE
+from barloom.features.store import BASE, FeatureSet
 from barloom.models import baselines, diagnostics, training
 from barloom.models.base import Learner
 from barloom.models.boosting import TreeSettings
@@ -19,7 +19,7 @@ from barloom.models.trees import BoostedTrees, TreeModel
 from barloom.operators.cleaning import double_columns
 from barloom.operators.joins import attach_weights, only_listed
 from barloom.operators.metrics import weighted_correlation
-from barloom.operators.selection import leading_assets, overlay
+from barloom.operators.selection import leading_assets
 from barloom.operators.splits import Fold, FoldLayout, Holdout, HoldoutSplitter, Timeline, labelled, training_period
 from barloom.plans.workspace import Workspace
 from barloom.runtime import materialize, run_concurrently, small_table
@@ -37,6 +37,7 @@ TUNING_TRIALS = tuple(
     for leaves, inputs, rows in [(4, 0.5, 1.0), (4, 0.25, 0.5), (8, 0.5, 0.5), (8, 0.25, 1.0)]
 )
 
+_AVERAGES = FeatureSet("averages", "Moving averages of close and volume", sets.average_features, resumable=True)
 _CURVE = "learning_curve"
 _SCORED_SCHEMA = "asset_id bigint, ts bigint, target double, prediction double, score double"
 
@@ -202,7 +203,7 @@ def score_saved_model(
     """Predict and score the supplemental bars with the model or run saved in ``model_dir``, of whatever kind.
 
     The default is the model of :func:`ridge_holdout`, which is run first if the workspace lacks it.
-    Inputs continue from the history, so the new bars need no warm-up.
+    Inputs continue from the feature store, so the new bars need no warm-up.
     """
     data, space = MarketData(spark, data_dir), Workspace(spark, workspace)
     model = space.model(model_dir, ridge_holdout, data_dir)
@@ -258,13 +259,9 @@ def score_saved_ensemble(
 
 
 def _delivery_inputs(data: MarketData, space: Workspace, inputs: Sequence[str]) -> DataFrame:
-    """The supplemental bars with their inputs over the merged history, from the store if it has sets for all."""
-    delivery = data.supplemental_bars()
-    if set(columns.AVERAGES).isdisjoint(inputs):
-        names = columns.sets_with(inputs)
-        return space.built_store(data, names).preview(delivery, data.assets(), names)
-    merged = materialize(overlay(data.bars(), delivery))
-    return sets.public_columns(sets.model_matrix(merged, data.assets())).join(delivery, list(KEY), "left_semi")
+    """The supplemental bars with their inputs over the merged history, continued from the feature store."""
+    names, unstored = columns.sets_with(inputs), [] if set(columns.AVERAGES).isdisjoint(inputs) else [_AVERAGES]
+    return space.built_store(data, names).preview(data.supplemental_bars(), data.assets(), names, unstored)
 
 
 def _stored_and_scored(predicted: DataFrame, table: Table, data: MarketData) -> DataFrame:
