@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.steps import store
+from barloom.operators.joins import BROADCAST_ROWS
 
 DOC_ID = "doc_id"
 TEXT = "text"
@@ -37,8 +38,10 @@ class Corpus:
         return self._rows.select(KEY, F.col(DOC_ID).cast("long"), readable(TEXT).alias(TEXT))
 
     def without(self, dropped: DataFrame) -> DataFrame:
-        """The rows as they came in, less those whose ``key`` is in ``dropped``."""
-        return self._rows.join(dropped.select(KEY), KEY, "left_anti").drop(KEY).toDF(*self._names)
+        """The rows as they came in, less those whose ``key`` is in ``dropped``. If these are few, no text moves."""
+        keys = store(dropped.select(KEY))
+        keys = keys.hint("broadcast" if keys.count() <= BROADCAST_ROWS else "merge")
+        return self._rows.join(keys, KEY, "left_anti").drop(KEY).toDF(*self._names)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

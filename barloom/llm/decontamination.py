@@ -45,7 +45,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which :func:`find_overlaps` hits no word, with all their columns."""
     corpus = Corpus(docs)
-    return corpus.without(store(_judge(corpus, benchmark, window_words).where(F.size("hit_words") > 0).select(KEY)))
+    return corpus.without(_judge(corpus, benchmark, window_words).where(F.size("hit_words") > 0))
 
 
 def _judge(corpus: Corpus, benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.corpus import DOC_ID, KEY, TEXT, Corpus, ascii_lower
 from barloom.llm.groups import with_group_totals
-from barloom.llm.steps import store
+from barloom.llm.steps import steps, store
 
 Keep = Literal["smallest", "largest"]
 
@@ -28,7 +28,7 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", fold_case: bool = Fals
 def drop_copies(docs: DataFrame, keep: Keep = "smallest", fold_case: bool = False) -> DataFrame:
     """The rows that :func:`find_copies` keeps, with all their columns."""
     corpus = Corpus(docs)
-    return corpus.without(store(_judge(corpus, keep, fold_case).where(~F.col("kept")).select(KEY)))
+    return corpus.without(_judge(corpus, keep, fold_case).where(~F.col("kept")))
 
 
 def content_hash(text: str) -> Column:
@@ -45,11 +45,13 @@ def _judge(corpus: Corpus, keep: Keep, fold_case: bool) -> DataFrame:
     hashed = store(corpus.texts.withColumn(TEXT, content).select(KEY, DOC_ID, *digests))
 
     suspects = with_group_totals(hashed.select(KEY, "hash"), ["hash"], [KEY], min_size=2).select(KEY, "hash")
-    members = store(corpus.texts.join(suspects, KEY).withColumn(TEXT, content))
-    copies = with_group_totals(members, ["hash", TEXT], [KEY], min_size=2, keeper=keepers[keep])
+    with steps(corpus.spark) as step:
+        members = step(corpus.texts.join(suspects, KEY).withColumn(TEXT, content))
+        compared = with_group_totals(members, ["hash", TEXT], [KEY], min_size=2, keeper=keepers[keep])
+        copies = store(compared.select(KEY, "keeper", "group_size"))
 
     alone = F.isnull("keeper")
-    return hashed.join(copies.select(KEY, "keeper", "group_size"), KEY, "left").select(
+    return hashed.join(copies.hint("merge"), KEY, "left").select(
         KEY,
         DOC_ID,
         F.when(alone, F.col(DOC_ID)).otherwise(F.col("keeper")[DOC_ID]).alias("keep_id"),

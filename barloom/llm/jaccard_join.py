@@ -54,7 +54,7 @@ def drop_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Dat
     """The rows that :func:`similar_groups` keeps, with all their columns."""
     corpus = Corpus(docs)
     judged = _judge(corpus, _scheme(words, threshold), count_links=False)
-    return corpus.without(store(judged.where(~F.col("kept")).select(KEY)))
+    return corpus.without(judged.where(~F.col("kept")))
 
 
 def _scheme(words: int, threshold: float) -> PartEnum:
@@ -77,10 +77,10 @@ def _judge(corpus: Corpus, scheme: PartEnum, count_links: bool) -> DataFrame:
         linked = store((_components_and_counts if count_links else _components)(seats, links_in, step))
 
     # These joins are between plain shuffles, so adaptive execution splits a large class or component.
-    placed = classes.join(linked.withColumnRenamed("node", "representative"), "representative", "left")
+    placed = classes.hint("merge").join(linked.withColumnRenamed("node", "representative"), "representative", "left")
     placed = placed.withColumn("component", F.coalesce("component", "representative"))
     n_links = [(F.coalesce("n_links", F.lit(0)) + F.col("group_size") - 1).alias("n_links")] if count_links else []
-    return placed.join(classes.select(KEY, DOC_ID).toDF("component", "component_id"), "component").select(
+    return placed.hint("merge").join(classes.select(KEY, DOC_ID).toDF("component", "component_id"), "component").select(
         KEY, DOC_ID, "n_shingles", "component_id", *n_links, (F.col(KEY) == F.col("component")).alias("kept")
     )
 

@@ -39,7 +39,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         covered = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
         removed = store(matches.where(position != F.col("earliest")).groupBy(KEY).agg(covered.alias("removed_lines")))
 
-    rows = corpus.texts.join(removed, KEY, "left").select(
+    rows = corpus.texts.join(removed.hint("merge"), KEY, "left").select(
         DOC_ID, F.split(TEXT, "\n").alias("lines"), F.coalesce("removed_lines", F.array()).alias("removed_lines")
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")

@@ -1,6 +1,7 @@
 """Intermediate tables in the shared folder, from which a job goes on when executors are lost."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +12,32 @@ from barloom.sources.files import Folder
 Step = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
+# Settings belong to the session, so steps that change them take turns.
+_turn = threading.Lock()
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table, by default in scratch space, and read them back.
 
-    Spark is asked to free the shuffles behind the table at once, so the disk that a job needs is
-    that of its largest step, not of all its steps together.
+    Spark is asked to free the shuffles behind the table at once, so the disk that a job needs is that of its
+    largest step. It may broadcast only what it has measured, because the size of a compressed file full of
+    copies says nothing about that of its rows. Joins outside a step ask for a merge join for the same reason.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "corpus")
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    with _turn:
+        before = {
+            name: spark.conf.get(name) for name in (_FREE_SHUFFLES, _BROADCAST_BY_ESTIMATE, _BROADCAST_BY_MEASURE)
+        }
+        limit = before[_BROADCAST_BY_MEASURE] or before[_BROADCAST_BY_ESTIMATE]
+        _configure(spark, {_FREE_SHUFFLES: "true", _BROADCAST_BY_ESTIMATE: "-1", _BROADCAST_BY_MEASURE: limit})
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            _configure(spark, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -38,3 +49,11 @@ def steps(spark: SparkSession) -> Iterator[Step]:
         yield lambda rows: store(rows, folder / folder.new_name("step"))
     finally:
         folder.discard_all_own()
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         repeated = repeated_postings(_postings(texts, min_bytes), step)
         marks = _marks(_pieces(texts, repeated, min_bytes), min_bytes)
         by_text = store(marks.groupBy(KEY).agg(F.collect_list(F.array("start", "n_windows")).alias("marks")))
-    return _cut_out(texts.join(by_text, KEY, "left"), min_bytes)
+    return _cut_out(texts.join(by_text.hint("merge"), KEY, "left"), min_bytes)
 
 
 def _postings(texts: DataFrame, min_bytes: int) -> DataFrame:
