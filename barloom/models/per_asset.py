@@ -71,7 +71,7 @@ class PerAssetModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which is finite also for null inputs, and null for an asset without a model."""
         total = f"aggregate({self._contributions()}, 0D, (total, step) -> total + step)"
-        return self._with_trees(rows).select(*rows.columns, F.expr(total).alias(PREDICTION))
+        return self._with_trees(rows).selectExpr(*(f"`{name}`" for name in rows.columns), f"{total} AS {PREDICTION}")
 
     def predict_each_round(self, rows: DataFrame) -> DataFrame:
         """One row per ``round_no`` from 1 and row with a model, with the ``prediction`` of the trees so far."""

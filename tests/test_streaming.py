@@ -72,6 +72,21 @@ def test_live_features_in_small_batches_survive_a_crash_with_bounded_state(
     assert job.state.read().toPandas().asset_id.value_counts().max() <= 3 * TAIL_BARS
 
 
+def test_single_batches_continue_from_a_tail_that_is_stored_only_now_and_then(
+    spark, awkward, tmp_path, with_block_rows
+):
+    feed, statuses = awkward.data.raw("live_feed"), awkward.frame("stream_bars")
+    numbers = sorted(set(statuses.batch_no))[-7:]
+    job = LiveFeatures(spark, tmp_path, awkward.data.assets())
+    job.seed(awkward.data.bars())
+    with with_block_rows(100_000):
+        job.handle(feed.where(F.col("batch_no") < numbers[0]), 0)
+        for batch_id, number in enumerate(numbers, 1):
+            job = LiveFeatures(spark, tmp_path, awkward.data.assets()) if batch_id == 7 else job
+            job.handle(feed.where(F.col("batch_no") == number), batch_id)
+    assert_same(job.result(), awkward.live_features, atol=1e-10)
+
+
 def test_bar_intake_survives_a_crash(spark, awkward, tmp_path, monkeypatch):
     result = _replay_with_a_crash(
         monkeypatch, lambda: BarIntake(spark, tmp_path), awkward.data.raw("live_feed"), "batch_no"
