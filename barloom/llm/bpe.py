@@ -26,8 +26,12 @@ from barloom.llm.arrays import bounds_of, ranges, run_starts
 from barloom.llm.chunks import Tokens, ids_column, ids_type, require_safe_cuts, tokenized
 from barloom.llm.corpus import DOC_ID, texts_of
 
+# A larger partition is indexed in portions of so much text, which bounds a task's memory.
+PORTION_BYTES = 18 << 20
+
 _NONE = -1
-_CHUNKS_AT_ONCE = 20_000
+_PAIRS_AT_ONCE = 1 << 18
+_STRINGS_AT_ONCE = 10_000
 
 
 def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
@@ -98,12 +102,13 @@ class Vocabulary:
     def encode(self, chunks: pa.Array) -> Tokens:
         """The tokens of some stretches of text."""
         found, counts = [], []
-        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            lists = [self._words(chunk) for chunk in chunks[start : start + _CHUNKS_AT_ONCE].to_pylist()]
+        for some in _as_lists(chunks):
+            lists = list(map(self._words, some))
             found.append(pa.array([word for words in lists for word in words], pa.string()))
             counts += map(len, lists)
         words = pa.concat_arrays(found).dictionary_encode()
-        ids, bounds = self._merges.apply(*self._symbols(words.dictionary.to_pylist()))
+        symbols, sizes = map(np.concatenate, zip(*map(self._symbols, _as_lists(words.dictionary)), strict=True))
+        ids, bounds = self._merges.apply(symbols, bounds_of(sizes))
         numbers = words.indices.to_numpy()
         lengths = np.diff(bounds)[numbers]
         return ids[ranges(bounds[numbers], lengths)], bounds_of(lengths)[bounds_of(counts)]
@@ -124,7 +129,8 @@ class Vocabulary:
                 words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
         return words
 
-    def _symbols(self, words: list[str]) -> Tokens:
+    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' symbols before any merge, and how many each word has."""
         special = {place: self._special[word[1:]] for place, word in enumerate(words) if word[0] == " "}
         for place in special:
             words[place] = " "
@@ -133,7 +139,7 @@ class Vocabulary:
         symbols, last = self._letter_ids[0, letters], bounds[1:] - 1
         symbols[last] = self._letter_ids[1, letters[last]]
         symbols[bounds[list(special)]] = list(special.values())
-        return symbols, bounds
+        return symbols, np.diff(bounds)
 
 
 class Merges:
@@ -151,8 +157,8 @@ class Merges:
         """Merge the symbols of many words, none of them empty, as far as the rules go."""
         # The place _NONE is one more at the end, with a symbol that pairs with nothing.
         symbols = np.append(symbols, np.int32(_NONE))
-        places = np.arange(len(symbols), dtype=np.int32)
-        following, preceding, rank_at = places + 1, places - 1, np.full_like(places, _NONE)
+        following = np.arange(1, len(symbols) + 1, dtype=np.int32)
+        preceding, rank_at = following - 2, np.full_like(following, _NONE)
         following[bounds[1:] - 1] = preceding[bounds[:-1]] = following[_NONE] = _NONE
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -167,8 +173,8 @@ class Merges:
                     heapq.heappush(active, rank)
                 index.setdefault(rank, []).append(at[start:end])
 
-        for some in np.array_split(places, len(places) // (1 << 18) + 1):
-            list_pairs(some)
+        for first, end in pairwise([*range(0, len(symbols), _PAIRS_AT_ONCE), len(symbols)]):
+            list_pairs(np.arange(first, end, dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self._rules[rank]
@@ -191,6 +197,11 @@ class Merges:
         return np.where(self._pairs[nearest] == pairs, self._ranks[nearest], _NONE)
 
 
+def _as_lists(strings: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, max(len(strings), 1), _STRINGS_AT_ONCE):
+        yield strings[start : start + _STRINGS_AT_ONCE].to_pylist()
+
+
 def _every_other_of_runs(at: np.ndarray, following: np.ndarray) -> np.ndarray:
     """In a run of one symbol the pairs overlap; the first, third and so on merge."""
     numbers = np.arange(len(at))
@@ -216,7 +227,7 @@ def _refuse_unsupported(spec: dict) -> None:
 
 def _encoded(docs: DataFrame, vocabulary: Vocabulary, packed: bool, with_decoded: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, ids, bounds in tokenized(batches, vocabulary.encode):
+        for part, ids, bounds in tokenized(batches, vocabulary.encode, PORTION_BYTES):
             columns = {DOC_ID: part[DOC_ID], "n_tokens": np.diff(bounds), "ids": ids_column(ids, bounds, packed)}
             yield pa.record_batch(columns | ({"decoded": vocabulary.decode(ids, bounds)} if with_decoded else {}))
 

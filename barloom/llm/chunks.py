@@ -6,7 +6,8 @@ repeat a great deal.
 """
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,6 @@ import pyarrow as pa
 from barloom.llm.arrays import bounds_of, flat_bytes, ranges, slices, strings_of
 from barloom.llm.corpus import TEXT
 
-# So much text shares one list of distinct chunks.
-PORTION_BYTES = 48 << 20
-
 # Token ids end to end, and the bounds that say which belong to which text.
 Tokens = tuple[np.ndarray, np.ndarray]
 
@@ -53,16 +51,21 @@ def require_safe_cuts(words_of: Callable[[str], list[str]], special_tokens: Iter
 
 
 def tokenized(
-    batches: Iterable[pa.RecordBatch], encode_chunks: Callable[[pa.Array], Tokens]
+    batches: Iterable[pa.RecordBatch], encode_chunks: Callable[[pa.Array], Tokens], portion_bytes: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches, in order, each with the ids and bounds of its texts."""
-    for parts in _portions(batches):
-        cut = [_cut(part[TEXT]) for part in parts]
-        coded = pa.chunked_array([chunks for chunks, _ in cut]).dictionary_encode().combine_chunks()
-        ids, bounds = encode_chunks(coded.dictionary) if len(coded) else (np.zeros(0, np.int32), np.zeros(1, np.int64))
-        codes = np.split(coded.indices.to_numpy(), np.cumsum([len(chunks) for chunks, _ in cut])[:-1])
+    """Slices of the batches, in order, each with the ids and bounds of its texts.
+
+    Each portion of about ``portion_bytes`` of text has its own list of distinct chunks.
+    """
+    for parts in _portions(batches, portion_bytes):
+        distinct, codes, all_text_bounds = _distinct_chunks(parts)
+        # Arrow would keep the memory of its hash table for itself, while NumPy needs it next.
+        pa.default_memory_pool().release_unused()
+        ids, bounds = encode_chunks(distinct) if len(distinct) else (np.zeros(0, np.int32), np.zeros(1, np.int64))
+        pa.default_memory_pool().release_unused()
         lengths = np.diff(bounds)
-        for part, (_, text_bounds), numbers in zip(parts, cut, codes, strict=True):
+        for part, text_bounds, coded in zip(parts, all_text_bounds, codes, strict=True):
+            numbers = coded.to_numpy()
             counts = lengths[numbers]
             yield part, ids[ranges(bounds[numbers], counts)], bounds_of(counts)[text_bounds]
 
@@ -79,18 +82,27 @@ def ids_column(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.astype(np.int32))
 
 
-def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+def _portions(batches: Iterable[pa.RecordBatch], portion_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     parts, size = [], 0
     for part in slices(batches, TEXT):
         parts.append(part)
         size += part.nbytes
-        if size >= PORTION_BYTES:
+        if size >= portion_bytes:
             yield parts
             parts, size = [], 0
     if parts:
         yield parts
 
 
+def _distinct_chunks(parts: list[pa.RecordBatch]) -> tuple[pa.Array, list[pa.ChunkedArray], Sequence[np.ndarray]]:
+    """The distinct chunks, and for each part the numbers of its chunks and which of them belong to which text."""
+    chunks, text_bounds = zip(*(_cut(part[TEXT]) for part in parts), strict=True)
+    coded = pa.chunked_array(chunks).dictionary_encode().chunks
+    numbers = pa.chunked_array([each.indices for each in coded], pa.int32())
+    by_part = [numbers[start:end] for start, end in pairwise(bounds_of([len(each) for each in chunks]))]
+    return coded[-1].dictionary if coded else pa.array([], pa.string()), by_part, text_bounds
+
+
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = flat_bytes(texts)
     is_edge = np.zeros(len(data) + 1, bool)

@@ -50,27 +50,26 @@ class Coder:
 
     def encode(self, ids: np.ndarray) -> bytes:
         """One block."""
-        frequencies, below = self._frequency[ids], self._below[ids]
-        if not frequencies.all():
-            raise ValueError("an id is not in the frequency table")
         lanes = min(len(ids) // SEGMENT_STEPS + 1, MAX_LANES)
         segment = lanes * SEGMENT_STEPS
         checkpoints = np.zeros(-(-len(ids) // segment), _checkpoint_type(lanes))
         states, words, n_words = np.full(lanes, _LOWEST_STATE), [], 0
         for start in reversed(range(0, len(ids), lanes)):
-            frequency = frequencies[start : start + lanes]
-            state = states[: len(frequency)]
+            some = ids[start : start + lanes].astype(np.intp)
+            frequency, state = self._frequency[some], states[: len(some)]
+            if not frequency.all():
+                raise ValueError("an id is not in the frequency table")
             full = np.flatnonzero(state >> np.uint64(64 - SCALE_BITS) >= frequency)
             words.append(state[full].astype("<u4"))
             n_words += len(full)
             state[full] >>= _WORD_BITS
             quotient, remainder = np.divmod(state, frequency)
-            state[:] = (quotient << _SCALE) + remainder + below[start : start + lanes]
+            state[:] = (quotient << _SCALE) + remainder + self._below[some]
             if start % segment == 0:
                 checkpoints[start // segment] = n_words, _checksum(ids[start : start + segment]), states
         checkpoints["words_before"] = n_words - checkpoints["words_before"]
         header = struct.pack(_HEADER, _MAGIC, self._table_checksum, len(ids), lanes, SEGMENT_STEPS)
-        return b"".join([header, checkpoints.tobytes(), *(some.tobytes() for some in reversed(words))])
+        return b"".join([header, checkpoints.tobytes(), *(emitted.tobytes() for emitted in reversed(words))])
 
     def decode(self, block: bytes, start: int = 0, end: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``end``. Only their segments are decoded, and each is checked."""

@@ -25,6 +25,7 @@ from barloom.sources.files import Folder
 
 BLOCK_TOKENS = 1 << 22
 SHARD_BYTES = 44 << 20
+PORTION_BYTES = 48 << 20
 # Beyond this many shards they grow instead, which bounds the one number per shard that is collected.
 MAX_SHARDS = 200_000
 
@@ -107,7 +108,7 @@ def _plain_blocks(shards: DataFrame, source: str, end_id: int, n_ids: int) -> Da
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         offset = 0
-        for pieces in _filled(tokenized(batches, _chunk_encoder(source))):
+        for pieces in _filled(tokenized(batches, _chunk_encoder(source), PORTION_BYTES)):
             ids = np.concatenate([np.insert(ids, bounds[1:], end_id) for _, ids, bounds in pieces])
             doc_ids = [doc_id for part, _, _ in pieces for doc_id in part[DOC_ID].to_pylist()]
             lengths = np.concatenate([np.diff(bounds) + 1 for _, _, bounds in pieces])

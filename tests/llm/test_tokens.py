@@ -33,7 +33,7 @@ ROWS = with_odd_rows([*map(jumble, range(400)), "a" * 20_001, "." * 999, prose("
 
 @pytest.mark.parametrize("name", [WORD_VOCABULARY, BYTE_VOCABULARY])
 def test_ids_and_decoded_texts_are_the_librarys(spark, monkeypatch, name):
-    monkeypatch.setattr(chunks, "PORTION_BYTES", 5_000)
+    monkeypatch.setattr(bpe, "PORTION_BYTES", 5_000)
     path = chunks.tokenizer_file(name)
     library, docs = Tokenizer.from_file(path), documents(spark, ROWS)
     encoded = [(doc_id, library.encode(text, add_special_tokens=False).ids) for doc_id, text in in_order(ROWS)]
