@@ -13,12 +13,13 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import arrow_schema, batches_of, slices
 from barloom.llm.automata import END, Automaton, infer
 from barloom.llm.corpus import DOC_ID, TEXT, texts_of
+from barloom.llm.steps import steps
 from barloom.runtime import collect_at_most
 
 # For each base kind: its pattern, and the group that holds the credential and that group's least length.
@@ -71,10 +72,16 @@ def learn_formats(credentials: DataFrame, max_examples: int = 1000, max_length:
     usable = F.col("credential").rlike(rf"\A[{re.escape(_MEMBERS)}]{{1,{max_length}}}\z") & F.isnotnull("kind")
     shape, draw = F.translate("credential", _MEMBERS, _SHAPES), F.xxhash64("credential")
     distinct = credentials.where(usable).select("kind", shape.alias("shape"), draw.alias("draw")).distinct()
-    numbered = distinct.withColumn("number", F.row_number().over(Window.partitionBy("kind").orderBy("draw", "shape")))
-    drawn = numbered.where(F.col("number") <= max_examples).groupBy("kind").agg(F.collect_list("shape"))
-    by_kind = sorted(collect_at_most(drawn, MAX_FORMATS, "kinds of credentials"))
-    return {kind: infer(shapes, _ALPHABET) for kind, shapes in by_kind}
+    with steps(credentials.sparkSession) as step:
+        stored = step(distinct)
+
+        def examples(kind: str, count: int) -> list[str]:
+            # Thinned first, to a few times the wanted number, so that many tasks don't each send their best.
+            thinned = stored.where((F.col("kind") == kind) & (F.col("draw") % max(count // (2 * max_examples), 1) == 0))
+            return [row.shape for row in thinned.orderBy("draw", "shape").take(max_examples)]
+
+        kinds = sorted(collect_at_most(stored.groupBy("kind").count(), MAX_FORMATS, "kinds of credentials"))
+        return {kind: infer(examples(kind, count), _ALPHABET) for kind, count in kinds}
 
 
 def scan(docs: DataFrame, formats: Mapping[str, Automaton], min_log_odds: float = 12.0) -> DataFrame:
