@@ -16,6 +16,7 @@ from barloom.functions.cross_section import market_return
 from barloom.operators.blocks import BLOCK, series_window, split_into_blocks, with_series_columns
 from barloom.operators.cross_section import with_ranks
 from barloom.operators.custom import series_transform
+from barloom.operators.forecasts import fill_template_per_run
 from barloom.operators.joins import attach
 from barloom.operators.moments import column_moments, matrix_moments
 from barloom.operators.narrowing import narrowest_types
@@ -139,6 +140,18 @@ def test_blocks_take_few_shuffles(spark, awkward, job, limit):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
 
 
+def test_each_of_very_many_runs_fills_the_whole_template(spark):
+    n_runs = 12_000
+    schema = "run_name string, asset_id long, ts long, prediction double"
+    forecasts = small_table(spark, [(str(run), 1, 60, run) for run in range(n_runs)], schema)
+    template = small_table(spark, [(7, 0.0), (8, None)], "row_id long, target double")
+    feed = small_table(spark, [(7, 1, 60)], "row_id long, asset_id long, ts long")
+    filled = fill_template_per_run(template, feed, forecasts)
+    assert not re.search("Cartesian|NestedLoop", physical_plan(filled))
+    expected = [row for run in range(n_runs) for row in ((str(run), 7, True, run), (str(run), 8, False, None))]
+    assert sorted(filled.collect()) == sorted(expected)
+
+
 def test_large_lookup_is_salted_instead_of_broadcast(spark):
     rows = spark.range(4_000).selectExpr("if(id < 3000, 0, id % 20) AS asset_id", "id AS ts")
     lookup = spark.range(10).selectExpr("id AS asset_id", "id * 2 AS weight")
