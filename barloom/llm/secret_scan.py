@@ -48,7 +48,7 @@ _ORDINARY_CHANCES = (
     (0.01, 0.01, 0.02, 0.25, 0.61, 0.02, 0.03, 0.05),
 )
 
-Span = tuple[str, int, int, str | None, float | None]
+Span = tuple[str, int, int, str | None, float | None, int]
 
 
 def labelled_credentials(docs: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
         for part in slices(batches, TEXT):
-            yield from ((kind, credential) for _, kind, _, credential in _base_matches(part[TEXT]))
+            yield from ((kind, credential) for _, kind, *_, credential in _base_matches(part[TEXT]))
 
     return texts_of(docs).select(TEXT).mapInArrow(lambda batches: batches_of(find(batches), schema), ddl)
 
@@ -85,28 +85,30 @@ def learn_formats(credentials: DataFrame, max_examples: int = 1000, max_length:
 
 
 def scan(docs: DataFrame, formats: Mapping[str, Automaton], min_log_odds: float = 12.0) -> DataFrame:
-    """For each document: ``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``, ``format``, ``log_odds``).
+    """For each document: ``doc_id`` and its ``spans``, each with its ``kind``, ``start`` and ``end``.
 
-    Each base kind gives the credentials in its leftmost matches that do not overlap one another; an
-    assignment's span is its value. A token of 16 characters or more that lies in no such span is added as
-    ``learned`` if a format reaches ``min_log_odds``. Places count code points, ends are exclusive, and spans
-    are ordered by start and then by kind as listed.
+    Each base kind gives its leftmost matches that do not overlap one another. An assignment's span begins at
+    its keyword; ``secret_start`` says where in any span the credential itself begins. A token of 16 characters
+    or more that lies in no base span is added as ``learned``, with its ``format`` and ``log_odds``, if these
+    reach ``min_log_odds``. Places count code points, ends are exclusive, and spans are ordered by start and
+    then by kind as listed.
 
     A null or empty text has no spans. Every row is scanned by itself, whatever its id; other columns are
     ignored, and no rows give no rows.
     """
-    ddl = "doc_id long, spans array<struct<kind: string, start: long, end: long, format: string, log_odds: double>>"
+    fields = "kind: string, start: long, end: long, format: string, log_odds: double, secret_start: long"
+    ddl = f"doc_id long, spans array<struct<{fields}>>"
     schema, ordinary, to_shape = arrow_schema(ddl), _ordinary_text(), str.maketrans(_MEMBERS, _SHAPES)
 
     def spans_of(texts: pa.Array) -> list[list[Span]]:
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
-        for row, kind, start, credential in _base_matches(texts):
-            spans[row].append((kind, start, start + len(credential), None, None))
+        for row, kind, start, end, credential in _base_matches(texts):
+            spans[row].append((kind, start, end, None, None, end - len(credential)))
         for row, match in _matches(texts, _CANDIDATE) if formats else ():
             shape = match[0].translate(to_shape)
             likelihood, name = max((automaton.log_likelihood(shape), name) for name, automaton in formats.items())
             if (log_odds := likelihood - ordinary.log_likelihood(shape)) >= min_log_odds:
-                spans[row].append((LEARNED, *match.span(), name, log_odds))
+                spans[row].append((LEARNED, *match.span(), name, log_odds, match.start()))
         return [list(_without_known(sorted(found, key=lambda span: span[1]))) for found in spans]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,12 +124,12 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
         yield from ((row, match) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
 
 
-def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, str]]:
-    """The row, kind, start and text of each credential that a base pattern finds."""
+def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, int, str]]:
+    """The row, kind, start and end of each match of a base pattern, and the credential with which it ends."""
     for kind, (pattern, group, min_length) in BASE_KINDS.items():
         for row, match in _matches(texts, pattern):
             if len(match[group]) >= min_length:
-                yield row, kind, match.start(group), match[group]
+                yield row, kind, *match.span(), match[group]
 
 
 def _without_known(spans: list[Span]) -> Iterator[Span]:

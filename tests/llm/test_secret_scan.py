@@ -24,11 +24,12 @@ def made_up(seed, letters, length):
 
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.ASCII | re.IGNORECASE)]
-    found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text)]
-    found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text)]
+    assignments = re.finditer(assign, text, re.ASCII | re.IGNORECASE)
+    found = [("assign", *match.span(), match.start(2)) for match in assignments]
+    found += [("access", *match.span(), match.start()) for match in re.finditer("AKIA[A-Z0-9]+", text)]
+    found += [("hex", *match.span(), match.start()) for match in re.finditer("[0-9a-f]+", text)]
     least = {"assign": 6, "access": 20, "hex": 24}
-    long_enough = [(kind, start, end, None, None) for kind, start, end in found if end - start >= least[kind]]
+    long_enough = [(kind, start, end, None, None, at) for kind, start, end, at in found if end - at >= least[kind]]
     return sorted(long_enough, key=lambda span: span[1])
 
 
@@ -42,6 +43,11 @@ def test_base_spans_stay_whatever_is_learned(spark):
     assert_rows(base, [(doc_id, base_spans(text or "")) for doc_id, text in rows])
 
 
+def test_an_assignment_spans_its_keyword_and_points_at_its_value(spark):
+    found = secret_scan.scan(documents(spark, [(1, f"é Token = '{'3f' * 12}' passwd: short")]), {})
+    assert_rows(found, [(1, [("assign", 2, 35, None, None, 11), ("hex", 11, 35, None, None, 11)])])
+
+
 def test_learned_formats_find_credentials_that_no_pattern_knows(spark):
     def service_key(seed):
         return f"zq_{made_up(seed, string.ascii_letters + string.digits, 32)}"
