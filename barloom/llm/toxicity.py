@@ -5,6 +5,7 @@ turns the average into the chance that the text is toxic. A misspelling that was
 n-grams, and so most of its vectors, with the word that it stands for.
 """
 
+import mmap
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -44,10 +45,9 @@ class Training:
 
 
 class _Block(NamedTuple):
-    """Some consecutive rows of a sparse matrix, as the rows, columns and values of their entries."""
+    """Some consecutive rows of a sparse matrix: how many entries each has, and their columns and values."""
 
-    n_rows: int
-    rows: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray | float
 
@@ -63,11 +63,11 @@ class Bags:
         coded = pa.chunked_array(vocabularies).dictionary_encode().combine_chunks()
         words = coded.dictionary
         self._words = [_grams(words[at : at + _BLOCK_WORDS].to_pylist()) for at in range(0, len(words), _BLOCK_WORDS)]
-        self._texts, self._n_words, self.size = blocks, len(words), sum(block.n_rows for block in blocks)
-        n_grams = np.concatenate([np.zeros(0), *(np.bincount(block.rows) for block in self._words)])
+        self._texts, self._n_words, self.size = blocks, len(words), sum(len(block.lengths) for block in blocks)
+        n_grams = np.concatenate([np.zeros(0), *(block.lengths for block in self._words)])
         for block, start in zip(blocks, bounds_of([len(each) for each in vocabularies]), strict=False):
             block.columns[:] = coded.indices.to_numpy()[start + block.columns]
-            block.values[:] /= _times([block], n_grams)[block.rows]
+            block.values[:] /= _times([block], n_grams).repeat(block.lengths)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """For each text the mean, over its subwords, of a value per bucket; 0 if it has none."""
@@ -105,8 +105,11 @@ def train(docs: DataFrame, labels: DataFrame, training: Training | None = None)
     if not len(sample):
         never_toxic = np.array([0, -np.inf])
         return Classifier(np.zeros(0, int), np.zeros((0, DIMENSIONS)), np.zeros((2, DIMENSIONS)), never_toxic)
-    bags = Bags(part[TEXT] for part in slices(sample.to_batches(), TEXT))
-    return fit(bags, sample["toxic"].to_numpy(), training)
+    bags, toxic = Bags(part[TEXT] for part in slices(sample.to_batches(), TEXT)), sample["toxic"].to_numpy().copy()
+    # The fit needs only the bags, and the room that the texts took.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return fit(bags, toxic, training)
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -175,33 +178,45 @@ def _word_counts(texts: pa.Array) -> tuple[_Block, pa.Array]:
     found = Words(texts, NOT_ALPHANUMERIC)
     coded = found.strings().dictionary_encode()
     pairs, counts = np.unique(owners(found.bounds) << 32 | coded.indices.to_numpy(), return_counts=True)
-    rows = (pairs >> 32).astype(np.min_scalar_type(len(texts)))
-    return _Block(len(texts), rows, pairs.astype(np.int32), counts.astype(np.float32)), coded.dictionary
+    lengths = np.bincount(pairs >> 32, minlength=len(texts))
+    return _Block(lengths, _on_own_pages(pairs, np.int32), _on_own_pages(counts, np.float32)), coded.dictionary
 
 
 def _grams(words: list[str]) -> _Block:
     """The buckets of the n-grams of each word, lower-cased and marked at both ends."""
     letters = np.frombuffer(f"<{'><'.join(words)}>".lower().encode("utf-32-le"), "<u4")
     word_at, mixed = np.cumsum(letters == ord("<"), dtype=np.uint16) - 1, mix(letters)
-    rows, buckets = [], []
-    for size in GRAM_SIZES:
-        hashes = sequence_hashes(mixed, size)
+    buckets = np.full((len(letters), len(GRAM_SIZES)), -1, np.int32)
+    for place, size in enumerate(GRAM_SIZES):
+        hashes = sequence_hashes(mixed, size).view(np.int64)
         inside = word_at[: len(hashes)] == word_at[size - 1 :]
-        rows.append(word_at[: len(hashes)][inside])
-        buckets.append((hashes[inside] & np.uint64(BUCKETS - 1)).astype(np.int32))
-    return _Block(len(words), np.concatenate(rows), np.concatenate(buckets), 1.0)
+        buckets[: len(hashes), place] = np.where(inside, hashes & (BUCKETS - 1), -1)
+    lengths = np.maximum(np.bincount(word_at)[:, None] - GRAM_SIZES + 1, 0).sum(axis=1)
+    return _Block(lengths, _on_own_pages(buckets[buckets >= 0], np.int32), 1.0)
+
+
+def _on_own_pages(values: np.ndarray, kind: type) -> np.ndarray:
+    """A copy whose memory goes back to the system with it. The heap would keep that of many small arrays for good."""
+    pages = mmap.mmap(-1, max(len(values), 1) * np.dtype(kind).itemsize, access=mmap.ACCESS_COPY)
+    copy = np.frombuffer(pages, kind)[: len(values)]
+    copy[:] = values
+    return copy
 
 
 def _times(matrix: Iterable[_Block], vector: np.ndarray) -> np.ndarray:
-    products = (np.bincount(rows, vector.take(columns) * values, n_rows) for n_rows, rows, columns, values in matrix)
-    return np.concatenate([np.zeros(0), *products])
+    products = [np.zeros(0)]
+    for lengths, columns, values in matrix:
+        product, filled = np.zeros(len(lengths)), np.flatnonzero(lengths)
+        product[filled] = np.add.reduceat(vector.take(columns) * values, bounds_of(lengths)[filled])
+        products.append(product)
+    return np.concatenate(products)
 
 
 def _times_transposed(matrix: Iterable[_Block], vector: np.ndarray, n_columns: int, power: int = 1) -> np.ndarray:
     product = np.zeros(n_columns)
-    for n_rows, rows, columns, values in matrix:
-        np.add.at(product, columns, vector.take(rows) * values**power)
-        vector = vector[n_rows:]
+    for lengths, columns, values in matrix:
+        np.add.at(product, columns, vector[: len(lengths)].repeat(lengths) * values**power)
+        vector = vector[len(lengths) :]
     return product
 
 
