@@ -162,7 +162,10 @@ def fit(bags: Bags, toxic: np.ndarray, training: Training) -> Classifier:
 
 
 def draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """The sampled labels and texts. They are chosen by id and size, so only chosen texts are moved."""
+    """The sampled labels and texts. They are chosen by id and size, so only chosen texts are moved.
+
+    They come as one batch. Spark's batches differ from run to run, and would change the order of a fit's sums.
+    """
     known = labels.select(F.col(DOC_ID).cast("long"), F.col("toxic").try_cast("int")).where(F.col("toxic").isin(0, 1))
     sizes = texts.groupBy(DOC_ID).agg(F.max(F.octet_length(TEXT)).alias("n_bytes"))
     labelled = known.groupBy(DOC_ID).agg(F.max("toxic").alias("toxic")).join(sizes, DOC_ID)
@@ -170,7 +173,10 @@ def draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.T
     drawn = labelled.where(F.col("n_bytes") <= training.max_bytes).orderBy(*draw).limit(training.max_rows)
     drawn = drawn.withColumn("n_bytes", F.sum("n_bytes").over(Window.orderBy(*draw)))
     chosen = F.broadcast(drawn.where(F.col("n_bytes") <= training.max_bytes))
-    return texts.join(chosen, DOC_ID).groupBy(DOC_ID, "toxic").agg(F.max(TEXT).alias(TEXT)).orderBy(DOC_ID).toArrow()
+    rows = texts.join(chosen, DOC_ID).groupBy(DOC_ID, "toxic").agg(F.max(TEXT).alias(TEXT))
+    sample = rows.orderBy(DOC_ID).toArrow().combine_chunks()
+    pa.default_memory_pool().release_unused()
+    return sample
 
 
 def _word_counts(texts: pa.Array) -> tuple[_Block, pa.Array]:

@@ -67,6 +67,18 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark, bounds):
     assert one == other
 
 
+def test_the_fit_is_the_same_however_spark_batches_the_sample(spark):
+    rows = [(seed, text_of(seed, INSULTS if seed % 5 == 0 else ())) for seed in range(300)]
+
+    def parameters(batch_rows):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        known = labels(session, [(seed, int(seed % 5 == 0)) for seed, _ in rows])
+        return [values.tobytes() for values in vars(toxicity.train(documents(session, rows), known)).values()]
+
+    assert parameters(7) == parameters(1_000)
+
+
 @pytest.mark.parametrize(("rows", "known"), [([], []), ([(1, "a")], []), ([(1, None), (2, "a")], [(1, 0)])])
 def test_without_toxic_examples_nothing_is_dropped(spark, rows, known):
     docs = documents(spark, rows)
