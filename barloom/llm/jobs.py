@@ -100,8 +100,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every run of three or more lines that has occurred before."""
-    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir), min_lines=3)
+    """Remove every repeated run of lines that has three lines or more, or over 50 words, or is a whole document."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir), min_lines=3, short_words=50)
     return cleaned.select(DOC_ID, TEXT, "n_lines", _count("removed_lines").alias("n_removed"))
 
 

@@ -5,9 +5,12 @@ same line, so each repeat of that length is sure to share a fingerprint with its
 positions of each fingerprint are joined, and those that are not alone are extended to the left and to the right
 in every way that makes a full window. Equal extensions are grouped rather than paired, so a line that a third
 of all documents hold costs no more than any other. Matches that overlap grow together into maximal runs.
+
+A line may be a whole paragraph, so a run that fills no window chooses a fingerprint in the same way if it has many
+words, or if it is all that its document holds.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import DOC_ID, KEY, TEXT, Corpus
@@ -17,12 +20,14 @@ from barloom.llm.steps import steps, store
 _BLANKS = " \t\r\x0b\x0c"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, short_words: int = 50) -> DataFrame:
     """For each document: ``doc_id``, the ``text`` that is left, ``n_lines`` and the numbers of its ``removed_lines``.
 
-    A line goes if it lies in a run of ``min_lines`` lines that also starts earlier, in an earlier document or in
-    the same one. Runs are judged on the input. Lines end at line feeds, count from 0, and are compared by a
-    64-bit hash without the white space around them. Blank lines are passed over, and go if a run encloses them.
+    A *passage* is a run of ``min_lines`` lines, or of fewer that have over ``short_words`` words together or are
+    a whole document. A line goes if it lies in a passage that equals one that starts earlier, in an earlier
+    document or in the same one. Passages are judged on the input, and ASCII white space parts their words.
+    Lines end at line feeds, count from 0, and are compared by a 64-bit hash without the white space around them.
+    Blank lines are passed over, and go if a repeated passage encloses them.
 
     A null text is empty, which is one blank line. Of a repeated row the first stays, and rows without an id
     come last. Other columns are ignored, and no rows give no rows.
@@ -31,7 +36,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         raise ValueError("a run has at least one line")
     corpus = Corpus(docs)
     with steps(corpus.spark) as step:
-        fingerprints = step(_fingerprints(corpus, min_lines))
+        fingerprints = step(_fingerprints(corpus, min_lines, short_words))
         shared = with_group_totals(fingerprints, ["hash"], [KEY, "line"], min_size=2)
         extended = step(shared.select(KEY, F.inline("extensions")))
         position = F.struct(KEY, "first")
@@ -47,19 +52,27 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return rows.select(DOC_ID, text.alias(TEXT), F.size("lines").cast("long").alias("n_lines"), "removed_lines")
 
 
-def _fingerprints(corpus: Corpus, min_lines: int) -> DataFrame:
-    """The lines that are the first minimum of some window, each with those windows as its ``extensions``."""
+def _fingerprints(corpus: Corpus, min_lines: int, short_words: int) -> DataFrame:
+    """The lines that are the first minimum of some passage, each with those passages as its ``extensions``."""
     lines = corpus.texts.select(KEY, F.posexplode(F.split(TEXT, "\n")).alias("line", "content"))
     content = F.btrim("content", F.lit(_BLANKS))
-    lines = lines.where(content != "").select(KEY, "line", F.xxhash64(content).alias("hash"))
+    # Counting can stop as soon as the line alone makes a run long.
+    words = F.size(F.split(content, f"[{_BLANKS}]+", short_words + 1))
+    lines = lines.where(content != "").select(KEY, "line", F.xxhash64(content).alias("hash"), words.alias("words"))
 
     in_text, reach = Window.partitionBy(KEY).orderBy("line"), min_lines - 1
-    around = F.array(*(F.lead(F.struct("line", "hash"), step).over(in_text) for step in range(-reach, reach + 1)))
-    extensions = []
-    for leftwards in range(min_lines):
-        window = F.slice("around", min_lines - leftwards, min_lines)
-        hashes, first, last = window["hash"], window[0]["line"], window[reach]["line"]
+    line = F.struct("line", "hash", "words")
+    around = F.array(*(F.lead(line, step).over(in_text) for step in range(-reach, reach + 1)))
+
+    def extension(length: int, leftwards: int) -> Column:
+        start = reach - leftwards
+        before, *run, after = (F.get("around", place) for place in range(start - 1, start + length + 1))
+        hashes, first, last = F.array(*(each["hash"] for each in run)), run[0]["line"], run[-1]["line"]
         chosen = F.isnotnull(first + last) & (F.array_position(hashes, F.array_min(hashes)) == leftwards + 1)
-        extensions.append(F.when(chosen, F.struct(hashes.alias("hashes"), first.alias("first"), last.alias("last"))))
+        if length < min_lines:
+            chosen &= (sum(each["words"] for each in run) > short_words) | (F.isnull(before) & F.isnull(after))
+        return F.when(chosen, F.struct(hashes.alias("hashes"), first.alias("first"), last.alias("last")))
+
+    extensions = [extension(length, leftwards) for length in range(1, min_lines + 1) for leftwards in range(length)]
     extended = lines.withColumn("around", around).withColumn("extensions", F.array_compact(F.array(*extensions)))
-    return extended.where(F.size("extensions") > 0).drop("around")
+    return extended.where(F.size("extensions") > 0).drop("around", "words")

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from barloom.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpora import assert_rows, documents, in_order, with_odd_rows
+from tests.llm.corpora import assert_rows, documents, in_order, prose, with_odd_rows
 
 
 def remembering_every_run(rows, min_lines):
@@ -13,11 +13,13 @@ def remembering_every_run(rows, min_lines):
     for doc_id, text in in_order(rows):
         lines, removed = text.split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines], strict=True)
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in range(1, min_lines + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length], strict=True)
+                if length in (min_lines, len(filled)) or len(" ".join(run).encode().split()) > 50:
+                    if run in seen:
+                        removed.update(range(numbers[0], numbers[-1] + 1))
+                    seen.add(run)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         yield doc_id, left, len(lines), sorted(removed)
 
@@ -35,6 +37,29 @@ def test_removes_what_remembering_every_run_removes(spark, min_lines):
     assert_rows(remove_repeated_lines(documents(spark, rows), min_lines), remembering_every_run(rows, min_lines))
 
 
+@pytest.mark.parametrize("min_lines", [2, 3, 5])
+def test_paragraphs_among_short_lines(spark, min_lines):
+    lines = ["", "menu", *(prose(n_words, n_words) for n_words in (10, 17, 25, 26, 50, 51, 200))]
+    rows = with_odd_rows(["\n".join(random.Random(seed).choices(lines, k=seed % 8)) for seed in range(100)])
+    assert_rows(remove_repeated_lines(documents(spark, rows), min_lines), remembering_every_run(rows, min_lines))
+
+
+@pytest.mark.parametrize(
+    ("lengths", "removed"), [([51], [1]), ([25, 26], [1, 2]), ([60, 0, 1], [1, 2, 3]), ([50], []), ([25, 25], [])]
+)
+def test_a_passage_of_one_or_two_lines_goes_if_it_is_long(spark, lengths, removed):
+    passage = "\n".join(prose(seed, n_words).replace(" ", " \t") for seed, n_words in enumerate(lengths))
+    rows = [(doc_id, f"head {doc_id}\n{passage}\nfoot {doc_id}") for doc_id in (1, 2)]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert_rows(cleaned.select("doc_id", "removed_lines"), [(1, []), (2, removed)])
+
+
+def test_a_text_of_one_or_two_lines_goes_if_it_repeats_an_earlier_one(spark):
+    rows = list(enumerate(["menu", "home\nhelp", " menu", "home\n\nhelp", "menu\nhome\nhelp"]))
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert_rows(cleaned.select("doc_id", "text"), [*rows[:2], (2, ""), (3, ""), rows[4]])
+
+
 def test_a_very_long_text_that_repeats_itself(spark):
     rows = [(1, "\n".join(f"line {number % 70_000}" for number in range(120_000))), (2, "line 5\nline 6\nline 8")]
     assert_rows(remove_repeated_lines(documents(spark, rows)), remembering_every_run(rows, 3))
