@@ -19,11 +19,15 @@ class Automaton:
 
     def log_likelihood(self, symbols: str) -> float:
         """The logarithm of the chance that the automaton makes this very string."""
-        total, state = 0.0, 0
-        for symbol in symbols + END:
+        return self.walk(symbols + END)[0]
+
+    def walk(self, symbols: str, state: int = 0) -> tuple[float, int]:
+        """The log chance that these symbols follow a state, and the state after them."""
+        total = 0.0
+        for symbol in symbols:
             log_chance, state = self.moves[state][symbol]
             total += log_chance
-        return total
+        return total, state
 
 
 @dataclass(eq=False)

@@ -2,14 +2,16 @@
 
 A format is an :mod:`automaton <barloom.llm.automata>` over *shapes*, in which each character is replaced by its
 class. Only shapes are collected for learning, so no credential leaves the executors or ends up in a model.
-Every long token of every text is scored by how much likelier its best format makes it than ordinary text does.
-That finds a credential of a known format where no keyword or prefix gives it away.
+Every token that is long enough for a credential is scored by how much likelier its best format makes it than
+ordinary text does. That finds a credential of a known format where no keyword or prefix gives it away.
 """
 
 import math
 import re
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,13 +33,22 @@ BASE_KINDS = {
 LEARNED = "learned"
 MAX_FORMATS = 100
 
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 # Each class of characters is written as its first member.
 _CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], "+/=", "_.-")
 _MEMBERS = "".join(_CLASSES)
 _SHAPES = "".join(members[0] * len(members) for members in _CLASSES)
 _ALPHABET = "".join(members[0] for members in _CLASSES)
 
+# A token is a run of the characters that labelled credentials may hold. Full stops and equals signs can belong to
+# a credential or stand beside it, so they cut a token into pieces, of which any stretch may be a credential.
+_PIECE = re.compile(r"[^.=]+|[.=]")
+# An outline is a shape that keeps those two signs, with a space for every character outside the classes.
+_OUTLINES = dict(zip(_MEMBERS + ".=", _SHAPES + ".=", strict=True))
+_TO_OUTLINE = "".join(_OUTLINES.get(chr(code), " ") for code in range(256)).encode()
+# Formats generalize over lengths, so a token this long is scored even if every labelled credential is longer.
+_ALWAYS_SCORED = 16
+_LONGEST_CACHED = 64
+
 # Words, numbers and paths keep to one sort of character for long stretches. The chances of each class and of
 # the end: at the start or after punctuation, after a digit, a small letter, one capital, and several capitals.
 _ORDINARY_CHANCES = (
@@ -49,6 +60,15 @@ _ORDINARY_CHANCES = (
 )
 
 Span = tuple[str, int, int, str | None, float | None, int]
+# The start and end of a credential, its format and its log odds.
+_Find = tuple[int, int, str, float]
+
+
+@dataclass(frozen=True)
+class Format(Automaton):
+    """The automaton of a kind of credentials, and the length of the shortest that was labelled."""
+
+    min_length: int
 
 
 def labelled_credentials(docs: DataFrame) -> DataFrame:
@@ -63,11 +83,11 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select(TEXT).mapInArrow(lambda batches: batches_of(find(batches), schema), ddl)
 
 
-def learn_formats(credentials: DataFrame, max_examples: int = 1000, max_length: int = 256) -> dict[str, Automaton]:
+def learn_formats(credentials: DataFrame, max_examples: int = 1000, max_length: int = 256) -> dict[str, Format]:
     """Infer a format for each ``kind`` from up to ``max_examples`` of its distinct ``credential`` values.
 
     Examples are drawn by their hash. Null and empty ones are left out, as are those longer than ``max_length``
-    and those with characters that no candidate has.
+    and those with characters that no candidate has. The least length is that of all the others, drawn or not.
     """
     usable = F.col("credential").rlike(rf"\A[{re.escape(_MEMBERS)}]{{1,{max_length}}}\z") & F.isnotnull("kind")
     shape, draw = F.translate("credential", _MEMBERS, _SHAPES), F.xxhash64("credential")
@@ -80,44 +100,88 @@ def learn_formats(credentials: DataFrame, max_examples: int = 1000, max_length:
             thinned = stored.where((F.col("kind") == kind) & (F.col("draw") % max(count // (2 * max_examples), 1) == 0))
             return [row.shape for row in thinned.orderBy("draw", "shape").take(max_examples)]
 
-        kinds = sorted(collect_at_most(stored.groupBy("kind").count(), MAX_FORMATS, "kinds of credentials"))
-        return {kind: infer(examples(kind, count), _ALPHABET) for kind, count in kinds}
+        totals = stored.groupBy("kind").agg(F.count("*"), F.min(F.length("shape")))
+        kinds = sorted(collect_at_most(totals, MAX_FORMATS, "kinds of credentials"))
+        return {kind: Format(infer(examples(kind, count), _ALPHABET).moves, least) for kind, count, least in kinds}
 
 
-def scan(docs: DataFrame, formats: Mapping[str, Automaton], min_log_odds: float = 12.0) -> DataFrame:
+def scan(docs: DataFrame, formats: Mapping[str, Format], min_log_odds: float = 12.0) -> DataFrame:
     """For each document: ``doc_id`` and its ``spans``, each with its ``kind``, ``start`` and ``end``.
 
     Each base kind gives its leftmost matches that do not overlap one another. An assignment's span begins at
-    its keyword; ``secret_start`` says where in any span the credential itself begins. A token of 16 characters
-    or more that lies in no base span is added as ``learned``, with its ``format`` and ``log_odds``, if these
-    reach ``min_log_odds``. Places count code points, ends are exclusive, and spans are ordered by start and
-    then by kind as listed.
+    its keyword; ``secret_start`` says where in any span the credential itself begins. A token that lies in no
+    base span is added as ``learned``, with its ``format`` and ``log_odds``, if these reach ``min_log_odds``.
+    Tokens are scored from the length of the shortest labelled credential on, and from 16 characters in any case.
+    A span may also begin or end beside any full stop or equals sign in a token, if that gives higher odds.
+    Places count code points, ends are exclusive, and spans are ordered by start and then by kind as listed.
 
     A null or empty text has no spans. Every row is scanned by itself, whatever its id; other columns are
     ignored, and no rows give no rows.
     """
     fields = "kind: string, start: long, end: long, format: string, log_odds: double, secret_start: long"
     ddl = f"doc_id long, spans array<struct<{fields}>>"
-    schema, ordinary, to_shape = arrow_schema(ddl), _ordinary_text(), str.maketrans(_MEMBERS, _SHAPES)
+    schema = arrow_schema(ddl)
 
-    def spans_of(texts: pa.Array) -> list[list[Span]]:
+    def spans_of(texts: pa.Array, learned_in: Callable[[str], Iterator[Span]]) -> list[list[Span]]:
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
         for row, kind, start, end, credential in _base_matches(texts):
             spans[row].append((kind, start, end, None, None, end - len(credential)))
-        for row, match in _matches(texts, _CANDIDATE) if formats else ():
-            shape = match[0].translate(to_shape)
-            likelihood, name = max((automaton.log_likelihood(shape), name) for name, automaton in formats.items())
-            if (log_odds := likelihood - ordinary.log_likelihood(shape)) >= min_log_odds:
-                spans[row].append((LEARNED, *match.span(), name, log_odds, match.start()))
+        for row, text in enumerate(texts.to_pylist()) if formats else ():
+            spans[row].extend(learned_in(text))
         return [list(_without_known(sorted(found, key=lambda span: span[1]))) for found in spans]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned_in = _learned_finder(formats, min_log_odds)
         for part in slices(batches, TEXT):
-            yield pa.record_batch([part[DOC_ID], spans_of(part[TEXT])], schema=schema)
+            yield pa.record_batch([part[DOC_ID], spans_of(part[TEXT], learned_in)], schema=schema)
 
     return texts_of(docs).mapInArrow(run, ddl)
 
 
+def _learned_finder(formats: Mapping[str, Format], min_log_odds: float) -> Callable[[str], Iterator[Span]]:
+    """A function that gives a text's learned spans. Words have few outlines, so it remembers those it has scored."""
+    ordinary, to_shape = _ordinary_text(), str.maketrans(_MEMBERS, _SHAPES)
+    min_length = min([_ALWAYS_SCORED, *(each.min_length for each in formats.values())])
+    tokens = re.compile(f"[^ ]{{{min_length},}}")
+
+    def read(outline: str) -> list[_Find]:
+        """The stretches with the highest odds in all. Of those in the same states only the best goes on (Viterbi)."""
+        total, chain, stretches = 0.0, None, []
+        for piece in _PIECE.finditer(outline):
+            shape, end, best = piece[0].translate(to_shape), piece.end(), {}
+            stretches += [(name, 0, 0, piece.start(), 0.0, total, chain) for name in sorted(formats)]
+            for name, state, plain_state, start, odds, before, earlier in stretches:
+                gain, state = formats[name].walk(shape, state)
+                loss, plain_state = ordinary.walk(shape, plain_state)
+                odds += gain - loss
+                key = (name, state, plain_state, min(end - start, min_length))
+                if key not in best or before + odds > best[key][0]:
+                    best[key] = before + odds, (name, state, plain_state, start, odds, before, earlier)
+                log_odds = odds + formats[name].walk(END, state)[0] - ordinary.walk(END, plain_state)[0]
+                if end - start >= min_length and log_odds >= min_log_odds and before + max(log_odds, 0) >= total:
+                    total, chain = before + max(log_odds, 0), ((start, end, name, log_odds), earlier)
+            stretches = [stretch for _, stretch in best.values()]
+        found = []
+        while chain:
+            find, chain = chain
+            found.append(find)
+        return found
+
+    cached = lru_cache(1 << 16)(read)
+
+    def finds(token: str) -> list[_Find]:
+        return cached(token) if len(token) <= _LONGEST_CACHED else read(token)
+
+    def learned_in(text: str) -> Iterator[Span]:
+        outline = text.encode("ascii", "replace").translate(_TO_OUTLINE).decode()
+        hits = {token: found for token in set(outline.split()) if len(token) >= min_length and (found := finds(token))}
+        for token in tokens.finditer(outline) if hits else ():
+            for start, end, name, log_odds in hits.get(token[0], ()):
+                yield LEARNED, token.start() + start, token.start() + end, name, log_odds, token.start() + start
+
+    return learned_in
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Arrow's engine is far quicker, but only tells which texts hold a match."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():

@@ -71,6 +71,31 @@ def test_learned_formats_find_credentials_that_no_pattern_knows(spark):
     assert sum(hits) >= 95
 
 
+@pytest.mark.parametrize("layout", ["x0X0x0", "x0X0x0X0x0X0x0X", "x0X.0x0.X0x.0X0.x0X", "x0X=0x0", "x0X0" * 6])
+def test_short_and_dotted_credentials_are_found_without_the_signs_around_them(spark, layout):
+    def secret(seed):
+        letters = {"x": "ghjkmnpq", "X": "GHJKMNPQ", "0": string.digits}
+        return "".join(made_up(f"{seed} {place}", letters.get(sign, sign), 1) for place, sign in enumerate(layout))
+
+    labelled = documents(spark, [(seed, f"token: {secret(seed)}") for seed in range(300)])
+    formats = secret_scan.learn_formats(secret_scan.labelled_credentials(labelled))
+    settings = ["😀 use {} now", "use {}.", "well...\n...{}...", "id={}", "backup.{}.txt"]
+    rows = [(doc_id, setting.format(secret(1000 + doc_id))) for doc_id, setting in enumerate(settings)]
+    harmless = (-1, "Plain words, e.g. www.example.org or version 10.4.2, width=100 and 3.14159.")
+    found = dict(secret_scan.scan(documents(spark, [*rows, harmless]), formats).collect())
+    assert found[-1] == []
+    for doc_id, setting in enumerate(settings):
+        start = setting.index("{")
+        assert [span[:4] for span in found[doc_id]] == [("learned", start, start + len(layout), "assign")]
+
+
+def test_a_long_token_is_scored_though_all_labelled_credentials_are_longer(spark):
+    labelled = [("hex", made_up(seed, HEX, 40)) for seed in range(300)]
+    formats = secret_scan.learn_formats(small_table(spark, labelled, "kind string, credential string"))
+    (span,) = secret_scan.scan(documents(spark, [(1, "3f" * 8)]), formats).first().spans
+    assert span[:4] == ("learned", 0, 16, "hex")
+
+
 def test_inference_recovers_the_states_of_a_grammar():
     draw = random.Random(0)
 
