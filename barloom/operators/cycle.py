@@ -1,23 +1,33 @@
 """The dominant cycle and the instantaneous trendline (Ehlers 2001, "Rocket Science for Traders").
 
-The cycle estimate feeds back into its own filters, so unlike the other indicators it is not affine. It runs as a
-:mod:`scan <barloom.operators.scan>`, which carries its whole state from chunk to chunk. Within a task, all
-chunks are cut into short *lanes* that NumPy steps together. Each lane starts from a guess, and is run again
-whenever the lane before it ends in another state than was assumed, until none does. The filter forgets its start
+The cycle estimate feeds back into its own filters, so unlike the other indicators it is not affine. All
+:mod:`blocks <barloom.operators.blocks>` of a series still run side by side. Each starts from a guess, and is run
+again whenever the block before it ends in another state than was assumed, until none does. Within a task, blocks
+are cut into short *lanes* that NumPy steps together and settles in the same way. The filter forgets its start
 while prices move, so that takes few passes, and the result is that of one walk over the whole series.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from barloom.operators.scan import scan_together
+from barloom.functions.numeric import as_column, finite
+from barloom.operators.blocks import BLOCK, is_owned, merge_blocks, split_into_blocks
+from barloom.operators.grouped import map_groups, with_doubles
+from barloom.runtime import materialize, scratch_folder
+from barloom.schema import ASSET, TS
 
 FIRST_ROW = 63
 LANE_ROWS = 512
+# A block guesses its first state from so many earlier prices. A bad guess costs a pass, but changes no result.
+GUESS_ROWS = 1024
 
 # The published filter: smoothing weights (newest first), Hilbert taps and the cycle's limits in bars.
 SMOOTHING_WEIGHTS = (0.4, 0.3, 0.2, 0.1)
@@ -27,6 +37,10 @@ SHORTEST_CYCLE, LONGEST_CYCLE = 6, 50
 # The filter remembers its last six detrended and analytic values, its phasor and turn, its period and cycle.
 _TAPS = 6
 _FILTER_SIZE = 2 * _TAPS + 4
+_TOLERANCE = 1e-12
+
+_PRICE, _ORIGIN, _OWNED, _PASS, _ENTRY, _EXIT = "_price", "_origin", "_owned", "_pass", "_entry", "_exit"
+_ROWS_PER_CALL = 250_000
 
 
 class _State(NamedTuple):
@@ -38,13 +52,57 @@ class _State(NamedTuple):
     averages: np.ndarray = np.zeros(len(SMOOTHING_WEIGHTS) - 1)
     filter: np.ndarray = np.zeros(_FILTER_SIZE, complex)
 
+    def edge(self) -> np.ndarray:
+        """What the latest prices do not determine, as real numbers."""
+        return np.concatenate([self.averages, self.filter.real, self.filter.imag])
+
+    def with_edge(self, edge: Sequence[float]) -> "_State":
+        """The state after the same prices, but with another :meth:`edge`."""
+        averages, real, imaginary = np.split(np.array(edge), [-2 * _FILTER_SIZE, -_FILTER_SIZE])
+        return self._replace(averages=averages, filter=real + 1j * imaginary)
+
 
 def hilbert_trendline(bars: DataFrame, column: str = "close", output: str = "trendline") -> DataFrame:
     """Add the price averaged over its dominant cycle, which cancels the cycle and leaves the trend.
 
-    Bars without a price are skipped, and an asset's first 63 other bars get null.
+    Bars without a finite price are skipped, and an asset's first 63 other bars get null.
     """
-    return scan_together(bars, column, trendlines, f"`{output}` double")
+    spark, keys = bars.sparkSession, [ASSET, BLOCK]
+    priced = bars.withColumn(_PRICE, finite(as_column(column).cast("double")))
+    split = split_into_blocks(priced, before=GUESS_ROWS, counting=[F.isnotnull(_PRICE)])
+    kept = merge_blocks(split).drop(_PRICE)
+    names, edge_type = kept.columns, ArrayType(DoubleType())
+    routing = set(split.columns) - {*names, BLOCK, _PRICE}
+    blocks = materialize(split.withColumn(_OWNED, is_owned()).drop(*routing))
+    schema = with_doubles(kept, [output, _ORIGIN]).add(BLOCK, "long").add(_ENTRY, edge_type).add(_EXIT, edge_type)
+    folder, passes, verdicts = scratch_folder(spark, "trendline"), [], []
+
+    def run(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+        """Store a pass over some blocks, and return one row with the states of each that owns a price."""
+        rows = rows.unionByName(seeds.withColumn(_OWNED, F.lit(False)), allowMissingColumns=True)
+        walked = map_groups(rows, keys, TS, partial(_walk_blocks, names, schema.names), schema, _ROWS_PER_CALL)
+        passes.append(f"{folder}/pass-{len(passes)}")
+        stored = materialize(walked.withColumn(_PASS, F.lit(len(passes))), path=passes[-1])
+        return stored.where(F.isnotnull(_EXIT)).select(*keys, _PASS, _ORIGIN, _ENTRY, _EXIT)
+
+    in_order = Window.partitionBy(ASSET).orderBy(BLOCK)
+    firsts = blocks.where(F.col(_OWNED) & F.isnotnull(_PRICE)).groupBy(*keys).agg(F.min_by(_PRICE, TS).alias(_ORIGIN))
+    origin = F.first(_ORIGIN).over(in_order)
+    edges = run(blocks, firsts.select(*keys, origin.alias(_ORIGIN), F.lit(None).cast(edge_type).alias(_ENTRY)))
+    while True:
+        edges = edges.withColumn("handed", F.lag(_EXIT).over(in_order))
+        verdicts.append(f"{folder}/edges-{len(verdicts)}")
+        edges = materialize(edges.withColumn("stale", _differ(_ENTRY, "handed")), path=verdicts[-1])
+        seeds = edges.where("stale").select(*keys, _ORIGIN, F.col("handed").alias(_ENTRY))
+        if seeds.isEmpty():
+            break
+        settled = edges.where(~F.col("stale")).drop("handed", "stale")
+        edges = settled.unionByName(run(blocks.join(seeds, keys, "left_semi"), seeds))
+
+    result = spark.read.parquet(*passes)
+    if len(passes) > 1:
+        result = result.join(spark.read.parquet(*verdicts).where("stale"), [*keys, _PASS], "left_anti")
+    return result.to(with_doubles(kept, [output]).toNullable())
 
 
 def trendlines(chunks: Sequence[pd.Series], states: Sequence[_State | None]) -> list[tuple[np.ndarray, _State]]:
@@ -71,12 +129,55 @@ def dominant_cycles(series: Sequence[np.ndarray], filters: np.ndarray) -> tuple[
     while len(stale):
         cycles[stale], exits[:, stale] = _run_lanes(lanes[stale], lengths[stale], entries[:, stale])
         following = np.setdiff1d(stale, last) + 1
-        stale = following[~np.isclose(entries[:, following], exits[:, following - 1], rtol=1e-12, atol=0).all(axis=0)]
+        agree = np.isclose(entries[:, following], exits[:, following - 1], rtol=_TOLERANCE, atol=0)
+        stale = following[~agree.all(axis=0)]
         entries[:, stale] = exits[:, stale - 1]
     by_series = np.split(cycles, last[:-1] + 1)
     return [found.ravel()[:size] for found, size in zip(by_series, sizes, strict=True)], exits[:, last]
 
 
+def _walk_blocks(kept: list[str], names: list[str], table: pa.Table, starts: np.ndarray) -> pa.Table:
+    """The blocks' own rows with their trendline, and each block's entry and exit beside its last price.
+
+    A block that owns a price ends with an extra row. That holds the asset's first price and, unless it is to be
+    guessed, the block's entry.
+    """
+    prices, owned = table[_PRICE].to_numpy(), table[_OWNED].to_numpy()
+    groups = [rows for rows in np.split(np.arange(len(table)), starts[1:]) if table[_ORIGIN][rows[-1]].is_valid]
+    seeds = table.select([_ORIGIN, _ENTRY]).take(np.array([rows[-1] for rows in groups], int)).to_pylist()
+    groups = [rows[~np.isnan(prices[rows])] for rows in groups]
+    own, earlier = [rows[owned[rows]] for rows in groups], [prices[rows[~owned[rows]]] for rows in groups]
+
+    entries = _guesses([each[-GUESS_ROWS:] for each in earlier], [seed[_ORIGIN] for seed in seeds])
+    entries = [
+        guess.with_edge(seed[_ENTRY]) if seed[_ENTRY] else guess for guess, seed in zip(entries, seeds, strict=True)
+    ]
+    outcomes = trendlines([pd.Series(prices[rows]) for rows in own], entries) if own else []
+    (line, origins), edges = np.full((2, len(table)), np.nan), np.full((2, len(table)), None)
+    for rows, entry, (values, exit_) in zip(own, entries, outcomes, strict=True):
+        line[rows], origins[rows[-1]] = values, entry.origin
+        edges[0, rows[-1]], edges[1, rows[-1]] = entry.edge(), exit_.edge()
+    doubles = [pa.array(values, mask=~np.isfinite(values)) for values in (line, origins)]
+    states = [pa.array(side, pa.list_(pa.float64())) for side in edges]
+    return pa.table([*table.select(kept).columns, *doubles, table[BLOCK].cast("int64"), *states], names).filter(owned)
+
+
+def _guesses(earlier: Sequence[np.ndarray], origins: Sequence[float]) -> list[_State]:
+    """The states after some prices, had the price stood still before them. At a series' start that is exact."""
+    states, begun = list(map(_State, origins)), [place for place, prices in enumerate(earlier) if len(prices)]
+    still = [_State(origins[at], moves=np.full(LONGEST_CYCLE, earlier[at][0] - origins[at])) for at in begun]
+    outcomes = trendlines([pd.Series(earlier[place]) for place in begun], still) if begun else []
+    for place, (_, state) in zip(begun, outcomes, strict=True):
+        states[place] = state
+    return states
+
+
+def _differ(entry: str, handed: str) -> Column:
+    """Whether two states differ by more than rounding; false if one of them is null."""
+    agree = F.zip_with(entry, handed, lambda a, b: (a == b) | (F.try_divide(F.abs(a - b), F.abs(b)) <= _TOLERANCE))
+    return F.isnotnull(agree) & ~F.forall(agree, lambda each: each.eqNullSafe(True))
+
+
 def _run_lanes(lanes: np.ndarray, lengths: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Step the filter along all lanes at once. The cycle follows from how fast the signal's phase turns."""
     room = np.zeros(lanes.T.shape)

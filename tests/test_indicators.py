@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.operators import cycle, indicators
 from barloom.operators.indicators import with_indicators
@@ -75,6 +76,31 @@ def test_trendline_of_a_series_with_a_long_halt_is_that_of_one_walk(spark, with_
     assert np.isnan(values).sum() == cycle.FIRST_ROW
 
 
+def test_trendline_of_one_asset_is_computed_by_several_tasks(spark):
+    closes = 100 + np.cumsum(np.random.default_rng(4).normal(0, 0.1, 3_000))
+    result = cycle.hilbert_trendline(one_asset(spark, closes))
+    written = spark.read.schema("trendline double").parquet(*result.inputFiles()).dropna()
+    rows_by_task = written.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(row["count"] for row in rows_by_task.collect()) < len(closes) / 2
+
+
+def test_trendline_mends_bad_guesses_across_blocks_without_prices(spark, with_block_rows):
+    moves = np.random.default_rng(5).normal(0, 0.1, 6_000)
+    moves[700:4_100] = 0
+    closes = 100 + np.cumsum(moves)
+    closes[:10] = closes[1_900:3_100] = np.nan
+    with with_block_rows(1_000):
+        values = np.array(column_of(cycle.hilbert_trendline(one_asset(spark, closes)), "trendline"), dtype=float)
+    priced = ~np.isnan(closes)
+    np.testing.assert_allclose(values[priced], brute_force.trendline(closes[priced]), rtol=1e-10)
+    assert np.isnan(values[~priced]).all()
+
+
+@pytest.mark.parametrize("closes", [[], [None] * 3])
+def test_trendline_without_prices(spark, closes):
+    assert column_of(cycle.hilbert_trendline(one_asset(spark, closes)), "trendline") == closes
+
+
 @pytest.mark.parametrize("length", [10, 20, 35])
 def test_trendline_finds_and_cancels_a_pure_cycle(length):
     prices = 50 + np.sin(np.arange(600) * 2 * np.pi / length)
