@@ -16,12 +16,22 @@ from barloom.features.resume import tail_of, with_column_unless_settled
 from barloom.functions import rolling
 from barloom.functions.candles import candle_shadows, price_ratios
 from barloom.functions.cross_section import market_return
-from barloom.functions.numeric import log_ratio, ratio
+from barloom.functions.numeric import all_present, log_ratio, ratio
 from barloom.operators import indicators
-from barloom.operators.blocks import borrow_rows, merge_blocks, owned_rows, series_window, split_into_blocks
+from barloom.operators.blocks import (
+    BLOCK,
+    borrow_rows,
+    is_single_block,
+    is_sliced,
+    merge_blocks,
+    owned_rows,
+    series_window,
+    split_into_blocks,
+)
 from barloom.operators.cross_section import with_ranks
 from barloom.operators.grid import MinutesAgo, fill_gaps
 from barloom.operators.joins import attach_weights
+from barloom.operators.slices import Slicing, route_to_slices
 from barloom.schema import HORIZONS, KEY, TARGET, TS, VALUES, WEIGHT
 
 BETA_BARS = 60
@@ -52,14 +62,13 @@ def window_features(bars: DataFrame) -> DataFrame:
     """Moving deviation, relative strength and ratios to moving averages, with ranks across assets."""
     ranked = (
         _narrow(bars, "close", "volume")
-        .transform(_blocks)
-        .transform(_relative_strength)
-        .transform(borrow_rows)
+        .transform(_slices)
         .withColumns(_moving_statistics())
-        .transform(merge_blocks)
         .withColumns(_ratios_to_averages())
         .drop(*columns.AVERAGES)
+        .transform(_relative_strength)
         .transform(with_ranks, columns.WINDOW_RANKS)
+        .transform(merge_blocks)
     )
     return _narrow(ranked, *columns.WINDOW)
 
@@ -72,9 +81,9 @@ def average_features(bars: DataFrame) -> DataFrame:
 
 def trend_features(bars: DataFrame) -> DataFrame:
     """MACD and the average directional index."""
-    prices = _narrow(bars, "high", "low", "close")
-    trends = indicators.with_indicators(prices, [indicators.macd(), indicators.adx()], keep_levels=True)
-    return _narrow(trends, *columns.TREND)
+    prices = _slices(_narrow(bars, "high", "low", "close"))
+    trends = indicators.indicators_on_blocks(prices, [indicators.macd(), indicators.adx()])
+    return _narrow(merge_blocks(trends), *columns.TREND)
 
 
 def market_features(bars: DataFrame, assets: DataFrame | None = None) -> DataFrame:
@@ -83,13 +92,14 @@ def market_features(bars: DataFrame, assets: DataFrame | None = None) -> DataFra
     Weights come from ``assets`` or, without it, from the bars' own ``weight``.
     """
     return (
-        split_into_blocks(bars.drop(*set(VALUES) - {"close"}), before=LOOKBACK)
+        _slices(bars.drop(*set(VALUES) - {"close"}))
         .withColumns(_returns(*HORIZONS))
         .transform(owned_rows)
         .transform(_market_return, assets)
-        .transform(with_ranks, columns.MARKET_RANKS)
         .transform(borrow_rows)
         .withColumns(_market_terms())
+        .transform(owned_rows)
+        .transform(with_ranks, columns.MARKET_RANKS)
         .transform(merge_blocks)
         .select(*KEY, *columns.MARKET)
     )
@@ -98,11 +108,12 @@ def market_features(bars: DataFrame, assets: DataFrame | None = None) -> DataFra
 def volatility_features(bars: DataFrame) -> DataFrame:
     """Realized volatility over each horizon, with its rank across assets."""
     return (
-        split_into_blocks(_narrow(bars, "close"), before=LOOKBACK)
+        _slices(_narrow(bars, "close"))
         .withColumns(_returns(1))
         .withColumns(_volatility())
-        .transform(merge_blocks)
+        .transform(owned_rows)
         .transform(with_ranks, columns.VOLATILITY_RANKS)
+        .transform(merge_blocks)
         .select(*KEY, *columns.VOLATILITY)
     )
 
@@ -110,19 +121,19 @@ def volatility_features(bars: DataFrame) -> DataFrame:
 def model_matrix(bars: DataFrame, assets: DataFrame, keep: Sequence[str] = (TARGET,)) -> DataFrame:
     """All inputs of the per-asset models, and the columns in ``keep``, without joining any sets.
 
-    The work of all sets is ordered by how it groups the bars, so that they share their shuffles, and
-    the many frame and rank columns come last, so that most shuffles move narrow rows.
+    Only the bars are shuffled. All further columns are added within their slices and never moved.
     """
     matrix = (
-        _blocks(bars)
+        _slices(bars)
         .withColumns(_returns(1, *HORIZONS))
-        .transform(_relative_strength)
+        .transform(owned_rows)
         .transform(_market_return, assets)
         .transform(borrow_rows)
         .withColumns(_moving_statistics() | _volatility() | _market_terms())
-        .transform(merge_blocks)
+        .transform(_relative_strength)
         .withColumns(_ratios_to_averages())
         .transform(with_ranks, columns.WINDOW_RANKS | columns.MARKET_RANKS | columns.VOLATILITY_RANKS)
+        .transform(merge_blocks)
         .withColumns(_bar_shape())
     )
     return _narrow(matrix, *columns.MODEL_INPUTS, *keep)
@@ -131,11 +142,13 @@ def model_matrix(bars: DataFrame, assets: DataFrame, keep: Sequence[str] = (TARG
 def model_matrix_tail(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """The tail from which :func:`model_matrix` can resume, without computing the rest of it."""
     return (
-        _blocks(bars.select(*KEY, "high", "low", "close", "volume"))
+        _slices(bars.select(*KEY, "high", "low", "close", "volume"))
         .withColumns(_returns(15))
+        .transform(owned_rows)
+        .transform(_market_return, assets)
+        .transform(borrow_rows)
         .transform(_relative_strength)
         .transform(merge_blocks)
-        .transform(_market_return, assets)
         .transform(tail_of, TAIL_BARS)
     )
 
@@ -153,6 +166,15 @@ def baseline_features(bars: DataFrame) -> DataFrame:
     ).fillna(0.0, [*columns.BASELINE, TARGET])
 
 
+def routed(bars: DataFrame, slicing: Slicing | None = None) -> DataFrame:
+    """Assign bars to slices that serve both the indicators, which skip null prices, and frames, which count them.
+
+    The built-in sets do this themselves, unless it has been done once for all of them.
+    """
+    tracks = [prices for prices in (["close"], ["high", "low", "close"]) if set(prices) <= set(bars.columns)]
+    return route_to_slices(bars, LOOKBACK, [F.lit(True), *map(all_present, tracks)], slicing)
+
+
 def public_columns(features: DataFrame) -> DataFrame:
     """Drop the columns that serve only to resume the computation."""
     return features.drop(*_hidden(features))
@@ -166,9 +188,8 @@ def _narrow(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(*(f"`{name}`" for name in (*KEY, *names, *_hidden(rows))))
 
 
-def _blocks(bars: DataFrame) -> DataFrame:
-    """Blocks that serve both relative strength, which skips null closes, and frames, which count them."""
-    return split_into_blocks(bars, before=LOOKBACK, counting=[F.lit(True), F.isnotnull("close")])
+def _slices(bars: DataFrame) -> DataFrame:
+    return borrow_rows(bars if is_single_block(bars) or is_sliced(bars) else routed(bars))
 
 
 def _relative_strength(blocks: DataFrame) -> DataFrame:
@@ -188,7 +209,7 @@ def _strength_indicators() -> list[indicators.Indicator]:
 
 @cache
 def _weighted_return() -> Column:
-    return market_return("log_return_15")
+    return market_return("log_return_15", within=[BLOCK])
 
 
 @cache

@@ -1,7 +1,8 @@
 """The feature store: one keyed table per feature set, built once and kept up to date.
 
-All sets are bucketed alike on ``(asset_id, ts)``, so putting any of them side by side takes no
-shuffle. Each set is published on its own: after a stop, finished sets stay and the others are redone.
+All sets are bucketed alike by slices of time. The built-in ones are computed within the base's buckets, and
+putting any sets side by side takes no shuffle either. Each set is published on its own: after a stop,
+finished sets stay and the others are redone.
 
 The sets are also partitioned alike into periods, and the store keeps each period's last rows per asset.
 A refresh resumes from these tails, and opens no period before that of its delivery.
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from barloom.features import sets
 from barloom.features.resume import carried_columns, resume, tail_of
 from barloom.functions.clock import period_number
+from barloom.operators.blocks import BLOCK, is_sliced
 from barloom.operators.cleaning import double_columns
 from barloom.operators.profile import per_column, value_range
 from barloom.operators.selection import add_affixes, overlay
+from barloom.operators.slices import Slicing
 from barloom.runtime import materialize, run_concurrently, small_table
-from barloom.schema import DAY, KEY, MINUTE, TS
+from barloom.schema import ASSET, DAY, KEY, MINUTE, TS
 from barloom.sources.files import Folder
 from barloom.sources.table import Table, days_of, layout_for
 
@@ -101,12 +104,15 @@ class FeatureStore:
         _refuse_unknown(wanted, [BASE, *self._derived])
         base = FeatureSet(BASE, "Clean bars with their instant and weight", partial(sets.base_features, assets=assets))
         written = [BASE] if self.add(base, bars, BASE in force) else []
+        derived = [name for name in self._derived if name in wanted or self._table(name).exists()]
+        due = set(derived).difference(self.stored_names()).union(force)
+        in_slices = [name for name in derived if name in due and self._derived[name] in BUILT_IN_SETS]
         stored_base = self._table(BASE).read()
+        routed_base = self._routed_base() if in_slices else None
 
         def add(name: str) -> bool:
-            return self.add(self._derived[name], stored_base, name in force)
+            return self.add(self._derived[name], routed_base if name in in_slices else stored_base, name in force)
 
-        derived = [name for name in self._derived if name in wanted or self._table(name).exists()]
         written += compress(derived, run_concurrently(self.spark, add, derived))
         self._catch_up([name for name in self._behind() if name in self._derived])
         self._update_tails()
@@ -129,7 +135,7 @@ class FeatureStore:
             "generation": generation,
             "delivery": delivery,
         }
-        table.write(rows, notes, **self._layout(generation, bars))
+        table.write(rows, notes, **self._layout(generation, bars), is_dealt=is_sliced(bars))
         return True
 
     def stored_names(self) -> list[str]:
@@ -142,7 +148,7 @@ class FeatureStore:
         stale = [name for name in self._behind() if name in names]
         if stale:
             raise RuntimeError(f"a refresh stopped before it reached {', '.join(stale)}; build or refresh again")
-        return sets.public_columns(self._joined(names))
+        return sets.public_columns(_matched(self._read(names)))
 
     def catalog(self) -> DataFrame:
         """The name, description and columns of each stored set."""
@@ -198,6 +204,12 @@ class FeatureStore:
         parts = run_concurrently(self.spark, materialize, continued.values())
         return sets.public_columns(_side_by_side([recent.join(delivery, list(KEY), "left_semi"), *parts]))
 
+    def _routed_base(self) -> DataFrame:
+        """The base, ready for the built-in sets to be computed in its own buckets if these hold slices."""
+        base = self._table(BASE)
+        layout, bars = self._layout(base.notes()["generation"]), base.read(with_slices=True)
+        return sets.routed(bars, Slicing(layout["slice_seconds"], layout["buckets"])) if BLOCK in bars.columns else bars
+
     def _notes(self) -> dict[str, dict]:
         """What each of the :meth:`stored_names` recorded."""
         found = {name.partition("/")[0] for name in self._folder.find("*/_manifests")} - {_TAILS}
@@ -247,10 +259,10 @@ class FeatureStore:
     def _tail_before(self, since: int) -> DataFrame:
         tails, source = self._table(_TAILS), self._tail_source()
         if tails.notes().get("source") != source:
-            return tail_of(self._joined(source["sets"], until=since), sets.TAIL_BARS)
+            return tail_of(self._carried(source["sets"], until=since), sets.TAIL_BARS)
         start = since - since % (self._layout(source["generation"])["period_days"] * DAY)
         earlier = tails.read(until=start)
-        latest = self._joined(source["sets"], start, since).select(*earlier.columns)
+        latest = self._carried(source["sets"], start, since).select(*earlier.columns)
         return tail_of(earlier.union(latest), sets.TAIL_BARS)
 
     def _update_tails(self) -> None:
@@ -263,18 +275,20 @@ class FeatureStore:
         period = [period_number(period_days * DAY)]
         if tails.notes().get("source") == source:
             start = delivery["since"] - delivery["since"] % (period_days * DAY)
-            tails.replace_periods(tail_of(self._joined(source["sets"], start), sets.TAIL_BARS, period), notes)
+            tails.replace_periods(tail_of(self._carried(source["sets"], start), sets.TAIL_BARS, period), notes)
         else:
-            tails.write(tail_of(self._joined(source["sets"]), sets.TAIL_BARS, period), notes, period_days=period_days)
+            tails.write(tail_of(self._carried(source["sets"]), sets.TAIL_BARS, period), notes, period_days=period_days)
+
+    def _carried(self, names: Collection[str], since: int | None = None, until: int | None = None) -> DataFrame:
+        """The columns of some sets that tails are made of."""
+        return _matched([rows.select(*carried_columns(rows)) for rows in self._read(names, since, until)])
 
-    def _joined(self, names: Collection[str], since: int | None = None, until: int | None = None) -> DataFrame:
+    def _read(self, names: Collection[str], since: int | None = None, until: int | None = None) -> list[DataFrame]:
         stored = self.stored_names()
         _refuse_unknown(names, stored)
         if not names:
             raise ValueError(f"no feature sets to load from {self._folder.path}")
-        tables = [self._table(name).read(since=since, until=until) for name in stored if name in names]
-        # Without the hint, Spark would broadcast the smaller sets although the buckets line up.
-        return _side_by_side([rows.hint("merge") for rows in tables])
+        return [self._table(name).read(None, since, until, with_slices=True) for name in stored if name in names]
 
     def _layout(self, generation: int, bars: DataFrame | None = None) -> dict:
         """The periods and buckets that all sets of a generation share, sized from the ``bars`` of the first."""
@@ -293,6 +307,24 @@ def _side_by_side(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda wide, rows: wide.join(rows, list(KEY), "left"), tables)
 
 
+def _matched(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stored sets side by side. Spark would shuffle buckets of slices to join them on the bar key, but not to group."""
+    if BLOCK not in tables[0].columns:
+        # These buckets are on the bar key. Without the hint, Spark would broadcast the smaller sets all the same.
+        return _side_by_side([rows.hint("merge") for rows in tables])
+    if len(tables) == 1:
+        return tables[0].drop(BLOCK)
+    key, parts, picked, unpacked = [TS, ASSET, BLOCK], [], [], []
+    for number, rows in enumerate(tables):
+        own = [f"`{name}`" for name in rows.columns if name not in key]
+        # One aggregate per table is many times faster than one per column.
+        parts.append(rows.selectExpr(*key, f"struct({', '.join(own)}) AS _table_{number}"))
+        picked.append(F.first(f"_table_{number}", ignorenulls=True).alias(f"_table_{number}"))
+        unpacked += (f"_table_{number}.{name} AS {name}" for name in own)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy(*key).agg(*picked).where(F.isnotnull("_table_0")).selectExpr(*KEY, *unpacked)
+
+
 def _refuse_unknown(names: Collection[str], known: Collection[str]) -> None:
     unknown = sorted(set(names).difference(known))
     if unknown:

@@ -4,6 +4,8 @@ Clean bars hold one row per asset and minute, so these windows never outgrow the
 however long the history is and however it is spread over them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +27,16 @@ def cross_sectional_rank(value: ColumnOrName, decimals: int = RANK_DECIMALS) ->
     return F.when(value.isNotNull(), (first_of_tie + last_of_tie) / 2)
 
 
-def market_return(asset_return: ColumnOrName) -> Column:
+def market_return(asset_return: ColumnOrName, within: Sequence[str] = ()) -> Column:
     """The minute's weighted mean return.
 
     An asset that has a bar but no return counts as 0 and keeps its weight in the divisor. The
-    result is null where the weights are missing or sum to 0.
+    result is null where the weights are missing or sum to 0. Rows that are partitioned by the columns
+    ``within``, which must not split a minute, need no shuffle.
     """
     # Summing in asset order makes the last digits independent of how the rows arrived.
     minute = (
-        Window.partitionBy(TS)
+        Window.partitionBy(TS, *within)
         .orderBy(ASSET)
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )

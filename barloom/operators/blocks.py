@@ -32,6 +32,7 @@ _OWNER = "_owner"
 _FIRST_USER = "_first_user"
 _LAST_USER = "_last_user"
 _ROUTE = (_OWNER, _FIRST_USER, _LAST_USER)
+_USERS = "_users"
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -87,8 +88,30 @@ def as_single_block(bars: DataFrame, all_assets: bool = False) -> DataFrame:
     return routed.withMetadata(_OWNER, {"single": all_assets})
 
 
+def as_slices(bars: DataFrame, owner: Column, users: Column, partitions: int) -> DataFrame:
+    """Mark bars whose blocks are :mod:`~barloom.operators.slices`; ``users`` lists those that borrow a bar."""
+    return bars.withColumns({_OWNER: owner, _USERS: users}).withMetadata(_OWNER, {"partitions": partitions})
+
+
+def is_sliced(rows: DataFrame) -> bool:
+    """Whether the rows stem from :func:`as_slices`."""
+    return _OWNER in rows.columns and "partitions" in rows.schema[_OWNER].metadata
+
+
+def deal_slices(rows: DataFrame) -> DataFrame:
+    """Put each slice in its partition. Spark skips the shuffle where it knows that they are there already."""
+    return rows.repartition(rows.schema[_OWNER].metadata["partitions"], BLOCK)
+
+
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring the rows of each key together, unless :func:`as_single_block` has put them all in one task."""
+    """Bring the rows of each key together, unless :func:`as_single_block` has put them all in one task.
+
+    In slices, the rows of a key must belong to one slice. They are then together already, unless the session
+    makes every window shuffle by all of its keys.
+    """
+    if is_sliced(rows):
+        scattered = rows.sparkSession.conf.get("spark.sql.requireAllClusterKeysForDistribution", "false")
+        return deal_slices(rows) if scattered.lower() == "true" else rows
     return rows if is_single_block(rows) and rows.schema[_OWNER].metadata["single"] else spread(rows, *keys)
 
 
@@ -99,6 +122,9 @@ def is_single_block(rows: DataFrame) -> bool:
 
 def borrow_rows(owned: DataFrame) -> DataFrame:
     """Copy the result of :func:`owned_rows` into the blocks again, for a further pass of windows."""
+    if is_sliced(owned):
+        # Both sides of the union are dealt alike, so only the copies move.
+        return deal_slices(owned.union(deal_slices(owned.withColumn(BLOCK, F.explode(_USERS)))))
     return gather(owned.withColumn(BLOCK, F.explode(F.sequence(_FIRST_USER, _LAST_USER))), ASSET, BLOCK)
 
 
@@ -112,9 +138,14 @@ def owned_rows(blocks: DataFrame) -> DataFrame:
     return blocks.where(is_owned())
 
 
+def only_columns(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep some columns, the key and what :func:`gather` needs to know."""
+    return blocks.select(ASSET, TS, BLOCK, _OWNER, *names)
+
+
 def merge_blocks(blocks: DataFrame) -> DataFrame:
     """Drop the borrowed copies and all trace of the blocks."""
-    return owned_rows(blocks).drop(BLOCK, *_ROUTE)
+    return owned_rows(blocks).drop(BLOCK, _USERS, *_ROUTE)
 
 
 def with_series_columns(

@@ -3,9 +3,14 @@
 from collections.abc import Mapping
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barloom.functions.cross_section import cross_sectional_rank
+from barloom.functions.cross_section import RANK_DECIMALS, cross_sectional_rank
+from barloom.operators.blocks import is_sliced
+from barloom.operators.grouped import map_groups, with_doubles
+from barloom.schema import ASSET, TS
 
 _rank_of = cache(cross_sectional_rank)
 
@@ -15,7 +20,10 @@ def with_ranks(bars: DataFrame, ranked: Mapping[str, str]) -> DataFrame:
 
     All ranks share one shuffle, but each needs its own sort. The other numbers ride through those
     sorts packed in one array, which is copied as a whole and halves the time on a wide table.
+    Slices hold whole minutes, so they are ranked where they are, after one sort.
     """
+    if is_sliced(bars):
+        return _ranked_in_place(bars, ranked)
     numbers = [name for name, kind in bars.dtypes if kind == "double"]
     packed = bars.selectExpr(
         *(f"`{name}`" for name in bars.columns if name not in numbers),
@@ -26,3 +34,25 @@ def with_ranks(bars: DataFrame, ranked: Mapping[str, str]) -> DataFrame:
         packed = packed.withColumn(name, _rank_of(name))
     unpacked = {name: f"_numbers[{place}] AS `{name}`" for place, name in enumerate(numbers)}
     return packed.selectExpr(*(unpacked.get(name, f"`{name}`") for name in [*bars.columns, *ranked]))
+
+
+def _ranked_in_place(slices: DataFrame, ranked: Mapping[str, str]) -> DataFrame:
+    def rank(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        minutes = np.repeat(starts, np.diff(starts, append=len(table)))
+        for name, source in ranked.items():
+            table = table.append_column(name, _mean_ranks(table[source], minutes))
+        return table
+
+    return map_groups(slices, [TS], ASSET, rank, with_doubles(slices, list(ranked)))
+
+
+def _mean_ranks(column: pa.ChunkedArray, minutes: np.ndarray) -> pa.Array:
+    """The :func:`cross_sectional_rank` of rows in time order, given the row at which each one's minute starts."""
+    values, missing = np.rint(column.to_numpy() * 10.0**RANK_DECIMALS), column.is_null().to_numpy()
+    order = np.lexsort((values, 2 * minutes + missing))
+    values, groups = values[order], 2 * minutes + missing[order]
+    differs = (values[1:] != values[:-1]) & ~np.isnan(values[:-1]) | (groups[1:] != groups[:-1])
+    ties = np.flatnonzero(np.concatenate([[True], differs]))
+    sizes, ranks = np.diff(ties, append=len(values)), np.empty(len(values))
+    ranks[order] = np.repeat(ties + (sizes + 1) / 2, sizes) - minutes
+    return pa.array(ranks, mask=missing)

@@ -28,6 +28,11 @@ def held_if_small(lookup: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Da
     return held
 
 
+def is_held(lookup: DataFrame) -> bool:
+    """Whether :func:`held_if_small` has put the lookup in memory, so that attaching it moves no rows."""
+    return lookup in _counted
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,

@@ -16,8 +16,9 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.blocks import BLOCK, is_single_block, owned_rows
+from barloom.operators.blocks import BLOCK, is_single_block, is_sliced, only_columns, owned_rows
 from barloom.operators.grouped import map_groups, with_doubles
+from barloom.operators.slices import attach_to_slices
 from barloom.runtime import spread
 from barloom.schema import ASSET, TS
 
@@ -57,8 +58,12 @@ def smooth(blocks: DataFrame, levels: Mapping[str, Smoothing]) -> DataFrame:
 
 def _entered(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Make every block stand alone: its first row now sets each level to what the whole series gives."""
-    # The summary pass gets the very same rows as the final one, so that Spark shuffles them only once.
-    joined = spread(rows, *_BLOCK_KEY).join(_entry_levels(rows, names), _BLOCK_KEY, "left")
+    if is_sliced(rows):
+        narrow = only_columns(rows, [part for name in names for part in _step_columns(name)])
+        joined = attach_to_slices(rows, _entry_levels(narrow, names))
+    else:
+        # The summary pass gets the very same rows as the final one, so that Spark shuffles them only once.
+        joined = spread(rows, *_BLOCK_KEY).join(_entry_levels(rows, names), _BLOCK_KEY, "left")
     steps = {}
     for name in names:
         value, retained = _step_columns(name)

@@ -42,6 +42,10 @@ class MarketData:
         """The clean history of minute bars."""
         return clean(self.raw("minute_bars"))
 
+    def timed_bars(self) -> DataFrame:
+        """The clean bars with both asset and minute, for operators that make several passes over a few columns each."""
+        return self.bars().dropna(subset=list(schema.KEY))
+
     def series(self, *columns: str) -> DataFrame:
         """The same bars with some or all of their columns, for operators that first cut them into blocks."""
         return clean_by_day(self.raw("minute_bars").select(*schema.KEY, *(columns or schema.VALUES)))

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import epoch_day, period_number
+from barloom.operators.blocks import BLOCK
 from barloom.operators.selection import overlay
+from barloom.operators.slices import bars_per_day, slicing_for
 from barloom.runtime import collect_at_most
 from barloom.schema import ASSET, DAY, MAX_DAYS, TS
 from barloom.sources.files import Folder
@@ -29,6 +31,7 @@ FILE_ROWS = 500_000
 # Time comes first, so that files are in the order both of time filters and of the join between them.
 _BUCKET_KEY = (TS, ASSET)
 _PERIOD = "_period"
+_SLICE = "_slice"
 _MIN_PERIODS = 4
 _MAX_BUCKETS = 100_000
 
@@ -76,9 +79,16 @@ class Table:
         return (self._manifests.latest() or {}).get("notes", {})
 
     def read(
-        self, days: Collection[int] | None = None, since: int | None = None, until: int | None = None
+        self,
+        days: Collection[int] | None = None,
+        since: int | None = None,
+        until: int | None = None,
+        with_slices: bool = False,
     ) -> DataFrame:
-        """The current rows, or those of some epoch days, or those from ``since`` up to but not including ``until``."""
+        """The current rows, or those of some epoch days, or those from ``since`` up to but not including ``until``.
+
+        ``with_slices`` keeps each row's slice of time, if the table is bucketed by them.
+        """
         manifest = self._current()
         length, periods = manifest["period_days"], [int(period) for period in manifest["periods"]]
         if length and days is not None:
@@ -87,7 +97,7 @@ class Table:
             periods = [period for period in periods if (period + 1) * length * DAY > since]
         if length and until is not None:
             periods = [period for period in periods if period * length * DAY < until]
-        rows = self._scan(manifest, periods)
+        rows = self._scan(manifest, periods, with_slices)
         rows = rows if days is None else rows.where(on_days(days))
         rows = rows if since is None else rows.where(F.col(TS) >= since)
         return rows if until is None else rows.where(F.col(TS) < until)
@@ -99,15 +109,20 @@ class Table:
         partition_by: Sequence[str] = (),
         buckets: int | None = None,
         period_days: int | None = None,
+        slice_seconds: int | None = None,
+        is_dealt: bool = False,
     ) -> DataFrame:
         """Replace the table by ``rows`` and return them as stored.
 
         They are partitioned into periods of ``period_days``, or by the columns ``partition_by``, or not at all.
-        Tables written with the same number of ``buckets`` join on the bar key without a shuffle.
+        Tables written with the same number of ``buckets`` join on the bar key without a shuffle. With
+        ``slice_seconds``, buckets hold whole slices of time instead. ``is_dealt`` says that each partition of
+        ``rows`` is one bucket already, so that they are written from where they are.
         """
         schema = rows.schema.toNullable().toDDL()
         layout = {"schema": schema, "partition_by": list(partition_by), "buckets": buckets, "period_days": period_days}
-        name, periods = self._store(rows, layout)
+        layout["slice_seconds"] = slice_seconds if buckets else None
+        name, periods = self._store(rows, layout, is_dealt)
         manifest = layout | {"whole": name, "periods": periods, "notes": notes or {}}
         self._publish(manifest)
         return self._scan(manifest, periods)
@@ -152,14 +167,17 @@ class Table:
         used = {path.partition("/")[0] for path in manifest.get("periods", {}).values()}
         self._manifests.publish(manifest, used)
 
-    def _store(self, rows: DataFrame, layout: dict) -> tuple[str, dict[str, str]]:
+    def _store(self, rows: DataFrame, layout: dict, is_dealt: bool = False) -> tuple[str, dict[str, str]]:
         """Write a new subfolder. Returns its name and the path of each period; without periods, all is period 0."""
         name, buckets, parts = self.folder.new_name("data"), layout["buckets"], layout["partition_by"]
         if layout["period_days"]:
             rows, parts = rows.withColumn(_PERIOD, period_number(layout["period_days"] * DAY)), [_PERIOD]
             rows = rows if buckets else rows.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, TS)
         if buckets:
-            writer = rows.repartition(buckets, *_BUCKET_KEY).write.bucketBy(buckets, *_BUCKET_KEY).sortBy(*_BUCKET_KEY)
+            key = _bucket_key(layout)
+            rows = rows.withColumn(_SLICE, period_number(layout["slice_seconds"])) if _SLICE in key else rows
+            rows = rows if is_dealt else rows.repartition(buckets, *key)
+            writer = rows.write.bucketBy(buckets, *key).sortBy(*_BUCKET_KEY).option("compression", "zstd")
             with _borrowed_table_name(self.spark) as table:
                 writer.partitionBy(*parts).saveAsTable(table, format="parquet", path=self.folder / name)
         else:
@@ -168,36 +186,47 @@ class Table:
             return name, {"0": name}
         return name, {path.rpartition("=")[2]: path for path in self.folder.find(f"{name}/{_PERIOD}=*")}
 
-    def _scan(self, manifest: dict, periods: Collection[int | str]) -> DataFrame:
+    def _scan(self, manifest: dict, periods: Collection[int | str], with_slices: bool = False) -> DataFrame:
+        rows = self._files(manifest, periods)
+        if not manifest.get("slice_seconds"):
+            return rows
+        return rows.withColumnRenamed(_SLICE, BLOCK) if with_slices else rows.drop(_SLICE)
+
+    def _files(self, manifest: dict, periods: Collection[int | str]) -> DataFrame:
         """Some periods in one scan, because a union of scans would lose the buckets."""
         paths = sorted(manifest["periods"][str(period)] for period in periods)
         if paths and manifest["whole"] and len(paths) == len(manifest["periods"]):
             paths = [manifest["whole"]]
-        nested = str(bool(manifest["period_days"]))
+        nested, key = str(bool(manifest["period_days"])), _bucket_key(manifest)
+        schema = f"{manifest['schema']}, {_SLICE} bigint" if _SLICE in key else manifest["schema"]
         if not manifest["buckets"] or not paths:
-            reader = self.spark.read.schema(manifest["schema"]).option("recursiveFileLookup", nested)
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", nested)
             return reader.parquet(*(self.folder / path for path in paths))
         pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
         location = (self.folder / pattern).replace("\\", "\\\\").replace("'", "\\'")
         with _borrowed_table_name(self.spark) as table:
             self.spark.sql(
-                f"CREATE TABLE {table} ({manifest['schema']}) USING parquet OPTIONS (recursiveFileLookup '{nested}') "
-                f"CLUSTERED BY ({', '.join(_BUCKET_KEY)}) INTO {manifest['buckets']} BUCKETS LOCATION '{location}'"
+                f"CREATE TABLE {table} ({schema}) USING parquet OPTIONS (recursiveFileLookup '{nested}') "
+                f"CLUSTERED BY ({', '.join(key)}) INTO {manifest['buckets']} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(table)
 
 
 def layout_for(bars: DataFrame, bucketed: bool = False) -> dict:
-    """The ``period_days`` and ``buckets`` with which :meth:`Table.write` makes files of a good size from these bars.
+    """The periods, buckets and slices with which :meth:`Table.write` makes files of a good size from these bars.
 
-    A bucket is read by one task, so a bucketed table that grows gains buckets faster than periods.
+    A bucket is read by one task, so a bucketed table gains buckets as fast as it gains rows.
     """
-    n_rows, n_days = bars.agg(F.count("*"), F.max(epoch_day()) - F.min(epoch_day()) + 1).first()
-    n_files = n_rows / FILE_ROWS
-    n_periods = min(max(n_files ** (1 / 3) if bucketed else n_files, _MIN_PERIODS), n_days or 1)
-    buckets = max(math.ceil(n_files / n_periods), bars.sparkSession.sparkContext.defaultParallelism)
-    period_days = math.ceil((n_days or 1) / n_periods)
-    return {"period_days": period_days, "buckets": min(buckets, _MAX_BUCKETS) if bucketed else None}
+    if bucketed:
+        per_day = bars_per_day(bars)
+        seconds, buckets = slicing_for(bars, per_day)
+        n_periods = (sum(per_day.values()) / FILE_ROWS) ** (1 / 3)
+        n_days = max(per_day, default=0) - min(per_day, default=0) + 1
+        layout = {"buckets": min(buckets, _MAX_BUCKETS), "slice_seconds": seconds}
+    else:
+        n_rows, n_days = bars.agg(F.count("*"), F.max(epoch_day()) - F.min(epoch_day()) + 1).first()
+        n_periods, n_days, layout = n_rows / FILE_ROWS, n_days or 1, {"buckets": None}
+    return layout | {"period_days": math.ceil(n_days / min(max(n_periods, _MIN_PERIODS), n_days))}
 
 
 def days_of(bars: DataFrame) -> list[int]:
@@ -213,6 +242,10 @@ def on_days(days: Collection[int]) -> Column:
     return F.col(TS).between(min(days) * DAY, (max(days) + 1) * DAY - 1) & listed
 
 
+def _bucket_key(layout: dict) -> Sequence[str]:
+    return [_SLICE] if layout.get("slice_seconds") else _BUCKET_KEY
+
+
 @contextmanager
 def _borrowed_table_name(spark: SparkSession) -> Iterator[str]:
     """A passing catalog entry: Spark knows of buckets only through one. Its files stay when it goes."""

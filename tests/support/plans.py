@@ -1,6 +1,7 @@
 """Looking at how Spark will run a DataFrame."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 
@@ -9,3 +10,9 @@ def physical_plan(rows) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_columns(plan: str) -> set[str]:
+    """The names of all columns that pass through a shuffle of a formatted plan."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
