@@ -69,16 +69,16 @@ def route_to_slices(
         slicing: By default it is sized from the bars.
     """
     seconds, partitions = slicing or slicing_for(bars)
-    bars = bars if BLOCK in bars.columns else bars.withColumn(BLOCK, period_number(seconds))
+    # Were it nullable, Spark would filter own and borrowed rows differently and so read the bars twice.
+    number = F.coalesce(period_number(seconds), F.lit(0))
+    bars = bars if BLOCK in bars.columns else bars.withColumn(BLOCK, number)
     users = [
         F.when(counted & (F.col(TS) >= F.col(f"_since_{i}")), F.col(f"_users_{i}")).otherwise(F.array())
         for i, counted in enumerate(counting)
     ]
     routes = _routes(bars, before, counting)
-    routed = attach(bars, routes, [ASSET, BLOCK])
-    return as_slices(routed, period_number(seconds), F.array_distinct(F.concat(*users)), partitions).drop(
-        *routes.columns[2:]
-    )
+    routed = as_slices(attach(bars, routes, [ASSET, BLOCK]), number, F.array_distinct(F.concat(*users)), partitions)
+    return routed.drop(*set(routes.columns) - {ASSET, BLOCK})
 
 
 def attach_to_slices(slices: DataFrame, lookup: DataFrame) -> DataFrame:

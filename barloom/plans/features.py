@@ -43,29 +43,29 @@ def central_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving deviation, relative strength and ratios to moving averages, with ranks across assets."""
-    return sets.public_columns(sets.window_features(MarketData(spark, data_dir).series("close", "volume")))
+    return sets.public_columns(sets.window_features(MarketData(spark, data_dir).timed_bars()))
 
 
 def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD and the average directional index, computed in shared passes."""
-    return sets.public_columns(sets.trend_features(MarketData(spark, data_dir).series("high", "low", "close")))
+    return sets.public_columns(sets.trend_features(MarketData(spark, data_dir).timed_bars()))
 
 
 def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each asset moves with the market: returns, the market's return, rolling beta and rank."""
     data = MarketData(spark, data_dir)
-    return sets.market_features(data.series("close"), data.assets())
+    return sets.market_features(data.timed_bars(), data.assets())
 
 
 def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realized volatility over three horizons, with its rank across assets."""
-    return sets.volatility_features(MarketData(spark, data_dir).series("close"))
+    return sets.volatility_features(MarketData(spark, data_dir).timed_bars())
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 52 inputs of the per-asset models, with the label."""
     data = MarketData(spark, data_dir)
-    return sets.public_columns(sets.model_matrix(data.series(), data.assets()))
+    return sets.public_columns(sets.model_matrix(data.timed_bars(), data.assets()))
 
 
 def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from barloom.runtime import small_table
 from barloom.schema import TEST_START
 from tests.conftest import TEST_BLOCK_ROWS
 from tests.support.frames import assert_same
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, shuffled_columns
 from tests.support.series import column_of, one_asset
 
 
@@ -214,3 +214,9 @@ def test_narrow_types_contain_the_range_strictly(spark):
         "double",
         "double",
     ]
+
+
+def test_model_matrix_shuffles_none_of_its_frames_or_ranks(spark, awkward):
+    moved = shuffled_columns(physical_plan(features.model_matrix(spark, awkward.folder)))
+    assert "close" in moved
+    assert not [name for name in moved if re.search("moving|rsi|volatility|rank|beta", name)]
