@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import train_or_test, utc_date
+from barloom.functions.clock import epoch_day, train_or_test, utc_date
 from barloom.functions.numeric import finite, steady_mean, varies
 from barloom.functions.rolling import log_return
 from barloom.operators.blocks import series_window, with_series_columns
 from barloom.operators.cleaning import melt, name_at
 from barloom.operators.order_statistics import exact_quantiles
+from barloom.operators.slices import bars_per_day
 from barloom.runtime import small_table
 from barloom.schema import ASSET, KEY, TARGET, TEST_START, TS, WEIGHT
 
@@ -92,9 +93,11 @@ def compare_columns(columns: Sequence[str], **versions: DataFrame) -> DataFrame:
     """Compare two named versions of some columns on the bars that both have, with one row per ``feature``.
 
     Bars are counted by which versions are null there, and on the others the values are compared.
+    Of the second version, only the days that the first one has are shuffled, so name the shorter one first.
     """
     one, other = versions
     left, right = (rows.select(*KEY, F.array(*columns).alias(name)) for name, rows in versions.items())
+    right = right.where(epoch_day().isin(list(bars_per_day(left))))
     cells = left.join(right, list(KEY)).select(F.posexplode(F.arrays_zip(one, other)).alias("place", "value"))
     first, second = F.col("value")[one], F.col("value")[other]
     found = cells.groupBy("place").agg(
