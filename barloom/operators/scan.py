@@ -4,10 +4,11 @@ Nothing is known about such a function, so a series has to be gone through in or
 bounded size, and a state is handed from each chunk to the next. All assets' first chunks run side by side, then
 all their second chunks, and so on. Each such wave is stored, so a lost executor costs no earlier one. By
 default a chunk holds about a million bars, which is two years of minutes, so there are never many waves.
+Spark sorts a chunk, and a task goes through it in short pieces, so that Python never holds all of it.
 """
 
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -21,9 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.functions.numeric import ColumnOrName, as_column, finite
-from barloom.operators.blocks import BLOCK, block_rows, number_blocks
+from barloom.operators.blocks import BLOCK, block_rows, gather, number_blocks
 from barloom.operators.cleaning import double_columns
-from barloom.operators.grouped import map_groups
 from barloom.runtime import materialize, scratch_folder
 from barloom.schema import ASSET, TS
 
@@ -34,7 +34,7 @@ Outcome = tuple[ArrayLike | pd.DataFrame, Any]
 
 _INPUT = "_input"
 _STATE = "_state"
-_ROWS_PER_CALL = 250_000
+_ROWS_PER_CALL = 50_000
 
 
 def series_scan(
@@ -72,10 +72,17 @@ def scan_together(
     kept = chunks.drop(_INPUT, BLOCK).schema
     schema, fields = StructType([*kept, *added]).add(_STATE, "binary"), to_arrow_schema(added)
 
-    def advance(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        """Each asset's rows begin with a row that holds its state, unless this is its first chunk."""
+    def advance(table: pa.Table, continued: bytes | None) -> pa.Table:
+        """Each asset's rows begin with a row that holds its state, unless this is its first chunk.
+
+        The first asset may instead go on from the state in which the piece before has left it.
+        """
+        assets = table[ASSET].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], assets[1:] != assets[:-1]]))
         values, times, is_bar = table[_INPUT].to_numpy(), table[TS].to_numpy(), table[_STATE].is_null().to_numpy()
         states = [state and pickle.loads(state) for state in table[_STATE].take(starts).to_pylist()]
+        if continued is not None:
+            states[0] = pickle.loads(continued)
         shown = [rows[~np.isnan(values[rows])] for rows in np.split(np.arange(len(table)), starts[1:])]
         busy = [asset for asset, rows in enumerate(shown) if len(rows)]
         series = [pd.Series(values[shown[asset]], times[shown[asset]]) for asset in busy]
@@ -90,16 +97,43 @@ def scan_together(
         columns = [*table.select(kept.names).columns, *pa.concat_tables(results).take(in_results).columns]
         return pa.table([*columns, pa.array(at_last_rows, pa.binary())], names=schema.names).filter(is_bar)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for piece in _pieces(batches):
+            goes_on = last is not None and last[ASSET][0] == piece[ASSET][0]
+            if goes_on:
+                yield from last.set_column(len(schema) - 1, _STATE, pa.nulls(1, pa.binary())).to_batches()
+            elif last is not None:
+                yield from last.to_batches()
+            result = advance(piece, last[_STATE][0].as_py() if goes_on else None)
+            yield from result[:-1].to_batches()
+            last = result[-1:]
+        if last is not None:
+            yield from last.to_batches()
+
     waves, folder = [], scratch_folder(spark, "scan")
     for wave in range(chunks.agg(F.coalesce(F.max(BLOCK) + 1, F.lit(0))).first()[0]):
         carried = spark.read.schema(schema).parquet(*waves[-1:]).where(F.isnotnull(_STATE)).select(ASSET, TS, _STATE)
         rows = chunks.where(F.col(BLOCK) == wave).unionByName(carried, allowMissingColumns=True)
         waves.append(f"{folder}/wave-{wave}")
-        map_groups(rows, [ASSET], TS, advance, schema, _ROWS_PER_CALL).write.parquet(waves[-1])
+        gather(rows, ASSET).sortWithinPartitions(ASSET, TS).mapInArrow(run, schema).write.parquet(waves[-1])
     result = spark.read.schema(schema).parquet(*waves).drop(_STATE)
     return result.withColumns({name: finite(name) for name in double_columns(result) if name in added.names})
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches into tables of about the size of a call, never parting a state from the bar that follows it."""
+    waiting, n_rows = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _ROWS_PER_CALL and not batch[_STATE][-1].is_valid:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _as_table(result: ArrayLike | pd.DataFrame, fields: pa.Schema, n_rows: int) -> pa.Table:
     columns = [result[name] for name in fields.names] if isinstance(result, pd.DataFrame) else [result]
     for values in columns:
