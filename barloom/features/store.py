@@ -332,7 +332,9 @@ def _matched(tables: Sequence[DataFrame]) -> DataFrame:
         picked.append(F.first(f"_table_{number}", ignorenulls=True).alias(f"_table_{number}"))
         unpacked += (f"_table_{number}.{name} AS {name}" for name in own)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return stacked.groupBy(*key).agg(*picked).where(F.isnotnull("_table_0")).selectExpr(*KEY, *unpacked)
+    matched = stacked.groupBy(*key).agg(*picked).where(F.isnotnull("_table_0"))
+    # Were the columns plain aliases, planning a filter on many of them, like dropna, would take exponential time.
+    return matched.selectExpr(*KEY, f"inline(array(struct({', '.join(unpacked)})))")
 
 
 def _refuse_unknown(names: Collection[str], known: Collection[str]) -> None:
