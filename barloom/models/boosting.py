@@ -129,19 +129,35 @@ class Trees(NamedTuple):
             yield total
 
 
+def training_tasks(sizes: Sequence[int]) -> list[int]:
+    """The number of partitions for each of some overlapping training sets, given their numbers of rows.
+
+    All but small sets get those of the largest, so that they can be filtered from the same :func:`dealt` rows.
+    """
+    most = max(_SMALL_TASKS, math.ceil(max(sizes, default=0) / _MAX_TASK_ROWS))
+    filled = (math.ceil(n_rows / _MIN_TASK_ROWS) for n_rows in sizes)
+    return [tasks if tasks < _SMALL_TASKS else most for tasks in filled]
+
+
 @contextmanager
-def training_set(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-    """Keep ``n_rows`` keyed rows ready for :func:`boost` while the ``with`` block lasts.
+def dealt(rows: DataFrame, tasks: int) -> Iterator[DataFrame]:
+    """Keep keyed rows in so many sorted partitions while the ``with`` block lasts.
 
     Spark samples within partitions. These follow from the rows alone, so a model depends neither on their
     order nor on the size of the cluster.
     """
-    tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), _SMALL_TASKS), math.ceil(n_rows / _MAX_TASK_ROWS))
-    train = _labelled_vectors(rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)).persist()
+    kept = rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY).persist()
     try:
-        yield train
+        yield kept
     finally:
-        train.unpersist()
+        kept.unpersist()
+
+
+@contextmanager
+def training_set(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """Keep ``n_rows`` keyed rows ready for :func:`boost` while the ``with`` block lasts."""
+    with dealt(rows.select(*KEY, FEATURES, TARGET), *training_tasks([n_rows])) as kept:
+        yield labelled_vectors(kept)
 
 
 def regressor(settings: TreeSettings) -> GBTRegressor:
@@ -172,7 +188,7 @@ def boost(train: DataFrame, settings: TreeSettings, valid: DataFrame | None = No
     rounds = min(STAGE_ROUNDS, settings.rounds)
     while True:
         booster = regressor(settings).setMaxIter(rounds).fit(train)
-        errors = list(booster.evaluateEachIteration(_labelled_vectors(valid), "squared"))
+        errors = list(booster.evaluateEachIteration(labelled_vectors(valid), "squared"))
         best = best_round(errors, settings.patience)
         last = min(best + settings.patience, settings.rounds)
         if last <= rounds:
@@ -191,5 +207,6 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _labelled_vectors(rows: DataFrame) -> DataFrame:
+def labelled_vectors(rows: DataFrame) -> DataFrame:
+    """The rows as Spark ML takes them."""
     return rows.select(array_to_vector(F.col(FEATURES)).alias(FEATURES), F.col(TARGET).alias("label"))

@@ -4,8 +4,11 @@ The asset is a category that enters as its mean train label. That is the order i
 would try the categories anyway, and it works alike for any number of them.
 """
 
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,18 @@ from pyspark.sql.types import StructType
 
 from barloom.functions.numeric import steady_mean
 from barloom.models.base import MODEL_FILE, require_inputs
-from barloom.models.boosting import FEATURES, Trees, TreeSettings, boost, training_set
+from barloom.models.boosting import (
+    FEATURES,
+    Trees,
+    TreeSettings,
+    boost,
+    dealt,
+    labelled_vectors,
+    training_set,
+    training_tasks,
+)
 from barloom.operators.cleaning import melt
-from barloom.operators.joins import attach, held_if_small
+from barloom.operators.joins import attach, held_if_small, is_held
 from barloom.operators.moments import MOMENT_SCHEMA, MOMENTS
 from barloom.operators.splits import Fold, Holdout, Span, tag_spans
 from barloom.runtime import materialize, run_concurrently
@@ -28,6 +40,9 @@ from barloom.sources.files import Folder
 # An asset's mean label is taken as if it had this many more bars at the overall mean.
 PRIOR_BARS = 10
 
+# Spark ML caches some hundred bytes for each train bar of a running fit, and what exceeds memory goes to disk.
+ROWS_IN_TRAINING = 16_000_000
+
 _ASSET_LABEL = "_asset_label"
 _ROWS_AT_ONCE = 256
 
@@ -154,31 +169,43 @@ class BoostedTrees:
         return {"learner": "boosted_trees", **asdict(self.settings)}
 
     def fit(self, rows: DataFrame, splits: Sequence[Fold | Holdout]) -> list[TreeModel | None]:
-        """One distributed fit per split, all running side by side."""
+        """One distributed fit per split."""
         return [models[0] if models else None for models in fit_trials(rows, self.numbers, splits, [self.settings])]
 
 
 def fit_trials(
     rows: DataFrame, numbers: Sequence[str], splits: Sequence[Fold | Holdout], trials: Sequence[TreeSettings]
 ) -> list[list[TreeModel]]:
-    """For each split a model per trial, or none without train bars. Rows are read, and each split is encoded, once."""
+    """For each split a model per trial, or none without train bars.
+
+    The rows are read several times, so they should come from stored tables. Splits filter their train bars from
+    one shuffled copy, and take turns once their trainings would together hold more than ``ROWS_IN_TRAINING``.
+    """
     if not splits:
         return []
-    spark = rows.sparkSession
-    needed = Span(min(split.train.start for split in splits), max(split.valid.stop for split in splits))
-    stored = materialize(rows.where(needed.contains()).select(*KEY, TARGET, *numbers))
-    encodings = Encoding.learn(stored, numbers, [split.train for split in splits])
-
-    def fit_split(place: int) -> list[TreeModel]:
-        if place not in encodings:
-            return []
+    spark, rows = rows.sparkSession, rows.select(*KEY, TARGET, *numbers)
+    spans = [split.train for split in splits]
+    encodings = Encoding.learn(rows.where(_enclosing(spans).contains()), numbers, spans)
+    sizes = {place: n_rows for place, (_, n_rows) in encodings.items()}
+    tasks = dict(zip(sizes, training_tasks(list(sizes.values())), strict=True))
+
+    def fit_split(shared: DataFrame, place: int) -> list[TreeModel]:
         encoding, n_rows = encodings[place]
-        vectors = encoding.apply(stored)
-        valid = vectors.where(splits[place].valid.contains())
-        with training_set(vectors.where(splits[place].train.contains()), n_rows) as train:
+        vectors = encoding.apply(shared.where(spans[place].contains()))
+        valid = encoding.apply(rows.where(splits[place].valid.contains()))
+        # Too many assets to broadcast are joined by a shuffle, after which the rows must be dealt again.
+        stay = is_held(encoding.asset_labels)
+        with nullcontext(labelled_vectors(vectors)) if stay else training_set(vectors, n_rows) as train:
             return run_concurrently(spark, lambda settings: TreeModel(encoding, *boost(train, settings, valid)), trials)
 
-    return run_concurrently(spark, fit_split, range(len(splits)))
+    def fit_alike(count: int) -> dict[int, list[TreeModel]]:
+        places = [place for place in tasks if tasks[place] == count]
+        at_once = max(ROWS_IN_TRAINING // max(sizes[place] for place in places), 1)
+        with dealt(rows.where(_enclosing([spans[place] for place in places]).contains()), count) as shared:
+            return dict(zip(places, run_concurrently(spark, partial(fit_split, shared), places, at_once), strict=True))
+
+    models = ChainMap(*run_concurrently(spark, fit_alike, set(tasks.values())))
+    return [models.get(place, []) for place in range(len(splits))]
 
 
 def predict_together(models: Mapping[str, TreeModel], rows: DataFrame) -> DataFrame:
@@ -196,6 +223,10 @@ def predict_together(models: Mapping[str, TreeModel], rows: DataFrame) -> DataFr
     return rows.withColumns({name: prediction(name, model.trees.first(model.rounds)) for name, model in models.items()})
 
 
+def _enclosing(spans: Sequence[Span]) -> Span:
+    return Span(min(span.start for span in spans), max(span.stop for span in spans))
+
+
 def _contributions(trees: Trees, vectors: pa.Array) -> Iterator[np.ndarray]:
     matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
     for start in range(0, len(matrix), _ROWS_AT_ONCE):
