@@ -2,13 +2,15 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from barloom.models import boosting, continuation
-from barloom.models.boosting import TreeSettings
+from barloom.models.boosting import TreeSettings, best_round
+from barloom.models.diagnostics import learning_curve
 from barloom.models.trees import fit_trials
 from barloom.operators.splits import Fold, Position, Span
-from tests.support.frames import assert_same
+from tests.support.frames import assert_same, to_pandas
 
 INPUTS = ["x", "y", "flat"]
 FOLD = Fold(0, Span(Position(0), Position(1_500)), Span(Position(1_500), Position(2_000)))
@@ -38,3 +40,23 @@ def test_continued_trees_are_those_of_one_long_fit(bars, monkeypatch):
     assert lengths == [9] and continued.rounds == 9
     assert_same(continued.predict(bars), at_once.predict(bars))
     assert continued.importances() == pytest.approx(at_once.importances())
+
+
+def test_trials_share_their_passes_and_stop_each_at_its_own_best_round(bars, monkeypatch):
+    passes, total = [], continuation._BinnedRows.total
+
+    def watched(rows, summarize, fits):
+        passes.append(len(fits))
+        return total(rows, summarize, fits)
+
+    monkeypatch.setattr(continuation._BinnedRows, "total", watched)
+    eager = TreeSettings(rounds=40, rate=1.0, max_leaves=8, row_share=0.5, min_leaf_rows=2, patience=2)
+    trials = [replace(eager, rounds=4, rate=0.05, max_leaves=4), eager]
+    ((short, long),) = fit_trials(bars, INPUTS, [FOLD], trials)
+    assert (passes[0], passes[-1]) == (2, 1) and len(short.trees.leaves) == 4
+    errors = to_pandas(learning_curve(bars, [FOLD], [long]).where("role = 'valid'")).sort_values("round_no").rmse
+    assert long.rounds == best_round(list(errors), 2) == len(errors) - 2
+
+    ((alone,),) = fit_trials(bars.repartition(5, "x"), INPUTS, [FOLD], [eager])
+    for found, expected in zip(alone.trees, long.trees, strict=True):
+        np.testing.assert_allclose(found, expected)
