@@ -21,7 +21,7 @@ from barloom.features import sets
 from barloom.features.resume import carried_columns, resume, tail_of
 from barloom.functions.clock import period_number
 from barloom.operators.blocks import BLOCK, is_sliced
-from barloom.operators.cleaning import double_columns
+from barloom.operators.cleaning import clean, double_columns
 from barloom.operators.profile import per_column, value_range
 from barloom.operators.selection import add_affixes, overlay
 from barloom.operators.slices import Slicing
@@ -92,18 +92,24 @@ class FeatureStore:
         self._tables: dict[str, Table] = {}
 
     def build(
-        self, bars: DataFrame, assets: DataFrame, names: Collection[str] | None = None, force: Collection[str] = ()
+        self,
+        bars: DataFrame,
+        assets: DataFrame,
+        names: Collection[str] | None = None,
+        force: Collection[str] = (),
+        has_copies: bool = False,
     ) -> list[str]:
         """Store the named sets, by default the built-in ones, and return those that were written.
 
         A stored set is skipped unless it is in ``force``. The base is cleaned and stored first, and
         the other sets are computed from it side by side. A refresh that was stopped is finished.
         Forcing the base starts a new *generation* from ``bars``, for which all sets are computed again.
+        With ``has_copies``, the bars are clean but for repeats, which are dropped on the way into the base.
         """
         wanted = {*((each.name for each in BUILT_IN_SETS) if names is None else names), *force}
         _refuse_unknown(wanted, [BASE, *self._derived])
         base = FeatureSet(BASE, "Clean bars with their instant and weight", partial(sets.base_features, assets=assets))
-        written = [BASE] if self.add(base, bars, BASE in force) else []
+        written = [BASE] if self.add(base, bars, BASE in force, has_copies) else []
         derived = [name for name in self._derived if name in wanted or self._table(name).exists()]
         due = set(derived).difference(self.stored_names()).union(force)
         in_slices = [name for name in derived if name in due and self._derived[name] in BUILT_IN_SETS]
@@ -118,8 +124,11 @@ class FeatureStore:
         self._update_tails()
         return written
 
-    def add(self, feature_set: FeatureSet, bars: DataFrame, force: bool = False) -> bool:
-        """Store one set, computed from clean ``bars``, unless it is there; say whether it was written."""
+    def add(self, feature_set: FeatureSet, bars: DataFrame, force: bool = False, has_copies: bool = False) -> bool:
+        """Store one set, computed from clean ``bars``, unless it is there; say whether it was written.
+
+        ``has_copies`` allows repeated bars, for a set that looks at each bar alone.
+        """
         table, base = self._table(feature_set.name), self._table(BASE).notes()
         generation, delivery = base.get("generation", 0), base.get("delivery")
         if table.notes().get("generation") == generation and not force:
@@ -135,7 +144,8 @@ class FeatureStore:
             "generation": generation,
             "delivery": delivery,
         }
-        table.write(rows, notes, **self._layout(generation, bars), is_dealt=is_sliced(bars))
+        layout = self._layout(generation, clean(bars) if has_copies else bars)
+        table.write(rows, notes, **layout, is_dealt=is_sliced(bars), has_copies=has_copies)
         return True
 
     def stored_names(self) -> list[str]:

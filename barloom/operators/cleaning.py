@@ -1,8 +1,10 @@
 """Removing repeats and non-finite values, filling holes and scaling columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,18 @@ def clean(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return nullify_nonfinite(rows).dropDuplicates(list(key))
 
 
+def drop_nearby_copies(bars: DataFrame) -> DataFrame:
+    """Keep each key once per batch of rows, so that a very often repeated bar makes no hot task in a later shuffle."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({name: batch[name] for name in KEY} | {"place": np.arange(len(batch))})
+            places = keys.group_by(list(KEY), use_threads=False).aggregate([("place", "min")])["place_min"]
+            yield batch.take(np.sort(places.to_numpy()))
+
+    return bars.mapInArrow(firsts, bars.schema)
+
+
 def clean_by_day(rows: DataFrame) -> DataFrame:
     """Clean raw bars on their way to being cut into blocks, and leave each asset's day in one place.
 

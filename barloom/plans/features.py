@@ -106,14 +106,15 @@ def assemble_features(
     """
     store = Workspace(spark, workspace).store()
     data = MarketData(spark, data_dir)
-    store.build(data.bars(), data.assets(), None if names is None else set(names).difference(store.stored_names()))
+    missing = None if names is None else set(names).difference(store.stored_names())
+    store.build(data.finite("minute_bars"), data.assets(), missing, has_copies=True)
     return selection.select_features(store.load(names), keep, keep_like, drop, drop_like)
 
 
 def refresh_feature_store(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Bring the feature store up to date with the supplemental bars; return the rows from their start."""
     data, store = MarketData(spark, data_dir), Workspace(spark, workspace).store([INTERVAL_SET])
-    store.build(data.bars(), data.assets())
+    store.build(data.finite("minute_bars"), data.assets(), has_copies=True)
     since = store.refresh(data.supplemental_bars(), data.assets())
     return store.load().where(F.col(TS) >= since)
 

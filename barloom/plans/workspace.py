@@ -51,5 +51,5 @@ class Workspace:
     ) -> FeatureStore:
         """The feature store, after building those of the named sets (by default all) that it lacks."""
         store = self.store()
-        store.build(data.bars(), data.assets(), names, force)
+        store.build(data.finite("minute_bars"), data.assets(), names, force, has_copies=True)
         return store

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import epoch_day, period_number
 from barloom.operators.blocks import BLOCK
+from barloom.operators.cleaning import drop_nearby_copies
 from barloom.operators.selection import overlay
 from barloom.operators.slices import bars_per_day, slicing_for
 from barloom.runtime import collect_at_most
-from barloom.schema import ASSET, DAY, MAX_DAYS, TS
+from barloom.schema import ASSET, DAY, KEY, MAX_DAYS, TS
 from barloom.sources.files import Folder
 
 # The number of bars that a file should hold.
@@ -111,18 +112,20 @@ class Table:
         period_days: int | None = None,
         slice_seconds: int | None = None,
         is_dealt: bool = False,
+        has_copies: bool = False,
     ) -> DataFrame:
         """Replace the table by ``rows`` and return them as stored.
 
         They are partitioned into periods of ``period_days``, or by the columns ``partition_by``, or not at all.
         Tables written with the same number of ``buckets`` join on the bar key without a shuffle. With
         ``slice_seconds``, buckets hold whole slices of time instead. ``is_dealt`` says that each partition of
-        ``rows`` is one bucket already, so that they are written from where they are.
+        ``rows`` is one bucket already, so that they are written from where they are. ``has_copies`` says that
+        bars may be repeated. Each is stored once, which takes no shuffle besides that into the buckets.
         """
         schema = rows.schema.toNullable().toDDL()
         layout = {"schema": schema, "partition_by": list(partition_by), "buckets": buckets, "period_days": period_days}
         layout["slice_seconds"] = slice_seconds if buckets else None
-        name, periods = self._store(rows, layout, is_dealt)
+        name, periods = self._store(rows, layout, is_dealt, has_copies)
         manifest = layout | {"whole": name, "periods": periods, "notes": notes or {}}
         self._publish(manifest)
         return self._scan(manifest, periods)
@@ -167,9 +170,13 @@ class Table:
         used = {path.partition("/")[0] for path in manifest.get("periods", {}).values()}
         self._manifests.publish(manifest, used)
 
-    def _store(self, rows: DataFrame, layout: dict, is_dealt: bool = False) -> tuple[str, dict[str, str]]:
+    def _store(
+        self, rows: DataFrame, layout: dict, is_dealt: bool = False, has_copies: bool = False
+    ) -> tuple[str, dict[str, str]]:
         """Write a new subfolder. Returns its name and the path of each period; without periods, all is period 0."""
         name, buckets, parts = self.folder.new_name("data"), layout["buckets"], layout["partition_by"]
+        if has_copies:
+            rows = drop_nearby_copies(rows) if buckets else rows.dropDuplicates(list(KEY))
         if layout["period_days"]:
             rows, parts = rows.withColumn(_PERIOD, period_number(layout["period_days"] * DAY)), [_PERIOD]
             rows = rows if buckets else rows.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, TS)
@@ -177,6 +184,7 @@ class Table:
             key = _bucket_key(layout)
             rows = rows.withColumn(_SLICE, period_number(layout["slice_seconds"])) if _SLICE in key else rows
             rows = rows if is_dealt else rows.repartition(buckets, *key)
+            rows = rows.dropDuplicates(list(dict.fromkeys([*key, *KEY]))) if has_copies else rows
             writer = rows.write.bucketBy(buckets, *key).sortBy(*_BUCKET_KEY).option("compression", "zstd")
             with _borrowed_table_name(self.spark) as table:
                 writer.partitionBy(*parts).saveAsTable(table, format="parquet", path=self.folder / name)
