@@ -251,10 +251,11 @@ class FeatureStore:
         if not names:
             return
         delivery = self._last_delivery(BASE)
-        recent = self._table(BASE).read(since=delivery["since"])
+        since = delivery["since"]
+        recent = self._table(BASE).read(since=since)
         days, notes = days_of(recent), {"delivery": delivery}
-        continued = self._continued([self._derived[name] for name in names], recent, delivery["since"], days)
-        run_concurrently(self.spark, lambda name: self._table(name).upsert(continued[name], notes, days), names)
+        continued = self._continued([self._derived[name] for name in names], recent, since, days)
+        run_concurrently(self.spark, lambda name: self._table(name).upsert(continued[name], notes, days, since), names)
 
     def _continued(
         self, wanted: Sequence[FeatureSet], recent: DataFrame, since: int, days: Sequence[int]

@@ -11,6 +11,7 @@ However many upserts there have been, nothing piles up for readers.
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -21,7 +22,7 @@ from barloom.functions.clock import epoch_day, period_number
 from barloom.operators.blocks import BLOCK
 from barloom.operators.cleaning import drop_nearby_copies
 from barloom.operators.selection import overlay
-from barloom.operators.slices import bars_per_day, slicing_for
+from barloom.operators.slices import PARTITION_ROWS, bars_per_day, slicing_for
 from barloom.runtime import collect_at_most
 from barloom.schema import ASSET, DAY, KEY, MAX_DAYS, TS
 from barloom.sources.files import Folder
@@ -34,6 +35,7 @@ _BUCKET_KEY = (TS, ASSET)
 _PERIOD = "_period"
 _SLICE = "_slice"
 _MIN_PERIODS = 4
+_MAX_PERIOD_SHARE = 1 / 16
 _MAX_BUCKETS = 100_000
 
 
@@ -136,10 +138,13 @@ class Table:
         periods = manifest["periods"] | self._store(rows, manifest)[1]
         self._publish(manifest | {"whole": None, "periods": periods, "notes": manifest["notes"] | (notes or {})})
 
-    def upsert(self, bars: DataFrame, notes: dict | None = None, days: Collection[int] | None = None) -> None:
+    def upsert(
+        self, bars: DataFrame, notes: dict | None = None, days: Collection[int] | None = None, since: int | None = None
+    ) -> None:
         """Add clean bars; each replaces whole any stored bar with its key. A new table gets periods of a day.
 
-        Only the periods that they touch are rewritten. A caller who knows their ``days`` saves a pass.
+        Only the periods that they touch are rewritten. A caller who knows their ``days`` saves a pass. One
+        whose bars are all those from the time ``since`` on, and no others, saves the join with the stored ones.
         """
         if not self.exists():
             self.write(bars, notes, period_days=1)
@@ -147,7 +152,12 @@ class Table:
             manifest = self._current()
             length, periods = manifest["period_days"], set(manifest["periods"])
             touched = periods & {str(day // length) for day in days} if length else periods
-            self.replace_periods(overlay(self._scan(manifest, touched), bars), notes)
+            stored = self._scan(manifest, touched)
+            if since is None:
+                merged = overlay(stored, bars)
+            else:
+                merged = stored.where(F.col(TS) < since).union(bars.select(*(f"`{name}`" for name in stored.columns)))
+            self.replace_periods(merged, notes)
 
     def annotate(self, notes: dict) -> None:
         """Replace the notes and leave the rows, if there are any, as they are."""
@@ -223,8 +233,11 @@ class Table:
 def layout_for(bars: DataFrame, bucketed: bool = False) -> dict:
     """The periods, buckets and slices with which :meth:`Table.write` makes files of a good size from these bars.
 
-    A bucket is read by one task, so a bucketed table gains buckets as fast as it gains rows.
+    A bucket is read by one task, so a bucketed table gains buckets as fast as it gains rows. An upsert
+    rewrites whole periods, so these are shortened until none holds a large share of its bars, however unevenly
+    they are spread over time.
     """
+    per_day = {}
     if bucketed:
         per_day = bars_per_day(bars)
         seconds, buckets = slicing_for(bars, per_day)
@@ -234,7 +247,11 @@ def layout_for(bars: DataFrame, bucketed: bool = False) -> dict:
     else:
         n_rows, n_days = bars.agg(F.count("*"), F.max(epoch_day()) - F.min(epoch_day()) + 1).first()
         n_periods, n_days, layout = n_rows / FILE_ROWS, n_days or 1, {"buckets": None}
-    return layout | {"period_days": math.ceil(n_days / min(max(n_periods, _MIN_PERIODS), n_days))}
+    period_days = math.ceil(n_days / min(max(n_periods, _MIN_PERIODS), n_days))
+    most = max(sum(per_day.values()) * _MAX_PERIOD_SHARE, PARTITION_ROWS)
+    while period_days > 1 and _fullest_period(per_day, period_days) > most:
+        period_days //= 2
+    return layout | {"period_days": period_days}
 
 
 def days_of(bars: DataFrame) -> list[int]:
@@ -250,6 +267,13 @@ def on_days(days: Collection[int]) -> Column:
     return F.col(TS).between(min(days) * DAY, (max(days) + 1) * DAY - 1) & listed
 
 
+def _fullest_period(per_day: dict[int, int], period_days: int) -> int:
+    sizes = Counter()
+    for day, count in per_day.items():
+        sizes[day // period_days] += count
+    return max(sizes.values(), default=0)
+
+
 def _bucket_key(layout: dict) -> Sequence[str]:
     return [_SLICE] if layout.get("slice_seconds") else _BUCKET_KEY
 
