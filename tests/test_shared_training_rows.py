@@ -52,3 +52,9 @@ def test_large_folds_take_turns(bars, monkeypatch):
 
 def test_all_but_small_training_sets_are_partitioned_alike():
     assert boosting.training_tasks([30_000, 2_000_000, 9_000_000, 11_500_000]) == [2, 12, 12, 12]
+
+
+def test_the_shuffled_copy_is_not_written_to_disk_again(bars):
+    with boosting.dealt(bars, 3) as kept:
+        assert kept.count() == 800
+        assert kept.storageLevel.useMemory and not kept.storageLevel.useDisk
