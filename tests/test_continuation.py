@@ -60,3 +60,13 @@ def test_trials_share_their_passes_and_stop_each_at_its_own_best_round(bars, mon
     ((alone,),) = fit_trials(bars.repartition(5, "x"), INPUTS, [FOLD], [eager])
     for found, expected in zip(alone.trees, long.trees, strict=True):
         np.testing.assert_allclose(found, expected)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.4, 1.0])
+def test_one_sweep_gives_exactly_the_counts_and_sums_of_two(share):
+    random = np.random.default_rng(3)
+    bins, residuals = random.integers(7, size=(4, 500), dtype=np.uint8), random.normal(size=500)
+    inputs, rows = np.array([1, 3]), np.flatnonzero(random.random(500) < share)
+    for tally, column in zip(continuation._tallies(bins, inputs, rows, residuals, 8), bins[inputs], strict=True):
+        np.testing.assert_array_equal(tally.imag, np.bincount(column[rows], minlength=8))
+        np.testing.assert_array_equal(tally.real, np.bincount(column[rows], residuals[rows], 8))
