@@ -5,7 +5,7 @@ go to a table with one row per asset, so there may be any number of them. Scorin
 walks the trees for a batch of bars at a time. A table that is too large for this is joined to the bars instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import islice
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import all_present
 from barloom.models.base import MODEL_FILE, require_inputs
 from barloom.models.boosting import FEATURES, TreeSettings, boost, training_set
+from barloom.models.trees import ROWS_IN_TRAINING
 from barloom.operators.joins import attach, held_if_small, is_held
 from barloom.runtime import materialize, run_concurrently, scratch_folder, small_table
 from barloom.schema import ASSET, KEY, PREDICTION, TARGET
@@ -59,14 +60,15 @@ class PerAssetModel:
     ) -> "PerAssetModel":
         """Train on the rows with a label and all inputs. An asset without any gets no model.
 
-        The rows are copied first, unless they come from :func:`stored_by_asset`.
+        The rows are copied first, unless they come from :func:`stored_by_asset`. Assets take turns once their
+        trainings would together hold more than ``ROWS_IN_TRAINING``.
         """
         spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "models")
         stored = rows.where(all_present([*inputs, TARGET]))
         if _FOLDER not in rows.columns:
             stored = stored_by_asset(stored.select(*dict.fromkeys([*KEY, TARGET, *inputs])))
         means = F.expr(f"array({', '.join(f'avg(`{name}`)' for name in inputs)})")
-        assets = stored.groupBy(_FOLDER, ASSET).agg(F.count("*"), means).toLocalIterator()
+        assets = stored.groupBy(_FOLDER, ASSET).agg(F.count("*").alias("n_rows"), means).toLocalIterator()
         vectors = stored.select(*KEY, TARGET, F.array(*inputs).alias(FEATURES), _FOLDER)
 
         def fit_one(asset: Row) -> tuple:
@@ -76,7 +78,8 @@ class PerAssetModel:
             return asset_id, fills, trees.split_inputs.ravel(), trees.thresholds.ravel(), trees.leaves.ravel()
 
         while True:
-            fitted = run_concurrently(spark, fit_one, islice(assets, MODELS_AT_ONCE))
+            turns = _turns(islice(assets, MODELS_AT_ONCE))
+            fitted = [model for turn in turns for model in run_concurrently(spark, fit_one, turn)]
             small_table(spark, fitted, _TABLE_SCHEMA).coalesce(1).write.parquet(path, "append")
             if len(fitted) < MODELS_AT_ONCE:
                 break
@@ -180,3 +183,14 @@ class _Ensembles(NamedTuple):
                 nodes = 2 * nodes + 2 - (values <= self.thresholds.take(splits))
             total += self.leaves.take(trees * (n_splits + 1) + nodes - n_splits)
         return pa.array(total, mask=~known)
+
+
+def _turns(assets: Iterable[Row]) -> Iterator[list[Row]]:
+    """Groups of similarly large assets, each a single asset or within ``ROWS_IN_TRAINING``."""
+    turn = []
+    for asset in sorted(assets, key=lambda asset: -asset.n_rows):
+        if turn and sum(each.n_rows for each in [*turn, asset]) > ROWS_IN_TRAINING:
+            yield turn
+            turn = []
+        turn.append(asset)
+    yield turn
