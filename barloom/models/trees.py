@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from functools import partial
+from operator import call
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.functions.numeric import steady_mean
+from barloom.models import joint
 from barloom.models.base import MODEL_FILE, require_inputs
 from barloom.models.boosting import FEATURES, Trees, TreeSettings, dealt, training_tasks
 from barloom.models.continuation import boost_trials
@@ -170,8 +172,9 @@ def fit_trials(
 ) -> list[list[TreeModel]]:
     """For each split a model per trial, or none without train bars.
 
-    The rows are read several times, so they should come from stored tables. Splits filter their train bars from
-    one shuffled copy, and take turns once their trainings would together hold more than ``ROWS_IN_TRAINING``.
+    The rows are read several times, so they should come from stored tables. Large splits with a fixed number of
+    rounds are boosted together, and their inputs are not shuffled. Others filter their train bars from one
+    shuffled copy, and take turns once their trainings would together hold more than ``ROWS_IN_TRAINING``.
     """
     if not splits:
         return []
@@ -196,7 +199,23 @@ def fit_trials(
         with dealt(rows.where(_enclosing([spans[place] for place in places]).contains()), count) as shared:
             return dict(zip(places, run_concurrently(spark, partial(fit_split, shared), places, at_once), strict=True))
 
-    models = ChainMap(*run_concurrently(spark, fit_alike, set(tasks.values())))
+    def fit_together(places: list[int]) -> dict[int, list[TreeModel]]:
+        vectors, sets = rows, []
+        for place in places:
+            sets.append(joint.TrainingSet(spans[place].contains(), f"_vector_{place}", sizes[place], tasks[place]))
+            vectors = encodings[place][0].apply(vectors, sets[-1].vector)
+        vectors = vectors.select(*KEY, TARGET, *(each.vector for each in sets))
+        fitted = [joint.boost_together(vectors, sets, settings) for settings in trials]
+        return {
+            place: [TreeModel(encodings[place][0], trees, len(trees.leaves)) for trees in own]
+            for place, *own in zip(places, *fitted, strict=True)
+        }
+
+    unmoved = [place for place, (encoding, _) in encodings.items() if is_held(encoding.asset_labels)]
+    large = [place for place in unmoved if all(joint.suits(tasks[place], settings) for settings in trials)]
+    fits = [partial(fit_alike, count) for count in {tasks[place] for place in tasks if place not in large}]
+    fits += [partial(fit_together, large)] if large else []
+    models = ChainMap(*run_concurrently(spark, call, fits))
     return [models.get(place, []) for place in range(len(splits))]
 
 
