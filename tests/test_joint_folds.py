@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from barloom.models import boosting, trees
 from barloom.models.boosting import TreeSettings
@@ -41,3 +42,18 @@ def test_large_folds_shuffle_only_keys_and_get_the_trees_of_spark_ml(bars, monke
         assert model.rounds == rounds
         for found, values in zip(model.trees, expected, strict=True):
             np.testing.assert_allclose(found, values, rtol=1e-9, atol=1e-13)
+
+
+def test_all_large_folds_take_one_pass_per_level_and_leave_nothing_cached(spark, bars, monkeypatch):
+    passes, tree_reduce = [], RDD.treeReduce
+
+    def watched(*arguments):
+        sums = tree_reduce(*arguments)
+        passes.append(len(sums))
+        return sums
+
+    monkeypatch.setattr(RDD, "treeReduce", watched)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    LEARNER.fit(bars, FOLDS[1:])
+    assert passes == [2] * LEARNER.settings.rounds * LEARNER.settings.depth
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
