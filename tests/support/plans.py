@@ -16,3 +16,14 @@ def shuffled_columns(plan: str) -> set[str]:
     """The names of all columns that pass through a shuffle of a formatted plan."""
     inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
     return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
+def counting_reads(rows, counter):
+    """The same rows, whose number is added to an accumulator whenever Spark computes them."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
